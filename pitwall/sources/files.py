@@ -1,0 +1,50 @@
+"""Small metadata operations on any file system that Spark can read."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A local, HDFS or object-store folder, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        jvm = spark.sparkContext._jvm
+        self._path_class = getattr(jvm, "org.apache.hadoop.fs.Path")
+        path = self._path_class(str(location))
+        self._fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(path)
+        self.location: str = self._path.toString()
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._path.depth()
+
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of that name is in this folder."""
+        return self._fs.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str, draft: str) -> None:
+        """Write a small file as ``draft``, then name it, so that it is never seen half written.
+
+        Raises ``FileExistsError`` rather than replace a file.
+        """
+        stream = self._fs.create(self._child(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.holds(name) or not self._fs.rename(self._child(draft), self._child(name)):
+            raise FileExistsError(self / name)
+
+    def _child(self, name: str):
+        return self._path_class(self._path, name)

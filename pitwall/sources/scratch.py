@@ -1,0 +1,81 @@
+"""Scratch space in the cluster's shared folder, ``spark.checkpoint.dir``.
+
+Intermediate tables are written there as Parquet, so they survive the loss of any executor.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pitwall.session import is_local
+from pitwall.sources.files import Folder
+
+
+class _ScratchFolder(Folder):
+    """A new, uniquely named folder: the only kind of path that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/pitwall-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+
+_scope: ContextVar[_ScratchFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="pitwall-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts as long as the application, or the enclosing ``scratch_scope``."""
+    parent = _scope.get() or _application_folder(spark, shared_folder(spark))
+    return parent / f"{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block when it ends, as long-lived jobs must."""
+    folder = _ScratchFolder(spark, shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once into scratch space and read it back, by default in its own session.
+
+    This cuts the lineage, and tells Spark the table's true size when it picks a join strategy.
+    """
+    spark = reader or frame.sparkSession
+    path = scratch_path(spark, "table")
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@cache
+def _application_folder(spark: SparkSession, parent: str) -> _ScratchFolder:
+    folder = _ScratchFolder(spark, parent)
+    folder.remove_at_exit()
+    return folder
