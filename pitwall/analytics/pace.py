@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.times import parse_lap_time
-from pitwall.operators.distributions import Distribution
+from pitwall.operators.distributions import summarise_with_medians, trim_quantiles
 from pitwall.operators.joins import attach
 from pitwall.operators.running import Rank, RunningMinimum, surrogate_key, with_running
 from pitwall.operators.shaping import conform_columns, derive, summarise
@@ -14,9 +14,6 @@ from pitwall.warehouse.star import Star
 
 LAP_KEY = [*FACT_KEY, "lap"]
 
-# Spark's own median keeps a counter per distinct value. This many are safe in any task.
-MAX_MEDIAN_COUNTERS = 500_000
-
 
 def keyed_laps(lap_times: DataFrame) -> DataFrame:
     """One row per race, driver and lap, with a dense surrogate key in that order.
@@ -34,21 +31,19 @@ def keyed_laps(lap_times: DataFrame) -> DataFrame:
 
 def trimmed_lap_pace(lap_times: DataFrame, low: float = 0.01, high: float = 0.99) -> DataFrame:
     """Each driver's pace in each race, over laps between two exact quantiles of all lap times."""
-    bounds = Distribution(lap_times, "elapsed_ms").quantiles(low=low, high=high).first()
-    shortest, longest = bounds.low_above or 0, bounds.high_below or 0
-    kept = lap_times.where(F.col("elapsed_ms").between(shortest, longest))
-    figures = {"laps": "count(*)", "best_ms": "min(elapsed_ms)", "mean_ms": "avg(elapsed_ms)"}
-    if longest - shortest < MAX_MEDIAN_COUNTERS:
-        pace = summarise(kept, FACT_KEY, **figures, median_ms="median(elapsed_ms)")
-    else:
-        medians = Distribution(kept, "elapsed_ms", FACT_KEY).quantiles(median_ms=0.5)
-        pace = attach(
-            summarise(kept, FACT_KEY, **figures), medians.select(*FACT_KEY, "median_ms"), FACT_KEY
-        )
+    pace = summarise_with_medians(
+        trim_quantiles(lap_times, "elapsed_ms", low, high),
+        FACT_KEY,
+        {"median_ms": "elapsed_ms"},
+        laps="count(*)",
+        best_ms="min(elapsed_ms)",
+        mean_ms="avg(elapsed_ms)",
+    )
     ranked = with_running(
         pace,
         ["race_id"],
-        ["median_ms", "driver_id"],
+        ["median_ms"],
+        spread=["driver_id"],
         quickest=RunningMinimum("median_ms"),
         pace_rank=Rank(["median_ms"]),
     )

@@ -64,7 +64,7 @@ def season_summary_procedure(spark: SparkSession, folder: str, season: int = 202
 
 def team_leaderboard(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
     """The top fifteen, ten and eight teams of each season."""
-    return teams.team_leaderboard(open_star(spark, folder), season)
+    return teams.team_leaderboard(teams.team_seasons(open_star(spark, folder), season))
 
 
 def team_efficiency(spark: SparkSession, folder: str, max_rank: int | None = 3) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.labels import era_of, stop_strategy
 from pitwall.functions.numbers import conditional_rate, exact_mean
-from pitwall.operators.distributions import Distribution
+from pitwall.operators.distributions import summarise_with_medians
 from pitwall.operators.joins import attach
 from pitwall.operators.shaping import conform_columns, derive, for_selections, summarise
 from pitwall.sources.scratch import materialize
@@ -124,24 +124,14 @@ def pit_crew_speed(star: Star, pit_stops: DataFrame) -> DataFrame:
     stops = materialize(
         timed.join(star.facts, FACT_KEY).select("race_id", "season", "team_id", "time")
     )
-    # A median of integers may end in a half. Doubled, it stays an exact integer.
-    lanes = (
-        Distribution(stops, "time", ["race_id"])
-        .quantiles(median=0.5)
-        .selectExpr("race_id", "median_below + median_above AS twice_median")
-    )
-    crew = ["season", "team_id"]
-    measured = derive(
-        attach(stops.where("season IS NOT NULL"), lanes, ["race_id"]),
-        twice_excess="2 * time - twice_median",
-    ).unpivot(crew, ["time", "twice_excess"], "measure", "ms")
-    return summarise(
-        Distribution(measured, "ms", [*crew, "measure"]).quantiles(median=0.5),
-        crew,
-        stops="max(size)",
-        best_ms="max(minimum) FILTER (WHERE measure = 'time')",
-        median_ms="max(median) FILTER (WHERE measure = 'time')",
-        median_excess_ms="max(median / 2) FILTER (WHERE measure = 'twice_excess')",
+    lanes = materialize(summarise_with_medians(stops, ["race_id"], {"usual_time": "time"}))
+    measured = attach(stops.dropna(subset="season"), lanes, ["race_id"])
+    return summarise_with_medians(
+        derive(measured, excess="time - usual_time"),
+        ["season", "team_id"],
+        {"median_ms": "time", "median_excess_ms": "excess"},
+        stops="count(*)",
+        best_ms="min(time)",
     )
 
 

@@ -29,7 +29,7 @@ class EmptySeasonError(ValueError):
 def season_summary(star: Star, season: int | None = None) -> DataFrame:
     """The team championship: points, wins, podiums, retirements and rank. Ties share a rank."""
     ranked = rank_within(
-        _team_seasons(star, season), ["season"], ["points desc"], ["team", "era"], "standing"
+        team_seasons(star, season), ["season"], ["points desc"], ["team", "era"], "standing"
     )
     return conform_columns(ranked, f"season int, {_TEAM_SEASON}, pct_retired double, standing int")
 
@@ -40,7 +40,7 @@ def publish_season_summary(star: Star, season: int, view: str = "season_snapshot
     Later changes to the warehouse do not alter the copy. A season without facts raises
     ``EmptySeasonError`` and leaves the view as it was.
     """
-    snapshot = materialize(conform_columns(_team_seasons(star, season), _TEAM_SEASON))
+    snapshot = materialize(conform_columns(team_seasons(star, season), _TEAM_SEASON))
     teams = snapshot.count()
     if not teams:
         raise EmptySeasonError(f"There are no results for season {season}")
@@ -49,9 +49,12 @@ def publish_season_summary(star: Star, season: int, view: str = "season_snapshot
     return snapshot
 
 
-def team_leaderboard(star: Star, season: int | None = None, places: int = 15) -> DataFrame:
-    """The first teams of each season, with whole points for the top ten and a top-eight flag."""
-    top = top_rows(_team_seasons(star, season), ["season"], ["points desc", "team", "era"], places)
+def team_leaderboard(teams: DataFrame, places: int = 15) -> DataFrame:
+    """The first teams of each season, with whole points for the top ten and a top-eight flag.
+
+    Takes ``team_seasons`` or a stored ``season_summary``.
+    """
+    top = top_rows(teams, ["season"], ["points desc", "team", "era"], places)
     # Every team with more points is in the list too, so a rank within it is the true standing.
     ranked = derive(
         top,
@@ -88,13 +91,9 @@ def team_efficiency(star: Star, max_rank: int | None = 3, min_entries: int = 20)
         pct_finished=_rounded("100 * finished", "entries", 1),
         pct_mechanical=_rounded("100 * failures", "entries", 1),
     )
-    order = ["pct_finished desc", "avg_gain desc"]
-    if max_rank is None:
-        ranked = rank_within(rated, ["era"], order, ["team"], "era_rank")
-    else:
-        ranked = top_ranks(materialize(rated), ["era"], order, max_rank, "era_rank")
+    ranked = rank_within(rated, ["era"], ["pct_finished desc", "avg_gain desc"], ["team"], "era_rank")
     return conform_columns(
-        ranked,
+        ranked if max_rank is None else ranked.where(F.col("era_rank") <= max_rank),
         "era string, era_rank int, team string, entries bigint, avg_gain double, "
         "pct_finished double, pct_mechanical double, wins bigint",
     )
@@ -126,7 +125,8 @@ def team_dominance(star: Star, max_standing: int = 3) -> DataFrame:
     )
 
 
-def _team_seasons(star: Star, season: int | None) -> DataFrame:
+def team_seasons(star: Star, season: int | None = None) -> DataFrame:
+    """The figures of ``season_summary`` before they are ranked, still as exact decimals."""
     teams = _by_team_name(
         star,
         star.facts_of(season),

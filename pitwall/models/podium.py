@@ -3,7 +3,7 @@
 The model adds up log-odds: those of the starting place, and an offset each for team, driver and
 end of the grid at the circuit. The offsets are fitted one table after another, each to what the
 earlier ones leave unexplained. They are plain tables, so the model can have any number of drivers,
-and they are summed in decimals, so a rerun gives exactly the same model.
+and they are summed as whole millionths, so a rerun gives exactly the same model.
 """
 
 import logging
@@ -113,4 +113,4 @@ def _predict(entries: DataFrame, model: Snapshot, offset_tables: Iterable[str])
 
 
 def _exact_sum(term: str) -> str:
-    return f"double(sum(cast({term} AS decimal(18,12))))"
+    return f"(sum(bigint(rint({term} * 1e6))) / 1e6)"

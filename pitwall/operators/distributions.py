@@ -1,17 +1,21 @@
-"""Exact quantiles, trimming, histograms and box summaries of integer columns.
+"""Exact quantiles, histograms and box summaries.
 
 Most of these start from ``value_counts``, so rows are combined before anything is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import attach
-from pitwall.operators.running import RunningTotal, with_running
+from pitwall.operators.running import GroupTotal, RunningTotal, with_running
 from pitwall.operators.shaping import derive, summarise, value_counts
+from pitwall.sources.scratch import materialize
+
+# Groups of up to this many rows are sorted inside a task.
+MAX_GATHERED_ROWS = 50_000
 
 
 class Distribution:
@@ -23,12 +27,14 @@ class Distribution:
     def __init__(self, frame: DataFrame, column: str, by: Sequence[str] = ()):
         self._by = list(by)
         counts = value_counts(frame, column, by)
-        self._positions = with_running(counts, by, ["value"], up_to=RunningTotal("n"))
+        self._positions = with_running(
+            counts, by, ["value"], up_to=RunningTotal("n"), size=GroupTotal("n")
+        )
 
     @property
     def counts(self) -> DataFrame:
         """The stored value counts: group columns, ``value`` and ``n``."""
-        return self._positions.drop("up_to")
+        return self._positions.drop("up_to", "size")
 
     def quantiles(self, **fractions: float) -> DataFrame:
         """Per group: ``size``, ``minimum``, ``maximum`` and each named quantile.
@@ -36,7 +42,6 @@ class Distribution:
         A quantile is interpolated linearly between its neighbours, which are returned as
         ``<name>_below`` and ``<name>_above``. Compare values with those to stay exact.
         """
-        sizes = summarise(self._positions, self._by, size="sum(n)")
         neighbours, interpolated = {}, {}
         for name, fraction in fractions.items():
             top, bottom = Fraction(str(fraction)).as_integer_ratio()
@@ -47,7 +52,7 @@ class Distribution:
             step = f"double({name}_above) - {name}_below"
             interpolated[name] = f"{name}_below + ({step}) * ({scaled} % {bottom}) / {bottom}"
         found = summarise(
-            attach(self._positions, sizes, self._by),
+            self._positions,
             self._by,
             size="coalesce(sum(n), 0)",
             minimum="min(value)",
@@ -57,8 +62,51 @@ class Distribution:
         return derive(found, **interpolated)
 
 
+def trim_quantiles(frame: DataFrame, column: str, low: float, high: float) -> DataFrame:
+    """The rows whose value lies between two exact quantiles of the column, both included.
+
+    The bounds become literals, so the filter is pushed into the scan.
+    """
+    bounds = Distribution(frame, column).quantiles(low=low, high=high).first()
+    return frame.where(F.col(column).between(bounds.low_above, bounds.high_below))
+
+
+def summarise_with_medians(
+    frame: DataFrame,
+    by: Sequence[str],
+    medians: Mapping[str, str],
+    max_gathered_rows: int = MAX_GATHERED_ROWS,
+    **measures: str,
+) -> DataFrame:
+    """``summarise``, plus the exact median of each column in ``medians``, by result name.
+
+    The groups are counted first, so the frame should be stored. Small ones are sorted inside a
+    task, which is quickest, and the others go through a ``Distribution``.
+    """
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        values = {name: f"sort_array(collect_list({column}))" for name, column in medians.items()}
+        middles = {
+            name: f"(double(get({name}, int((size({name}) - 1) / 2)))"
+            f" + get({name}, int(size({name}) / 2))) / 2"
+            for name in medians
+        }
+        return derive(summarise(rows, by, **measures, **values), **middles)
+
+    large = summarise(frame, by, rows="count(*)").where(F.col("rows") > max_gathered_rows)
+    if large.isEmpty():
+        return gathered(frame)
+    large = materialize(large.select(*by))
+    crowded = attach(frame, large, by, "left_semi")
+    summary = summarise(crowded, by, **measures) if measures else large
+    for name, column in medians.items():
+        middle = Distribution(crowded, column, by).quantiles(**{name: 0.5})
+        summary = attach(summary, middle.select(*by, name), by)
+    return gathered(attach(frame, large, by, "left_anti")).unionByName(summary)
+
+
 def histogram(counts: DataFrame, bins: int, by: Sequence[str] = ()) -> DataFrame:
-    """Equal-width bins over each group's value counts: ``bin``, ``bin_low``, ``bin_high``, ``n``.
+    """Equal-width bins over each group's counts of integers: ``bin``, its edges and ``n``.
 
     Bins run from the smallest value to the largest, which only the last bin includes; a constant
     is widened by 0.5 on each side. Empty bins have a row. Values are placed in exact arithmetic.

@@ -11,14 +11,14 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitwall.operators.joins import attach
 from pitwall.operators.shaping import summarise
 from pitwall.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-STEPS_PER_CYCLE = 12
+STEPS_PER_CYCLE = 8
 
 
 class Solution(NamedTuple):
@@ -34,59 +34,67 @@ def solve_fixed_point(
     constants: DataFrame,
     weights: DataFrame,
     node: Sequence[str],
-    tolerance: float = 1e-8,
-    max_cycles: int = 50,
+    tolerance: float = 1e-7,
+    max_cycles: int = 100,
 ) -> Solution:
     """Solve ``x[to] = b[to] + sum(weight * x[from])``, where repetition would converge.
 
     ``constants`` has one row per node: the ``node`` columns and ``b``. ``weights`` has one per
     term: the ``node`` columns of its source, those of its target as ``to_<name>``, and ``weight``.
     """
-    targets = [f"to_{name}" for name in node]
+    # Single integers join and aggregate much faster than compound names.
+    nodes = materialize(constants.selectExpr(*node, "b", "monotonically_increasing_id() AS _id"))
+    targets = nodes.selectExpr(*(f"{name} AS to_{name}" for name in node), "_id AS target")
+    links = weights.join(nodes, list(node)).join(targets, targets.columns[:-1])
     # A weightless loop on every node carries its earlier values through a step, so that each step
     # reads the one before only once.
-    loops = constants.selectExpr(
-        *node, *(f"{name} AS to_{name}" for name in node), "0D AS weight", "true AS is_loop"
-    )
-    terms = materialize(loops.union(weights.selectExpr(*node, *targets, "weight", "false")))
-    state = constants.selectExpr(*node, "0D AS x", "double(b) AS r0")
+    loops = nodes.selectExpr("~_id AS source", "_id AS target", "0D AS weight", "true AS is_loop")
+    terms = materialize(loops.union(links.selectExpr("~_id", "target", "weight", "false")))
+    state = nodes.selectExpr("_id", "0D AS x", "double(b) AS r0")
 
     for cycle in range(1, max_cycles + 1):
         for step in range(STEPS_PER_CYCLE):
-            state = _propagate(state, terms, node, step)
-        state = _best_mix(materialize(state), node)
+            state = _propagate(state, terms, step)
+        state = _best_mix(materialize(state))
         residual = summarise(state, worst="coalesce(max(abs(r0)), 0)").first().worst
         log.debug("Residual after cycle %d: %.3g", cycle, residual)
         if residual <= tolerance:
             break
-    return Solution(state.drop("r0"), residual <= tolerance, cycle * STEPS_PER_CYCLE, residual)
+    values = nodes.join(state, "_id").select(*node, "x")
+    return Solution(values, residual <= tolerance, cycle * STEPS_PER_CYCLE, residual)
 
 
-def _propagate(state: DataFrame, terms: DataFrame, node: Sequence[str], step: int) -> DataFrame:
+def _propagate(state: DataFrame, terms: DataFrame, step: int) -> DataFrame:
     """Add the next residual, ``r<step + 1> = M r<step>``."""
-    kept = {name: f"max(if(is_loop, {name}, NULL))" for name in state.columns if name not in node}
+    # Sources are stored inverted. The join then cannot reuse the partitioning of the last step,
+    # which would keep Spark from splitting the terms of a hot node.
+    spread = state.join(terms, F.expr("~_id = source"))
     return summarise(
-        attach(state, terms, node, "inner"),
-        [f"to_{name}" for name in node],
-        **kept,
+        spread,
+        [F.expr("target AS _id")],
+        **{name: f"sum({name}) FILTER (WHERE is_loop)" for name in state.columns[1:]},
         **{f"r{step + 1}": f"sum(weight * r{step})"},
-    ).toDF(*state.columns, f"r{step + 1}")
+    )
 
 
-def _best_mix(state: DataFrame, node: Sequence[str]) -> DataFrame:
+def _best_mix(state: DataFrame) -> DataFrame:
     """Advance ``x`` by the best mix of the residuals, and leave what remains in ``r0``."""
     # Adding r<j> to x takes r<j> - r<j+1> off the residual.
     gains = [f"(r{j} - r{j + 1})" for j in range(STEPS_PER_CYCLE)]
     vectors = [*gains, "r0"]
-    upper = np.triu_indices(len(vectors))
-    sums = ", ".join(f"coalesce(sum({vectors[i]} * {vectors[j]}), 0)" for i, j in zip(*upper))
+    rows = summarise(
+        state.selectExpr("*", f"posexplode(array({', '.join(vectors)})) AS (row, value)"),
+        ["row"],
+        **{f"product_{index}": f"sum(value * {other})" for index, other in enumerate(vectors)},
+    )
     products = np.zeros((len(vectors), len(vectors)))
-    products[upper] = products.T[upper] = summarise(state, sums=f"array({sums})").first().sums
+    for row, *sums in rows.collect():
+        products[row] = sums
 
     mix = _least_residual_mix(products[:-1, :-1], products[:-1, -1], products[-1, -1])
     advance = " + ".join(f"{share!r}D * r{j}" for j, share in enumerate(mix))
-    removed = " + ".join(f"{share!r}D * {gain}" for share, gain in zip(mix, gains))
-    return state.selectExpr(*node, f"x + ({advance}) AS x", f"r0 - ({removed}) AS r0")
+    removed = " + ".join(f"{share!r}D * {gain}" for share, gain in zip(mix, gains, strict=True))
+    return state.selectExpr("_id", f"x + ({advance}) AS x", f"r0 - ({removed}) AS r0")
 
 
 def _least_residual_mix(gram: np.ndarray, overlap: np.ndarray, before: float) -> list[float]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.joins import attach
 from pitwall.operators.running import Rank, with_running
 from pitwall.operators.shaping import summarise
+from pitwall.sources.scratch import materialize
 
 _DESCENDING = " desc"
 
@@ -29,7 +30,7 @@ def rank_within(
     ``key`` identifies a row in its group. It does not affect the rank, but lets the rows of one
     huge tie be spread over many tasks.
     """
-    return with_running(frame, by, [*_sort_keys(order), *key], **{name: Rank(_columns(order))})
+    return with_running(frame, by, _sort_keys(order), spread=key, **{name: Rank(_columns(order))})
 
 
 def top_ranks(
@@ -45,7 +46,8 @@ def top_ranks(
     earlier = Window.partitionBy(*by).orderBy("_place")
     rank = F.sum("_tied").over(earlier) - F.col("_tied") + 1
     ranks = best.select(*values, rank.alias(name)).where(F.col(name) <= limit)
-    return attach(frame, ranks, values, "inner")
+    # Once stored, the few ranks are known to be small before the frame would be shuffled.
+    return attach(frame, materialize(ranks), values, "inner")
 
 
 def top_rows(

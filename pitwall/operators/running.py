@@ -33,7 +33,7 @@ class RunningMeasure(ABC):
 
     @abstractmethod
     def result(self, state: Column, carry: Column) -> Column:
-        """The value at each row. ``carry`` is null in the first slice of a group."""
+        """The value at each row. ``carry`` is null where a group lies in a single slice."""
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,22 @@ class RunningTotal(RunningMeasure):
         return state + _or_zero(carry)
 
 
+@dataclass(frozen=True)
+class GroupTotal(RunningMeasure):
+    """The sum of a column over the whole group; null counts as 0."""
+
+    column: str
+
+    def local(self, rows: WindowSpec) -> Column:
+        return _or_zero(F.sum(self.column).over(_all(rows)))
+
+    def carried(self, state: Column, slices: WindowSpec) -> Column:
+        return F.sum(state).over(_all(slices))
+
+    def result(self, state: Column, carry: Column) -> Column:
+        return F.coalesce(carry, state)
+
+
 @dataclass(frozen=True)
 class RunningMinimum(RunningMeasure):
     """The smallest value of a column up to and including each row."""
@@ -128,44 +144,42 @@ class Streak(RunningMeasure):
 
 @dataclass(frozen=True)
 class Rank(RunningMeasure):
-    """The place of each row; neighbours that are equal in ``columns`` share it and leave a gap."""
+    """The place of each row. ``columns`` are those of the order; ties share a place."""
 
     columns: Sequence[str]
 
     def local(self, rows: WindowSpec) -> Column:
-        position = F.row_number().over(rows)
-        return _record(position=position, rank=self._first_of_tie(position, rows))
+        return _record(position=F.row_number().over(rows), rank=F.rank().over(rows))
 
     def carried(self, state: Column, slices: WindowSpec) -> Column:
-        before = _rows_before(state, slices)
-        last_rank = self._first_of_tie(before + state["rank"], slices)
+        before, value = _rows_before(state, slices), F.struct(*self.columns)
+        previous_value = F.lag(value).over(slices)
+        # A slice that is one long tie with the slice before has no rank of its own to hand on.
+        own_rank = F.when(~value.eqNullSafe(previous_value), before + state["rank"])
         return _record(
-            before=before,
-            value=F.lag(F.struct(*self.columns)).over(slices),
-            rank=F.lag(last_rank).over(slices),
+            before=before, value=previous_value, rank=F.max(own_rank).over(_earlier(slices))
         )
 
     def result(self, state: Column, carry: Column) -> Column:
         tie_goes_on = F.struct(*self.columns).eqNullSafe(carry["value"])
-        return F.when(tie_goes_on, carry["rank"]).otherwise(
-            _or_zero(carry["before"]) + state["rank"]
+        return (
+            F.when(carry.isNull(), state["rank"])
+            .when(tie_goes_on, carry["rank"])
+            .otherwise(carry["before"] + state["rank"])
         )
 
-    def _first_of_tie(self, place: Column, window: WindowSpec) -> Column:
-        value = F.struct(*self.columns)
-        tied = value.eqNullSafe(F.lag(value).over(window))
-        return F.max(F.when(~tied, place)).over(_so_far(window))
-
 
 def with_running(
     frame: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
     /,
+    spread: Sequence[str] = (),
     **measures: RunningMeasure,
 ) -> DataFrame:
-    """Add running measures over each group of ``by``. ``order`` must tell a group's rows apart.
+    """Add running measures over each group of ``by``, in ``order``.
 
+    Rows that are tied in the order stay in one slice unless the ``spread`` columns tell them apart.
     This runs a job at once: slice borders come from a sample, so the slices are stored to give
     both the summaries and the rows the same borders.
     """
@@ -179,17 +193,17 @@ def with_running(
         results.append(measure.result(F.col(state), F.col(carry)).alias(name))
 
     sliced = materialize(
-        frame.repartitionByRange(*by, *order)
+        frame.repartitionByRange(*by, *order, *spread)
         .withColumn(_SLICE, F.spark_partition_id())
         .withColumns({**local, "_ends_slice": F.lead(_SLICE).over(rows).isNull()})
     )
     carries = (
         sliced.where("_ends_slice")
-        .select(_SLICE, *by, *carried, F.row_number().over(slices).alias("_nth"))
-        .where("_nth > 1")
-        .drop("_nth")
+        .select(_SLICE, *by, *carried, F.count(_SLICE).over(_all(slices)).alias("_slices"))
+        .where("_slices > 1")
+        .drop("_slices")
     )
-    # Only the first group of a slice can have begun earlier: at most one row per partition.
+    # Only a slice's first and last group can reach beyond it: at most two rows per partition.
     joined = attach(sliced, F.broadcast(carries), [_SLICE, *by])
     return joined.select(*frame.columns, *results)
 
@@ -217,6 +231,10 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _all(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -47,7 +47,7 @@ class Deliveries:
 
     def describe(self, preview_lines: int = 3) -> DataFrame:
         """Per file that has a header: its columns, its number of further lines and the first few."""
-        first = top_rows(self._body(), FILE, ["line_id"], preview_lines)
+        first = top_rows(self._body(self.files), FILE, ["line_id"], preview_lines)
         previews = summarise(first, FILE, head="array_sort(collect_list(struct(place, line_text)))")
         return (
             self.files.where("header_line IS NOT NULL")
@@ -81,27 +81,26 @@ class Deliveries:
         A refused line has a ``reason`` and its ``line_text``. An accepted one has the typed columns
         of the source's layout, the undeclared ones in the map ``extra``, and ``null_cells``.
         """
-        layout = LAYOUTS[source]
-        line = F.col("line_text")
-        split = self._body().where(F.col("file_name") == layout.file_name).withColumns(
-            {
-                "cells": F.transform(split_fields(line), null_if_token),
-                "well_quoted": is_well_quoted(line),
-            }
+        layout, line = LAYOUTS[source], F.col("line_text")
+        files = self.files.where(F.col("file_name") == layout.file_name)
+        split = derive(
+            self._body(_with_positions(files, layout)),
+            cells=F.transform(split_fields(line), null_if_token),
+            well_quoted=is_well_quoted(line),
         )
         judged = derive(
-            split,
+            _with_typed_columns(split, layout),
             reason="CASE WHEN NOT well_quoted THEN 'broken_quoting' "
             "WHEN size(cells) > size(header) THEN 'surplus_fields' END",
         )
-        return _with_typed_columns(judged, layout).select(
+        return judged.selectExpr(
             "line_id",
             *FILE,
             "reason",
-            F.expr("if(reason IS NULL, NULL, line_text) AS line_text"),
+            "if(reason IS NULL, NULL, line_text) AS line_text",
             *layout.columns,
-            _undeclared_cells(layout).alias("extra"),
-            F.expr("size(header) - size(array_compact(cells)) AS null_cells"),
+            "map_from_arrays(undeclared, transform(undeclared_at, at -> get(cells, at))) AS extra",
+            "size(header) - size(array_compact(cells)) AS null_cells",
         )
 
     def parse_all(self) -> dict[str, DataFrame]:
@@ -109,9 +108,9 @@ class Deliveries:
         spark = self.files.sparkSession
         return in_parallel(spark, lambda source: materialize(self.parse(source)), self.sources)
 
-    def _body(self) -> DataFrame:
+    def _body(self, files: DataFrame) -> DataFrame:
         filled = self._lines.where(has_content(F.col("line_text")))
-        return filled.join(self.files, FILE).where("line_id > header_line")
+        return filled.join(files, FILE).where("line_id > header_line")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -139,28 +138,30 @@ def _list_files(lines: DataFrame) -> DataFrame:
     return files.withColumn("header", split_fields(F.col("header")))
 
 
-def _cell(header: str) -> Column:
-    return F.expr(f"get(cells, int(array_position(header, '{header}')) - 1)")
+def _with_positions(files: DataFrame, layout: Layout) -> DataFrame:
+    """Find, once per file, where its header has the declared columns and any others."""
+    declared = F.lit([field.header for field in layout.fields])
+    named = derive(files, declared=declared, undeclared=F.array_except("header", declared))
+    position = "name -> int(array_position(header, name)) - 1"
+    return derive(
+        named,
+        declared_at=f"transform(declared, {position})",
+        undeclared_at=f"transform(undeclared, {position})",
+    )
 
 
 def _with_typed_columns(split: DataFrame, layout: Layout) -> DataFrame:
-    # One parser mapped over all integer cells keeps the generated code small enough to be compiled.
+    cells = {field: F.expr(f"get(cells, declared_at[{n}])") for n, field in enumerate(layout.fields)}
     integers = [field for field in layout.fields if field.type in ("int", "bigint")]
-    cells = F.array(*(_cell(field.header) for field in integers))
     typed = {}
-    for field in layout.fields:
+    for field, cell in cells.items():
         if field in integers:
             typed[field.name] = f"try_cast(integers[{integers.index(field)}] AS {field.type})"
         elif field.type == "string":
-            typed[field.name] = _cell(field.header)
+            typed[field.name] = cell
         else:
             decimal = DataType.fromDDL(field.type)
-            typed[field.name] = parse_decimal(_cell(field.header), decimal.precision, decimal.scale)
-    return derive(derive(split, integers=F.transform(cells, parse_integer)), **typed)
-
-
-def _undeclared_cells(layout: Layout) -> Column:
-    declared = ", ".join(f"'{field.header}'" for field in layout.fields)
-    names = f"array_except(header, array({declared}))"
-    values = f"transform({names}, other -> get(cells, int(array_position(header, other)) - 1))"
-    return F.expr(f"map_from_arrays({names}, {values})")
+            typed[field.name] = parse_decimal(cell, decimal.precision, decimal.scale)
+    # One parser mapped over all integer cells keeps the generated code small enough to be compiled.
+    parsed = F.transform(F.array(*(cells[field] for field in integers)), parse_integer)
+    return derive(derive(split, integers=parsed), **typed)

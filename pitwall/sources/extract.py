@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.versions import deduplicate
 from pitwall.sources.deliveries import Deliveries, accepted, quarantined
-from pitwall.sources.files import Folder
 from pitwall.sources.layouts import LAYOUTS
 from pitwall.sources.lines import read_lines
-from pitwall.sources.raw import Sources, read_tables
+from pitwall.sources.raw import Sources, holds_tables, read_tables
 
 # Sources with one record per id, which later deliveries repeat or revise.
 MASTER_SOURCES = ("drivers", "constructors", "circuits", "races", "statuses")
@@ -26,8 +25,7 @@ class Extract(NamedTuple):
 
 def open_sources(spark: SparkSession, folder: str, all_columns: bool = False) -> Sources:
     """The raw tables of a folder: its Parquet tables if it has any, else its CSV deliveries."""
-    root = Folder(spark, folder)
-    if any(root.holds(f"{name}.parquet") for name in LAYOUTS):
+    if holds_tables(spark, folder):
         return read_tables(spark, folder, all_columns)
     return extract_sources(read_lines(spark, folder), LAYOUTS).sources
 

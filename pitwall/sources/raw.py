@@ -51,6 +51,12 @@ class Sources:
         return Sources(self.spark, lambda name: tables[name] if name in tables else self._find(name))
 
 
+def holds_tables(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has any raw table as ``<name>.parquet``."""
+    root = Folder(spark, folder)
+    return any(root.holds(f"{name}.parquet") for name in SCHEMAS)
+
+
 def read_tables(spark: SparkSession, folder: str, all_columns: bool = False) -> Sources:
     """Sources from a folder with one ``<name>.parquet`` per table.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.operators.shaping import summarise
+from pitwall.operators.shaping import literal_table, summarise
 from pitwall.plans.ingest import QUARANTINE
 from pitwall.sources.deliveries import Deliveries, accepted, quarantined
 from pitwall.sources.files import Folder
@@ -44,6 +44,9 @@ def start_delivery_ingest(
 
 def delivery_totals(stored: Snapshot) -> DataFrame:
     """Per delivery: its accepted and refused result lines, distinct races, and points."""
+    if "results" not in stored:
+        nothing_yet = "folder string, records bigint, quarantined bigint, races bigint, points double"
+        return literal_table(stored.spark, [], nothing_yet)
     refused = stored.table(QUARANTINE).where(f"file_name = '{LAYOUTS['results'].file_name}'")
     return summarise(
         stored.table("results").unionByName(refused, allowMissingColumns=True),

@@ -31,6 +31,11 @@ def open_star(spark: SparkSession, folder: str) -> Star:
     return source_star(open_sources(spark, folder))
 
 
+def stored_star(spark: SparkSession, location: str) -> Star:
+    """The newest version of a stored warehouse."""
+    return Star(Store(spark, location).snapshot().table)
+
+
 def source_star(sources: Sources, rules: Sequence[TextRule] = STATUS_RULES) -> Star:
     """The star as lazy views of the raw tables, without surrogate keys.
 

@@ -65,7 +65,8 @@ def build_facts(
         "coalesce(laps, 0) AS laps",
         "elapsed_ms AS time_ms",
     )
-    facts = deduplicate(resolve_keys(entries, star), FACT_KEY, order, keep)
+    # The race decides the season. As part of the key, a filter on it reaches the scan of the races.
+    facts = deduplicate(resolve_keys(entries, star), [*FACT_KEY, "season"], order, keep)
     if pit_stops is None:
         facts = facts.withColumn("pit_stops", F.lit(0))
     else:
