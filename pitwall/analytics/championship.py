@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.analytics.measures import SCORECARD
 from pitwall.operators.joins import attach
-from pitwall.operators.ranking import rank_within, top_of_latest_period, top_ranks
+from pitwall.operators.ranking import rank_within, top_of_latest_period, top_ranks, top_rows
 from pitwall.operators.running import Previous, RunningTotal, Streak, TrailingMean, with_running
 from pitwall.operators.shaping import conform_columns, derive, summarise
 from pitwall.sources.scratch import materialize
@@ -17,6 +17,8 @@ from pitwall.warehouse.star import Star
 # The dashboard's views of the championship start from this many standings per round.
 DASHBOARD_STANDINGS = 10
 
+_ROUND = ["season", "round"]
+_MERIT = ["total_points desc", "wins desc"]
 _TABLE_ORDER = ["standing", "driver", "driver_id", "race_id"]
 
 
@@ -37,7 +39,7 @@ def standings_progression(
         total_points=RunningTotal("round_points"),
         previous_points=Previous("round_points"),
     )
-    top = top_ranks(running, ["season", "round"], ["total_points desc"], max_standing, "standing")
+    top = top_ranks(running, _ROUND, ["total_points desc"], max_standing, "standing")
     top = derive(top, points_change="round_points - coalesce(previous_points, 0)")
     return conform_columns(
         star.join(top, "team", "race_name"),
@@ -65,26 +67,8 @@ def leader_trajectories(progression: DataFrame, leaders: int = 5) -> DataFrame:
 
 def complete_standings(star: Star, season: int | None = None) -> DataFrame:
     """The full table after every round. Drivers who miss a round keep their points and place."""
-    key = ["season", "driver_id"]
-    facts = star.facts_of(season).where("round IS NOT NULL")
-    scored = materialize(summarise(facts, [*key, F.col("round").alias("raced")], **SCORECARD))
-    # A driver's season has one row per round by now, however many races it holds.
-    career = Window.partitionBy(*key).orderBy("raced")
-    spells = scored.withColumns(
-        {
-            "total_points": F.sum("points").over(career),
-            "wins": F.sum("wins").over(career),
-            "raced_next": F.lead("raced").over(career),
-        }
-    )
-    rounds = scored.selectExpr("season", "raced AS round").distinct()
-    tables = (
-        attach(spells, rounds, ["season"], "inner")
-        .where("round >= raced AND (raced_next IS NULL OR round < raced_next)")
-        .selectExpr(*key, "round", "round = raced AS entered", "total_points", "wins")
-    )
     ranked = rank_within(
-        tables, ["season", "round"], ["total_points desc", "wins desc"], ["driver_id"], "standing"
+        _totals_after_each_round(star, season), _ROUND, _MERIT, ["driver_id"], "standing"
     )
     return conform_columns(
         ranked,
@@ -93,6 +77,32 @@ def complete_standings(star: Star, season: int | None = None) -> DataFrame:
     )
 
 
+def title_races(star: Star) -> DataFrame:
+    """Per season: the champion, their margin, how often the lead changed and when it last did.
+
+    The order is that of ``complete_standings``, with a tie going to the smaller id.
+    """
+    top_two = top_rows(_totals_after_each_round(star, None), _ROUND, [*_MERIT, "driver_id"], 2)
+    leads = summarise(
+        top_two,
+        _ROUND,
+        leader="min_by(driver_id, place)",
+        points="max(total_points)",
+        margin="max(total_points) - max(total_points) FILTER (WHERE place = 2)",
+    )
+    previous = "lag(leader) OVER (PARTITION BY season ORDER BY round)"
+    return summarise(
+        derive(leads, is_new=f"NOT leader <=> {previous}"),
+        ["season"],
+        rounds="count(*)",
+        champion_id="max_by(leader, round)",
+        points="double(max_by(points, round))",
+        margin="double(max_by(margin, round))",
+        lead_changes="count_if(is_new) - 1",
+        led_from_round="max(round) FILTER (WHERE is_new)",
+    )
+
+
 def driver_momentum(star: Star, season: int | None = None, recent_races: int = 5) -> DataFrame:
     """Form at every race: mean points of the season's last few races, and the scoring streak."""
     facts = star.facts_of(season).where("round IS NOT NULL")
@@ -119,3 +129,23 @@ def rescore_seasons(star: Star, systems: Mapping[int, Sequence[int]] = POINTS_SY
         actual_points="double(sum(points))",
         **rescored,
     )
+
+
+def _totals_after_each_round(star: Star, season: int | None) -> DataFrame:
+    key = ["season", "driver_id"]
+    facts = star.facts_of(season).where("round IS NOT NULL")
+    scored = materialize(summarise(facts, [*key, F.col("round").alias("raced")], **SCORECARD))
+    # A driver's season has one row per round by now, however many races it holds.
+    so_far = Window.partitionBy(*key).orderBy("raced")
+    spells = derive(
+        scored,
+        total_points=F.sum("points").over(so_far),
+        wins=F.sum("wins").over(so_far),
+        raced_next=F.lead("raced").over(so_far),
+    )
+    rounds = scored.selectExpr("season", "raced AS round").distinct()
+    return (
+        attach(spells, rounds, ["season"], "inner")
+        .where("round >= raced AND (raced_next IS NULL OR round < raced_next)")
+        .selectExpr(*key, "round", "round = raced AS entered", "total_points", "wins")
+    )

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.analytics import ages, championship, circuits, drivers, overview, pace, strategy, teams
+from pitwall.operators.shaping import for_selections
 from pitwall.sources.extract import open_sources
 from pitwall.sources.scratch import materialize
 from pitwall.vocabulary import ERA_SELECTIONS
@@ -42,6 +43,11 @@ def complete_standings(spark: SparkSession, folder: str, season: int | None = No
     return championship.complete_standings(open_star(spark, folder), season)
 
 
+def title_races(spark: SparkSession, folder: str) -> DataFrame:
+    """How close each championship was: its winner, their margin, and the changes of lead."""
+    return championship.title_races(open_star(spark, folder))
+
+
 def driver_momentum(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
     """Each driver's recent form and scoring streak at every race."""
     return championship.driver_momentum(open_star(spark, folder), season)
@@ -72,6 +78,13 @@ def team_efficiency(spark: SparkSession, folder: str, max_rank: int | None = 3)
     return teams.team_efficiency(open_star(spark, folder), max_rank)
 
 
+def team_efficiency_by_selection(
+    spark: SparkSession, folder: str, selections: Selections = ERA_SELECTIONS
+) -> DataFrame:
+    """``team_efficiency`` for each selection of eras. Only an empty one keeps teams without era."""
+    return for_selections(team_efficiency(spark, folder), "era", selections)
+
+
 def team_dominance(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly, and for how many years running, the top three teams dominate."""
     return teams.team_dominance(open_star(spark, folder))
@@ -115,6 +128,13 @@ def strategy_by_era(spark: SparkSession, folder: str) -> DataFrame:
     return strategy.strategy_by_era(open_star(spark, folder))
 
 
+def strategy_by_selection(
+    spark: SparkSession, folder: str, selections: Selections = ERA_SELECTIONS
+) -> DataFrame:
+    """``strategy_by_era`` for each selection of eras."""
+    return for_selections(strategy_by_era(spark, folder), "era", selections)
+
+
 def gain_by_stop_count(
     spark: SparkSession, folder: str, selections: Selections = ERA_SELECTIONS
 ) -> DataFrame:
@@ -143,6 +163,14 @@ def pit_crew_speed(spark: SparkSession, folder: str) -> DataFrame:
     return strategy.pit_crew_speed(source_star(sources), sources["pit_stops"])
 
 
+def pit_stop_position_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """How many places a pit stop costs on track at each circuit."""
+    sources = open_sources(spark, folder)
+    return strategy.pit_stop_position_cost(
+        source_star(sources), sources["pit_stops"], sources["lap_times"]
+    )
+
+
 def lap_table_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The lap table without repeats, densely numbered by race, driver and lap."""
     return pace.keyed_laps(open_sources(spark, folder)["lap_times"])

@@ -1,6 +1,7 @@
 -- uses: winning_grids
 WITH placed AS (
-    SELECT 'pole' AS mode, row_number() OVER (ORDER BY median_grid, circuit, country, lat, lng) AS n, *
+    SELECT 'pole' AS mode,
+           row_number() OVER (ORDER BY median_grid, circuit, country, lat, lng) AS n, *
     FROM winning_grids WHERE located
     UNION ALL
     SELECT 'open', row_number() OVER (ORDER BY median_grid DESC, circuit, country, lat, lng), *

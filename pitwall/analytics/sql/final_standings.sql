@@ -5,8 +5,8 @@ WITH last_round AS (
     QUALIFY round = max(round) OVER (PARTITION BY season)
 )
 SELECT season,
-       row_number() OVER (PARTITION BY season ORDER BY standing, driver, driver_id, race_id)::INTEGER
-           AS place,
+       row_number() OVER (PARTITION BY season
+                          ORDER BY standing, driver, driver_id, race_id)::INTEGER AS place,
        round, standing, driver, team, total_points
 FROM last_round
 QUALIFY place <= 10

@@ -12,7 +12,7 @@ from pitwall.operators.joins import attach
 from pitwall.operators.shaping import conform_columns, derive, for_selections, summarise
 from pitwall.sources.scratch import materialize
 from pitwall.vocabulary import ERA_SELECTIONS, FIRST_STOP_SEASON
-from pitwall.warehouse.schema import FACT_KEY
+from pitwall.warehouse.schema import DIM_RACE, FACT_KEY
 from pitwall.warehouse.star import Star
 
 
@@ -90,7 +90,7 @@ def win_rate_by_grid(
 def finishers_with_first_stop(
     star: Star, pit_stops: DataFrame, first_season: int = FIRST_STOP_SEASON
 ) -> DataFrame:
-    """Facts that started on the grid, stopped and were classified at the flag, with ``first_lap``."""
+    """Facts that started on the grid, stopped and reached the flag, with their ``first_lap``."""
     first_stops = summarise(pit_stops.where("lap > 0"), FACT_KEY, first_lap="min(lap)")
     finishers = star.facts.where("NOT retired AND grid > 0 AND finish IS NOT NULL")
     return finishers.where(F.col("season") >= first_season).join(first_stops, FACT_KEY)
@@ -135,6 +135,30 @@ def pit_crew_speed(star: Star, pit_stops: DataFrame) -> DataFrame:
     )
 
 
+def pit_stop_position_cost(star: Star, pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """What a stop costs on track at each circuit: places lost from the lap before to the one after.
+
+    Only stops with a position on both laps count; of several positions on a lap, the best does.
+    """
+    stops = pit_stops.selectExpr(*FACT_KEY, "bigint(lap) AS stop_lap").dropna().distinct()
+    around = derive(stops, lap="explode(array(stop_lap - 1, stop_lap + 1))")
+    timed = around.join(lap_times.dropna(subset="track_position"), [*FACT_KEY, "lap"])
+    costs = summarise(
+        timed,
+        [*FACT_KEY, "stop_lap"],
+        lost="min(bigint(track_position)) FILTER (WHERE lap > stop_lap)"
+        " - min(track_position) FILTER (WHERE lap < stop_lap)",
+    )
+    venues = star.table(DIM_RACE.name).select("race_id", "circuit_id")
+    return summarise(
+        costs.join(venues, "race_id").dropna(),
+        ["circuit_id"],
+        stops="count(*)",
+        avg_places_lost="avg(lost)",
+        pct_free="100 * count_if(lost <= 0) / count(*)",
+    )
+
+
 def _stopped(star: Star, first_season: int) -> DataFrame:
     stopped = star.facts.where("pit_stops > 0").where(F.col("season") >= first_season)
     return stopped.withColumn("era", era_of())

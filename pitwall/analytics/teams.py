@@ -91,7 +91,8 @@ def team_efficiency(star: Star, max_rank: int | None = 3, min_entries: int = 20)
         pct_finished=_rounded("100 * finished", "entries", 1),
         pct_mechanical=_rounded("100 * failures", "entries", 1),
     )
-    ranked = rank_within(rated, ["era"], ["pct_finished desc", "avg_gain desc"], ["team"], "era_rank")
+    merit = ["pct_finished desc", "avg_gain desc"]
+    ranked = rank_within(rated, ["era"], merit, ["team"], "era_rank")
     return conform_columns(
         ranked if max_rank is None else ranked.where(F.col("era_rank") <= max_rank),
         "era string, era_rank int, team string, entries bigint, avg_gain double, "

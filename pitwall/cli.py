@@ -51,7 +51,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         if result is not None:
             _deliver(result, arguments)
     except Exception as error:
-        log.error("%s failed: %s", arguments.command, error, exc_info=arguments.log_level == "DEBUG")
+        with_trace = arguments.log_level == "DEBUG"
+        log.error("%s failed: %s", arguments.command, error, exc_info=with_trace)
         return 1
     return 0
 
@@ -197,7 +198,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[common], help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        added = commands.add_parser(name, parents=[common], help=purpose, description=purpose)
         added.set_defaults(run=run)
         for positional in positionals:
             added.add_argument(positional)
@@ -205,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("profile", _profile, "input", "reports")
     load = command("load", _load, "input", "warehouse")
-    load.add_argument("--upsert", action="store_true", help="keep stored facts; the last record wins")
+    load.add_argument("--upsert", action="store_true", help="keep stored facts; last record wins")
     load.add_argument("--extended-rules", action="store_true", help="use more status keywords")
     load.add_argument("--refuse-orphans", action="store_true", help="stop at a broken reference")
     load.add_argument("--strict", action="store_true", help="stop at a broken constraint")
@@ -220,7 +222,8 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql, "warehouse", "statement")
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="%(choices)s")
+    names = sorted(available_queries())
+    query.add_argument("name", choices=names, metavar="name", help="one of %(choices)s")
     query.add_argument("folder")
     for parameterised in (sql, query):
         parameterised.add_argument(

@@ -2,11 +2,11 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import attach
-from pitwall.operators.shaping import derive, literal_table, summarise
+from pitwall.operators.shaping import derive, summarise
 from pitwall.session import in_parallel
 from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store
@@ -40,18 +40,19 @@ def circuit_types(traits: DataFrame, store: Store, types: int = 3) -> DataFrame:
     Types are numbered from 1, from processional to open. Their centres are stored as ``CENTRES``.
     """
     points = materialize(_standardised(materialize(traits)))
-    centres = sorted(_best_centres(points, types))
+    distances = F.array(*map(_distance_to, _best_centres(points, types))).cast("array<double>")
+    grouped = points.withColumn("cluster", F.array_position(distances, F.array_min(distances)))
+    means = summarise(grouped, ["cluster"], **{score: f"avg({score})" for score in _SCORES})
+    # One row per type.
+    centres = derive(means, circuit_type=f"row_number() OVER (ORDER BY {', '.join(_SCORES)})")
     change = store.begin()
-    schema = ", ".join(["circuit_type int", *(f"{score} double" for score in _SCORES)])
-    numbered = [(number, *centre) for number, centre in enumerate(centres, start=1)]
-    change.replace(CENTRES, literal_table(store.spark, numbered, schema))
-    change.commit()
+    change.replace(CENTRES, centres.select("circuit_type", *_SCORES, "cluster"))
+    numbers = F.broadcast(change.commit().table(CENTRES))
+    return grouped.join(numbers, "cluster").select(*traits.columns, "circuit_type")
 
-    distances = F.array(
-        *(F.hypot(*(F.col(s) - at for s, at in zip(_SCORES, centre))) for centre in centres)
-    ).cast("array<double>")
-    nearest = F.array_position(distances, F.array_min(distances)).cast("int")
-    return points.select(*traits.columns, nearest.alias("circuit_type"))
+
+def _distance_to(centre: list[float]) -> Column:
+    return F.hypot(*(F.col(score) - at for score, at in zip(_SCORES, centre, strict=True)))
 
 
 def _standardised(traits: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def teammate_networks(star: Star) -> DataFrame:
             component="coalesce(component, driver_id)",
         )
     )
-    networks = summarise(drivers, ["component"], network_id="min(driver_id)", network_size="count(*)")
+    networks = summarise(
+        drivers, ["component"], network_id="min(driver_id)", network_size="count(*)"
+    )
     return attach(drivers, networks, ["component"]).drop("component")
 
 

@@ -98,7 +98,7 @@ def recommend_strategies(star: Star, pit_stops: DataFrame, lap_times: DataFrame)
 
 
 def _planned_races(star: Star, pit_stops: DataFrame) -> DataFrame:
-    """Finishers with their ordered ``stop_laps``, their excess ``gain`` and a success ``weight``."""
+    """Finishers with their ordered ``stop_laps``, excess ``gain`` and a ``weight`` for success."""
     laps = pit_stops.where("lap > 0").select(*FACT_KEY, "lap").distinct()
     # One stop beyond the limit is enough to tell that a race was no planned one.
     first_stops = top_rows(laps, FACT_KEY, ["lap"], MAX_PLANNED_STOPS + 1)

@@ -66,7 +66,8 @@ def train(entries: DataFrame, store: Store) -> Snapshot:
     hits = f"count_if(podium) + {GRID_PRIOR_ENTRIES} * max(prior)"
     misses = f"count_if(NOT podium) + {GRID_PRIOR_ENTRIES} * (1 - max(prior))"
     with_prior = attach(entries, change.table(BASE_RATE), ())
-    change.replace(GRID_ODDS, summarise(with_prior, ["grid"], log_odds=f"ln(({hits}) / ({misses}))"))
+    grid_odds = summarise(with_prior, ["grid"], log_odds=f"ln(({hits}) / ({misses}))")
+    change.replace(GRID_ODDS, grid_odds)
 
     fitted = []
     weight = f"pow(0.5, (double(latest) - season) / {HALF_LIFE_YEARS})"

@@ -17,12 +17,12 @@ log = logging.getLogger(__name__)
 
 def driver_team_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The finishing place of each driver in an average car, and each car with an average driver."""
-    return _reported("Driver and team effects", effects.driver_team_effects(open_star(spark, folder)))
+    return _reported("The effects", effects.driver_team_effects(open_star(spark, folder)))
 
 
 def driver_strength_rating(spark: SparkSession, folder: str) -> DataFrame:
     """An all-time rating in which beating a strong teammate counts more than beating a weak one."""
-    return _reported("Driver ratings", rating.driver_strength_rating(open_star(spark, folder)))
+    return _reported("The ratings", rating.driver_strength_rating(open_star(spark, folder)))
 
 
 def teammate_networks(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,7 +67,8 @@ def _pooled_votes(seats: DataFrame) -> DataFrame:
     pool, and winners draw them from it.
     """
     pool = [*LINEUP, "bit", "prefix"]
-    members = derive(seats, unsigned="place + 2147483648L", bit="explode(sequence(0, 31))").selectExpr(
+    per_bit = derive(seats, unsigned="place + 2147483648L", bit="explode(sequence(0, 31))")
+    members = per_bit.selectExpr(
         *LINEUP,
         "driver_id",
         "bit",

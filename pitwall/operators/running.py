@@ -113,7 +113,8 @@ class TrailingMean(RunningMeasure):
 
     def carried(self, state: Column, slices: WindowSpec) -> Column:
         tail = F.array_append(state, F.col(self.column).cast("double"))
-        return self._latest(F.flatten(F.collect_list(tail).over(slices.rowsBetween(-self.size, -1))))
+        earlier_tails = F.collect_list(tail).over(slices.rowsBetween(-self.size, -1))
+        return self._latest(F.flatten(earlier_tails))
 
     def result(self, state: Column, carry: Column) -> Column:
         values = F.when(carry.isNull(), state).otherwise(self._latest(F.concat(carry, state)))

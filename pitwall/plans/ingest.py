@@ -62,7 +62,10 @@ def merge_drivers(lines: DataFrame, store: Store) -> DataFrame:
     )
     incoming = materialize(_current_rows(records.dropna(subset="driver_id")))
     change.merge(
-        CURRENT_DRIVERS, incoming, ["driver_id"], lambda old, new: _current_rows(old.unionByName(new))
+        CURRENT_DRIVERS,
+        incoming,
+        ["driver_id"],
+        lambda stored, new: _current_rows(stored.unionByName(new)),
     )
     change.append(MERGED_DELIVERIES, deliveries.files.select("folder"))
     return change.commit().table(CURRENT_DRIVERS).drop("first_line", "last_line")

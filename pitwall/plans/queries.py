@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 
 
 def discover_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered CSV file with its columns, size and first rows, before any schema is known."""
+    """Each delivered CSV file's columns, size and first rows, before any schema is known."""
     return Deliveries(read_lines(spark, folder)).describe()
 
 
@@ -129,14 +129,16 @@ def relational_publish(spark: SparkSession, folder: str, runs: int = 2) -> DataF
     return conform_columns(
         result_sheet(published),
         "race_id bigint, driver_id bigint, driver string, team string, race_date date, "
-        "category string, finish int, points double, pit_stops int, time_ms bigint, retired boolean",
+        "category string, finish int, points double, pit_stops int, time_ms bigint, "
+        "retired boolean",
     )
 
 
 def profiling_run(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store every profile of the raw tables at ``location``, and return the headline findings."""
     sources = open_sources(spark, folder, all_columns=True)
-    return exploration.headline_findings(exploration.store_profiles(sources, Store(spark, location)))
+    profiles = exploration.store_profiles(sources, Store(spark, location))
+    return exploration.headline_findings(profiles)
 
 
 def analysis_report_run(

@@ -64,7 +64,8 @@ def run_analysis(warehouse: Store, output: Store, season: int) -> DataFrame:
 
 def refresh_marts(warehouse: Store, marts: Store) -> DataFrame:
     """Replace all ``DASHBOARD_MARTS`` at once, and return their sizes and control totals."""
-    return _control_totals(store_reports(warehouse, marts, DASHBOARD_MARTS), DASHBOARD_MARTS, "mart")
+    stored = store_reports(warehouse, marts, DASHBOARD_MARTS)
+    return _control_totals(stored, DASHBOARD_MARTS, "mart")
 
 
 def store_reports(warehouse: Store, output: Store, reports: Mapping[str, Report]) -> Snapshot:

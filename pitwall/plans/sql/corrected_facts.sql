@@ -2,7 +2,8 @@
 -- The facts after all corrections. A fact without one has no update_id.
 WITH newest AS (
     SELECT race_id, driver_id, update_id, constructor_id AS team_id, status_id, grid,
-           position_order AS finish, coalesce(points, 0)::DOUBLE AS points, coalesce(laps, 0) AS laps,
+           position_order AS finish, coalesce(points, 0)::DOUBLE AS points,
+           coalesce(laps, 0) AS laps,
            (SELECT count(*) FROM pit_stops s
             WHERE s.race_id = u.race_id AND s.driver_id = u.driver_id)::INTEGER AS pit_stops,
            elapsed_ms AS time_ms, grid - position_order AS places_gained,

@@ -1,9 +1,11 @@
 -- uses: csv_records
 WITH files AS (
     SELECT source, count(DISTINCT folder) AS files
-    FROM unnest(['races', 'results', 'drivers', 'constructors', 'circuits', 'pit_stops', 'lap_times',
-                 'qualifying', 'driver_standings', 'constructor_standings', 'constructor_results',
-                 'seasons', 'status', 'sprint_results']) AS expected (source)
+    FROM unnest([
+        'races', 'results', 'drivers', 'constructors', 'circuits', 'pit_stops', 'lap_times',
+        'qualifying', 'driver_standings', 'constructor_standings', 'constructor_results',
+        'seasons', 'status', 'sprint_results'
+    ]) AS expected (source)
     LEFT JOIN csv_lines ON file_name = source || '.csv'
     GROUP BY source
 )

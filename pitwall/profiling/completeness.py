@@ -24,7 +24,8 @@ PROFILED_TABLES = (
 
 def table_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The size and the share of null cells of each non-empty table, in one pass over each."""
-    counts = stack_reports({name: _null_counts(rows) for name, rows in tables.items()}, "table_name")
+    reports = {name: _null_counts(table) for name, table in tables.items()}
+    counts = stack_reports(reports, "table_name")
     return (
         counts.where("row_count > 0")
         .selectExpr(

@@ -38,7 +38,9 @@ class LapTimeProfile:
         times = Distribution(lap_times, "elapsed_ms")
         bounds = times.quantiles(p01=0.01, p99=0.99).select("p01", "p01_above", "p99", "p99_below")
         self._counts = derive(
-            attach(times.counts, bounds, ()), is_low="value < p01_above", is_high="value > p99_below"
+            attach(times.counts, bounds, ()),
+            is_low="value < p01_above",
+            is_high="value > p99_below",
         )
 
     def outliers(self) -> DataFrame:

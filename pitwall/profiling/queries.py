@@ -35,6 +35,12 @@ def pit_stop_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return completeness.coverage_by_year(sources.or_empty("pit_stops"), sources["races"])
 
 
+def lap_time_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Timed laps per year, and how many seasons precede the first of them."""
+    sources = open_sources(spark, folder)
+    return completeness.coverage_by_year(sources.or_empty("lap_times"), sources["races"])
+
+
 def grid_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Starting places in thirty bins."""
     return outliers.grid_histogram(open_sources(spark, folder)["results"])

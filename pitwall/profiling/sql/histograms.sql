@@ -5,7 +5,8 @@ WITH series AS (
     UNION ALL SELECT 'gain', 50, grid - position_order FROM results
         WHERE grid > 0 AND position_order IS NOT NULL
     UNION ALL SELECT 'all', 100, elapsed_ms FROM judged_laps
-    UNION ALL SELECT 'trimmed', 100, elapsed_ms FROM judged_laps WHERE elapsed_ms BETWEEN low AND high
+    UNION ALL SELECT 'trimmed', 100, elapsed_ms FROM judged_laps
+        WHERE elapsed_ms BETWEEN low AND high
 ), doubled_ranges AS (
     SELECT scope, bins, (min(x) = max(x))::INTEGER AS widening,
            2 * min(x) - widening AS origin, 2 * (max(x) - min(x) + widening) AS width

@@ -1,11 +1,17 @@
-WITH cells AS (
-    SELECT 'races' AS table_name, [*COLUMNS(*)] AS filled FROM (SELECT count(*), count(COLUMNS(*)) FROM races)
-    UNION ALL SELECT 'results', [*COLUMNS(*)] FROM (SELECT count(*), count(COLUMNS(*)) FROM results)
-    UNION ALL SELECT 'drivers', [*COLUMNS(*)] FROM (SELECT count(*), count(COLUMNS(*)) FROM drivers)
+-- Each list holds a table's number of rows, and then the known values of each column.
+WITH cells (table_name, filled) AS (
+    SELECT 'races', [*COLUMNS(*)]
+        FROM (SELECT count(*), count(COLUMNS(*)) FROM races)
+    UNION ALL SELECT 'results', [*COLUMNS(*)]
+        FROM (SELECT count(*), count(COLUMNS(*)) FROM results)
+    UNION ALL SELECT 'drivers', [*COLUMNS(*)]
+        FROM (SELECT count(*), count(COLUMNS(*)) FROM drivers)
     UNION ALL SELECT 'constructors', [*COLUMNS(*)]
         FROM (SELECT count(*), count(COLUMNS(*)) FROM constructors)
-    UNION ALL SELECT 'circuits', [*COLUMNS(*)] FROM (SELECT count(*), count(COLUMNS(*)) FROM circuits)
-    UNION ALL SELECT 'statuses', [*COLUMNS(*)] FROM (SELECT count(*), count(COLUMNS(*)) FROM statuses)
+    UNION ALL SELECT 'circuits', [*COLUMNS(*)]
+        FROM (SELECT count(*), count(COLUMNS(*)) FROM circuits)
+    UNION ALL SELECT 'statuses', [*COLUMNS(*)]
+        FROM (SELECT count(*), count(COLUMNS(*)) FROM statuses)
     UNION ALL SELECT 'pit_stops', [*COLUMNS(*)]
         FROM (SELECT count(*), count(COLUMNS(*)) FROM pit_stops)
     UNION ALL SELECT 'lap_times', [*COLUMNS(*)]

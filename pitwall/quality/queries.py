@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.quality import constraints, raw_checks
+from pitwall.quality import constraints, raw_checks, reconciliation
 from pitwall.quality.validation import validate
 from pitwall.sources.extract import open_sources
 from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store
-from pitwall.warehouse.build import keyed_star, store_warehouse
+from pitwall.warehouse.build import keyed_star, source_star, store_warehouse
 
 
 def validation_report(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -22,6 +22,12 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.constraint_violations(star.with_facts(materialize(star.facts)))
 
 
+def team_points_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season, whether the points awarded to teams equal those that their cars scored."""
+    sources = open_sources(spark, folder)
+    return reconciliation.team_points(source_star(sources), sources["constructor_results"])
+
+
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated natural keys in the raw tables, split into harmless copies and conflicts."""
     return raw_checks.duplicate_keys(open_sources(spark, folder))

@@ -1,6 +1,7 @@
 SELECT check_name, missing_id, count(*) AS orphans, min(row_id) AS first_row_id
 FROM (
-    SELECT 'results.driver_id', driver_id, result_id FROM results ANTI JOIN drivers USING (driver_id)
+    SELECT 'results.driver_id', driver_id, result_id
+        FROM results ANTI JOIN drivers USING (driver_id)
     UNION ALL SELECT 'results.constructor_id', constructor_id, result_id
         FROM results ANTI JOIN constructors USING (constructor_id)
     UNION ALL SELECT 'results.race_id', race_id, result_id

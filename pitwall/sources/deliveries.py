@@ -8,7 +8,7 @@ import logging
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -46,7 +46,7 @@ class Deliveries:
         self.files = materialize(_list_files(self._lines))
 
     def describe(self, preview_lines: int = 3) -> DataFrame:
-        """Per file that has a header: its columns, its number of further lines and the first few."""
+        """Per file with a header: its columns, its number of further lines, and the first few."""
         first = top_rows(self._body(self.files), FILE, ["line_id"], preview_lines)
         previews = summarise(first, FILE, head="array_sort(collect_list(struct(place, line_text)))")
         return (
@@ -151,7 +151,10 @@ def _with_positions(files: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _with_typed_columns(split: DataFrame, layout: Layout) -> DataFrame:
-    cells = {field: F.expr(f"get(cells, declared_at[{n}])") for n, field in enumerate(layout.fields)}
+    cells = {
+        field: F.expr(f"get(cells, declared_at[{index}])")
+        for index, field in enumerate(layout.fields)
+    }
     integers = [field for field in layout.fields if field.type in ("int", "bigint")]
     typed = {}
     for field, cell in cells.items():

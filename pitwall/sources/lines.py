@@ -1,4 +1,4 @@
-"""Delivered text files as one table of lines: ``line_id``, ``folder``, ``file_name``, ``line_text``.
+"""Delivered text files as one table of lines, with the columns of ``LINES_SCHEMA``.
 
 ``line_id`` gives the order of folders, of their files and of the lines in them.
 """

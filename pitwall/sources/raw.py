@@ -48,7 +48,11 @@ class Sources:
 
     def replacing(self, **tables: DataFrame | None) -> "Sources":
         """The same sources with some tables exchanged, or left out where None is given."""
-        return Sources(self.spark, lambda name: tables[name] if name in tables else self._find(name))
+
+        def find(name: str) -> DataFrame | None:
+            return tables[name] if name in tables else self._find(name)
+
+        return Sources(self.spark, find)
 
 
 def holds_tables(spark: SparkSession, folder: str) -> bool:

@@ -10,7 +10,7 @@ from pitwall.sources.files import Folder
 from pitwall.sources.layouts import LAYOUTS
 from pitwall.sources.lines import number_lines, with_origin
 from pitwall.sources.store import Change, Snapshot, Store
-from pitwall.streaming.runner import start_job
+from pitwall.streaming.runner import file_watcher, start_job
 
 
 def start_delivery_ingest(
@@ -26,13 +26,8 @@ def start_delivery_ingest(
     lines go to ``QUARANTINE``. ``line_id`` orders the lines of one batch.
     """
     root = Folder(store.spark, folder)
-    reader = store.spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores files a week older than the newest, as a late delivery's may be.
-    text = reader.option("maxFileAge", "36500d").text(
-        root.location, recursiveFileLookup=True, pathGlobFilter=LAYOUTS[source].file_name
-    )
+    watcher = file_watcher(store.spark, files_per_batch)
+    text = watcher.text(root.location, pathGlobFilter=LAYOUTS[source].file_name)
 
     def apply(change: Change, batch: DataFrame) -> None:
         parsed = Deliveries(number_lines(batch, root), [source]).parse_all()[source]
@@ -45,8 +40,8 @@ def start_delivery_ingest(
 def delivery_totals(stored: Snapshot) -> DataFrame:
     """Per delivery: its accepted and refused result lines, distinct races, and points."""
     if "results" not in stored:
-        nothing_yet = "folder string, records bigint, quarantined bigint, races bigint, points double"
-        return literal_table(stored.spark, [], nothing_yet)
+        columns = "folder string, records bigint, quarantined bigint, races bigint, points double"
+        return literal_table(stored.spark, [], columns)
     refused = stored.table(QUARANTINE).where(f"file_name = '{LAYOUTS['results'].file_name}'")
     return summarise(
         stored.table("results").unionByName(refused, allowMissingColumns=True),

@@ -3,21 +3,25 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from pitwall.sources.layouts import SCHEMAS
 from pitwall.sources.scratch import scratch_scope
 from pitwall.sources.store import Change, Store
 
 
+def file_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files that land anywhere below a folder."""
+    # By default Spark ignores files a week older than the newest, as a late delivery's may be.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def watch_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land below a folder, as a stream with a raw table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    """The Parquet files that land below a folder, as a stream with a raw table's schema."""
+    return file_watcher(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
 
 
 def start_job(

@@ -82,7 +82,8 @@ def resolve_keys(entries: DataFrame, star: Star) -> DataFrame:
         keys = {dimension.natural_key, dimension.surrogate_key}.intersection(table.columns)
         return table.selectExpr(*sorted(keys), *columns)
 
-    races = lookup(DIM_RACE, "circuit_id", "season", "round").join(lookup(DIM_CIRCUIT), "circuit_id")
+    calendar = lookup(DIM_RACE, "circuit_id", "season", "round")
+    races = calendar.join(lookup(DIM_CIRCUIT), "circuit_id")
     # Teams come last because they are no part of the fact key. By default Spark does not split
     # a hot join key whose partitioning the following aggregation could reuse.
     return (

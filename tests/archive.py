@@ -100,4 +100,4 @@ def write_files(root, files):
 
 
 def _sources(spark, tables):
-    return Sources(spark, lambda name: table(spark, name, *tables[name]) if name in tables else None)
+    return Sources(spark, {name: table(spark, name, *given) for name, given in tables.items()}.get)

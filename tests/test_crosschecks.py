@@ -44,8 +44,9 @@ def lopsided_archive(data_dir, tmp_path_factory):
         return f"if(hash(t, '{column}') % 11 = 0, NULL, {column}) AS {column}"
 
     keys = [hot("race_id"), hot("driver_id")]
+    measures = [holed("grid"), holed("position_order"), holed("points")]
     changes = {
-        "results": [*keys, hot("constructor_id"), *map(holed, ["grid", "position_order", "points"])],
+        "results": [*keys, hot("constructor_id"), *measures],
         "lap_times": [*keys, holed("elapsed_ms"), holed("track_position")],
         "pit_stops": [*keys, holed("elapsed_ms"), holed("lap")],
         "races": [holed("race_round")],

@@ -67,7 +67,8 @@ def test_each_file_is_read_under_its_own_header(spark, folder, caplog):
 
 
 def test_lines_keep_their_order_when_a_file_is_read_by_many_tasks(spark, tmp_path):
-    texts = {name: [f"{name} {n}" for n in range(400)] for name in ("a.csv", "x/b.csv", "x/y/a.csv")}
+    names = ("a.csv", "x/b.csv", "x/y/a.csv")
+    texts = {name: [f"{name} {n}" for n in range(400)] for name in names}
     root = write_files(tmp_path, {name: "\n".join(lines) for name, lines in texts.items()})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = read_lines(spark, root)

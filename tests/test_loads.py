@@ -67,7 +67,7 @@ def test_a_broken_earlier_result_does_not_hide_a_sound_one(spark, season):
     assert rows(source_star(sources).facts, "result_id") == [(2,)]
 
 
-def test_a_stopped_refresh_shows_nothing_and_is_simply_run_again(spark, season, loaded, monkeypatch):
+def test_a_stopped_refresh_shows_nothing_and_is_run_again(spark, season, loaded, monkeypatch):
     store = Store(spark)
     later_races = season.replacing(races=season["races"].where("race_id > 101"))
     before = contents(store_warehouse(later_races, store))
@@ -133,7 +133,8 @@ def test_csv_files_are_upserted_and_a_rerun_changes_no_fact(spark, tmp_path):
 
 def test_an_absent_required_source_is_named_logged_and_fatal(spark, tmp_path, caplog):
     folder = write_files(tmp_path, {"drivers.csv": "driverId\n1\n"})
-    with pytest.raises(MissingSourceError, match="constructors, circuits, races, statuses, results"):
+    absent = "constructors, circuits, races, statuses, results"
+    with pytest.raises(MissingSourceError, match=absent):
         warehouse_upsert_load(spark, folder)
     assert "The upsert load failed" in caplog.text
 
@@ -174,7 +175,7 @@ def test_checks_find_a_damaged_fact_table(season, loaded):
     facts = loaded.star.facts
     first = facts.where("result_id = 1")
     stray = first.selectExpr(
-        "* EXCEPT (result_id, team_sk, points)", "11L AS result_id", "9L AS team_sk", "NULL AS points"
+        "* EXCEPT (result_id, team_sk, points)", "11L result_id", "9L team_sk", "NULL AS points"
     )
     damaged = loaded.star.with_facts(facts.unionByName(stray))
     assert sorted(validate(season, damaged).failures) == [

@@ -154,7 +154,7 @@ def test_circuit_types_are_tight_and_ordered(spark, archive, tmp_path):
     assert ((points - centres[types]) ** 2).sum() <= 0.5 * (points**2).sum()
     assert np.all(np.diff(centres[:, 0]) > 0)
     stored = rows(Store(spark, str(tmp_path)).snapshot().table(CENTRES))
-    assert np.array(stored)[:, 1:] == pytest.approx(centres, abs=0.01)
+    assert np.array(stored)[:, 1:3] == pytest.approx(centres, abs=0.01)
 
 
 @pytest.mark.parametrize("shifts, types", [([], []), ([0.1] * 3, [1] * 3), ([5, 2, 5], [2, 1, 2])])

@@ -66,7 +66,8 @@ def test_running_measures_carry_across_slices(spark, size, values):
         whole = [v for _, g, v in data if g == group]
         so_far = [v for n, g, v in data if g == group and n <= number]
         last_five = so_far[:-1][-5:]
-        previous, mean = (last_five[-1], sum(last_five) / len(last_five)) if last_five else [None] * 2
+        previous = last_five[-1] if last_five else None
+        mean = sum(last_five) / len(last_five) if last_five else None
         streak = [*so_far[::-1], 0].index(0)
         expected.append(
             (number, group, value, sum(so_far), sum(whole), min(so_far), previous, mean, streak)
@@ -155,7 +156,8 @@ def test_box_summary(spark):
 
 
 def test_deduplication_keeps_whole_rows(spark):
-    frame = literal_table(spark, [(1, "a", None), (2, "a", 5), (3, None, 1), (4, None, None)], SCHEMA)
+    versions = [(1, "a", None), (2, "a", 5), (3, None, 1), (4, None, None)]
+    frame = literal_table(spark, versions, SCHEMA)
     assert rows(deduplicate(frame, ["grp"], "id")) == [("a", 1, None), (None, 3, 1)]
     assert rows(deduplicate(frame, ["grp"], "id", "last")) == [("a", 2, 5), (None, 4, None)]
 
@@ -163,7 +165,8 @@ def test_deduplication_keeps_whole_rows(spark):
 def test_upsert_replaces_whole_rows_unless_they_are_newer(spark):
     schema = "key int, version int, value int, stamp string"
     stored = literal_table(spark, [(1, None, 1, "old"), (2, 5, 2, "old"), (3, 5, 3, "old")], schema)
-    incoming = literal_table(spark, [(1, 1, None, "new"), (2, 4, 9, "new"), (4, 1, 9, "new")], schema)
+    changes = [(1, 1, None, "new"), (2, 4, 9, "new"), (4, 1, 9, "new")]
+    incoming = literal_table(spark, changes, schema)
     assert rows(upsert_rows(stored, incoming, ["key"], "version", ["stamp"])) == [
         (1, 1, None, "old"),
         (2, 5, 2, "old"),

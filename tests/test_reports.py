@@ -67,7 +67,8 @@ def test_an_empty_season_is_refused_and_leaves_the_snapshot(spark, season_star):
 
 
 def test_winners_without_a_birth_date_have_no_age(season_star):
-    assert rows(ages.winner_age_trend(season_star)) == [(ERAS[5], 2023, 2, 29.5, 26, 33, 29.5, None)]
+    trend = ages.winner_age_trend(season_star)
+    assert rows(trend) == [(ERAS[5], 2023, 2, 29.5, 26, 33, 29.5, None)]
 
 
 def test_cleaning_sentinels_twice_changes_nothing(season_star):

@@ -35,7 +35,8 @@ def sources(spark, archive):
 @pytest.fixture(scope="module")
 def lopsided(spark):
     """A third of the rows share one key, and all are tied."""
-    return spark.range(60_000).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 0, id) AS key", "1 AS v")
+    key = "if(id % 3 = 0, 0, id) AS key"
+    return spark.range(60_000).selectExpr("xxhash64(id) AS id", key, "1 AS v")
 
 
 @pytest.mark.usefixtures("many_tasks")
@@ -83,7 +84,8 @@ def test_a_season_filter_reaches_the_scans(spark, sources, season):
 
 
 def test_top_rows_are_cut_before_the_shuffle(lopsided):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(top_rows(lopsided, ["key"], ["id"], 3)))
+    plan = final_plan(top_rows(lopsided, ["key"], ["id"], 3))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_reports_stay_in_the_jvm_and_join_on_keys(sources):

@@ -16,7 +16,7 @@ from tests.support import rows
 def test_lap_quantiles_are_within_a_thousandth_of_their_rank(spark, archive):
     sources, scopes = read_tables(spark, archive), defaultdict(list)
     years = dict(sources["races"].select("race_id", "race_year").collect())
-    for time, race in rows(sources["lap_times"].dropna(subset="elapsed_ms"), "elapsed_ms", "race_id"):
+    for time, race in rows(sources["lap_times"].select("elapsed_ms", "race_id").dropna()):
         for scope in {"all", str(years.get(race) or "all")}:
             scopes[scope].append(time)
     found = rows(queries.approx_lap_quantiles(spark, archive))

@@ -94,11 +94,15 @@ def test_a_late_lower_result_takes_its_points_from_another_team(season_star, sto
 
 def test_a_file_is_ingested_once_even_if_its_batch_is_replayed(store, tmp_path, monkeypatch):
     # The broken line is made up for the test.
-    first = {"1/results.csv": 'raceId,points\n1,2.5\n1,NA\n"cut of\n', "1/results_old.csv": "a\n1\n"}
+    first = {
+        "1/results.csv": 'raceId,points\n1,2.5\n1,NA\n"cut of\n',
+        "1/results_old.csv": "raceId\n1\n",
+    }
     folder = write_files(tmp_path, first)
     assert rows(delivery_totals(store.snapshot())) == []
     crash_after_commit(monkeypatch, lambda: start_delivery_ingest(folder, store))
-    write_files(tmp_path, {"2/results.csv": "points,raceId\n4,7\n4,8\n", "3/results.csv": "raceId\n"})
+    later = {"2/results.csv": "points,raceId\n4,7\n4,8\n", "3/results.csv": "raceId\n"}
+    write_files(tmp_path, later)
     start_delivery_ingest(folder, store).awaitTermination()
     assert rows(delivery_totals(store.snapshot())) == [("1", 2, 1, 1, 2.5), ("2", 2, 0, 2, 8.0)]
 
@@ -121,7 +125,8 @@ def test_the_lap_board_survives_a_crash_repeats_and_disorder(store, land, monkey
     columns = "race_id driver_id lap track_position elapsed_ms"
     first = [(1, ANA, 65, None, 80), (1, ANA, 64, 1, 0), (1, BEN, 1, None, None)]
     second = [(1, ANA, 65, 3, 99), (1, ANA, 1, 2, 80), (1, ANA, 64, 1, 0)]
-    crash_after_commit(monkeypatch, lambda: start_lap_board(land("lap_times", columns, first), store))
+    laps = land("lap_times", columns, first)
+    crash_after_commit(monkeypatch, lambda: start_lap_board(laps, store))
     start_lap_board(land("lap_times", columns, second), store).awaitTermination()
     assert rows(store.snapshot().table(LAP_BOARD)) == [
         (1, ANA, 3, 65, 3, 80, 1),
