@@ -44,6 +44,8 @@ def stage_corrections(
     keeps its first load time. Updates that cannot be resolved go to ``SET_ASIDE_UPDATES``.
     """
     star = Star(change.table)
+    if pit_stops is not None:
+        pit_stops = pit_stops.join(updates, FACT_KEY, "left_semi")
 
     def merge_facts() -> None:
         facts = build_facts(updates, star, pit_stops, order="update_id", keep="last")

@@ -1,14 +1,14 @@
 """Storing CSV deliveries as typed tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.shaping import stack_reports, summarise
+from pitwall.operators.shaping import literal_table
 from pitwall.operators.versions import deduplicate
 from pitwall.session import in_parallel
-from pitwall.sources.deliveries import Deliveries, accepted, quarantined
+from pitwall.sources.deliveries import Deliveries, ParsedLines
 from pitwall.sources.layouts import LAYOUTS
 from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Snapshot, Store
@@ -33,10 +33,10 @@ def ingest(lines: DataFrame, store: Store, sources: Iterable[str] = tuple(LAYOUT
     An absent file only draws a warning, and a source that is absent everywhere is stored empty.
     """
     deliveries = Deliveries(lines, sources)
-    parsed = deliveries.parse_all()
+    parsed = deliveries.parse()
     tables = {
-        **{source: accepted(rows) for source, rows in parsed.items()},
-        QUARANTINE: quarantined(*parsed.values()),
+        **{source: parsed.records(source) for source in deliveries.sources},
+        QUARANTINE: parsed.quarantine(),
         EXTRACT_REPORT: _extract_report(deliveries, parsed),
     }
     change = store.begin()
@@ -55,7 +55,7 @@ def merge_drivers(lines: DataFrame, store: Store) -> DataFrame:
         lines = lines.join(change.table(MERGED_DELIVERIES), "folder", "left_anti")
     deliveries = Deliveries(lines, ["drivers"])
     records = dim_driver(
-        accepted(deliveries.parse("drivers")),
+        deliveries.parse().records("drivers"),
         F.lit(1).alias("versions"),
         *(F.col("line_id").alias(name) for name in ("first_line", "last_line")),
         *(F.col("folder").alias(name) for name in ("first_folder", "last_folder")),
@@ -71,20 +71,15 @@ def merge_drivers(lines: DataFrame, store: Store) -> DataFrame:
     return change.commit().table(CURRENT_DRIVERS).drop("first_line", "last_line")
 
 
-def _extract_report(deliveries: Deliveries, parsed: Mapping[str, DataFrame]) -> DataFrame:
+def _extract_report(deliveries: Deliveries, parsed: ParsedLines) -> DataFrame:
     """Files, records and nulls per source, which goes by the name of its files here."""
-    reports = {
-        LAYOUTS[source].file_name.removesuffix(".csv"): summarise(
-            parsed[source],
-            files=f"{presence.files}L",
-            folders_missing=f"{presence.folders_missing}L",
-            records="count_if(reason IS NULL)",
-            quarantined="count(reason)",
-            null_cells="coalesce(sum(null_cells) FILTER (WHERE reason IS NULL), 0)",
-        )
-        for source, presence in deliveries.presence().items()
-    }
-    return stack_reports(reports, "source")
+    presence = literal_table(
+        deliveries.files.sparkSession,
+        [(LAYOUTS[source].file_name, *found) for source, found in deliveries.presence().items()],
+        "file_name string, files bigint, folders_missing bigint",
+    )
+    report = presence.join(parsed.counts(), "file_name", "left").fillna(0)
+    return report.selectExpr("replace(file_name, '.csv') AS source", "* EXCEPT (file_name)")
 
 
 def _current_rows(records: DataFrame) -> DataFrame:

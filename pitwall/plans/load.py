@@ -17,7 +17,8 @@ from pitwall.plans.ingest import QUARANTINE
 from pitwall.quality.constraints import enforce_constraints
 from pitwall.quality.raw_checks import assert_no_orphans
 from pitwall.quality.validation import Validation, validate
-from pitwall.sources.extract import extract_sources
+from pitwall.sources.deliveries import Deliveries
+from pitwall.sources.extract import delivered_sources
 from pitwall.sources.lines import read_lines
 from pitwall.sources.raw import Sources
 from pitwall.sources.store import Change, Store
@@ -66,9 +67,10 @@ class LoadResult:
 
 def load_deliveries(folder: str, store: Store, options: LoadOptions = LoadOptions()) -> LoadResult:
     """Load the CSV deliveries of a folder. Refused lines are stored beside the warehouse."""
-    lines = read_lines(store.spark, folder)
-    extract = extract_sources(lines, REQUIRED_SOURCES + OPTIONAL_SOURCES)
-    return load_warehouse(extract.sources, store, options, extract.quarantine)
+    deliveries = Deliveries(read_lines(store.spark, folder), REQUIRED_SOURCES + OPTIONAL_SOURCES)
+    parsed = deliveries.parse()
+    sources = delivered_sources(deliveries, parsed)
+    return load_warehouse(sources, store, options, parsed.quarantine())
 
 
 def load_warehouse(

@@ -5,25 +5,31 @@ single null token, and accepts unclosed quotes.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from pitwall.functions.numbers import parse_decimal, parse_integer
 from pitwall.functions.text import has_content, is_well_quoted, null_if_token, split_fields
 from pitwall.operators.ranking import top_rows
-from pitwall.operators.shaping import derive, summarise, union_all
-from pitwall.session import in_parallel
-from pitwall.sources.layouts import LAYOUTS, Layout
+from pitwall.operators.shaping import derive, summarise
+from pitwall.sources.layouts import LAYOUTS, Field
 from pitwall.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 FILE = ["folder", "file_name"]
 
+# The kind of cell behind each declared type, and how each kind is read.
+_KINDS = {"int": "integer", "bigint": "integer", "decimal(5,2)": "score", "string": "text"}
+_READERS = {
+    "integer": parse_integer,
+    "score": lambda cell: parse_decimal(cell, 5, 2),
+    "text": lambda cell: cell,
+}
+
 
 class Presence(NamedTuple):
     """The number of files of a source, and of delivery folders without one."""
@@ -32,139 +38,156 @@ class Presence(NamedTuple):
     folders_missing: int
 
 
+class ParsedLines:
+    """The data lines of several sources, each either accepted or refused.
+
+    All sources share the columns ``integer_0``, ``text_0`` and so on, which is what lets one pass
+    over the text read them all. ``records`` gives them their names.
+    """
+
+    def __init__(self, lines: DataFrame):
+        self._lines = lines
+
+    def records(self, source: str) -> DataFrame:
+        """A source's accepted lines, typed. Undeclared columns are kept in the map ``extra``."""
+        typed = (
+            f"try_cast({_slot(source, field)} AS {field.type}) AS {field.name}"
+            for field in LAYOUTS[source].fields
+        )
+        accepted = self._lines.where(f"source = '{source}' AND reason IS NULL")
+        return accepted.selectExpr("line_id", "folder", *typed, "extra")
+
+    def quarantine(self) -> DataFrame:
+        """The refused lines, verbatim, with their origin and ``reason``."""
+        return self._lines.dropna(subset="reason").select("line_id", *FILE, "reason", "line_text")
+
+    def counts(self) -> DataFrame:
+        """Per ``file_name``: accepted and refused lines, and the accepted ones' missing fields."""
+        return summarise(
+            self._lines,
+            ["file_name"],
+            records="count_if(reason IS NULL)",
+            quarantined="count(reason)",
+            null_cells="sum(if(reason IS NULL, null_cells, 0))",
+        )
+
+
 class Deliveries:
     """The CSV files in a table of lines: all of them, or those of the named sources."""
 
     def __init__(self, lines: DataFrame, sources: Iterable[str] | None = None):
         self.sources = list(LAYOUTS if sources is None else sources)
         file_name = F.col("file_name")
-        expected = [LAYOUTS[source].file_name for source in self.sources]
+        expected = _file_names(self.sources)
         wanted = file_name.endswith(".csv") if sources is None else file_name.isin(expected)
         self._listing = lines.select(*FILE).distinct()
-        self._lines = lines.where(wanted)
+        self._filled = lines.where(wanted & has_content(F.col("line_text")))
+        files = summarise(
+            self._filled,
+            FILE,
+            header_line="min(line_id)",
+            header=split_fields(F.min_by("line_text", "line_id")),
+            row_count="count(*) - 1",
+        )
         # Stored, so that Spark knows its size and need not shuffle the text to match headers.
-        self.files = materialize(_list_files(self._lines))
+        self.files = materialize(files)
 
     def describe(self, preview_lines: int = 3) -> DataFrame:
         """Per file with a header: its columns, its number of further lines, and the first few."""
         first = top_rows(self._body(self.files), FILE, ["line_id"], preview_lines)
         previews = summarise(first, FILE, head="array_sort(collect_list(struct(place, line_text)))")
-        return (
-            self.files.where("header_line IS NOT NULL")
-            .join(previews, FILE, "left")
-            .selectExpr(
-                *FILE,
-                "array_join(header, '|') AS column_names",
-                "size(header) AS column_count",
-                "row_count",
-                "concat_ws('\\n', head.line_text) AS preview",
-            )
+        return self.files.join(previews, FILE, "left").selectExpr(
+            *FILE,
+            "array_join(header, '|') AS column_names",
+            "size(header) AS column_count",
+            "row_count",
+            "concat_ws('\\n', head.line_text) AS preview",
         )
 
     def presence(self) -> dict[str, Presence]:
         """How many deliveries hold and lack each source. Any absence is logged as a warning."""
         counts = {
-            source: F.count_if(F.col("file_name") == LAYOUTS[source].file_name)
-            for source in self.sources
+            name: f"count_if(file_name = '{LAYOUTS[name].file_name}')" for name in self.sources
         }
         found = summarise(self._listing, folders="count(DISTINCT folder)", **counts).first()
         presence = {name: Presence(found[name], found.folders - found[name]) for name in counts}
-        for source, (files, lacking) in presence.items():
-            if lacking or not files:
+        for source, (_, lacking) in presence.items():
+            if lacking:
                 file_name = LAYOUTS[source].file_name
                 log.warning("%s is absent from %d of %d folders", file_name, lacking, found.folders)
         return presence
 
-    def parse(self, source: str) -> DataFrame:
-        """One row per data line of a source, read under the header of its own file.
-
-        A refused line has a ``reason`` and its ``line_text``. An accepted one has the typed columns
-        of the source's layout, the undeclared ones in the map ``extra``, and ``null_cells``.
-        """
-        layout, line = LAYOUTS[source], F.col("line_text")
-        files = self.files.where(F.col("file_name") == layout.file_name)
+    def parse(self, sources: Sequence[str] | None = None) -> ParsedLines:
+        """Read each data line under the header of its own file, in one pass without a shuffle."""
+        sources, line = sources or self.sources, F.col("line_text")
         split = derive(
-            self._body(_with_positions(files, layout)),
+            self._body(self._files_with_positions(sources)),
             cells=F.transform(split_fields(line), null_if_token),
             well_quoted=is_well_quoted(line),
         )
+        # One reader mapped over all cells of a kind keeps the generated code small.
         judged = derive(
-            _with_typed_columns(split, layout),
+            split,
+            **{kind: F.transform(_cells(kind), read) for kind, read in _READERS.items()},
+            extra=F.map_from_arrays("undeclared", _cells("undeclared")),
             reason="CASE WHEN NOT well_quoted THEN 'broken_quoting' "
             "WHEN size(cells) > size(header) THEN 'surplus_fields' END",
         )
-        return judged.selectExpr(
+        slots = (
+            f"get({kind}, {index}) AS {kind}_{index}"
+            for kind in _READERS
+            for index in range(max(len(_headers(source, kind)) for source in sources))
+        )
+        parsed = judged.selectExpr(
             "line_id",
             *FILE,
             "reason",
             "if(reason IS NULL, NULL, line_text) AS line_text",
-            *layout.columns,
-            "map_from_arrays(undeclared, transform(undeclared_at, at -> get(cells, at))) AS extra",
+            *slots,
+            "extra",
             "size(header) - size(array_compact(cells)) AS null_cells",
+            "source",
         )
-
-    def parse_all(self) -> dict[str, DataFrame]:
-        """Every source parsed once into scratch space."""
-        spark = self.files.sparkSession
-        return in_parallel(spark, lambda source: materialize(self.parse(source)), self.sources)
+        return ParsedLines(materialize(parsed, partition_by=["source"]))
 
     def _body(self, files: DataFrame) -> DataFrame:
-        filled = self._lines.where(has_content(F.col("line_text")))
-        return filled.join(files, FILE).where("line_id > header_line")
-
-
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The typed records among parsed lines."""
-    return parsed.where("reason IS NULL").drop("file_name", "reason", "line_text", "null_cells")
-
-
-def quarantined(*parsed: DataFrame) -> DataFrame:
-    """The refused lines among parsed lines, verbatim, with their origin and reason."""
-    return union_all(
-        lines.where("reason IS NOT NULL").select("line_id", *FILE, "reason", "line_text")
-        for lines in parsed
-    )
-
-
-def _list_files(lines: DataFrame) -> DataFrame:
-    marked = derive(lines, filled_id=F.when(has_content(F.col("line_text")), F.col("line_id")))
-    files = summarise(
-        marked,
-        FILE,
-        header_line="min(filled_id)",
-        header="min_by(line_text, filled_id)",
-        row_count="count(filled_id) - 1",
-    )
-    return files.withColumn("header", split_fields(F.col("header")))
-
-
-def _with_positions(files: DataFrame, layout: Layout) -> DataFrame:
-    """Find, once per file, where its header has the declared columns and any others."""
-    declared = F.lit([field.header for field in layout.fields])
-    named = derive(files, declared=declared, undeclared=F.array_except("header", declared))
-    position = "name -> int(array_position(header, name)) - 1"
-    return derive(
-        named,
-        declared_at=f"transform(declared, {position})",
-        undeclared_at=f"transform(undeclared, {position})",
-    )
-
-
-def _with_typed_columns(split: DataFrame, layout: Layout) -> DataFrame:
-    cells = {
-        field: F.expr(f"get(cells, declared_at[{index}])")
-        for index, field in enumerate(layout.fields)
-    }
-    integers = [field for field in layout.fields if field.type in ("int", "bigint")]
-    typed = {}
-    for field, cell in cells.items():
-        if field in integers:
-            typed[field.name] = f"try_cast(integers[{integers.index(field)}] AS {field.type})"
-        elif field.type == "string":
-            typed[field.name] = cell
-        else:
-            decimal = DataType.fromDDL(field.type)
-            typed[field.name] = parse_decimal(cell, decimal.precision, decimal.scale)
-    # One parser mapped over all integer cells keeps the generated code small enough to be compiled.
-    parsed = F.transform(F.array(*(cells[field] for field in integers)), parse_integer)
-    return derive(derive(split, integers=parsed), **typed)
+        return self._filled.join(files, FILE).where("line_id > header_line")
+
+    def _files_with_positions(self, sources: Sequence[str]) -> DataFrame:
+        """Find, once per file, where its header has the columns of each kind and any others."""
+
+        def declared(source: str) -> Column:
+            headers = (
+                F.lit(_headers(source, kind)).cast("array<string>").alias(kind) for kind in _READERS
+            )
+            layout = F.struct(F.lit(source).alias("source"), *headers)
+            return F.when(F.col("file_name") == LAYOUTS[source].file_name, layout)
+
+        files = (
+            self.files.where(F.col("file_name").isin(_file_names(sources)))
+            .withColumn("declared", F.coalesce(*map(declared, sources)))
+            .select(*self.files.columns, "declared.*")
+            .withColumn("undeclared", F.array_except("header", F.concat(*_READERS)))
+        )
+        positions = {
+            f"{kind}_at": f"transform({kind}, name -> int(array_position(header, name)) - 1)"
+            for kind in [*_READERS, "undeclared"]
+        }
+        return derive(files, **positions).drop(*_READERS)
+
+
+def _file_names(sources: Iterable[str]) -> list[str]:
+    return [LAYOUTS[source].file_name for source in sources]
+
+
+def _cells(kind: str) -> Column:
+    return F.expr(f"transform({kind}_at, at -> get(cells, at))")
+
+
+def _headers(source: str, kind: str) -> list[str]:
+    return [field.header for field in LAYOUTS[source].fields if _KINDS[field.type] == kind]
+
+
+def _slot(source: str, field: Field) -> str:
+    kind = _KINDS[field.type]
+    return f"{kind}_{_headers(source, kind).index(field.header)}"

@@ -1,13 +1,10 @@
 """From whatever a folder holds to raw tables."""
 
-from collections.abc import Iterable
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.versions import deduplicate
-from pitwall.sources.deliveries import Deliveries, accepted, quarantined
+from pitwall.sources.deliveries import Deliveries, ParsedLines
 from pitwall.sources.layouts import LAYOUTS
 from pitwall.sources.lines import read_lines
 from pitwall.sources.raw import Sources, holds_tables, read_tables
@@ -16,27 +13,26 @@ from pitwall.sources.raw import Sources, holds_tables, read_tables
 MASTER_SOURCES = ("drivers", "constructors", "circuits", "races", "statuses")
 
 
-class Extract(NamedTuple):
-    """Raw tables read from CSV deliveries, and the lines that were refused."""
-
-    sources: Sources
-    quarantine: DataFrame
-
-
 def open_sources(spark: SparkSession, folder: str, all_columns: bool = False) -> Sources:
-    """The raw tables of a folder: its Parquet tables if it has any, else its CSV deliveries."""
+    """The raw tables of a folder: its Parquet tables if it has any, else its CSV deliveries.
+
+    A CSV source is parsed only if and when it is used.
+    """
     if holds_tables(spark, folder):
         return read_tables(spark, folder, all_columns)
-    return extract_sources(read_lines(spark, folder), LAYOUTS).sources
+    return delivered_sources(Deliveries(read_lines(spark, folder)))
+
+
+def delivered_sources(deliveries: Deliveries, parsed: ParsedLines | None = None) -> Sources:
+    """Raw tables over all deliveries. A source without any file counts as absent."""
+    delivered = {source for source, found in deliveries.presence().items() if found.files}
 
+    def find(source: str) -> DataFrame | None:
+        if source not in delivered:
+            return None
+        return _raw_table(source, (parsed or deliveries.parse([source])).records(source))
 
-def extract_sources(lines: DataFrame, names: Iterable[str]) -> Extract:
-    """Parse the named sources over all deliveries. A source without any file counts as absent."""
-    deliveries = Deliveries(lines, names)
-    delivered = [source for source, count in deliveries.presence().items() if count.files]
-    parsed = deliveries.parse_all()
-    tables = {source: _raw_table(source, accepted(parsed[source])) for source in delivered}
-    return Extract(Sources(lines.sparkSession, tables.get), quarantined(*parsed.values()))
+    return Sources(deliveries.files.sparkSession, find)
 
 
 def _raw_table(source: str, records: DataFrame) -> DataFrame:

@@ -21,6 +21,10 @@ class Folder:
         """The number of names in the folder's absolute path."""
         return self._path.depth()
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._fs.exists(self._path)
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name is in this folder."""
         return self._fs.exists(self._child(name))

@@ -6,8 +6,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.running import RunningTotal, with_running
-from pitwall.operators.shaping import summarise
+from pitwall.operators.shaping import derive, summarise
 from pitwall.sources.files import Folder
 from pitwall.sources.scratch import materialize
 
@@ -22,6 +21,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     its subfolders are listed for ``*.csv`` files, and each subfolder is one delivery.
     """
     root = Folder(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"There is no folder {root.location}")
     if root.holds(LINE_ARCHIVE):
         return spark.read.schema(LINES_SCHEMA).parquet(root / LINE_ARCHIVE)
     text = spark.read.text(root.location, recursiveFileLookup=True, pathGlobFilter="*.csv")
@@ -48,9 +49,8 @@ def number_lines(scanned: DataFrame, root: Folder) -> DataFrame:
             "file_name": _unescape(F.substring_index("path", "/", -1)),
         }
     )
-    placed = with_running(
-        blocks, (), ["folder", "file_name", "block"], last_line=RunningTotal("size")
-    )
+    # The window sees one row per input split.
+    placed = derive(blocks, last_line="sum(size) OVER (ORDER BY folder, file_name, block)")
     return rows.join(materialize(placed), ["path", "block"]).selectExpr(
         "last_line - (last_row - row) AS line_id", "folder", "file_name", "line_text"
     )

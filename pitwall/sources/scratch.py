@@ -5,7 +5,7 @@ Intermediate tables are written there as Parquet, so they survive the loss of an
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -63,14 +63,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, reader: SparkSession | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute a frame once into scratch space and read it back, by default in its own session.
 
     This cuts the lineage, and tells Spark the table's true size when it picks a join strategy.
     """
     spark = reader or frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -128,7 +128,8 @@ class Change(Snapshot):
         touched = {_relative(row[0]) for row in hits.collect()}
         kept = sorted({_relative(path) for path in scan.inputFiles()} - touched)
         if touched:
-            incoming = combine(self._own_columns(name, self._read(name, sorted(touched))), incoming)
+            affected = self._read(name, sorted(touched)) if kept else scan
+            incoming = combine(self._own_columns(name, affected), incoming)
         self._write(name, incoming, self._tables[name]._replace(paths=kept))
 
     def upsert(self, name: str, incoming: DataFrame, keys: Sequence[str], **rules) -> None:

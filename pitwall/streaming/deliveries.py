@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.operators.shaping import literal_table, summarise
 from pitwall.plans.ingest import QUARANTINE
-from pitwall.sources.deliveries import Deliveries, accepted, quarantined
+from pitwall.sources.deliveries import Deliveries
 from pitwall.sources.files import Folder
 from pitwall.sources.layouts import LAYOUTS
 from pitwall.sources.lines import number_lines, with_origin
@@ -30,9 +30,9 @@ def start_delivery_ingest(
     text = watcher.text(root.location, pathGlobFilter=LAYOUTS[source].file_name)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        parsed = Deliveries(number_lines(batch, root), [source]).parse_all()[source]
-        change.append(source, accepted(parsed))
-        change.append(QUARANTINE, quarantined(parsed))
+        parsed = Deliveries(number_lines(batch, root), [source]).parse()
+        change.append(source, parsed.records(source))
+        change.append(QUARANTINE, parsed.quarantine())
 
     return start_job(f"ingest_{source}", with_origin(text), store, apply, interval)
 

@@ -1,6 +1,7 @@
 """Feeding the micro-batches of a stream into a store, each exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -9,6 +10,9 @@ from pitwall.sources.layouts import SCHEMAS
 from pitwall.sources.scratch import scratch_scope
 from pitwall.sources.store import Change, Store
 
+# A session setting. It counts when a job first starts; after that the checkpoint decides.
+STATE_PARTITIONS = "spark.pitwall.statePartitions"
+
 
 def file_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of the files that land anywhere below a folder."""
@@ -50,10 +54,28 @@ def start_job(
         change.commit()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.root / f"_checkpoints/{name}")
         .foreachBatch(handle)
         .trigger(**trigger)
-        .start()
     )
+    with _state_partitions(stream.sparkSession):
+        return writer.start()
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give a stream started in this block ``STATE_PARTITIONS``, by default one for each core.
+
+    A stream copies the session's shuffle partitions, which are sized for the largest batch job.
+    It never merges them, and writes state files for every one of them in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    for_batch_jobs = spark.conf.get(setting)
+    cores = str(spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, spark.conf.get(STATE_PARTITIONS, cores))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, for_batch_jobs)

@@ -31,12 +31,15 @@ def start_team_standings(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        facts = build_facts(materialize(batch, store.spark), dimensions, pit_stops=None)
+        batch = materialize(batch, store.spark)
+        facts = build_facts(batch, dimensions, pit_stops=None)
         arrived = facts.dropna(subset="season").select(
             *FACT_KEY, "result_id", *_TEAM_SEASON, "points", "finish"
         )
         counted = change.table(COUNTED_RESULTS) if COUNTED_RESULTS in change else arrived.limit(0)
-        rivals = counted.select(*FACT_KEY, F.struct(*counted.columns).alias("displaced"))
+        rivals = counted.join(batch, FACT_KEY, "left_semi").select(
+            *FACT_KEY, F.struct(*counted.columns).alias("displaced")
+        )
         winners = materialize(
             arrived.join(rivals, FACT_KEY, "left").where(
                 "displaced IS NULL OR result_id < displaced.result_id"
