@@ -29,18 +29,23 @@ def standings_progression(
 
     Only drivers who took part in a round are ranked in it. A null round comes last.
     """
+    # Whole hundredths of a point are as exact as wide decimals, and much quicker.
     facts = star.facts_of(season).selectExpr(
-        "season", "round", "race_id", "driver_id", "team_id", "points AS round_points"
+        *_ROUND, "race_id", "driver_id", "team_id", "int(100 * points) AS scored"
     )
     running = with_running(
         star.join(facts, "driver"),
         ["season", "driver"],
         [F.asc_nulls_last("round"), "driver_id", "race_id"],
-        total_points=RunningTotal("round_points"),
-        previous_points=Previous("round_points"),
+        total=RunningTotal("scored"),
+        scored_before=Previous("scored"),
+    )
+    top = derive(
+        top_ranks(running, _ROUND, ["total desc"], max_standing, "standing"),
+        round_points="scored / 100",
+        total_points="total / 100",
+        points_change="(scored - coalesce(scored_before, 0)) / 100",
     )
-    top = top_ranks(running, _ROUND, ["total_points desc"], max_standing, "standing")
-    top = derive(top, points_change="round_points - coalesce(previous_points, 0)")
     return conform_columns(
         star.join(top, "team", "race_name"),
         "season int, round int, race_id bigint, driver_id bigint, race_name string, "

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pitwall.analytics.measures import SCORECARD, totals
-from pitwall.operators.joins import attach, join_in_tiles
+from pitwall.operators.joins import join_in_tiles
 from pitwall.operators.ranking import rank_within
 from pitwall.operators.shaping import conform_columns, summarise
 from pitwall.sources.scratch import materialize
@@ -11,6 +11,8 @@ from pitwall.warehouse.star import Star
 
 # The cars that one team enters in one race.
 LINEUP = ["race_id", "team_id"]
+# Up to this many cars, the pairs of a line-up are few enough to be listed without further care.
+MAX_PAIRED_CARS = 16
 
 
 def driver_careers(star: Star) -> DataFrame:
@@ -42,9 +44,14 @@ def driver_careers(star: Star) -> DataFrame:
 
 
 def lineup_seats(star: Star, *columns: str) -> DataFrame:
-    """Each fact's line-up, driver and given SQL columns, with the line-up's size as ``cars``."""
+    """Each fact's line-up, driver and given SQL columns.
+
+    A line-up of more than ``MAX_PAIRED_CARS`` also has its size as ``crowd`` and its smallest
+    driver id as ``anchor``. For all others, both are null.
+    """
     seats = materialize(star.facts.selectExpr(*LINEUP, "driver_id", *columns))
-    return materialize(attach(seats, summarise(seats, LINEUP, cars="count(*)"), LINEUP, "inner"))
+    lineups = summarise(seats, LINEUP, crowd="count(*)", anchor="min(driver_id)")
+    return seats.join(materialize(lineups.where(f"crowd > {MAX_PAIRED_CARS}")), LINEUP, "left")
 
 
 def teammate_duels(star: Star) -> DataFrame:
@@ -55,14 +62,14 @@ def teammate_duels(star: Star) -> DataFrame:
     """
     seats = lineup_seats(
         star, "points", "if(retired, NULL, finish) AS place", "if(grid > 0, grid, NULL) AS start"
-    ).where("cars > 1")
+    )
 
     def side(name: str) -> DataFrame:
         columns = (f"{column} AS {name}_{column}" for column in ("points", "place", "start"))
-        return seats.selectExpr(*LINEUP, "cars", f"driver_id AS driver_{name}", *columns)
+        return seats.selectExpr(*LINEUP, "crowd", f"driver_id AS driver_{name}", *columns)
 
     return summarise(
-        join_in_tiles(side("a"), side("b"), LINEUP, "cars").where("driver_a < driver_b"),
+        join_in_tiles(side("a"), side("b"), LINEUP, "crowd").where("driver_a < driver_b"),
         ["driver_a", "driver_b"],
         races="count(*)",
         a_ahead="count_if(a_place < b_place)",

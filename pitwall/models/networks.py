@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pitwall.analytics.drivers import LINEUP, lineup_seats
 from pitwall.operators.graph import connected_components
 from pitwall.operators.joins import attach, join_in_tiles
-from pitwall.operators.shaping import derive, summarise
+from pitwall.operators.shaping import derive, summarise, union_all
 from pitwall.sources.scratch import materialize
 from pitwall.warehouse.star import Star
 
@@ -13,36 +13,32 @@ from pitwall.warehouse.star import Star
 def teammate_networks(star: Star) -> DataFrame:
     """Each driver's number of teammates, and their network, named by its smallest driver id."""
     seats = lineup_seats(star)
-    # Linking everyone to one member connects a line-up just as well as linking all its pairs.
-    anchors = summarise(seats, LINEUP, a="min(driver_id)")
-    links = attach(seats, anchors, LINEUP, "inner").selectExpr("a", "driver_id AS b")
-    components = connected_components(links).toDF("driver_id", "component")
-    drivers = materialize(
-        derive(
-            _teammate_counts(seats).join(components, "driver_id", "left"),
-            component="coalesce(component, driver_id)",
-        )
+    members = seats.selectExpr(*LINEUP, "crowd", "driver_id AS teammate")
+    # A driver's largest crowded line-up is their home. Teammates there are counted, never listed.
+    largest = summarise(
+        seats.where("crowd IS NOT NULL"),
+        ["driver_id"],
+        home="max(struct(crowd, race_id, team_id, anchor))",
     )
+    homes = materialize(largest.select("driver_id", "home.*"))
+    away = seats.join(homes, [*LINEUP, "driver_id"], "left_anti").drop("anchor")
+    pairs = join_in_tiles(away, members, LINEUP, "crowd").where("driver_id != teammate")
+    met = materialize(pairs.select("driver_id", "teammate").distinct())
+
+    met_only_away = met.join(homes, "driver_id", "left").join(
+        members.where("crowd IS NOT NULL"), [*LINEUP, "teammate"], "left_anti"
+    )
+    tallies = union_all(
+        rows.selectExpr("driver_id", f"{count} AS n")
+        for rows, count in ((seats, "0L"), (homes, "crowd - 1"), (met_only_away, "1L"))
+    )
+    # A link to one member joins a driver to their home just as well as links to all.
+    links = met.union(homes.select("driver_id", "anchor")).toDF("a", "b")
+    drivers = summarise(tallies, ["driver_id"], teammates="sum(n)").join(
+        connected_components(links).toDF("driver_id", "component"), "driver_id", "left"
+    )
+    drivers = materialize(derive(drivers, component="coalesce(component, driver_id)"))
     networks = summarise(
         drivers, ["component"], network_id="min(driver_id)", network_size="count(*)"
     )
     return attach(drivers, networks, ["component"]).drop("component")
-
-
-def _teammate_counts(seats: DataFrame) -> DataFrame:
-    """Distinct teammates per driver, exactly.
-
-    Those of a driver's largest line-up are counted by its size and never listed. Only the others
-    are, so one huge line-up yields no pairs at all.
-    """
-    largest = summarise(seats, ["driver_id"], home="max(struct(cars, race_id, team_id))")
-    homes = materialize(largest.select("driver_id", "home.*"))
-    shared = seats.where("cars > 1")
-    members = shared.withColumnRenamed("driver_id", "teammate")
-    away = shared.join(homes, [*LINEUP, "driver_id"], "left_anti")
-    met = join_in_tiles(away, members, LINEUP, "cars").select("driver_id", "teammate").distinct()
-    only_away = met.join(homes, "driver_id").join(members, [*LINEUP, "teammate"], "left_anti")
-    counts = homes.selectExpr("driver_id", "cars - 1 AS n").union(
-        only_away.selectExpr("driver_id", "1L AS n")
-    )
-    return summarise(counts, ["driver_id"], teammates="sum(n)")

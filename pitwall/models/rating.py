@@ -11,15 +11,10 @@ from pitwall.operators.shaping import derive, summarise
 from pitwall.sources.scratch import materialize
 from pitwall.warehouse.star import Star
 
-# Duels are listed one by one in line-ups of up to this many cars, and pooled in larger ones.
-MAX_PAIRED_CARS = 16
-
 _NODE = ["is_pool", "id"]
 
 
-def driver_strength_rating(
-    star: Star, damping: float = 0.85, max_paired_cars: int = MAX_PAIRED_CARS
-) -> Solution:
+def driver_strength_rating(star: Star, damping: float = 0.85) -> Solution:
     """PageRank over teammate duels, scaled to a mean of 1, with the duels won and lost.
 
     Whenever two teammates both reach the flag, the beaten one gives the other a vote. Drivers pass
@@ -28,8 +23,8 @@ def driver_strength_rating(
     """
     seats = lineup_seats(star, "if(retired, NULL, finish) AS place")
     placed = seats.dropna(subset="place")
-    votes = _direct_votes(placed.where(F.col("cars") <= max_paired_cars))
-    crowded = placed.where(F.col("cars") > max_paired_cars)
+    votes = _direct_votes(placed.where("crowd IS NULL"))
+    crowded = placed.where("crowd IS NOT NULL")
     if not crowded.isEmpty():
         votes = votes.unionByName(_pooled_votes(crowded))
     votes = materialize(votes)

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.joins import lookup_join
 from pitwall.operators.shaping import summarise
 from pitwall.sources.scratch import materialize
 
@@ -48,8 +49,8 @@ def solve_fixed_point(
     links = weights.join(nodes, list(node)).join(targets, targets.columns[:-1])
     # A weightless loop on every node carries its earlier values through a step, so that each step
     # reads the one before only once.
-    loops = nodes.selectExpr("~_id AS source", "_id AS target", "0D AS weight", "true AS is_loop")
-    terms = materialize(loops.union(links.selectExpr("~_id", "target", "weight", "false")))
+    loops = nodes.selectExpr("_id", "_id AS target", "0D AS weight", "true AS is_loop")
+    terms = materialize(loops.union(links.selectExpr("_id", "target", "weight", "false")))
     state = nodes.selectExpr("_id", "0D AS x", "double(b) AS r0")
 
     for cycle in range(1, max_cycles + 1):
@@ -66,11 +67,8 @@ def solve_fixed_point(
 
 def _propagate(state: DataFrame, terms: DataFrame, step: int) -> DataFrame:
     """Add the next residual, ``r<step + 1> = M r<step>``."""
-    # Sources are stored inverted. The join then cannot reuse the partitioning of the last step,
-    # which would keep Spark from splitting the terms of a hot node.
-    spread = state.join(terms, F.expr("~_id = source"))
     return summarise(
-        spread,
+        lookup_join(terms, state, "_id"),
         [F.expr("target AS _id")],
         **{name: f"sum({name}) FILTER (WHERE is_loop)" for name in state.columns[1:]},
         **{f"r{step + 1}": f"sum(weight * r{step})"},

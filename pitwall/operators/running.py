@@ -220,12 +220,13 @@ def surrogate_key(frame: DataFrame, order: Sequence[str], name: str) -> DataFram
         .withColumns({_SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     # One row per partition.
-    shifts = summarise(numbered, [_SLICE], size="count(*)", last_id="max(_id)").selectExpr(
-        _SLICE, f"sum(size) OVER (ORDER BY {_SLICE}) - last_id AS _shift"
-    )
-    return numbered.join(F.broadcast(shifts), _SLICE).select(
-        F.expr("_id + _shift").alias(name), *frame.columns
-    )
+    slices = summarise(numbered, [_SLICE], size="count(*)", last_id="max(_id)").collect()
+    shifts, last_key = {}, 0
+    for index, size, last_id in sorted(slices):
+        last_key += size
+        shifts[index] = last_key - last_id
+    by_slice = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    return numbered.select(F.expr(f"_id + array({by_slice})[{_SLICE}] AS `{name}`"), *frame.columns)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

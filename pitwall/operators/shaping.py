@@ -23,9 +23,7 @@ def summarise(
     frame: DataFrame, by: Sequence[Column | str] = (), /, **measures: Column | str
 ) -> DataFrame:
     """One row per group, or one in all, with aggregates given as ``Column`` or SQL expression."""
-    return frame.groupBy(*by).agg(
-        *(_expression(value).alias(name) for name, value in measures.items())
-    )
+    return frame.groupBy(*by).agg(*(_named(name, value) for name, value in measures.items()))
 
 
 def value_counts(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -66,5 +64,9 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return spark.createDataFrame(pa.table(columns), struct)
 
 
+def _named(name: str, value: Column | str) -> Column:
+    return F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
+
+
 def _expression(value: Column | str) -> Column:
     return F.expr(value) if isinstance(value, str) else value

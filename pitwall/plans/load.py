@@ -21,6 +21,7 @@ from pitwall.sources.deliveries import Deliveries
 from pitwall.sources.extract import delivered_sources
 from pitwall.sources.lines import read_lines
 from pitwall.sources.raw import Sources
+from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Change, Store
 from pitwall.vocabulary import STATUS_RULES, TextRule
 from pitwall.warehouse.build import (
@@ -89,10 +90,11 @@ def load_warehouse(
     keep = "last" if options.upsert else "first"
     built = build_facts(sources["results"], dimensions, sources.optional("pit_stops"), keep=keep)
     facts = stamp_facts(built, stamp)
+    delivered = sources["results"].count()
     if options.upsert and FACT.name in change:
-        _stage_over_earlier_facts(change, dimensions, facts)
+        _stage_upsert(change, dimensions, facts, delivered)
     else:
-        stage_facts(change, facts)
+        stage_facts(change, facts, delivered)
 
     if quarantine is not None:
         change.replace(QUARANTINE, quarantine)
@@ -121,12 +123,16 @@ def logged_run(job: str, log_level: str | None = None) -> Iterator[None]:
         library.setLevel(earlier_level)
 
 
-def _stage_over_earlier_facts(change: Change, dimensions: Star, facts: DataFrame) -> None:
+def _stage_upsert(change: Change, dimensions: Star, facts: DataFrame, delivered: int) -> None:
     """Upsert onto the stored facts, whose surrogate keys the new dimensions may have shifted.
 
     Earlier facts are therefore keyed anew. Those that have lost a dimension row are set aside.
     """
     earlier = change.table(FACT.name)
     rekeyed = resolve_keys(earlier.drop(*RESOLVED_COLUMNS), dimensions).select(*earlier.columns)
-    stage_facts(change, upsert_rows(rekeyed, facts, FACT_KEY, preserve=["loaded_at"]))
-    change.append(ORPHANED_FACTS, earlier.join(change.table(FACT.name), FACT_KEY, "left_anti"))
+    merged = upsert_rows(rekeyed, facts, FACT_KEY, preserve=["loaded_at"])
+    stage_facts(change, merged, max(earlier.count(), delivered))
+    orphaned = materialize(earlier.join(change.table(FACT.name), FACT_KEY, "left_anti"))
+    if not orphaned.isEmpty():
+        log.warning("Moved %d unresolvable facts to %s", orphaned.count(), ORPHANED_FACTS)
+        change.append(ORPHANED_FACTS, orphaned)

@@ -94,7 +94,7 @@ class Deliveries:
 
     def describe(self, preview_lines: int = 3) -> DataFrame:
         """Per file with a header: its columns, its number of further lines, and the first few."""
-        first = top_rows(self._body(self.files), FILE, ["line_id"], preview_lines)
+        first = top_rows(self._filled, FILE, ["line_id"], 1 + preview_lines).where("place > 1")
         previews = summarise(first, FILE, head="array_sort(collect_list(struct(place, line_text)))")
         return self.files.join(previews, FILE, "left").selectExpr(
             *FILE,
@@ -120,8 +120,9 @@ class Deliveries:
     def parse(self, sources: Sequence[str] | None = None) -> ParsedLines:
         """Read each data line under the header of its own file, in one pass without a shuffle."""
         sources, line = sources or self.sources, F.col("line_text")
+        files = self._files_with_positions(sources)
         split = derive(
-            self._body(self._files_with_positions(sources)),
+            self._filled.join(files, FILE).where("line_id > header_line"),
             cells=F.transform(split_fields(line), null_if_token),
             well_quoted=is_well_quoted(line),
         )
@@ -150,9 +151,6 @@ class Deliveries:
         )
         return ParsedLines(materialize(parsed, partition_by=["source"]))
 
-    def _body(self, files: DataFrame) -> DataFrame:
-        return self._filled.join(files, FILE).where("line_id > header_line")
-
     def _files_with_positions(self, sources: Sequence[str]) -> DataFrame:
         """Find, once per file, where its header has the columns of each kind and any others."""
 

@@ -22,6 +22,9 @@ from pitwall.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 
+# Below this, the many small files of season folders cost more than skipping them saves.
+MIN_PARTITIONED_FACTS = 20_000_000
+
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The warehouse stored in a folder, or else a ``source_star`` over the raw data in it."""
@@ -51,7 +54,17 @@ def source_star(sources: Sources, rules: Sequence[TextRule] = STATUS_RULES) -> S
         "dim_status": lambda: dimensions.dim_status(sources["statuses"], rules),
         "fact_result": lambda: facts_from(sources, star),
     }
-    star = Star(lambda name: builders[name]())
+    # Resolving needs so little of a dimension that planning the whole of it would be a waste.
+    keys = {
+        "dim_driver": lambda: sources["drivers"],
+        "dim_team": lambda: sources["constructors"].withColumnRenamed("constructor_id", "team_id"),
+        "dim_circuit": lambda: sources["circuits"],
+        "dim_race": lambda: sources["races"].withColumnsRenamed(
+            {"race_year": "season", "race_round": "round"}
+        ),
+        "dim_status": lambda: star.table("dim_status"),
+    }
+    star = Star(lambda name: builders[name](), lambda name: keys[name]())
     return star
 
 
@@ -91,9 +104,12 @@ def stage_dimensions(
     return Star(change.table)
 
 
-def stage_facts(change: Change, facts: DataFrame) -> None:
-    """Write the whole fact table into a change: a folder per season, sorted by race and driver."""
-    change.replace(FACT.name, facts, partition_by=["season"], sort_by=FACT_KEY)
+def stage_facts(change: Change, facts: DataFrame, expected_rows: int) -> None:
+    """Write the whole fact table into a change, with a folder per season if it is large."""
+    if expected_rows >= MIN_PARTITIONED_FACTS:
+        change.replace(FACT.name, facts, partition_by=["season"], sort_by=FACT_KEY)
+    else:
+        change.replace(FACT.name, facts, sort_by=["season", *FACT_KEY])
 
 
 def stamp_facts(facts: DataFrame, stamp: Column) -> DataFrame:
@@ -108,7 +124,7 @@ def store_warehouse(sources: Sources, store: Store, loaded_at: datetime | None =
     """Replace the stored dimensions and facts in one commit, without any checks."""
     change, stamp = store.begin(), audit_timestamp(loaded_at)
     star = stage_dimensions(change, sources, stamp)
-    stage_facts(change, stamp_facts(facts_from(sources, star), stamp))
+    stage_facts(change, stamp_facts(facts_from(sources, star), stamp), sources["results"].count())
     return Star(change.commit().table)
 
 

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.joins import attach, attach_child_count, flag_non_members
+from pitwall.operators.joins import attach, attach_child_count, flag_non_members, lookup_join
 from pitwall.operators.shaping import derive, summarise
 from pitwall.operators.versions import Keep, deduplicate
 from pitwall.sources.scratch import materialize
@@ -78,26 +78,31 @@ def resolve_keys(entries: DataFrame, star: Star) -> DataFrame:
     """The entries whose status, race, circuit, driver and team exist, with ``RESOLVED_COLUMNS``."""
 
     def lookup(dimension: DimensionSpec, *columns: str) -> DataFrame:
-        table = star.table(dimension.name)
+        table = star.key_table(dimension.name)
         keys = {dimension.natural_key, dimension.surrogate_key}.intersection(table.columns)
         return table.selectExpr(*sorted(keys), *columns)
 
     calendar = lookup(DIM_RACE, "circuit_id", "season", "round")
-    races = calendar.join(lookup(DIM_CIRCUIT), "circuit_id")
-    # Teams come last because they are no part of the fact key. By default Spark does not split
-    # a hot join key whose partitioning the following aggregation could reuse.
-    return (
-        entries.join(lookup(DIM_STATUS, f"category != '{FINISHED}' AS retired"), "status_id")
-        .join(races, "race_id")
-        .join(lookup(DIM_DRIVER), "driver_id")
-        .join(lookup(DIM_TEAM), "team_id")
-    )
+    races = lookup_join(calendar, lookup(DIM_CIRCUIT), "circuit_id")
+    if DIM_CIRCUIT.surrogate_key in races.columns:
+        # Spark takes an inner join for huge until it is stored, and would shuffle the entries.
+        races = materialize(races)
+    lookups = {
+        "status_id": lookup(DIM_STATUS, f"category != '{FINISHED}' AS retired"),
+        "team_id": lookup(DIM_TEAM),
+        "driver_id": lookup(DIM_DRIVER),
+        "race_id": races,
+    }
+    for key, table in lookups.items():
+        entries = lookup_join(entries, table, key)
+    return entries
 
 
 def with_unresolved_reason(results: DataFrame, star: Star) -> DataFrame:
     """Add ``reason``: the first of ``UNRESOLVED_REASONS`` that applies, or null."""
-    races = star.table(DIM_RACE.name).selectExpr("race_id", "circuit_id", "false AS unknown_race")
-    races = flag_non_members(races, star.table(DIM_CIRCUIT.name), "circuit_id", "unknown_circuit")
+    known = star.key_table
+    races = known(DIM_RACE.name).selectExpr("race_id", "circuit_id", "false AS unknown_race")
+    races = flag_non_members(races, known(DIM_CIRCUIT.name), "circuit_id", "unknown_circuit")
     flagged = derive(
         results.join(races, "race_id", "left"),
         unknown_race="unknown_race IS NULL",
@@ -108,7 +113,7 @@ def with_unresolved_reason(results: DataFrame, star: Star) -> DataFrame:
         (DIM_DRIVER, "unknown_driver"),
         (DIM_TEAM, "unknown_team"),
     ):
-        flagged = flag_non_members(flagged, star.table(dimension.name), dimension.natural_key, flag)
+        flagged = flag_non_members(flagged, known(dimension.name), dimension.natural_key, flag)
     reason = F.coalesce(*(F.when(F.col(flag), flag) for flag in UNRESOLVED_REASONS))
     return flagged.select(*results.columns, reason.alias("reason"))
 

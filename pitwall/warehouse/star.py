@@ -6,8 +6,11 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from pitwall.operators.joins import lookup_join
 from pitwall.warehouse.schema import DIM_CIRCUIT, DIM_DRIVER, DIM_RACE, DIM_STATUS, DIM_TEAM, FACT
 
+Tables = Callable[[str], DataFrame]
+
 # The names under which reports know dimension columns.
 ATTRIBUTES = {
     "driver": (DIM_DRIVER, "full_name"),
@@ -31,8 +34,10 @@ class Star:
     therefore join a dimension only to show one of its attributes, and need no surrogate keys.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame]):
+    def __init__(self, table: Tables, key_table: Tables | None = None):
         self.table = cache(table)
+        # Where results are resolved: the dimensions, or narrower tables with the same keys.
+        self.key_table = cache(key_table) if key_table else self.table
 
     @property
     def facts(self) -> DataFrame:
@@ -40,7 +45,7 @@ class Star:
 
     def with_facts(self, facts: DataFrame) -> "Star":
         """The same dimensions around other facts."""
-        return Star(lambda name: facts if name == FACT.name else self.table(name))
+        return Star(lambda name: facts if name == FACT.name else self.table(name), self.key_table)
 
     def facts_of(self, season: int | None) -> DataFrame:
         """The facts of one season, or with None those of all known seasons."""
@@ -58,5 +63,5 @@ class Star:
             wanted[dimension].append(f"{column} AS {name}")
         for dimension, columns in wanted.items():
             key = dimension.natural_key
-            rows = rows.join(self.table(dimension.name).selectExpr(key, *columns), key)
+            rows = lookup_join(rows, self.table(dimension.name).selectExpr(key, *columns), key)
         return rows

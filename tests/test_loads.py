@@ -9,7 +9,8 @@ from pitwall.plans.load import ORPHANED_FACTS, LoadOptions, load_warehouse
 from pitwall.plans.queries import warehouse_upsert_load
 from pitwall.quality.constraints import ConstraintError, constraint_violations
 from pitwall.quality.raw_checks import OrphanError
-from pitwall.quality.validation import race_control_totals, validate
+from pitwall.quality.reconciliation import race_control_totals
+from pitwall.quality.validation import validate
 from pitwall.sources.raw import MissingSourceError
 from pitwall.sources.store import Store
 from pitwall.warehouse.build import source_star, store_warehouse
@@ -72,7 +73,7 @@ def test_a_stopped_refresh_shows_nothing_and_is_run_again(spark, season, loaded,
     later_races = season.replacing(races=season["races"].where("race_id > 101"))
     before = contents(store_warehouse(later_races, store))
 
-    def crash(change, facts):
+    def crash(*arguments):
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -89,6 +90,7 @@ def test_a_stopped_refresh_shows_nothing_and_is_run_again(spark, season, loaded,
     ]
 
 
+@pytest.mark.usefixtures("season_folders")
 def test_an_upsert_load_keys_earlier_facts_anew(spark, season):
     store = Store(spark)
     store_warehouse(season, store, JANUARY)
@@ -193,6 +195,7 @@ def test_checks_find_a_damaged_fact_table(season, loaded):
     ]
 
 
+@pytest.mark.usefixtures("season_folders")
 def test_corrections_replace_whole_rows_and_can_be_merged_twice(spark, season):
     updates = [
         (2, 101, ANA, BLUE, None, 5, None, ENGINE),

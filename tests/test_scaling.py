@@ -58,15 +58,18 @@ def test_spark_can_split_a_hot_key_when_its_summary_is_attached(spark, lopsided)
         assert "skew=true" in final_plan(joined)
 
 
+@pytest.mark.parametrize("forced", ["false", "true"])
 @pytest.mark.parametrize("column", ["race_id", "driver_id", "constructor_id"])
-def test_spark_can_split_any_hot_key_of_the_fact_build(spark, sources, column):
+@pytest.mark.usefixtures("many_tasks")
+def test_spark_can_split_any_hot_key_of_the_fact_build(spark, sources, column, forced):
     results = sources["results"]
     usual = results.select(F.mode(column)).first()[0]
     hot = results.withColumn(column, F.expr(f"if(result_id % 2 = 0, {usual}, {column})"))
-    facts = source_star(sources.replacing(results=materialize(hot.repartition(8)))).facts
-    with settings(spark, {**HUGE_TABLES, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        plan = final_plan(facts)
-    assert re.search(rf"skew=true\) \[{column.replace('constructor', 'team')}#", plan)
+    star = source_star(sources.replacing(results=materialize(hot.repartition(8))))
+    with settings(spark, {**HUGE_TABLES, "spark.sql.adaptive.forceOptimizeSkewedJoin": forced}):
+        plan = final_plan(star.facts)
+    key = column.replace("constructor", "(constructor|team)")
+    assert re.search(rf"skew=true\) \[~?{key}#", plan)
 
 
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(sources):
@@ -75,6 +78,7 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_needs(sources):
         assert unneeded not in plan
 
 
+@pytest.mark.usefixtures("season_folders")
 def test_a_season_filter_reaches_the_scans(spark, sources, season):
     assert "(race_year" in "".join(
         re.findall(r"DataFilters: \[.*?= 2023", final_plan(source_star(sources).facts_of(2023)))
