@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.analytics.measures import SCORECARD
-from pitwall.operators.joins import attach
+from pitwall.operators.joins import attach, keep_members
 from pitwall.operators.ranking import rank_within, top_of_latest_period, top_ranks, top_rows
 from pitwall.operators.running import Previous, RunningTotal, Streak, TrailingMean, with_running
 from pitwall.operators.shaping import conform_columns, derive, summarise
@@ -66,8 +66,7 @@ def leader_trajectories(progression: DataFrame, leaders: int = 5) -> DataFrame:
     """All rows of a stored ``standings_progression`` for those who end each season on top."""
     if not 3 <= leaders <= DASHBOARD_STANDINGS:
         raise ValueError(f"leaders must be between 3 and {DASHBOARD_STANDINGS}, not {leaders}")
-    names = final_standings(progression, leaders).select("season", "driver")
-    return attach(progression, names, names.columns, "left_semi")
+    return keep_members(progression, final_standings(progression, leaders), ["season", "driver"])
 
 
 def complete_standings(star: Star, season: int | None = None) -> DataFrame:

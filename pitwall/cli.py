@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall.operators.ranking import sort_rows
 from pitwall.plans import exploration, reports
 from pitwall.plans.corrections import merge_corrections
+from pitwall.plans.dashboard import Dashboard
 from pitwall.plans.ingest import merge_drivers
 from pitwall.plans.load import LoadOptions, load_deliveries, load_warehouse
 from pitwall.plans.publish import publish_star
@@ -29,7 +30,7 @@ from pitwall.streaming.deliveries import start_delivery_ingest
 from pitwall.streaming.lap_board import start_lap_board
 from pitwall.streaming.runner import watch_table
 from pitwall.streaming.standings import start_team_standings
-from pitwall.vocabulary import EXTENDED_STATUS_RULES, STATUS_RULES
+from pitwall.vocabulary import ERAS, EXTENDED_STATUS_RULES, STATUS_RULES
 from pitwall.warehouse import catalog
 from pitwall.warehouse.build import open_star, stored_star
 
@@ -94,7 +95,10 @@ def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _validate(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Check a stored warehouse against the raw data."""
     star = stored_star(spark, arguments.warehouse)
-    return validate(open_sources(spark, arguments.input), star).to_frame(spark)
+    validation = validate(open_sources(spark, arguments.input), star)
+    if arguments.strict:
+        validation.require_passed()
+    return validation.to_frame(spark)
 
 
 def _correct(spark: SparkSession, arguments: Arguments) -> None:
@@ -119,6 +123,13 @@ def _marts(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return reports.refresh_marts(Store(spark, arguments.warehouse), Store(spark, arguments.marts))
 
 
+def _dashboard(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Show one view of the dashboard from the stored marts."""
+    marts = Store(spark, arguments.marts).snapshot()
+    selections = {"chosen" if arguments.era else "all": arguments.era}
+    return getattr(Dashboard(marts, arguments.season, selections), arguments.view)()
+
+
 def _publish(spark: SparkSession, arguments: Arguments) -> None:
     """Copy the warehouse to the database at PITWALL_JDBC_URL."""
     publish_star(stored_star(spark, arguments.warehouse), Database.from_environment(spark))
@@ -211,12 +222,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--extended-rules", action="store_true", help="use more status keywords")
     load.add_argument("--refuse-orphans", action="store_true", help="stop at a broken reference")
     load.add_argument("--strict", action="store_true", help="stop at a broken constraint")
-    command("validate", _validate, "input", "warehouse")
+    check = command("validate", _validate, "input", "warehouse")
+    check.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
     command("correct", _correct, "input", "warehouse")
     command("drivers", _drivers, "input", "store")
     analyse = command("analyse", _analyse, "warehouse", "reports")
     analyse.add_argument("--season", type=int, required=True)
     command("marts", _marts, "warehouse", "marts")
+    dashboard = command("dashboard", _dashboard, "marts")
+    dashboard.add_argument("view", choices=[name for name in vars(Dashboard) if name[0] != "_"])
+    dashboard.add_argument("--season", type=int)
+    dashboard.add_argument("--era", choices=ERAS, action="append", default=[])
     command("publish", _publish, "warehouse")
     command("catalog", _catalog, "warehouse", "namespace", "location")
 

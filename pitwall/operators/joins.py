@@ -40,6 +40,11 @@ def attach(frame: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "
     return frame.join(summary.withColumnsRenamed(theirs), same_group, how).drop(*theirs.values())
 
 
+def keep_members(frame: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``members``, however often they repeat on either side."""
+    return attach(frame, members.select(*keys).distinct(), keys, "left_semi")
+
+
 def attach_child_count(
     parents: DataFrame, children: DataFrame, keys: Sequence[str], name: str
 ) -> DataFrame:

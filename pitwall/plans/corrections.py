@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.times import audit_timestamp
+from pitwall.operators.joins import keep_members
 from pitwall.session import in_parallel
 from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Change, Store
@@ -45,7 +46,7 @@ def stage_corrections(
     """
     star = Star(change.table)
     if pit_stops is not None:
-        pit_stops = pit_stops.join(updates, FACT_KEY, "left_semi")
+        pit_stops = keep_members(pit_stops, updates, FACT_KEY)
 
     def merge_facts() -> None:
         facts = build_facts(updates, star, pit_stops, order="update_id", keep="last")

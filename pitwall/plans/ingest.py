@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.joins import attach
 from pitwall.operators.shaping import literal_table
 from pitwall.operators.versions import deduplicate
 from pitwall.session import in_parallel
@@ -52,7 +53,7 @@ def merge_drivers(lines: DataFrame, store: Store) -> DataFrame:
     """
     change = store.begin()
     if MERGED_DELIVERIES in change:
-        lines = lines.join(change.table(MERGED_DELIVERIES), "folder", "left_anti")
+        lines = attach(lines, change.table(MERGED_DELIVERIES), ["folder"], "left_anti")
     deliveries = Deliveries(lines, ["drivers"])
     records = dim_driver(
         deliveries.parse().records("drivers"),

@@ -4,6 +4,7 @@ Nothing is visible before the commit. A load that stops half-way is simply run a
 """
 
 import logging
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -110,12 +111,14 @@ def load_warehouse(
 
 @contextmanager
 def logged_run(job: str, log_level: str | None = None) -> Iterator[None]:
-    """Run a block at a log level of its own. A fatal error is logged and raised again."""
+    """Time a block at a log level of its own. A fatal error is logged and raised again."""
     library = logging.getLogger("pitwall")
     earlier_level = library.level
     library.setLevel(log_level.upper() if log_level else earlier_level)
+    started = time.monotonic()
     try:
         yield
+        log.info("The %s took %.0f s", job, time.monotonic() - started)
     except Exception:
         log.exception("The %s failed", job)
         raise

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.analytics.measures import SCORECARD, totals
+from pitwall.operators.joins import attach, keep_members
 from pitwall.operators.ranking import rank_within
 from pitwall.operators.shaping import summarise
 from pitwall.sources.scratch import materialize
@@ -37,7 +38,7 @@ def start_team_standings(
             *FACT_KEY, "result_id", *_TEAM_SEASON, "points", "finish"
         )
         counted = change.table(COUNTED_RESULTS) if COUNTED_RESULTS in change else arrived.limit(0)
-        rivals = counted.join(batch, FACT_KEY, "left_semi").select(
+        rivals = keep_members(counted, batch, FACT_KEY).select(
             *FACT_KEY, F.struct(*counted.columns).alias("displaced")
         )
         winners = materialize(
@@ -61,8 +62,8 @@ def _update_standings(change: Change, winners: DataFrame) -> None:
         return
     # Ranks shift across a whole season, so the seasons that a batch touches are ranked anew.
     stored, seasons = change.table(TEAM_STANDINGS), winners.select("season").distinct()
-    touched = stored.join(seasons, "season", "left_semi").drop("standing")
-    untouched = stored.join(seasons, "season", "left_anti")
+    touched = attach(stored, seasons, ["season"], "left_semi").drop("standing")
+    untouched = attach(stored, seasons, ["season"], "left_anti")
     standings = untouched.unionByName(_ranked(touched.unionByName(differences)))
     change.replace(TEAM_STANDINGS, standings, sort_by=["season"])
 

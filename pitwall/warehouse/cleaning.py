@@ -8,7 +8,7 @@ from pitwall.operators.joins import attach
 from pitwall.operators.shaping import derive, summarise
 
 
-def null_sentinels(facts: DataFrame) -> DataFrame:
+def null_sentinels(facts: DataFrame, keep_retired_places: bool = False) -> DataFrame:
     """Turn pit-lane starts and the places of retired cars into nulls, and redo places gained.
 
     The flag ``pit_lane_start`` keeps what a grid of 0 said. Cleaning twice changes nothing.
@@ -18,7 +18,7 @@ def null_sentinels(facts: DataFrame) -> DataFrame:
         facts,
         pit_lane_start="pit_lane_start" if flagged_before else "grid <=> 0",
         grid="nullif(grid, 0)",
-        finish="if(retired, NULL, finish)",
+        finish="finish" if keep_retired_places else "if(retired, NULL, finish)",
     )
     return derive(cleaned, places_gained="try_subtract(grid, finish)")
 
