@@ -10,7 +10,7 @@ from pitwall.operators.joins import attach, keep_members
 from pitwall.operators.ranking import rank_within, top_of_latest_period, top_ranks, top_rows
 from pitwall.operators.running import Previous, RunningTotal, Streak, TrailingMean, with_running
 from pitwall.operators.shaping import conform_columns, derive, summarise
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 from pitwall.vocabulary import POINTS_SYSTEMS
 from pitwall.warehouse.star import Star
 

@@ -6,7 +6,7 @@ from pitwall.analytics.measures import SCORECARD, totals
 from pitwall.operators.joins import join_in_tiles
 from pitwall.operators.ranking import rank_within
 from pitwall.operators.shaping import conform_columns, summarise
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 from pitwall.warehouse.star import Star
 
 # The cars that one team enters in one race.

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.analytics import ages, championship, circuits, drivers, overview, pace, strategy, teams
 from pitwall.operators.shaping import for_selections
+from pitwall.scratch import materialize
 from pitwall.sources.extract import open_sources
-from pitwall.sources.scratch import materialize
 from pitwall.vocabulary import ERA_SELECTIONS
 from pitwall.warehouse.build import open_star, source_star
 

@@ -10,7 +10,7 @@ from pitwall.functions.numbers import conditional_rate, exact_mean
 from pitwall.operators.distributions import summarise_with_medians
 from pitwall.operators.joins import attach
 from pitwall.operators.shaping import conform_columns, derive, for_selections, summarise
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 from pitwall.vocabulary import ERA_SELECTIONS, FIRST_STOP_SEASON
 from pitwall.warehouse.schema import DIM_RACE, FACT_KEY
 from pitwall.warehouse.star import Star

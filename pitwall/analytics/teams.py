@@ -10,7 +10,7 @@ from pitwall.functions.numbers import safe_ratio
 from pitwall.operators.joins import attach
 from pitwall.operators.ranking import rank_within, top_ranks, top_rows
 from pitwall.operators.shaping import conform_columns, derive, summarise
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 from pitwall.vocabulary import MECHANICAL
 from pitwall.warehouse.star import Star
 

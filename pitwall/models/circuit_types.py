@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.joins import attach
 from pitwall.operators.shaping import derive, summarise
+from pitwall.scratch import materialize
 from pitwall.session import in_parallel
-from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store
 from pitwall.vocabulary import ACCIDENT
 from pitwall.warehouse.star import Star

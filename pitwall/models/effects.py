@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.labels import era_of
 from pitwall.operators.linear import Solution, solve_fixed_point
 from pitwall.operators.shaping import derive, summarise
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 from pitwall.vocabulary import ERAS
 from pitwall.warehouse.star import Star
 

@@ -6,7 +6,7 @@ from pitwall.analytics.drivers import LINEUP, lineup_seats
 from pitwall.operators.graph import connected_components
 from pitwall.operators.joins import attach, join_in_tiles
 from pitwall.operators.shaping import derive, summarise, union_all
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 from pitwall.warehouse.star import Star
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.analytics.pace import stint_pace
-from pitwall.functions.labels import bucket_ranges
+from pitwall.functions.labels import bucket_ranges, era_of
 from pitwall.operators.distributions import Distribution
 from pitwall.operators.joins import attach
 from pitwall.operators.ranking import top_rows
 from pitwall.operators.shaping import conform_columns, derive, summarise, value_counts
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 from pitwall.vocabulary import FIRST_STOP_SEASON
 from pitwall.warehouse.schema import FACT_KEY
 from pitwall.warehouse.star import Star
@@ -27,115 +27,139 @@ PRIOR_ENTRIES = 10
 # A stint must be this long to tell anything about tyre wear.
 MIN_STINT_LAPS = 5
 
+PROFILES = ("gentle", "hard", "unknown")
 SITUATION = ["circuit_id", "grid_band", "profile"]
 
+# What a group of races says about one number of stops. Timings are fractions of the race.
+_TIMINGS = (f"sum(weight * get(stop_laps, {n}) / laps)" for n in range(MAX_PLANNED_STOPS))
+_EVIDENCE = {
+    "entries": "count(*)",
+    "gain": "sum(gain)",
+    "weight": "sum(weight)",
+    "timings": f"array_compact(array({', '.join(_TIMINGS)}))",
+}
+
 
 def driver_profiles(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Each timed driver's ``profile``: ``hard`` on tyres or ``gentle``.
 
-    Hard drivers lose pace faster than the median stint in most of theirs. Counting stints, rather
-    than averaging them, keeps safety cars and stoppages from deciding it.
+    A stint is fading if it loses pace faster than the median one, and hard drivers have more of
+    those than not. Counting stints, rather than averaging them, keeps stoppages from deciding it.
     """
     stints = stint_pace(lap_times, pit_stops).where(F.col("laps") >= MIN_STINT_LAPS)
-    decay = materialize(stints.selectExpr("driver_id", "bigint(round(ms_per_lap, 3)) AS ms_lost"))
+    decay = materialize(stints.selectExpr("driver_id", "floor(ms_per_lap + 1e-6) AS ms_lost"))
     typical = Distribution(decay, "ms_lost").quantiles(typical=0.5).select("typical")
-    return summarise(
+    drivers = summarise(
         attach(decay, typical, ()),
         ["driver_id"],
-        profile="if(2 * count_if(ms_lost > typical) > count(*), 'hard', 'gentle')",
+        stints="count(*)",
+        fading_stints="count_if(ms_lost > typical)",
     )
+    return derive(drivers, profile="if(2 * fading_stints > stints, 'hard', 'gentle')")
 
 
-def with_situation(entries: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``grid_band`` and ``profile`` to entries, so that they can be joined to the advice."""
-    return derive(
-        entries.join(profiles, "driver_id", "left"),
-        grid_band=bucket_ranges(F.col("grid"), GRID_BAND_ENDS, GRID_BANDS, GRID_BANDS[-1]),
-        profile="coalesce(profile, 'unknown')",
+def planned_races(star: Star, pit_stops: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Finishers with their ``SITUATION``, their ordered ``stop_laps`` and their ``gain``.
+
+    The gain is in places, beyond what finishers from the same grid slot gained anyway in the era.
+    """
+    laps = pit_stops.where("lap > 0").select(*FACT_KEY, "lap").distinct()
+    # One stop beyond the limit is enough to tell that a race did not go to plan.
+    first_stops = top_rows(laps, FACT_KEY, ["lap"], MAX_PLANNED_STOPS + 1)
+    plans = summarise(
+        first_stops, FACT_KEY, stops="int(count(*))", stop_laps="array_sort(collect_list(lap))"
+    ).where(F.col("stops") <= MAX_PLANNED_STOPS)
+    finishers = (
+        star.facts.where(f"NOT retired AND grid > 0 AND season >= {FIRST_STOP_SEASON}")
+        .select(*FACT_KEY, "season", "circuit_id", "grid", "laps", "places_gained")
+        .join(plans, FACT_KEY)
+        .where("places_gained IS NOT NULL AND array_max(stop_laps) < laps")
     )
+    situated = materialize(
+        derive(
+            attach(finishers, profiles.select("driver_id", "profile"), ["driver_id"]),
+            grid_band=bucket_ranges(F.col("grid"), GRID_BAND_ENDS, GRID_BANDS, None),
+            profile="coalesce(profile, 'unknown')",
+            era=era_of(),
+        )
+    )
+    usual = materialize(summarise(situated, ["era", "grid"], usual_gain="avg(places_gained)"))
+    return derive(attach(situated, usual, ["era", "grid"]), gain="places_gained - usual_gain")
 
 
-def recommend_strategies(star: Star, pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
-    """For every ``SITUATION`` that has occurred: the best number of stops and their laps.
+def recommend_strategies(races: DataFrame) -> DataFrame:
+    """For every ``SITUATION`` at the circuits of ``planned_races``: the best stops and their laps.
 
-    ``expected_gain`` is in places, beyond what finishers from the same grid slot gain anyway. It is
-    shrunk towards the circuit's figure for that many stops, and that towards the figure of all
-    circuits, so a lucky handful of races cannot carry a strategy. ``margin`` is the lead over the
-    next best strategy tried at the circuit. Laps are the mean points of the race at which the stops
-    fell there, with successful races weighing more.
+    A situation's ``expected_gain`` is shrunk towards the circuit's figure for that many stops, and
+    that towards the figure of all circuits, so a lucky handful of races cannot carry a strategy.
+    ``margin`` is the lead over the next best strategy tried at the circuit. The laps are the mean
+    points of the race at which the stops fell, shrunk alike, with successful races weighing more.
     """
-    profiles = materialize(driver_profiles(lap_times, pit_stops))
-    races = _planned_races(star, pit_stops)
-    cells = materialize(
-        summarise(
-            with_situation(races, profiles),
-            [*SITUATION, "stops"],
-            entries="count(*)",
-            gain="sum(gain)",
-            weight="sum(weight)",
-            **{
-                f"timing_{n}": f"sum(weight * get(stop_laps, {n}) / laps)"
-                for n in range(MAX_PLANNED_STOPS)
-            },
-        )
+    weighted = derive(races, weight="1 / (1 + exp(-greatest(gain, -10)))")
+    situations = (
+        _circuit_plans(weighted)
+        .withColumn("grid_band", F.explode(F.lit(list(GRID_BANDS))))
+        .withColumn("profile", F.explode(F.lit(list(PROFILES))))
     )
-    # A circuit has at most nine situations and four plans.
+    option = [*SITUATION, "stops"]
+    timing = _shrunk("own", "weight", "wider")
     options = derive(
-        cells.select(*SITUATION)
-        .distinct()
-        .join(_circuit_plans(cells, _race_distances(races)), "circuit_id")
-        .join(cells.select(*SITUATION, "stops", "entries", "gain"), [*SITUATION, "stops"], "left")
-        .fillna(0, ["entries", "gain"]),
+        situations.join(summarise(weighted, option, **_EVIDENCE), option, "left"),
         expected_gain=_shrunk("gain", "entries", "circuit_gain"),
+        laps="zip_with(coalesce(timings, array()), circuit_timings, "
+        f"(own, wider) -> greatest(1, int(round({timing} * race_laps))))",
     )
-    best_two = top_rows(options, SITUATION, ["expected_gain desc", "stops"], 2)
     runner_up = f"lead(expected_gain) OVER (PARTITION BY {', '.join(SITUATION)} ORDER BY place)"
+    advice = derive(
+        top_rows(options, SITUATION, ["expected_gain desc", "stops"], 2),
+        first_stop_lap="laps[0]",
+        stop_laps="array_join(laps, ',')",
+        margin=f"expected_gain - {runner_up}",
+        entries="coalesce(entries, 0)",
+    )
     return conform_columns(
-        derive(best_two, margin=f"expected_gain - {runner_up}").where("place = 1"),
+        advice.where("place = 1"),
         "circuit_id bigint, grid_band string, profile string, stops int, first_stop_lap int, "
         "stop_laps string, race_laps int, expected_gain double, margin double, entries bigint",
     )
 
 
-def _planned_races(star: Star, pit_stops: DataFrame) -> DataFrame:
-    """Finishers with their ordered ``stop_laps``, excess ``gain`` and a ``weight`` for success."""
-    laps = pit_stops.where("lap > 0").select(*FACT_KEY, "lap").distinct()
-    # One stop beyond the limit is enough to tell that a race was no planned one.
-    first_stops = top_rows(laps, FACT_KEY, ["lap"], MAX_PLANNED_STOPS + 1)
-    plans = summarise(
-        first_stops, FACT_KEY, stops="int(count(*))", stop_laps="array_sort(collect_list(lap))"
-    ).where(F.col("stops") <= MAX_PLANNED_STOPS)
-    finishers = materialize(
-        star.facts.where(f"NOT retired AND grid > 0 AND season >= {FIRST_STOP_SEASON}")
-        .dropna(subset="places_gained")
-        .join(plans, FACT_KEY)
-        .where("array_max(stop_laps) < laps")
-        .select("circuit_id", "driver_id", "grid", "laps", "places_gained", "stops", "stop_laps")
+def backtest(races: DataFrame, last_training_season: int) -> DataFrame:
+    """How later entries fared that ``followed`` the advice of the earlier seasons, or did not."""
+    is_training = F.col("season") <= last_training_season
+    advice = recommend_strategies(races.where(is_training)).selectExpr(*SITUATION, "stops advised")
+    return summarise(
+        attach(races.where(~is_training), advice, SITUATION, "inner"),
+        [F.expr("stops = advised AS followed")],
+        entries="count(*)",
+        avg_gain="avg(gain)",
+        standard_error="stddev(gain) / sqrt(count(*))",
     )
-    usual = summarise(finishers, ["grid"], usual_gain="avg(places_gained)")
-    excess = derive(attach(finishers, usual, ["grid"]), gain="places_gained - usual_gain")
-    return derive(excess, weight="1 / (1 + exp(-greatest(gain, -10)))")
-
 
-def _race_distances(races: DataFrame) -> DataFrame:
-    """The most common number of laps at each circuit, which absurd lap counts cannot shift."""
-    counts = value_counts(races, "laps", ["circuit_id"])
-    return summarise(counts, ["circuit_id"], race_laps="max_by(value, struct(n, value))")
 
-
-def _circuit_plans(cells: DataFrame, distances: DataFrame) -> DataFrame:
-    """Per circuit and number of stops: the shrunken gain, and the laps on which to stop."""
-    four_gains = summarise(cells, ["stops"], wider_gain=_shrunk("sum(gain)", "sum(entries)", "0"))
-    timings = ", ".join(f"sum(timing_{n}) / sum(weight)" for n in range(MAX_PLANNED_STOPS))
-    plans = summarise(
-        cells.join(F.broadcast(four_gains), "stops"),
-        ["circuit_id", "stops"],
-        circuit_gain=_shrunk("sum(gain)", "sum(entries)", "max(wider_gain)"),
-        timings=f"array_compact(array({timings}))",
-    ).join(distances, "circuit_id")
-    laps = derive(plans, laps="transform(timings, t -> greatest(1, int(round(t * race_laps))))")
-    return derive(laps, first_stop_lap="laps[0]", stop_laps="array_join(laps, ',')")
+def _circuit_plans(races: DataFrame) -> DataFrame:
+    """Per circuit and number of stops: the shrunken gain, the mean timings and the distance."""
+    plans = materialize(summarise(races, ["circuit_id", "stops"], **_EVIDENCE))
+    four_gains = summarise(plans, ["stops"], wider=_shrunk("sum(gain)", "sum(entries)", "0"))
+    # The most common number of laps, which absurd lap counts cannot shift.
+    distances = summarise(
+        value_counts(races, "laps", ["circuit_id"]),
+        ["circuit_id"],
+        race_laps="max_by(value, struct(n, value))",
+    )
+    return (
+        plans.join(F.broadcast(four_gains), "stops")
+        .join(distances, "circuit_id")
+        .selectExpr(
+            "circuit_id",
+            "stops",
+            "race_laps",
+            f"{_shrunk('gain', 'entries', 'wider')} AS circuit_gain",
+            "transform(timings, total -> total / weight) AS circuit_timings",
+        )
+    )
 
 
 def _shrunk(total: str, entries: str, prior: str) -> str:
-    return f"({total} + {PRIOR_ENTRIES} * {prior}) / ({entries} + {PRIOR_ENTRIES})"
+    evidence = f"coalesce({total}, 0) + {PRIOR_ENTRIES} * {prior}"
+    return f"({evidence}) / (coalesce({entries}, 0) + {PRIOR_ENTRIES})"

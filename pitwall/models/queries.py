@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.models import circuit_types as clustering
 from pitwall.models import effects, networks, pit_strategy, podium, rating, regression
 from pitwall.operators.linear import Solution
+from pitwall.scratch import materialize
 from pitwall.sources.extract import open_sources
-from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store
 from pitwall.warehouse.build import open_star, source_star
 
@@ -56,10 +56,25 @@ def circuit_types(spark: SparkSession, folder: str, location: str | None = None)
 
 def pit_strategy_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     """How many stops to make and on which laps, by circuit, starting place and driver profile."""
+    return pit_strategy.recommend_strategies(_planned_races(spark, folder))
+
+
+def pit_strategy_backtest(
+    spark: SparkSession, folder: str, last_training_season: int = 2014
+) -> DataFrame:
+    """Whether later entries that made the recommended number of stops gained more places."""
+    return pit_strategy.backtest(_planned_races(spark, folder), last_training_season)
+
+
+def driver_tyre_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Who is hard or gentle on tyres: the profile under which to look up a recommendation."""
     sources = open_sources(spark, folder)
-    return pit_strategy.recommend_strategies(
-        source_star(sources), sources["pit_stops"], sources.or_empty("lap_times")
-    )
+    return pit_strategy.driver_profiles(sources.or_empty("lap_times"), sources["pit_stops"])
+
+
+def _planned_races(spark: SparkSession, folder: str) -> DataFrame:
+    sources, profiles = open_sources(spark, folder), driver_tyre_profiles(spark, folder)
+    return pit_strategy.planned_races(source_star(sources), sources["pit_stops"], profiles)
 
 
 def _reported(subject: str, solution: Solution) -> DataFrame:

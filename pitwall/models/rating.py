@@ -8,7 +8,7 @@ from pitwall.operators.joins import attach
 from pitwall.operators.linear import Solution, solve_fixed_point
 from pitwall.operators.running import surrogate_key
 from pitwall.operators.shaping import derive, summarise
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 from pitwall.warehouse.star import Star
 
 _NODE = ["is_pool", "id"]

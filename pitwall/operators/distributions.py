@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.joins import attach
 from pitwall.operators.running import GroupTotal, RunningTotal, with_running
 from pitwall.operators.shaping import derive, summarise, value_counts
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 
 # Groups of up to this many rows are sorted inside a task.
 MAX_GATHERED_ROWS = 50_000

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.joins import attach
 from pitwall.operators.shaping import summarise
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.joins import lookup_join
 from pitwall.operators.shaping import summarise
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.times import audit_timestamp
 from pitwall.operators.joins import keep_members
+from pitwall.scratch import materialize
 from pitwall.session import in_parallel
-from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Change, Store
 from pitwall.warehouse.build import stamp_facts
 from pitwall.warehouse.facts import build_facts, with_unresolved_reason

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pitwall.operators.joins import attach
 from pitwall.operators.shaping import literal_table
 from pitwall.operators.versions import deduplicate
+from pitwall.scratch import materialize
 from pitwall.session import in_parallel
 from pitwall.sources.deliveries import Deliveries, ParsedLines
 from pitwall.sources.layouts import LAYOUTS
-from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Snapshot, Store
 from pitwall.warehouse.dimensions import dim_driver
 

@@ -18,11 +18,11 @@ from pitwall.plans.ingest import QUARANTINE
 from pitwall.quality.constraints import enforce_constraints
 from pitwall.quality.raw_checks import assert_no_orphans
 from pitwall.quality.validation import Validation, validate
+from pitwall.scratch import materialize
 from pitwall.sources.deliveries import Deliveries
 from pitwall.sources.extract import delivered_sources
 from pitwall.sources.lines import read_lines
 from pitwall.sources.raw import Sources
-from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Change, Store
 from pitwall.vocabulary import STATUS_RULES, TextRule
 from pitwall.warehouse.build import (

@@ -16,16 +16,15 @@ from pitwall.plans.ingest import EXTRACT_REPORT, ingest
 from pitwall.plans.load import LoadOptions, load_deliveries, load_warehouse, logged_run
 from pitwall.plans.publish import publish_star, result_sheet
 from pitwall.quality.raw_checks import OrphanError, missing_parents
+from pitwall.scratch import materialize
 from pitwall.sources.deliveries import Deliveries
 from pitwall.sources.extract import open_sources
 from pitwall.sources.jdbc import Database
 from pitwall.sources.lines import read_lines
-from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store
 from pitwall.vocabulary import EXTENDED_STATUS_RULES
 from pitwall.warehouse.build import keyed_star, store_warehouse
-from pitwall.warehouse.queries import FACT_COLUMNS, FACT_MEASURES
-from pitwall.warehouse.schema import DIM_TEAM, OPTIONAL_SOURCES
+from pitwall.warehouse.schema import DIM_TEAM, FACT_COLUMNS, FACT_MEASURES, OPTIONAL_SOURCES
 
 log = logging.getLogger(__name__)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.quality import constraints, raw_checks, reconciliation
 from pitwall.quality.validation import validate
+from pitwall.scratch import materialize
 from pitwall.sources.extract import open_sources
-from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store
 from pitwall.warehouse.build import keyed_star, source_star, store_warehouse
 

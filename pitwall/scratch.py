@@ -12,8 +12,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.files import Folder
 from pitwall.session import is_local
-from pitwall.sources.files import Folder
 
 
 class _ScratchFolder(Folder):

@@ -1 +1 @@
-"""Reading and writing: raw tables, CSV deliveries, stored tables, databases and scratch space."""
+"""Reading and writing: raw tables, CSV deliveries, stored tables and databases."""

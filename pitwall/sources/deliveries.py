@@ -15,8 +15,8 @@ from pitwall.functions.numbers import parse_decimal, parse_integer
 from pitwall.functions.text import has_content, is_well_quoted, null_if_token, split_fields
 from pitwall.operators.ranking import top_rows
 from pitwall.operators.shaping import derive, summarise
+from pitwall.scratch import materialize
 from pitwall.sources.layouts import LAYOUTS, Field
-from pitwall.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -6,9 +6,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.files import Folder
 from pitwall.operators.shaping import derive, summarise
-from pitwall.sources.files import Folder
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 
 LINE_ARCHIVE = "csv_lines.parquet"
 LINES_SCHEMA = "line_id bigint, folder string, file_name string, line_text string"

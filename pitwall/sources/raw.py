@@ -6,8 +6,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.files import Folder
 from pitwall.operators.shaping import literal_table
-from pitwall.sources.files import Folder
 from pitwall.sources.layouts import SCHEMAS
 
 log = logging.getLogger(__name__)

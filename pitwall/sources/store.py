@@ -20,9 +20,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pitwall.files import Folder
 from pitwall.operators.versions import upsert_rows
-from pitwall.sources.files import Folder
-from pitwall.sources.scratch import scratch_path
+from pitwall.scratch import scratch_path
 
 _WRITE = "write"
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.operators.shaping import summarise
 from pitwall.plans.corrections import stage_corrections
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 from pitwall.sources.store import Change, Store
 from pitwall.streaming.runner import start_job
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pitwall.files import Folder
 from pitwall.operators.shaping import literal_table, summarise
 from pitwall.plans.ingest import QUARANTINE
 from pitwall.sources.deliveries import Deliveries
-from pitwall.sources.files import Folder
 from pitwall.sources.layouts import LAYOUTS
 from pitwall.sources.lines import number_lines, with_origin
 from pitwall.sources.store import Change, Snapshot, Store

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.operators.shaping import summarise
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 from pitwall.sources.store import Change, Store
 from pitwall.streaming.runner import start_job
 from pitwall.warehouse.schema import FACT_KEY

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from pitwall.scratch import scratch_scope
 from pitwall.sources.layouts import SCHEMAS
-from pitwall.sources.scratch import scratch_scope
 from pitwall.sources.store import Change, Store
 
 # A session setting. It counts when a job first starts; after that the checkpoint decides.

@@ -8,7 +8,7 @@ from pitwall.analytics.measures import SCORECARD, totals
 from pitwall.operators.joins import attach, keep_members
 from pitwall.operators.ranking import rank_within
 from pitwall.operators.shaping import summarise
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 from pitwall.sources.store import Change, Store
 from pitwall.streaming.runner import start_job
 from pitwall.warehouse.facts import build_facts

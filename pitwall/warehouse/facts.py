@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.joins import attach, attach_child_count, flag_non_members, lookup_join
 from pitwall.operators.shaping import derive, summarise
 from pitwall.operators.versions import Keep, deduplicate
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 from pitwall.vocabulary import FINISHED
 from pitwall.warehouse.schema import (
     DIM_CIRCUIT,

@@ -6,8 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators.shaping import conform_columns, derive, value_counts
+from pitwall.scratch import scratch_path
 from pitwall.sources.extract import open_sources
-from pitwall.sources.scratch import scratch_path
 from pitwall.sources.store import Store
 from pitwall.vocabulary import MECHANICAL
 from pitwall.warehouse import catalog, cleaning
@@ -25,20 +25,12 @@ from pitwall.warehouse.schema import (
     DIM_RACE,
     DIM_STATUS,
     DIM_TEAM,
+    FACT_COLUMNS,
     DimensionSpec,
 )
 
 log = logging.getLogger(__name__)
 
-FACT_MEASURES = (
-    "grid int, finish int, points double, laps int, pit_stops int, time_ms bigint, "
-    "places_gained int, retired boolean"
-)
-FACT_COLUMNS = (
-    "race_id bigint, driver_id bigint, driver_sk bigint, team_sk bigint, circuit_sk bigint, "
-    f"race_sk bigint, status_sk bigint, season int, {FACT_MEASURES}"
-)
-
 FAILURES_BY_TEAM = """
     SELECT t.name AS team,
            s.description,

@@ -131,6 +131,15 @@ FACT = TableSpec(
 )
 FACT_KEY = ["race_id", "driver_id"]
 FACT_SURROGATE_KEY = ["driver_sk", "race_sk"]
+# The columns with which queries show facts.
+FACT_MEASURES = (
+    "grid int, finish int, points double, laps int, pit_stops int, time_ms bigint, "
+    "places_gained int, retired boolean"
+)
+FACT_COLUMNS = (
+    "race_id bigint, driver_id bigint, driver_sk bigint, team_sk bigint, circuit_sk bigint, "
+    f"race_sk bigint, status_sk bigint, season int, {FACT_MEASURES}"
+)
 
 TABLES = (*DIMENSIONS, FACT)
 REQUIRED_SOURCES = tuple(table.source for table in TABLES)

@@ -1,6 +1,8 @@
+from pathlib import Path
+
 import pytest
 
-from pitwall.cli import main
+from pitwall.cli import available_queries, main
 from pitwall.warehouse.schema import OPTIONAL_SOURCES, REQUIRED_SOURCES
 from tests.support import rows
 
@@ -24,6 +26,11 @@ def test_load_then_query_the_stored_warehouse(spark, season, tmp_path, capsys):
     assert "Cai" not in shown and shown.index("Ben") < shown.index("Ana")
 
 
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in available_queries() if f"### `{name}`" not in catalogue] == []
+
+
 def test_an_unknown_query_lists_the_known_ones(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonsense", "anywhere"])

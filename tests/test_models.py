@@ -11,11 +11,16 @@ from pitwall.models import podium, queries
 from pitwall.models.circuit_types import CENTRES, circuit_types
 from pitwall.models.effects import driver_team_effects
 from pitwall.models.networks import teammate_networks
-from pitwall.models.pit_strategy import recommend_strategies
+from pitwall.models.pit_strategy import (
+    backtest,
+    driver_profiles,
+    planned_races,
+    recommend_strategies,
+)
 from pitwall.models.rating import driver_strength_rating
 from pitwall.models.regression import finish_factor_regression
 from pitwall.operators.shaping import derive, literal_table
-from pitwall.sources.scratch import materialize
+from pitwall.scratch import materialize
 from pitwall.sources.store import Store
 from pitwall.vocabulary import ERAS
 from pitwall.warehouse.build import open_star, source_star
@@ -164,6 +169,12 @@ def test_few_distinct_circuits_make_few_types(spark, shifts, types):
     assert [row[-1] for row in rows(circuit_types(traits, Store(spark)))] == types
 
 
+def test_following_the_advice_paid_in_held_out_seasons(spark, archive):
+    ignored, followed = queries.pit_strategy_backtest(spark, archive).orderBy("followed").collect()
+    noise = np.hypot(ignored.standard_error, followed.standard_error)
+    assert followed.avg_gain - ignored.avg_gain > 2 * noise
+
+
 def test_advice_finds_the_strategy_that_was_planted_for_each_profile(spark):
     """Even-numbered people are gentle on tyres and gain by one stop; odd ones gain by two."""
     results, stops, laps = [], [], []
@@ -177,13 +188,18 @@ def test_advice_finds_the_strategy_that_was_planted_for_each_profile(spark):
     # One lucky three-stop race must not become the advice.
     results.append((len(results), 40, 0, 1, 5, 1, 0, FINISHED))
     stops += [(40, 0, n, 10 * n) for n in (1, 2, 3)]
-    advice = recommend_strategies(
-        source_star(archive_around(spark, results)),
-        table(spark, "pit_stops", "race_id driver_id stop_no lap", stops),
-        table(spark, "lap_times", "race_id driver_id lap elapsed_ms", laps),
-    )
-    assert rows(advice, "grid_band", "profile", "stops", "stop_laps", "race_laps", "entries") == [
+    pit_stops = table(spark, "pit_stops", "race_id driver_id stop_no lap", stops)
+    lap_times = table(spark, "lap_times", "race_id driver_id lap elapsed_ms", laps)
+    star = source_star(archive_around(spark, results, year_of=lambda race: 2000 + race // 2))
+    races = planned_races(star, pit_stops, driver_profiles(lap_times, pit_stops))
+
+    advice = recommend_strategies(races)
+    assert len(set(rows(advice, "grid_band", "profile"))) == advice.count() == 9
+    seen = advice.where("entries > 0")
+    assert rows(seen, "grid_band", "profile", "stops", "stop_laps", "race_laps", "entries") == [
         ("4-10", "gentle", 1, "30", 60, 40),
         ("4-10", "hard", 2, "20,40", 60, 40),
     ]
-    assert all(gain > 0 and margin > 0 for gain, margin in rows(advice, "expected_gain", "margin"))
+    assert all(gain > 0 and margin > 0 for gain, margin in rows(seen, "expected_gain", "margin"))
+    held_out = dict(rows(backtest(races, last_training_season=2009), "followed", "avg_gain"))
+    assert held_out[True] - held_out[False] > 5

@@ -11,8 +11,8 @@ from pitwall.operators.joins import attach
 from pitwall.operators.ranking import rank_within, top_rows
 from pitwall.operators.shaping import summarise
 from pitwall.profiling import outliers
+from pitwall.scratch import materialize
 from pitwall.sources.raw import read_tables
-from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store
 from pitwall.warehouse.build import source_star, store_warehouse
 from tests.support import final_plan, settings

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from pitwall.operators.shaping import literal_table
-from pitwall.sources.scratch import materialize, scratch_scope, shared_folder
+from pitwall.scratch import materialize, scratch_scope, shared_folder
 from pitwall.sources.store import MissingTableError, Store
 from tests.support import rows
 
