@@ -16,7 +16,7 @@ from pitwall.warehouse.star import Star
 CENTRES = "circuit_type_centres"
 TRAITS = ("mean_shift", "accident_share")
 # k-means finds a local optimum only, so the best of several starts is kept.
-STARTS = 6
+STARTS = 4
 
 _SCORES = [f"{trait}_score" for trait in TRAITS]
 

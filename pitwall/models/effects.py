@@ -1,58 +1,65 @@
 """The car or the driver: each one's effect on finishing place, allowing for the other."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.labels import era_of
 from pitwall.operators.linear import Solution, solve_fixed_point
 from pitwall.operators.shaping import derive, summarise
 from pitwall.scratch import materialize
-from pitwall.vocabulary import ERAS
 from pitwall.warehouse.star import Star
 
-_ENTITY = ["era_no", "is_team", "entity_id"]
+_ENTITY = ["era", "kind", "entity_id"]
 
 
 def driver_team_effects(star: Star, penalty: float = 10) -> Solution:
     """Ridge estimates, per era, of finish = mean finish + driver effect + team effect.
 
-    ``adjusted_finish`` is the mean plus an entity's effect, so lower is better. At the minimum,
-    each effect is the entity's total error without it, divided by its entries plus ``penalty``.
-    That needs only one row per driver and team who raced together, not the facts.
+    ``adjusted_finish`` is the mean plus an entity's effect, so lower is better.
     """
-    eras = F.lit(list(ERAS))
     partnerships = summarise(
         star.facts.where("NOT retired AND finish IS NOT NULL"),
-        [F.array_position(eras, era_of()).cast("int").alias("era_no"), "driver_id", "team_id"],
+        [era_of().alias("era"), "driver_id", "team_id"],
         shared="count(*)",
         total="sum(finish)",
     )
-    sides = materialize(partnerships).selectExpr(
-        "era_no",
-        "stack(2, false, driver_id, team_id, true, team_id, driver_id) "
-        "AS (is_team, entity_id, partner_id)",
+    return fit_effects(materialize(partnerships), penalty)
+
+
+def fit_effects(partnerships: DataFrame, penalty: float = 10) -> Solution:
+    """The effects, from each era's drivers' and teams' ``shared`` entries and ``total`` finish.
+
+    At the minimum, each effect is the entity's summed error without it, divided by its entries plus
+    ``penalty``. Effects are scaled by the root of that divisor, which makes the system symmetric.
+    """
+    sides = partnerships.selectExpr(
+        "era",
+        "stack(2, 'driver', driver_id, team_id, 'team', team_id, driver_id) "
+        "AS (kind, entity_id, partner_id)",
         "shared",
         "total",
     )
-    six_means = summarise(sides, ["era_no"], mean="sum(total) / sum(shared)")
+    six_means = summarise(partnerships, ["era"], mean="sum(total) / sum(shared)")
     entities = materialize(
         summarise(sides, _ENTITY, entries="sum(shared)", total="sum(total)")
-        .join(F.broadcast(six_means), "era_no")
-        .withColumn("stiffness", F.col("entries") + float(penalty))
+        .join(F.broadcast(six_means), "era")
+        .withColumn("scale", F.sqrt(F.col("entries") + penalty))
     )
-    weights = sides.join(entities, _ENTITY).selectExpr(
+    to_partners = sides.join(entities, _ENTITY).selectExpr(
         *(f"{name} AS to_{name}" for name in _ENTITY),
-        "era_no",
-        "NOT is_team AS is_team",
+        "era",
+        "if(kind = 'team', 'driver', 'team') AS kind",
         "partner_id AS entity_id",
-        "-shared / stiffness AS weight",
+        "-shared / scale AS weight",
+    )
+    # No effect is further off than the largest error in an entity's sum, divided by the penalty.
+    # A plain residual says far too little where one driver and one team share most of their races.
+    constants = derive(
+        entities, b="(total - entries * mean) / scale", leverage=F.col("scale") / penalty
     )
-    constants = derive(entities, b="(total - entries * mean) / stiffness")
+    weights = derive(to_partners.join(entities, _ENTITY), weight="weight / scale")
     solution = solve_fixed_point(constants, weights, _ENTITY)
-    effects = entities.join(solution.values, _ENTITY).select(
-        F.element_at(eras, F.col("era_no")).alias("era"),
-        F.expr("if(is_team, 'team', 'driver') AS kind"),
-        "entity_id",
-        "entries",
-        F.expr("mean + x AS adjusted_finish"),
+    effects = entities.join(solution.values, _ENTITY)
+    return solution._replace(
+        values=effects.selectExpr(*_ENTITY, "entries", "mean + x / scale AS adjusted_finish")
     )
-    return solution._replace(values=effects)

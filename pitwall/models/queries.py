@@ -80,10 +80,10 @@ def _planned_races(spark: SparkSession, folder: str) -> DataFrame:
 def _reported(subject: str, solution: Solution) -> DataFrame:
     log.log(
         logging.INFO if solution.converged else logging.WARNING,
-        "%s %s after %d steps; the largest residual is %.2g",
+        "%s %s after %d steps; the error is at most %.2g",
         subject,
         "converged" if solution.converged else "did not converge",
         solution.steps,
-        solution.residual,
+        solution.error,
     )
     return solution.values

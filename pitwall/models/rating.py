@@ -35,7 +35,8 @@ def driver_strength_rating(star: Star, damping: float = 0.85) -> Solution:
     nodes = materialize(summarise(ends, _NODE, duels_won="sum(won)", duels_lost="sum(lost)"))
     # A pool hands on all that it gets, so a vote through it is damped once, like a direct one.
     share = F.when(F.col("is_pool"), 1.0).otherwise(damping) * F.expr("votes / duels_lost")
-    constants = derive(nodes, b=F.when(F.col("is_pool"), 0.0).otherwise(1 - damping))
+    base = 1 - damping
+    constants = derive(nodes, b=f"if(is_pool, 0, {base!r}D)", leverage=F.lit(1 / base))
     solution = solve_fixed_point(constants, derive(votes.join(nodes, _NODE), weight=share), _NODE)
 
     drivers = solution.values.where("NOT is_pool")

@@ -1,8 +1,9 @@
 """Solving a large sparse system ``x = b + M x`` by joins and aggregations.
 
 Plain repetition takes a hundred shuffles or more to converge. Here a few repetitions run as one
-query, and the mix of them that leaves the smallest residual is taken, as in restarted GMRES (Saad
-and Schultz, 1986). Only the inner products of those few vectors ever leave the cluster.
+query, and then the mix of them, and of the last cycles' advances, is taken that leaves the smallest
+residual. This is LGMRES (Baker, Jessup and Manteuffel, 2005). Only the inner products of those few
+vectors ever leave the cluster.
 """
 
 import logging
@@ -13,73 +14,99 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.joins import lookup_join
+from pitwall.operators.joins import attach, lookup_join
 from pitwall.operators.shaping import summarise
 from pitwall.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 STEPS_PER_CYCLE = 8
+REMEMBERED_CYCLES = 2
 
 
 class Solution(NamedTuple):
-    """Node columns and ``x``, and how far the worst equation is from holding."""
+    """Node columns and ``x``, and a bound on their error."""
 
     values: DataFrame
     converged: bool
     steps: int
-    residual: float
+    error: float
 
 
 def solve_fixed_point(
     constants: DataFrame,
     weights: DataFrame,
     node: Sequence[str],
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_cycles: int = 100,
 ) -> Solution:
     """Solve ``x[to] = b[to] + sum(weight * x[from])``, where repetition would converge.
 
-    ``constants`` has one row per node: the ``node`` columns and ``b``. ``weights`` has one per
-    term: the ``node`` columns of its source, those of its target as ``to_<name>``, and ``weight``.
+    ``constants`` has one row per node: the ``node`` columns, ``b``, and the ``leverage`` by which a
+    residual of that node can show in the caller's result. ``weights`` has one row per term: the
+    ``node`` columns of its source, those of its target as ``to_<name>``, and ``weight``.
     """
     # Single integers join and aggregate much faster than compound names.
-    nodes = materialize(constants.selectExpr(*node, "b", "monotonically_increasing_id() AS _id"))
-    targets = nodes.selectExpr(*(f"{name} AS to_{name}" for name in node), "_id AS target")
-    links = weights.join(nodes, list(node)).join(targets, targets.columns[:-1])
-    # A weightless loop on every node carries its earlier values through a step, so that each step
-    # reads the one before only once.
-    loops = nodes.selectExpr("_id", "_id AS target", "0D AS weight", "true AS is_loop")
-    terms = materialize(loops.union(links.selectExpr("_id", "target", "weight", "false")))
-    state = nodes.selectExpr("_id", "0D AS x", "double(b) AS r0")
+    nodes = materialize(
+        constants.selectExpr(*node, "b", "leverage", "monotonically_increasing_id() AS _id")
+    )
+    terms = materialize(_numbered_terms(weights, nodes, node))
+    state = nodes.selectExpr("_id", "leverage", "0D AS x", "double(b) AS r0")
 
     for cycle in range(1, max_cycles + 1):
+        residuals = state.select("_id", "r0")
         for step in range(STEPS_PER_CYCLE):
-            state = _propagate(state, terms, step)
-        state = _best_mix(materialize(state))
-        residual = summarise(state, worst="coalesce(max(abs(r0)), 0)").first().worst
-        log.debug("Residual after cycle %d: %.3g", cycle, residual)
-        if residual <= tolerance:
+            residuals = _propagate(residuals, terms, step)
+        state = _advance(materialize(residuals.join(state.drop("r0"), "_id")))
+        error = summarise(state, worst="coalesce(max(abs(r0) * leverage), 0)").first().worst
+        log.debug("Error after cycle %d: %.3g", cycle, error)
+        if error <= tolerance:
             break
     values = nodes.join(state, "_id").select(*node, "x")
-    return Solution(values, residual <= tolerance, cycle * STEPS_PER_CYCLE, residual)
+    return Solution(values, error <= tolerance, cycle * STEPS_PER_CYCLE, error)
 
 
-def _propagate(state: DataFrame, terms: DataFrame, step: int) -> DataFrame:
+def _numbered_terms(weights: DataFrame, nodes: DataFrame, node: Sequence[str]) -> DataFrame:
+    targets = nodes.selectExpr(*(f"{name} AS to_{name}" for name in node), "_id AS target")
+    links = attach(weights, nodes, node, "inner").join(targets, targets.columns[:-1])
+    # A weightless loop on every node carries its earlier values through a step, so that each step
+    # reads the one before only once.
+    loops = nodes.selectExpr("_id", "_id AS target", "0D AS weight", "true AS is_loop")
+    return loops.union(links.selectExpr("_id", "target", "weight", "false"))
+
+
+def _propagate(residuals: DataFrame, terms: DataFrame, step: int) -> DataFrame:
     """Add the next residual, ``r<step + 1> = M r<step>``."""
     return summarise(
-        lookup_join(terms, state, "_id"),
+        lookup_join(terms, residuals, "_id"),
         [F.expr("target AS _id")],
-        **{name: f"sum({name}) FILTER (WHERE is_loop)" for name in state.columns[1:]},
+        **{f"r{j}": f"sum(r{j}) FILTER (WHERE is_loop)" for j in range(step + 1)},
         **{f"r{step + 1}": f"sum(weight * r{step})"},
     )
 
 
-def _best_mix(state: DataFrame) -> DataFrame:
-    """Advance ``x`` by the best mix of the residuals, and leave what remains in ``r0``."""
-    # Adding r<j> to x takes r<j> - r<j+1> off the residual.
-    gains = [f"(r{j} - r{j + 1})" for j in range(STEPS_PER_CYCLE)]
-    vectors = [*gains, "r0"]
+def _advance(state: DataFrame) -> DataFrame:
+    """Move ``x`` by the best mix of all known moves, and leave the remaining residual in ``r0``."""
+    remembered = [j for j in range(REMEMBERED_CYCLES) if f"move{j}" in state.columns]
+    # Each way to move x, and what it takes off the residual.
+    gains = {f"r{j}": f"(r{j} - r{j + 1})" for j in range(STEPS_PER_CYCLE)}
+    gains |= {f"move{j}": f"gain{j}" for j in remembered}
+    mix = _least_residual_mix(_inner_products(state, [*gains.values(), "r0"]))
+
+    def mixed(vectors: Sequence[str]) -> str:
+        shares = mix or [1.0] * STEPS_PER_CYCLE + [0.0] * len(remembered)
+        return " + ".join(f"{share!r}D * {v}" for share, v in zip(shares, vectors, strict=True))
+
+    move, gain = mixed([*gains]), mixed([*gains.values()])
+    memory = [f"{move} AS move0", f"{gain} AS gain0"]
+    for j in remembered[: REMEMBERED_CYCLES - 1]:
+        memory += [f"move{j} AS move{j + 1}", f"gain{j} AS gain{j + 1}"]
+    return state.selectExpr(
+        "_id", "leverage", f"x + ({move}) AS x", f"r0 - ({gain}) AS r0", *(memory if mix else [])
+    )
+
+
+def _inner_products(state: DataFrame, vectors: Sequence[str]) -> np.ndarray:
     rows = summarise(
         state.selectExpr("*", f"posexplode(array({', '.join(vectors)})) AS (row, value)"),
         ["row"],
@@ -88,17 +115,16 @@ def _best_mix(state: DataFrame) -> DataFrame:
     products = np.zeros((len(vectors), len(vectors)))
     for row, *sums in rows.collect():
         products[row] = sums
+    return products
 
-    mix = _least_residual_mix(products[:-1, :-1], products[:-1, -1], products[-1, -1])
-    advance = " + ".join(f"{share!r}D * r{j}" for j, share in enumerate(mix))
-    removed = " + ".join(f"{share!r}D * {gain}" for share, gain in zip(mix, gains, strict=True))
-    return state.selectExpr("_id", f"x + ({advance}) AS x", f"r0 - ({removed}) AS r0")
 
+def _least_residual_mix(products: np.ndarray) -> list[float] | None:
+    """The shares of the other vectors that come closest to the last, or None if not close at all.
 
-def _least_residual_mix(gram: np.ndarray, overlap: np.ndarray, before: float) -> list[float]:
+    A restarted search can stall. Plain repetition never does, and takes over for such a cycle.
+    """
+    gram, overlap, before = products[:-1, :-1], products[:-1, -1], products[-1, -1]
     scale = np.sqrt(gram.diagonal())
     scale[scale == 0] = 1
     mix = np.linalg.lstsq(gram / np.outer(scale, scale), overlap / scale, rcond=1e-15)[0] / scale
-    # A restarted search can stall. Plain repetition, the mix of all ones, never does.
-    stalled = mix @ overlap < 0.1 * before
-    return [1.0] * len(mix) if stalled else mix.tolist()
+    return mix.tolist() if mix @ overlap >= before / 2 else None

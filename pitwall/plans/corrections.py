@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def stage_corrections(
         log.info("Set aside %d updates that cannot be resolved", dropped.count())
         change.upsert(SET_ASIDE_UPDATES, dropped, ["update_id"])
 
-    in_parallel(change.spark, lambda step: step(), [merge_facts, set_aside])
+    in_parallel(change.spark, call, [merge_facts, set_aside])
 
 
 def correction_outcome() -> Column:

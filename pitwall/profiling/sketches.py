@@ -1,12 +1,12 @@
 """Approximate profiles from sketches of fixed size, for when exact ones cost too much.
 
-Sketches are merged in two steps, first per shard and then across shards, so that no single task
-has to merge one from every input split.
+Each task builds one sketch per group. They are merged in two steps, first per shard of tasks and
+then across shards, so that no single task has to merge one from every input split.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.labels import era_of
@@ -17,8 +17,8 @@ SHARDS = 64
 QUANTILE_SKETCH_SIZE = 16_384
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# Counts are off by less than 0.05% of the values.
-TRACKED_KEYS = 10_000
+# Counts are off by less than 0.1% of the values.
+TRACKED_KEYS = 3_000
 
 COUNTED_IDS = {"drivers": "driver_id", "teams": "team_id", "circuits": "circuit_id"}
 
@@ -29,8 +29,8 @@ def lap_quantiles(
     """Approximate lap-time percentiles per season and for scope ``all``. ``n`` is exact."""
     laps = lap_times.dropna(subset="elapsed_ms").join(races, "race_id", "left")
     shards = summarise(
-        laps,
-        ["race_year", _shard("race_id")],
+        _sharded(laps.select("race_year", "elapsed_ms")),
+        ["race_year", "shard"],
         n="count(*)",
         sketch=f"kll_sketch_agg_bigint(elapsed_ms, {QUANTILE_SKETCH_SIZE})",
     )
@@ -52,7 +52,10 @@ def season_sketches(facts: DataFrame) -> DataFrame:
         name: f"hll_sketch_agg({column}, {DISTINCT_SKETCH_BITS})"
         for name, column in COUNTED_IDS.items()
     }
-    return summarise(facts.dropna(subset="season"), ["season"], entries="count(*)", **sketches)
+    known = facts.dropna(subset="season").select("season", *COUNTED_IDS.values())
+    shards = summarise(_sharded(known), ["season", "shard"], entries="count(*)", **sketches)
+    merged = {name: f"hll_union_agg({name})" for name in COUNTED_IDS}
+    return summarise(shards, ["season"], entries="sum(entries)", **merged)
 
 
 def headline_counts(sketches: DataFrame) -> DataFrame:
@@ -66,23 +69,24 @@ def frequent_keys(columns: Mapping[str, DataFrame], min_share: float = 0.01) ->
     """The ids that dominate each named one-column table, with their estimated numbers of rows.
 
     Every id with ``min_share`` of a column's non-null values is found, and none with under half
-    of that.
+    of that. The sketch is large enough for shares of 0.5% and more.
     """
     threshold = 0.75 * min_share
     ids = {name: column.toDF("key_id").dropna() for name, column in columns.items()}
-    # An id lives in one shard only, so the shards' lists need no merging.
     shards = summarise(
-        stack_reports(ids, "column_name"),
-        ["column_name", _shard("key_id")],
+        _sharded(stack_reports(ids, "column_name")),
+        ["column_name", "shard"],
         n="count(*)",
-        top=f"approx_top_k(key_id, {int(2 / min_share)}, {TRACKED_KEYS})",
+        sketch=f"approx_top_k_accumulate(key_id, {TRACKED_KEYS})",
     )
+    merged = f"approx_top_k_combine(sketch, {TRACKED_KEYS})"
+    top = f"approx_top_k_estimate(sketch, {int(2 / min_share)})"
     return (
-        derive(shards, total="sum(n) OVER (PARTITION BY column_name)")
-        .selectExpr("column_name", "inline(top) AS (key_id, estimate)", "total")
+        summarise(shards, ["column_name"], total="sum(n)", sketch=merged)
+        .selectExpr("column_name", f"inline({top}) AS (key_id, estimate)", "total")
         .where(F.col("estimate") >= F.col("total") * threshold)
     )
 
 
-def _shard(*columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(SHARDS)).alias("shard")
+def _sharded(rows: DataFrame) -> DataFrame:
+    return derive(rows, shard=f"pmod(spark_partition_id(), {SHARDS})")

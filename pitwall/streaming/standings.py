@@ -1,5 +1,7 @@
 """Live team championship tables."""
 
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,7 @@ from pitwall.operators.joins import attach, keep_members
 from pitwall.operators.ranking import rank_within
 from pitwall.operators.shaping import summarise
 from pitwall.scratch import materialize
+from pitwall.session import in_parallel
 from pitwall.sources.store import Change, Store
 from pitwall.streaming.runner import start_job
 from pitwall.warehouse.facts import build_facts
@@ -32,26 +35,28 @@ def start_team_standings(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        batch = materialize(batch, store.spark)
-        facts = build_facts(batch, dimensions, pit_stops=None)
-        arrived = facts.dropna(subset="season").select(
-            *FACT_KEY, "result_id", *_TEAM_SEASON, "points", "finish"
-        )
-        counted = change.table(COUNTED_RESULTS) if COUNTED_RESULTS in change else arrived.limit(0)
-        rivals = keep_members(counted, batch, FACT_KEY).select(
-            *FACT_KEY, F.struct(*counted.columns).alias("displaced")
-        )
-        winners = materialize(
-            arrived.join(rivals, FACT_KEY, "left").where(
-                "displaced IS NULL OR result_id < displaced.result_id"
-            )
-        )
-        change.upsert(COUNTED_RESULTS, winners.drop("displaced"), FACT_KEY)
-        _update_standings(change, winners)
+        winners = materialize(_newly_counted(change, materialize(batch, store.spark), dimensions))
+        steps = [
+            lambda: change.upsert(COUNTED_RESULTS, winners.drop("displaced"), FACT_KEY),
+            lambda: _update_standings(change, winners),
+        ]
+        in_parallel(store.spark, call, steps)
 
     return start_job(TEAM_STANDINGS, results, store, apply, interval)
 
 
+def _newly_counted(change: Change, results: DataFrame, dimensions: Star) -> DataFrame:
+    """The results that count from now on, each with the row that it ``displaced``, if any."""
+    facts = build_facts(results, dimensions, pit_stops=None).dropna(subset="season")
+    arrived = facts.select(*FACT_KEY, "result_id", *_TEAM_SEASON, "points", "finish")
+    counted = change.table(COUNTED_RESULTS) if COUNTED_RESULTS in change else arrived.limit(0)
+    rivals = keep_members(counted, results, FACT_KEY).select(
+        *FACT_KEY, F.struct(*counted.columns).alias("displaced")
+    )
+    contested = arrived.join(rivals, FACT_KEY, "left")
+    return contested.where("displaced IS NULL OR result_id < displaced.result_id")
+
+
 def _update_standings(change: Change, winners: DataFrame) -> None:
     displaced = winners.dropna(subset="displaced").select("displaced.*")
     differences = summarise(winners, _TEAM_SEASON, **SCORECARD).unionByName(

@@ -71,7 +71,9 @@ def build_facts(
         facts = facts.withColumn("pit_stops", F.lit(0))
     else:
         facts = attach_child_count(facts, pit_stops, FACT_KEY, "pit_stops")
-    return derive(facts, pit_stops="int(pit_stops)", places_gained="try_subtract(grid, finish)")
+    return derive(
+        facts, pit_stops="try_cast(pit_stops AS int)", places_gained="try_subtract(grid, finish)"
+    )
 
 
 def resolve_keys(entries: DataFrame, star: Star) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from pitwall.models import podium, queries
 from pitwall.models.circuit_types import CENTRES, circuit_types
-from pitwall.models.effects import driver_team_effects
+from pitwall.models.effects import driver_team_effects, fit_effects
 from pitwall.models.networks import teammate_networks
 from pitwall.models.pit_strategy import (
     backtest,
@@ -73,6 +73,20 @@ def test_effects_are_the_ridge_minimum(star):
     assert {row[:4]: row[4] for row in rows(solution.values)} == pytest.approx(expected, abs=1e-6)
 
 
+def test_effects_stay_exact_when_one_partnership_has_nearly_all_entries(spark):
+    partnerships = [(0, 3, 10**7, 3 * 10**7), (0, 4, 5, 50), (1, 3, 30, 400), (2, 4, 9, 99)]
+    mean = sum(row[3] for row in partnerships) / sum(row[2] for row in partnerships)
+    normal, errors = 10 * np.eye(5), np.zeros(5)
+    for *both, shared, total in partnerships:
+        normal[np.ix_(both, both)] += shared
+        errors[both] += total - shared * mean
+    schema = "era string, driver_id long, team_id long, shared long, total long"
+    solution = fit_effects(literal_table(spark, [("era", *row) for row in partnerships], schema))
+    found = [finish for _, finish in rows(solution.values, "entity_id", "adjusted_finish")]
+    assert solution.converged
+    assert found == pytest.approx(mean + np.linalg.solve(normal, errors), abs=1e-6)
+
+
 def test_ratings_solve_the_vote_equations_with_and_without_pools(star):
     facts = star.facts.collect()
     drivers = sorted({fact.driver_id for fact in facts})

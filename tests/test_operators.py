@@ -213,8 +213,9 @@ def test_fixed_point_matches_a_direct_solution_and_admits_when_it_stops_early(sp
     matrix *= 0.85 / matrix.sum(axis=0)
     constants = chance.normal(size=size)
     terms = [(int(j), int(i), float(matrix[i, j])) for i, j in zip(*matrix.nonzero(), strict=True)]
+    nodes = [(node, constant, 10.0) for node, constant in enumerate(constants.tolist())]
     system = (
-        literal_table(spark, list(enumerate(constants.tolist())), "node int, b double"),
+        literal_table(spark, nodes, "node int, b double, leverage double"),
         literal_table(spark, terms, "node int, to_node int, weight double"),
         ["node"],
     )
