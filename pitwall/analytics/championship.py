@@ -1,4 +1,4 @@
-"""The drivers' championship, round by round."""
+"""Championship tables of drivers, after each race of a season."""
 
 from collections.abc import Mapping, Sequence
 

@@ -27,7 +27,7 @@ def standings_progression(
 def leader_trajectories(
     spark: SparkSession, folder: str, season: int | None = None, leaders: int = 5
 ) -> DataFrame:
-    """The round-by-round points of the drivers who end each season on top."""
+    """The round-by-round points of those who end each season on top."""
     progression = standings_progression(spark, folder, season, championship.DASHBOARD_STANDINGS)
     return championship.leader_trajectories(materialize(progression), leaders)
 
@@ -199,7 +199,7 @@ def driver_careers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def teammate_duels(spark: SparkSession, folder: str) -> DataFrame:
-    """Head-to-head records of teammates, which separate the driver from the car."""
+    """Head-to-head records of teammates, which separate driver from car."""
     return drivers.teammate_duels(open_star(spark, folder))
 
 

@@ -108,7 +108,7 @@ def _correct(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _drivers(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Merge the driver files of new deliveries into a stored driver table."""
+    """Merge new deliveries' driver files into a stored driver table."""
     return merge_drivers(read_lines(spark, arguments.input), Store(spark, arguments.store))
 
 

@@ -1,4 +1,4 @@
-"""The car or the driver: each one's effect on finishing place, allowing for the other."""
+"""Car or driver: each one's effect on finishing place, allowing for the other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

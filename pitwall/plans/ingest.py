@@ -46,7 +46,7 @@ def ingest(lines: DataFrame, store: Store, sources: Iterable[str] = tuple(LAYOUT
 
 
 def merge_drivers(lines: DataFrame, store: Store) -> DataFrame:
-    """Merge the driver files of new deliveries into one stored, current row per driver.
+    """Merge new deliveries' driver files into one stored, current row per driver.
 
     The record with the highest ``line_id`` supplies all attributes, nulls included, so line ids
     must mean the same in every run. Deliveries that were merged before are skipped.

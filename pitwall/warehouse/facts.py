@@ -65,8 +65,11 @@ def build_facts(
         "coalesce(laps, 0) AS laps",
         "elapsed_ms AS time_ms",
     )
-    # The race decides the season. As part of the key, a filter on it reaches the scan of the races.
-    facts = deduplicate(resolve_keys(entries, star), [*FACT_KEY, "season"], order, keep)
+    resolved = resolve_keys(entries, star)
+    # The race decides the season. In the key, it lets a report's filter on it reach the scans, but
+    # the stop counts then need a shuffle of their own. Facts that will be stored have no filter.
+    for_storage = DIM_RACE.surrogate_key in resolved.columns
+    facts = deduplicate(resolved, FACT_KEY if for_storage else [*FACT_KEY, "season"], order, keep)
     if pit_stops is None:
         facts = facts.withColumn("pit_stops", F.lit(0))
     else:

@@ -46,7 +46,7 @@ FAILURES_BY_TEAM = """
 
 
 def dim_driver(spark: SparkSession, folder: str) -> DataFrame:
-    """The driver dimension: dense surrogate keys, display names and parsed birth dates."""
+    """The dimension of drivers: dense surrogate keys, display names and parsed birth dates."""
     return _dimension(spark, folder, DIM_DRIVER)
 
 
