@@ -3,7 +3,7 @@
 Intermediate tables are written there as Parquet, so they survive the loss of any executor.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -34,15 +34,17 @@ _scope: ContextVar[_ScratchFolder | None] = ContextVar("scratch_scope", default=
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may do without the setting."""
+    """The folder that all executors share. Only a local session may do without the setting.
+
+    It then works in the folder ``PITWALL_SCRATCH_DIR``, or else in its own warehouse folder.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pitwall-"))
-    return context.getCheckpointDir()
+    return os.environ.get("PITWALL_SCRATCH_DIR") or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
