@@ -1,8 +1,18 @@
 """Small metadata operations on any file system that Spark can read."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
+    name: str
+    is_folder: bool
+    size: int
+
+
 class Folder:
     """A local, HDFS or object-store folder, which need not exist yet."""
 
@@ -21,6 +31,15 @@ class Folder:
         """The number of names in the folder's absolute path."""
         return self._path.depth()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    def entries(self) -> list[Entry]:
+        """What lies directly in the folder, hidden names included, in order of name."""
+        listed = self._fs.listStatus(self._path)
+        return sorted(Entry(at.getPath().getName(), at.isDirectory(), at.getLen()) for at in listed)
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._fs.exists(self._path)

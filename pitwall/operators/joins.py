@@ -16,13 +16,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Inner join on an integer key, unique in ``lookup``, whose hot values Spark is free to split.
 
     By default Spark leaves a hot key in one task if a neighbouring operator shares the join's
-    partitioning. Comparing inverted keys prevents such sharing. It is not needed in a session that
-    splits hot keys regardless.
+    partitioning. Comparing inverted keys prevents such sharing.
     """
     how = "left_semi" if lookup.columns == [key] else "inner"
-    always_splits = rows.sparkSession.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin")
-    invert = "" if always_splits == "true" else "~"
-    same_key = F.expr(f"{invert}`{key}` = {invert}_key")
+    same_key = F.expr(f"~`{key}` = ~_key")
     return rows.join(lookup.withColumnRenamed(key, "_key"), same_key, how).drop("_key")
 
 
@@ -84,9 +81,9 @@ def join_in_tiles(
 ) -> DataFrame:
     """Many-to-many inner join in which a large group is shared out as square tiles.
 
-    Both sides hold the row count of their group in column ``size``, or null if it is small. Each
-    side of a group is hashed into strips of about ``tile_rows`` rows, and each pair of strips is
-    joined on its own. Spark's skew handling goes by input size, but here the output is large.
+    Both sides hold the row count of their group in column ``size``. Each side of a group is hashed
+    into strips of about ``tile_rows`` rows, and each pair of strips is joined on its own. Spark's
+    skew handling goes by input size, but here the output is large.
     """
     strips = F.ceil(F.coalesce(size, F.lit(1)) / tile_rows)
 

@@ -43,18 +43,19 @@ def stage_corrections(
     """Let the highest ``update_id`` of each race and driver replace its fact whole, or insert it.
 
     A fact remembers the update applied to it, so repeats and late arrivals do no harm, and it
-    keeps its first load time. Updates that cannot be resolved go to ``SET_ASIDE_UPDATES``.
+    keeps its first load time. Updates that cannot be resolved go to ``SET_ASIDE_UPDATES``. Without
+    ``pit_stops``, a replaced fact keeps its stop count and a new one has none.
     """
-    star = Star(change.table)
-    if pit_stops is not None:
+    star, preserve = Star(change.table), ["loaded_at", "result_id"]
+    if pit_stops is None:
+        preserve.append("pit_stops")
+    else:
         pit_stops = keep_members(pit_stops, updates, FACT_KEY)
 
     def merge_facts() -> None:
         facts = build_facts(updates, star, pit_stops, order="update_id", keep="last")
         incoming = materialize(stamp_facts(facts, audit_timestamp(merged_at)))
-        change.upsert(
-            FACT.name, incoming, FACT_KEY, version="update_id", preserve=["loaded_at", "result_id"]
-        )
+        change.upsert(FACT.name, incoming, FACT_KEY, version="update_id", preserve=preserve)
 
     def set_aside() -> None:
         unresolved = with_unresolved_reason(updates, star).dropna(subset="reason")

@@ -45,20 +45,22 @@ def ingest(lines: DataFrame, store: Store, sources: Iterable[str] = tuple(LAYOUT
     return change.commit()
 
 
-def merge_drivers(lines: DataFrame, store: Store) -> DataFrame:
+def merge_drivers(lines: DataFrame, store: Store, archived: bool = False) -> DataFrame:
     """Merge new deliveries' driver files into one stored, current row per driver.
 
-    The record with the highest ``line_id`` supplies all attributes, nulls included, so line ids
-    must mean the same in every run. Deliveries that were merged before are skipped.
+    The last record supplies all attributes, nulls included. Records go by the name of their delivery
+    and then by line, whenever and from wherever they arrive; ``archived`` ones go by their lasting
+    line ids alone. Deliveries that were merged before are skipped.
     """
     change = store.begin()
     if MERGED_DELIVERIES in change:
         lines = attach(lines, change.table(MERGED_DELIVERIES), ["folder"], "left_anti")
     deliveries = Deliveries(lines, ["drivers"])
+    place = F.struct((F.lit("") if archived else F.col("folder")).alias("delivery"), "line_id")
     records = dim_driver(
         deliveries.parse().records("drivers"),
         F.lit(1).alias("versions"),
-        *(F.col("line_id").alias(name) for name in ("first_line", "last_line")),
+        *(place.alias(name) for name in ("first_line", "last_line")),
         *(F.col("folder").alias(name) for name in ("first_folder", "last_folder")),
     )
     incoming = materialize(_current_rows(records.dropna(subset="driver_id")))

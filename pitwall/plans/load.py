@@ -11,19 +11,21 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitwall.functions.times import audit_timestamp
-from pitwall.operators.versions import upsert_rows
+from pitwall.operators.versions import deduplicate, upsert_rows
 from pitwall.plans.ingest import QUARANTINE
 from pitwall.quality.constraints import enforce_constraints
 from pitwall.quality.raw_checks import assert_no_orphans
 from pitwall.quality.validation import Validation, validate
 from pitwall.scratch import materialize
+from pitwall.session import in_parallel
 from pitwall.sources.deliveries import Deliveries
-from pitwall.sources.extract import delivered_sources
+from pitwall.sources.extract import MASTER_SOURCES, delivered_sources
 from pitwall.sources.lines import read_lines
 from pitwall.sources.raw import Sources
-from pitwall.sources.store import Change, Store
+from pitwall.sources.store import Change, Snapshot, Store
 from pitwall.vocabulary import STATUS_RULES, TextRule
 from pitwall.warehouse.build import (
     report_status_categories,
@@ -31,13 +33,21 @@ from pitwall.warehouse.build import (
     stage_facts,
     stamp_facts,
 )
-from pitwall.warehouse.facts import RESOLVED_COLUMNS, build_facts, resolve_keys
-from pitwall.warehouse.schema import DIM_STATUS, FACT, FACT_KEY, OPTIONAL_SOURCES, REQUIRED_SOURCES
+from pitwall.warehouse.facts import build_facts, rekey_facts
+from pitwall.warehouse.schema import (
+    DIM_STATUS,
+    DIMENSIONS,
+    FACT,
+    FACT_KEY,
+    OPTIONAL_SOURCES,
+    REQUIRED_SOURCES,
+)
 from pitwall.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 
 ORPHANED_FACTS = "orphaned_facts"
+UPSERTED_KEYS = "upserted_keys"
 
 
 @dataclass(frozen=True)
@@ -68,11 +78,19 @@ class LoadResult:
 
 
 def load_deliveries(folder: str, store: Store, options: LoadOptions = LoadOptions()) -> LoadResult:
-    """Load the CSV deliveries of a folder. Refused lines are stored beside the warehouse."""
-    deliveries = Deliveries(read_lines(store.spark, folder), REQUIRED_SOURCES + OPTIONAL_SOURCES)
+    """Load the CSV deliveries of a folder."""
+    return load_lines(read_lines(store.spark, folder), store, options)
+
+
+def load_lines(lines: DataFrame, store: Store, options: LoadOptions = LoadOptions()) -> LoadResult:
+    """Load the CSV files in a table of lines. Refused lines are stored beside the warehouse."""
+    deliveries = Deliveries(lines, REQUIRED_SOURCES + OPTIONAL_SOURCES)
     parsed = deliveries.parse()
     sources = delivered_sources(deliveries, parsed)
-    return load_warehouse(sources, store, options, parsed.quarantine())
+    sources.require(REQUIRED_SOURCES)
+    # The load and its validation both read these, so their repeats are removed once.
+    masters = in_parallel(store.spark, lambda name: materialize(sources[name]), MASTER_SOURCES)
+    return load_warehouse(sources.replacing(**masters), store, options, parsed.quarantine())
 
 
 def load_warehouse(
@@ -91,11 +109,10 @@ def load_warehouse(
     keep = "last" if options.upsert else "first"
     built = build_facts(sources["results"], dimensions, sources.optional("pit_stops"), keep=keep)
     facts = stamp_facts(built, stamp)
-    delivered = sources["results"].count()
     if options.upsert and FACT.name in change:
-        _stage_upsert(change, dimensions, facts, delivered)
+        _stage_upsert(change, dimensions, facts)
     else:
-        stage_facts(change, facts, delivered)
+        stage_facts(change, facts)
 
     if quarantine is not None:
         change.replace(QUARANTINE, quarantine)
@@ -109,6 +126,15 @@ def load_warehouse(
     return LoadResult(star, validation)
 
 
+def upsert_outcomes(stored: Snapshot) -> DataFrame:
+    """The stored and the orphaned facts after an upsert over a filled warehouse, with ``outcome``."""
+    facts = stored.table(FACT.name)
+    present = facts.join(stored.table(UPSERTED_KEYS), FACT_KEY, "left").fillna({"outcome": "kept"})
+    removed = stored.table(ORPHANED_FACTS).join(facts, FACT_KEY, "left_anti")
+    latest = deduplicate(removed, FACT_KEY, "removed_in_version", keep="last")
+    return present.unionByName(latest.withColumn("outcome", F.lit("removed")), True)
+
+
 @contextmanager
 def logged_run(job: str, log_level: str | None = None) -> Iterator[None]:
     """Time a block at a log level of its own. A fatal error is logged and raised again."""
@@ -126,16 +152,25 @@ def logged_run(job: str, log_level: str | None = None) -> Iterator[None]:
         library.setLevel(earlier_level)
 
 
-def _stage_upsert(change: Change, dimensions: Star, facts: DataFrame, delivered: int) -> None:
+def _stage_upsert(change: Change, dimensions: Star, facts: DataFrame) -> None:
     """Upsert onto the stored facts, whose surrogate keys the new dimensions may have shifted.
 
-    Earlier facts are therefore keyed anew. Those that have lost a dimension row are set aside.
+    All facts are therefore keyed anew. Those that have lost a dimension row are set aside.
     """
     earlier = change.table(FACT.name)
-    rekeyed = resolve_keys(earlier.drop(*RESOLVED_COLUMNS), dimensions).select(*earlier.columns)
-    merged = upsert_rows(rekeyed, facts, FACT_KEY, preserve=["loaded_at"])
-    stage_facts(change, merged, max(earlier.count(), delivered))
-    orphaned = materialize(earlier.join(change.table(FACT.name), FACT_KEY, "left_anti"))
-    if not orphaned.isEmpty():
-        log.warning("Moved %d unresolvable facts to %s", orphaned.count(), ORPHANED_FACTS)
-        change.append(ORPHANED_FACTS, orphaned)
+    merged = upsert_rows(
+        earlier.selectExpr("*", "true AS was_stored", "false AS delivered"),
+        facts.selectExpr("*", "false AS was_stored", "true AS delivered"),
+        FACT_KEY,
+        preserve=["loaded_at", "was_stored"],
+    )
+    rekeyed = materialize(rekey_facts(merged, dimensions))
+    stage_facts(change, rekeyed.where("reason IS NULL").select(*earlier.columns))
+
+    outcome = "if(was_stored, 'updated', 'inserted') AS outcome"
+    change.replace(UPSERTED_KEYS, rekeyed.where("delivered").selectExpr(*FACT_KEY, outcome))
+    orphaned = rekeyed.dropna(subset="reason").select(*earlier.columns, "reason")
+    if count := orphaned.count():
+        log.warning("Moved %d unresolvable facts to %s", count, ORPHANED_FACTS)
+    unkeyed = orphaned.drop(*(dimension.surrogate_key for dimension in DIMENSIONS))
+    change.append(ORPHANED_FACTS, unkeyed.withColumn("removed_in_version", F.lit(change.version + 1)))

@@ -1,32 +1,60 @@
 """Delivered text files as one table of lines, with the columns of ``LINES_SCHEMA``.
 
-``line_id`` gives the order of folders, of their files and of the lines in them.
+``line_id`` gives the order of deliveries, of their files and of the lines in them. A file that is
+empty or no CSV file, and a delivery without any file, has a single row without id and text.
 """
 
+import logging
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.files import Folder
-from pitwall.operators.shaping import derive, summarise
+from pitwall.files import Entry, Folder
+from pitwall.operators.running import RunningTotal, with_running
+from pitwall.operators.shaping import literal_table, summarise
 from pitwall.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 LINE_ARCHIVE = "csv_lines.parquet"
 LINES_SCHEMA = "line_id bigint, folder string, file_name string, line_text string"
 
 
+def is_archived(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder's deliveries were archived as a table of lines, with lasting line ids."""
+    return Folder(spark, folder).holds(LINE_ARCHIVE)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """A table of lines that was stored as Parquet."""
+    return spark.read.schema(LINES_SCHEMA).parquet(path)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all deliveries in a folder.
 
-    Deliveries that were archived as a table of lines are read from there. Otherwise the folder and
-    its subfolders are listed for ``*.csv`` files, and each subfolder is one delivery.
+    Archived deliveries are read from their table. Otherwise every subfolder is a delivery, whatever
+    its name, and CSV files in the folder itself are one named after the folder.
     """
     root = Folder(spark, folder)
     if not root.exists():
         raise FileNotFoundError(f"There is no folder {root.location}")
-    if root.holds(LINE_ARCHIVE):
-        return spark.read.schema(LINES_SCHEMA).parquet(root / LINE_ARCHIVE)
-    text = spark.read.text(root.location, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return number_lines(with_origin(text), root)
+    if is_archived(spark, folder):
+        return read_archive(spark, root / LINE_ARCHIVE)
+    paths, unread = [], []
+    for delivery, location, file in _list_files(spark, root):
+        if file.name.endswith(".csv") and file.name.startswith(("_", ".")):
+            log.warning("%s is skipped, as Spark reads no hidden files", location / file.name)
+        elif file.name.endswith(".csv") and file.size:
+            paths.append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location / file.name))
+            continue
+        unread.append((None, delivery, file.name, None))
+    listed = literal_table(spark, unread, LINES_SCHEMA)
+    if not paths:
+        return listed
+    return number_lines(with_origin(spark.read.text(paths)), root).unionByName(listed)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -43,18 +71,31 @@ def number_lines(scanned: DataFrame, root: Folder) -> DataFrame:
     """
     rows = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     below_root = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{root.depth()}}}/?(.*)/[^/]+$"
+    subfolder = _unescape(F.regexp_extract("path", below_root, 1))
     blocks = summarise(rows, ["path", "block"], size="count(*)", last_row="max(row)").withColumns(
         {
-            "folder": _unescape(F.regexp_extract("path", below_root, 1)),
+            "folder": F.when(subfolder == "", root.name).otherwise(subfolder),
             "file_name": _unescape(F.substring_index("path", "/", -1)),
         }
     )
-    # The window sees one row per input split.
-    placed = derive(blocks, last_line="sum(size) OVER (ORDER BY folder, file_name, block)")
+    order = ["folder", "file_name", "path", "block"]
+    placed = with_running(blocks, [], order, last_line=RunningTotal("size"))
     return rows.join(materialize(placed), ["path", "block"]).selectExpr(
         "last_line - (last_row - row) AS line_id", "folder", "file_name", "line_text"
     )
 
 
+def _list_files(
+    spark: SparkSession, folder: Folder, below_root: tuple[str, ...] = ()
+) -> Iterator[tuple[str, Folder, Entry]]:
+    """Each file with its delivery's name and folder. An empty delivery has one nameless file."""
+    entries = folder.entries()
+    files = [entry for entry in entries if not entry.is_folder] if entries else [Entry("", False, 0)]
+    if below_root or any(file.name.endswith(".csv") for file in files):
+        yield from (("/".join(below_root) or folder.name, folder, file) for file in files)
+    for name in (entry.name for entry in entries if entry.is_folder):
+        yield from _list_files(spark, Folder(spark, folder / name), (*below_root, name))
+
+
 def _unescape(uri_part: Column) -> Column:
     return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))

@@ -7,17 +7,21 @@ which paths make up each table. Readers follow the newest manifest. Nothing is e
     <location>/_versions/00000003.json
     <location>/fact_result/write=<id>/season=2023/part-....parquet
 
+A table is split into folders by a partition column, and into files by ranges of its sort key. A merge
+therefore opens only the folders of its batch, and rewrites only the files that hold its keys.
+
 A store takes one writer at a time; a second one fails at commit if it has been overtaken.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall.files import Folder
@@ -25,6 +29,8 @@ from pitwall.operators.versions import upsert_rows
 from pitwall.scratch import scratch_path
 
 _WRITE = "write"
+# How Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(LookupError):
@@ -48,8 +54,6 @@ class Snapshot:
         manifest = json.loads(store.root.read_text(_manifest_name(version))) if version else {}
         self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
         self._scans: dict[str, DataFrame] = {}
-        # The last batch that each streaming job has committed.
-        self.progress: dict[str, int] = manifest.get("progress", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -62,6 +66,10 @@ class Snapshot:
         """The rows of a table. A filter on its partition column skips whole folders."""
         return self._own_columns(name, self._scan(name))
 
+    def rows_near(self, name: str, batch: DataFrame) -> DataFrame:
+        """The rows in the partitions of a stored batch, and within its range of the first sort key."""
+        return self._own_columns(name, self._narrow_down(name, batch)[0])
+
     def live_paths(self) -> list[str]:
         """The folders and files in use, which any clean-up of the location must spare."""
         root = self.store.root
@@ -74,10 +82,39 @@ class Snapshot:
             self._scans[name] = self._read(name, self._tables[name].paths)
         return self._scans[name]
 
+    def _narrow_down(self, name: str, batch: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+        """A scan of the rows near a batch, the paths that it opens, and the table's other paths."""
+        table = self._tables[name]
+        lead = F.col(table.sort_by[0]) if table.sort_by else F.lit(0)
+        partitions = F.collect_set(F.struct(*table.partition_by or [F.lit(0)]))
+        lowest, highest, found = batch.agg(F.min(lead), F.max(lead), partitions).first()
+        near, far = self._split_paths(name, [value for (value,) in found])
+        scan = self._read(name, near)
+        if isinstance(lowest, int):
+            scan = scan.where(lead.between(lowest, highest))
+        return scan, near, far
+
+    def _split_paths(self, name: str, partitions: Iterable) -> tuple[list[str], list[str]]:
+        """A table's paths inside and outside some partitions. No partition's files are listed."""
+        table = self._tables[name]
+        if not table.partition_by:
+            return table.paths, []
+        (column,) = table.partition_by
+        wanted = {f"{column}={_NULL_PARTITION if value is None else value}" for value in partitions}
+        paths = [path for path in table.paths if "/" in path]
+        for write in (path for path in table.paths if "/" not in path):
+            entries = Folder(self.spark, self.store.root / f"{name}/{write}").entries()
+            paths += [f"{write}/{entry.name}" for entry in entries if entry.is_folder]
+        inside = {path for path in paths if unquote(path.split("/")[1]) in wanted}
+        return sorted(inside), sorted(set(paths) - inside)
+
     def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
-        base = self.store.root / name
-        reader = self.spark.read.schema(StructType.fromJson(self._tables[name].schema))
-        return reader.option("basePath", base).parquet(*(f"{base}/{path}" for path in paths))
+        base, schema = self.store.root / name, StructType.fromJson(self._tables[name].schema)
+        if not paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{path}" for path in paths))
 
     def _own_columns(self, name: str, rows: DataFrame) -> DataFrame:
         fields = self._tables[name].schema["fields"]
@@ -97,15 +134,22 @@ class Change(Snapshot):
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
     ) -> None:
-        """Make ``rows`` the whole content of a table."""
+        """Make ``rows`` the whole content of a table, which has one partition column at most."""
         self._write(name, rows, _Table(rows.schema.jsonValue(), [*partition_by], [*sort_by], []))
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Iterable) -> None:
+        """Make ``rows`` the whole content of the partitions with the given values."""
+        if name not in self or not self._tables[name].partition_by:
+            raise MissingTableError(f"No partitioned table {name} is in {self.store.root.location}")
+        others = self._split_paths(name, partitions)[1]
+        self._write(name, rows, self._tables[name]._replace(paths=others))
+
+    def append(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Add rows to a table, creating it if need be."""
         if name in self:
             self._write(name, rows, self._tables[name])
         else:
-            self.replace(name, rows)
+            self.replace(name, rows, sort_by=sort_by)
 
     def merge(
         self,
@@ -113,28 +157,36 @@ class Change(Snapshot):
         incoming: DataFrame,
         keys: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
     ) -> None:
         """Replace the files that hold an incoming key by ``combine(their rows, incoming)``.
 
-        All other files stay as they are, so a small change to a large table writes little.
-        ``incoming`` is read twice and should be stored. It becomes the table if there is none yet.
+        A key must not move between partitions. ``incoming`` is read repeatedly and should be stored.
+        If there is no table yet it becomes one, partitioned as given and sorted by the keys.
         """
         if name not in self:
-            self.replace(name, incoming, sort_by=keys)
+            self.replace(name, incoming, partition_by, keys)
             return
-        scan = self._scan(name)
-        located = scan.selectExpr(*keys, "_metadata.file_path AS _file")
-        hits = located.join(incoming, list(keys), "left_semi").select("_file").distinct()
-        touched = {_relative(row[0]) for row in hits.collect()}
-        kept = sorted({_relative(path) for path in scan.inputFiles()} - touched)
-        if touched:
-            affected = self._read(name, sorted(touched)) if kept else scan
-            incoming = combine(self._own_columns(name, affected), incoming)
-        self._write(name, incoming, self._tables[name]._replace(paths=kept))
-
-    def upsert(self, name: str, incoming: DataFrame, keys: Sequence[str], **rules) -> None:
+        scan, near, kept = self._narrow_down(name, incoming)
+        if near:
+            located = scan.selectExpr(*keys, "_metadata.file_path AS _file")
+            hits = located.join(incoming, list(keys), "left_semi").select("_file").distinct()
+            if touched := {_relative(row[0]) for row in hits.collect()}:
+                affected = self._own_columns(name, self._read(name, sorted(touched)))
+                incoming = combine(affected, incoming)
+                near = _without(near, touched, map(_relative, scan.inputFiles()))
+        self._write(name, incoming, self._tables[name]._replace(paths=[*kept, *near]))
+
+    def upsert(
+        self,
+        name: str,
+        incoming: DataFrame,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        **rules,
+    ) -> None:
         """A ``merge`` by ``upsert_rows``, to which ``version`` and ``preserve`` are passed on."""
-        self.merge(name, incoming, keys, partial(upsert_rows, keys=keys, **rules))
+        self.merge(name, incoming, keys, partial(upsert_rows, keys=keys, **rules), partition_by)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many small changes have scattered over many files."""
@@ -145,7 +197,7 @@ class Change(Snapshot):
         tables = {name: table._asdict() for name, table in sorted(self._tables.items())}
         self.store.root.create_text(
             _manifest_name(self.version + 1),
-            json.dumps({"tables": tables, "progress": self.progress}),
+            json.dumps({"tables": tables}),
             draft=f"_versions/draft-{uuid.uuid4().hex}",
         )
         self.version += 1
@@ -154,11 +206,12 @@ class Change(Snapshot):
         return published
 
     def _write(self, name: str, rows: DataFrame, table: _Table) -> None:
-        if table.partition_by:
+        if table.sort_by:
+            order = [*table.partition_by, *table.sort_by]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif table.partition_by:
             # Gives each partition few files, yet splits one that is too large for a task.
             rows = rows.hint("rebalance", *table.partition_by)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         folder = f"{_WRITE}=w{uuid.uuid4().hex}"
         rows.write.partitionBy(*table.partition_by).parquet(self.store.root / f"{name}/{folder}")
         self._tables[name] = table._replace(paths=[*table.paths, folder])
@@ -195,5 +248,12 @@ def _manifest_name(version: int) -> str:
     return f"_versions/{version:08d}.json"
 
 
+def _without(paths: Sequence[str], touched: set[str], files: Iterable[str]) -> list[str]:
+    """The paths less some of their files. Only a folder that loses one is listed file by file."""
+    opened = {file.rpartition("/")[0] for file in touched}
+    spared = {file for file in files if file.rpartition("/")[0] in opened}
+    return sorted(spared.union(paths) - opened - touched)
+
+
 def _relative(file_uri: str) -> str:
     return unquote(file_uri[file_uri.rindex(f"/{_WRITE}=") + 1 :])

@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.operators.shaping import summarise
+from pitwall.analytics.measures import totals
+from pitwall.operators.shaping import derive, summarise
 from pitwall.plans.corrections import stage_corrections
 from pitwall.scratch import materialize
 from pitwall.sources.store import Change, Store
 from pitwall.streaming.runner import start_job
 
 CORRECTION_ACTIVITY = "correction_activity"
+COUNTED_UPDATES = "counted_updates"
+
+_COUNTS = {
+    "updates": "count(*)",
+    "late_updates": "count_if(late)",
+    "keyless_updates": "count_if(race_id IS NULL OR driver_id IS NULL)",
+}
 
 
 def start_fact_upsert(
@@ -32,20 +40,27 @@ def start_correction_activity(
 ) -> StreamingQuery:
     """Keep ``CORRECTION_ACTIVITY``: updates per hour of issue, and how many came late or keyless.
 
-    Each ``update_id`` counts once. There is no watermark, so an hour can be revised at any time
-    and the state holds every id; a large feed needs Spark's RocksDB state store.
+    Each ``update_id`` counts once, by the ids in ``COUNTED_UPDATES``. There is no watermark, so an
+    hour can be revised at any time.
     """
-    hours = summarise(
-        updates.dropDuplicates(["update_id"]),
-        [F.window("issued_at", "1 hour")],
-        updates="count(*)",
-        late_updates=f"count_if(received_at > issued_at + INTERVAL {late_minutes:d} MINUTES)",
-        keyless_updates="count_if(race_id IS NULL OR driver_id IS NULL)",
-        last_received_at="max(received_at)",
-    )
-    revised = hours.selectExpr("window.start AS window_start", "* EXCEPT (window)")
+
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        latest = "max(last_received_at)"
+        both = stored.unionByName(new)
+        return summarise(both, ["window_start"], **totals(_COUNTS), last_received_at=latest)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.upsert(CORRECTION_ACTIVITY, materialize(batch, store.spark), ["window_start"])
+        fresh = materialize(batch.dropDuplicates(["update_id"]), store.spark)
+        if COUNTED_UPDATES in change:
+            counted = change.rows_near(COUNTED_UPDATES, fresh)
+            fresh = materialize(fresh.join(counted, "update_id", "left_anti"))
+        judged = derive(
+            fresh,
+            window_start=F.window("issued_at", "1 hour")["start"],
+            late=f"received_at > issued_at + INTERVAL {late_minutes:d} MINUTES",
+        )
+        hours = summarise(judged, ["window_start"], **_COUNTS, last_received_at="max(received_at)")
+        change.merge(CORRECTION_ACTIVITY, materialize(hours), ["window_start"], add_up)
+        change.append(COUNTED_UPDATES, fresh.select("update_id"), sort_by=["update_id"])
 
-    return start_job(CORRECTION_ACTIVITY, revised, store, apply, interval)
+    return start_job(CORRECTION_ACTIVITY, updates, store, apply, interval)

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.files import Folder
-from pitwall.operators.shaping import literal_table, summarise
+from pitwall.operators.shaping import derive, literal_table, summarise
 from pitwall.plans.ingest import QUARANTINE
-from pitwall.sources.deliveries import Deliveries
+from pitwall.sources.deliveries import FILE, Deliveries
 from pitwall.sources.layouts import LAYOUTS
 from pitwall.sources.lines import number_lines, with_origin
 from pitwall.sources.store import Change, Snapshot, Store
 from pitwall.streaming.runner import file_watcher, start_job
 
+INGESTED_FILES = "ingested_files"
+
 
 def start_delivery_ingest(
     folder: str,
@@ -23,14 +25,21 @@ def start_delivery_ingest(
     """Watch a folder of deliveries, and append each new file of a source to its stored table.
 
     Files must appear whole, as by a rename. Each is read under its own header, and its refused
-    lines go to ``QUARANTINE``. ``line_id`` orders the lines of one batch.
+    lines go to ``QUARANTINE``. Line ids go on from batch to batch, and ``INGESTED_FILES`` keeps a
+    file from being read twice.
     """
     root = Folder(store.spark, folder)
     watcher = file_watcher(store.spark, files_per_batch)
     text = watcher.text(root.location, pathGlobFilter=LAYOUTS[source].file_name)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        parsed = Deliveries(number_lines(batch, root), [source]).parse()
+        lines = number_lines(batch, root)
+        if INGESTED_FILES in change:
+            known = change.table(INGESTED_FILES)
+            last_line = summarise(known, last="coalesce(max(last_line), 0)").first().last
+            lines = derive(lines.join(known, FILE, "left_anti"), line_id=f"line_id + {last_line}")
+        parsed = Deliveries(lines, [source]).parse()
+        change.append(INGESTED_FILES, summarise(lines, FILE, last_line="max(line_id)"))
         change.append(source, parsed.records(source))
         change.append(QUARANTINE, parsed.quarantine())
 

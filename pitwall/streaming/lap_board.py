@@ -6,46 +6,59 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.operators.shaping import summarise
 from pitwall.scratch import materialize
-from pitwall.sources.store import Change, Store
+from pitwall.sources.store import Change, Snapshot, Store
 from pitwall.streaming.runner import start_job
 from pitwall.warehouse.schema import FACT_KEY
 
 LAP_BOARD = "lap_board"
-LAP_BLOCKS = "lap_blocks"
 
 
 def start_lap_board(laps: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``LAP_BOARD`` current while lap times arrive in any order, some of them twice.
 
-    A stream cannot count distinct laps directly. The state marks them in a bit mask instead, one
-    row of fixed size per block of 64 laps, and the board adds up a driver's blocks.
+    To count distinct laps, a row marks those seen so far in ``blocks``, a bit mask per 64 laps.
     """
-    blocks = summarise(
-        laps,
-        [*FACT_KEY, F.expr("shiftright(lap, 6) AS block")],
-        seen="bit_or(shiftleft(1L, lap & 63))",
-        latest="min(named_struct('reversed', ~lap, 'unplaced', track_position IS NULL, "
-        "'position', track_position))",
-        best="min(if(elapsed_ms > 0, named_struct('ms', elapsed_ms, 'lap', lap), NULL))",
-    )
 
     def apply(change: Change, batch: DataFrame) -> None:
-        revised = materialize(batch, store.spark)
-        change.upsert(LAP_BLOCKS, revised, [*FACT_KEY, "block"])
-        affected = change.table(LAP_BLOCKS).join(revised, FACT_KEY, "left_semi")
-        change.upsert(LAP_BOARD, materialize(_board_rows(affected)), FACT_KEY)
+        arrived = batch.selectExpr(
+            *FACT_KEY,
+            "lap AS last_lap",
+            "track_position",
+            "if(elapsed_ms > 0, elapsed_ms, NULL) AS best_ms",
+            "lap AS best_lap",
+            "array(struct(shiftright(lap, 6) AS block, shiftleft(1L, lap & 63) AS seen)) AS blocks",
+        )
+        change.merge(
+            LAP_BOARD,
+            materialize(_combined(arrived), store.spark),
+            FACT_KEY,
+            lambda stored, new: _combined(stored.unionByName(new)),
+        )
+
+    return start_job(LAP_BOARD, laps, store, apply, interval)
 
-    return start_job(LAP_BOARD, blocks, store, apply, interval)
 
+def lap_board(stored: Snapshot) -> DataFrame:
+    """The board as it is shown."""
+    return stored.table(LAP_BOARD).drop("blocks")
 
-def _board_rows(blocks: DataFrame) -> DataFrame:
+
+def _combined(rows: DataFrame) -> DataFrame:
+    """One board row per driver and race from any number of them, which may overlap."""
+    blocks = summarise(
+        rows.select("*", F.inline("blocks")),
+        [*FACT_KEY, "block"],
+        seen="bit_or(seen)",
+        latest="min(struct(~last_lap AS reversed, track_position IS NULL, track_position))",
+        best="min(if(best_ms IS NULL, NULL, struct(best_ms, best_lap)))",
+    )
     return summarise(
-        blocks, FACT_KEY, laps="sum(bit_count(seen))", latest="min(latest)", best="min(best)"
+        blocks,
+        FACT_KEY,
+        laps="sum(bit_count(seen))",
+        latest="min(latest)",
+        best="min(best)",
+        blocks="collect_list(struct(block, seen))",
     ).selectExpr(
-        *FACT_KEY,
-        "laps",
-        "~latest.reversed AS last_lap",
-        "latest.position AS track_position",
-        "best.ms AS best_ms",
-        "best.lap AS best_lap",
+        *FACT_KEY, "laps", "~latest.reversed AS last_lap", "latest.track_position", "best.*", "blocks"
     )

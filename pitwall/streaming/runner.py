@@ -1,7 +1,11 @@
-"""Feeding the micro-batches of a stream into a store, each exactly once."""
+"""Feeding the micro-batches of a stream into a store.
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+No job keeps state in Spark. What it must remember lies in the store's own tables, and is committed
+together with its results.
+"""
+
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -10,8 +14,7 @@ from pitwall.scratch import scratch_scope
 from pitwall.sources.layouts import SCHEMAS
 from pitwall.sources.store import Change, Store
 
-# A session setting. It counts when a job first starts; after that the checkpoint decides.
-STATE_PARTITIONS = "spark.pitwall.statePartitions"
+log = logging.getLogger(__name__)
 
 
 def file_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -38,44 +41,20 @@ def start_job(
     """Start ``apply(change, batch)`` on every micro-batch, and commit each change.
 
     The job runs every ``interval``, such as ``"1 minute"``, or else until nothing new is left. Its
-    checkpoint lives in the store. A batch's number is committed with its rows, so a batch that
-    Spark replays after a crash is not applied again.
+    checkpoint lives in the store. ``apply`` must ignore rows that it has had before: Spark replays a
+    batch after a crash, and every file if the checkpoint is lost.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         change = store.begin()
-        if number <= change.progress.get(name, -1):
-            # The batch must still be evaluated, or the stream's own state would miss it.
-            batch.write.format("noop").mode("append").save()
-            return
         with scratch_scope(store.spark):
             apply(change, batch)
-        change.progress[name] = number
-        change.commit()
+        log.info("Batch %d of %s is version %d", number, name, change.commit().version)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", store.root / f"_checkpoints/{name}")
+    return (
+        stream.writeStream.option("checkpointLocation", store.root / f"_checkpoints/{name}")
         .foreachBatch(handle)
         .trigger(**trigger)
+        .start()
     )
-    with _state_partitions(stream.sparkSession):
-        return writer.start()
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Give a stream started in this block ``STATE_PARTITIONS``, by default one for each core.
-
-    A stream copies the session's shuffle partitions, which are sized for the largest batch job.
-    It never merges them, and writes state files for every one of them in every batch.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    for_batch_jobs = spark.conf.get(setting)
-    cores = str(spark.sparkContext.defaultParallelism)
-    spark.conf.set(setting, spark.conf.get(STATE_PARTITIONS, cores))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, for_batch_jobs)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.analytics.measures import SCORECARD, totals
-from pitwall.operators.joins import attach, keep_members
 from pitwall.operators.ranking import rank_within
 from pitwall.operators.shaping import summarise
 from pitwall.scratch import materialize
@@ -37,7 +36,7 @@ def start_team_standings(
     def apply(change: Change, batch: DataFrame) -> None:
         winners = materialize(_newly_counted(change, materialize(batch, store.spark), dimensions))
         steps = [
-            lambda: change.upsert(COUNTED_RESULTS, winners.drop("displaced"), FACT_KEY),
+            lambda: change.upsert(COUNTED_RESULTS, winners.drop("displaced"), FACT_KEY, ["season"]),
             lambda: _update_standings(change, winners),
         ]
         in_parallel(store.spark, call, steps)
@@ -48,11 +47,10 @@ def start_team_standings(
 def _newly_counted(change: Change, results: DataFrame, dimensions: Star) -> DataFrame:
     """The results that count from now on, each with the row that it ``displaced``, if any."""
     facts = build_facts(results, dimensions, pit_stops=None).dropna(subset="season")
-    arrived = facts.select(*FACT_KEY, "result_id", *_TEAM_SEASON, "points", "finish")
-    counted = change.table(COUNTED_RESULTS) if COUNTED_RESULTS in change else arrived.limit(0)
-    rivals = keep_members(counted, results, FACT_KEY).select(
-        *FACT_KEY, F.struct(*counted.columns).alias("displaced")
-    )
+    arrived = materialize(facts.select(*FACT_KEY, "result_id", *_TEAM_SEASON, "points", "finish"))
+    known = COUNTED_RESULTS in change
+    counted = change.rows_near(COUNTED_RESULTS, arrived) if known else arrived.limit(0)
+    rivals = counted.select(*FACT_KEY, F.struct(*counted.columns).alias("displaced"))
     contested = arrived.join(rivals, FACT_KEY, "left")
     return contested.where("displaced IS NULL OR result_id < displaced.result_id")
 
@@ -63,14 +61,12 @@ def _update_standings(change: Change, winners: DataFrame) -> None:
         summarise(displaced, _TEAM_SEASON, **{name: f"-{sql}" for name, sql in SCORECARD.items()})
     )
     if TEAM_STANDINGS not in change:
-        change.replace(TEAM_STANDINGS, _ranked(differences), sort_by=["season"])
+        change.replace(TEAM_STANDINGS, _ranked(differences), partition_by=["season"])
         return
     # Ranks shift across a whole season, so the seasons that a batch touches are ranked anew.
-    stored, seasons = change.table(TEAM_STANDINGS), winners.select("season").distinct()
-    touched = attach(stored, seasons, ["season"], "left_semi").drop("standing")
-    untouched = attach(stored, seasons, ["season"], "left_anti")
-    standings = untouched.unionByName(_ranked(touched.unionByName(differences)))
-    change.replace(TEAM_STANDINGS, standings, sort_by=["season"])
+    seasons = [row.season for row in winners.select("season").distinct().collect()]
+    touched = change.rows_near(TEAM_STANDINGS, winners).drop("standing")
+    change.replace_partitions(TEAM_STANDINGS, _ranked(touched.unionByName(differences)), seasons)
 
 
 def _ranked(parts: DataFrame) -> DataFrame:

@@ -16,15 +16,12 @@ from pitwall.sources.raw import Sources
 from pitwall.sources.store import Change, Store
 from pitwall.vocabulary import STATUS_RULES, TextRule
 from pitwall.warehouse import dimensions
-from pitwall.warehouse.facts import build_facts
+from pitwall.warehouse.facts import LOOKED_UP, build_facts
 from pitwall.warehouse.schema import DIMENSIONS, FACT, FACT_KEY, REQUIRED_SOURCES, DimensionSpec
 from pitwall.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 
-# Below this, the many small files of season folders cost more than skipping them saves.
-MIN_PARTITIONED_FACTS = 20_000_000
-
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The warehouse stored in a folder, or else a ``source_star`` over the raw data in it."""
@@ -80,15 +77,27 @@ def keyed_dimension(star: Star, dimension: DimensionSpec) -> DataFrame:
     )
 
 
-def keyed_star(sources: Sources) -> Star:
+def keyed_star(sources: Sources, loaded_at: datetime | None = None) -> Star:
     """The star with surrogate keys and load stamps, ready to be written anywhere."""
-    unkeyed, stamp = source_star(sources), audit_timestamp()
+    unkeyed, stamp = source_star(sources), audit_timestamp(loaded_at)
     keyed = in_parallel(sources.spark, lambda spec: keyed_dimension(unkeyed, spec), DIMENSIONS)
     tables = {spec.name: table.withColumn("created_at", stamp) for spec, table in keyed.items()}
     star = Star(tables.__getitem__)
     return star.with_facts(facts_from(sources, star).withColumn("loaded_at", stamp))
 
 
+def keyed_facts(sources: Sources) -> DataFrame:
+    """The facts of ``keyed_star``, for which only the dimensions' ids need to be numbered."""
+    unkeyed = source_star(sources)
+
+    def number(spec: DimensionSpec) -> DataFrame:
+        ids = unkeyed.key_table(spec.name).select(spec.natural_key, *LOOKED_UP.get(spec.name, ()))
+        return surrogate_key(ids, [spec.natural_key], spec.surrogate_key)
+
+    keyed = in_parallel(sources.spark, number, DIMENSIONS)
+    return facts_from(sources, Star({spec.name: ids for spec, ids in keyed.items()}.__getitem__))
+
+
 def stage_dimensions(
     change: Change, sources: Sources, stamp: Column, rules: Sequence[TextRule] = STATUS_RULES
 ) -> Star:
@@ -104,12 +113,9 @@ def stage_dimensions(
     return Star(change.table)
 
 
-def stage_facts(change: Change, facts: DataFrame, expected_rows: int) -> None:
-    """Write the whole fact table into a change, with a folder per season if it is large."""
-    if expected_rows >= MIN_PARTITIONED_FACTS:
-        change.replace(FACT.name, facts, partition_by=["season"], sort_by=FACT_KEY)
-    else:
-        change.replace(FACT.name, facts, sort_by=["season", *FACT_KEY])
+def stage_facts(change: Change, facts: DataFrame) -> None:
+    """Write the whole fact table into a change: a folder per season, a file per range of races."""
+    change.replace(FACT.name, facts, partition_by=["season"], sort_by=FACT_KEY)
 
 
 def stamp_facts(facts: DataFrame, stamp: Column) -> DataFrame:
@@ -124,7 +130,7 @@ def store_warehouse(sources: Sources, store: Store, loaded_at: datetime | None =
     """Replace the stored dimensions and facts in one commit, without any checks."""
     change, stamp = store.begin(), audit_timestamp(loaded_at)
     star = stage_dimensions(change, sources, stamp)
-    stage_facts(change, stamp_facts(facts_from(sources, star), stamp), sources["results"].count())
+    stage_facts(change, stamp_facts(facts_from(sources, star), stamp))
     return Star(change.commit().table)
 
 

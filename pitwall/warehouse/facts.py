@@ -31,14 +31,8 @@ UNRESOLVED_REASONS = (
     "unknown_circuit",
     "unknown_status",
 )
-# The columns that ``resolve_keys`` takes from the dimensions.
-RESOLVED_COLUMNS = (
-    *(dimension.surrogate_key for dimension in DIMENSIONS),
-    "circuit_id",
-    "season",
-    "round",
-    "retired",
-)
+# What ``resolve_keys`` reads from the dimensions besides their keys.
+LOOKED_UP = {DIM_RACE.name: ("circuit_id", "season", "round"), DIM_STATUS.name: ("category",)}
 
 
 def build_facts(
@@ -66,10 +60,8 @@ def build_facts(
         "elapsed_ms AS time_ms",
     )
     resolved = resolve_keys(entries, star)
-    # The race decides the season. In the key, it lets a report's filter on it reach the scans, but
-    # the stop counts then need a shuffle of their own. Facts that will be stored have no filter.
-    for_storage = DIM_RACE.surrogate_key in resolved.columns
-    facts = deduplicate(resolved, FACT_KEY if for_storage else [*FACT_KEY, "season"], order, keep)
+    # The race decides the season. In the key, it lets a filter on it reach the scans.
+    facts = deduplicate(resolved, [*FACT_KEY, "season"], order, keep)
     if pit_stops is None:
         facts = facts.withColumn("pit_stops", F.lit(0))
     else:
@@ -87,7 +79,7 @@ def resolve_keys(entries: DataFrame, star: Star) -> DataFrame:
         keys = {dimension.natural_key, dimension.surrogate_key}.intersection(table.columns)
         return table.selectExpr(*sorted(keys), *columns)
 
-    calendar = lookup(DIM_RACE, "circuit_id", "season", "round")
+    calendar = lookup(DIM_RACE, *LOOKED_UP[DIM_RACE.name])
     races = lookup_join(calendar, lookup(DIM_CIRCUIT), "circuit_id")
     if DIM_CIRCUIT.surrogate_key in races.columns:
         # Spark takes an inner join for huge until it is stored, and would shuffle the entries.
@@ -103,6 +95,23 @@ def resolve_keys(entries: DataFrame, star: Star) -> DataFrame:
     return entries
 
 
+def rekey_facts(facts: DataFrame, star: Star) -> DataFrame:
+    """Give stored facts the surrogate keys that their own ids have in new dimensions.
+
+    Season and round follow the race. ``reason`` names the first dimension that lacks an id, if any.
+    """
+    rekeyed = facts
+    for dimension in DIMENSIONS:
+        taken = [dimension.surrogate_key, *(["season", "round"] if dimension is DIM_RACE else [])]
+        keys = star.table(dimension.name).select(dimension.natural_key, *taken)
+        rekeyed = attach(rekeyed.drop(*taken), keys, [dimension.natural_key])
+    reasons = (
+        F.when(F.isnull(f"{reason.removeprefix('unknown_')}_sk"), reason)
+        for reason in UNRESOLVED_REASONS
+    )
+    return rekeyed.select(*facts.columns, F.coalesce(*reasons).alias("reason"))
+
+
 def with_unresolved_reason(results: DataFrame, star: Star) -> DataFrame:
     """Add ``reason``: the first of ``UNRESOLVED_REASONS`` that applies, or null."""
     known = star.key_table

@@ -48,12 +48,6 @@ def season_star(season):
     return source_star(season)
 
 
-@pytest.fixture
-def season_folders(monkeypatch):
-    """Store even a tiny fact table in the layout of a large one."""
-    monkeypatch.setattr("pitwall.warehouse.build.MIN_PARTITIONED_FACTS", 0)
-
-
 @pytest.fixture
 def many_tasks(spark):
     """Keep even tiny tables spread over all partitions, so that groups cross task borders."""

@@ -72,19 +72,41 @@ def test_lines_keep_their_order_when_a_file_is_read_by_many_tasks(spark, tmp_pat
     root = write_files(tmp_path, {name: "\n".join(lines) for name, lines in texts.items()})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = read_lines(spark, root)
-    expected = [(*name.rpartition("/")[::2], line) for name in texts for line in texts[name]]
+    files = [(tmp_path.name, "a.csv"), ("x", "b.csv"), ("x/y", "a.csv")]
+    expected = [(*file, line) for file, name in zip(files, names) for line in texts[name]]
     assert rows(lines) == [(number, *line) for number, line in enumerate(expected, start=1)]
 
 
-def test_drivers_merge_alike_one_delivery_at_a_time_or_all_at_once(spark, tmp_path):
+def test_presence_comes_from_the_listing(spark, tmp_path, caplog):
+    files = {
+        "d[1]/results.csv": "resultId\n1\n",
+        "_late/results.csv": "resultId\n2\n",
+        "d2/results.csv": "",
+        "d3/notes.txt": "no table here",
+        "d3/_draft.csv": "resultId\n3\n",
+        "README.txt": "not a delivery",
+    }
+    root = write_files(tmp_path, files)
+    (tmp_path / "d4").mkdir()
+    stored = ingest(read_lines(spark, root), Store(spark), ["results"])
+    assert rows(stored.table(EXTRACT_REPORT), "files", "folders_missing") == [(3, 2)]
+    assert rows(stored.table("results"), "folder", "result_id") == [("_late", 2), ("d[1]", 1)]
+    assert "_draft.csv is skipped" in caplog.text
+
+
+@pytest.mark.parametrize("arrival", ["piling up", "each in a new folder", "each as the input"])
+def test_drivers_merge_alike_one_delivery_at_a_time_or_all_at_once(spark, tmp_path, arrival):
     deliveries = {
         "1/drivers.csv": "driverId,code,surname\n1,AAA,Aro\n2,BBB,Bo\n\\N,XXX,Nobody\n",
         "2/drivers.csv": "surname,driverId\nAro-Lee,1\nCai,3\nCai,3\n",
     }
     store = Store(spark)
-    for name in [*deliveries, "2/drivers.csv"]:
-        root = write_files(tmp_path, {name: deliveries[name]})
-        stepwise = merge_drivers(read_lines(spark, root), store)
+    for step, name in enumerate([*deliveries, "2/drivers.csv"]):
+        root = tmp_path / ("pile" if arrival == "piling up" else f"step{step}")
+        write_files(root, {name: deliveries[name]})
+        folder = (root / name).parent if arrival == "each as the input" else root
+        stepwise = merge_drivers(read_lines(spark, str(folder)), store)
+    root = write_files(tmp_path / "all", deliveries)
     shown = ("driver_id", "code", "full_name", "versions", "first_folder", "last_folder")
     assert rows(stepwise, *shown) == [
         (1, None, "Aro-Lee", 2, "1", "2"),

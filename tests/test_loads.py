@@ -1,11 +1,13 @@
 import logging
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from pitwall.plans import load
 from pitwall.plans.corrections import SET_ASIDE_UPDATES, correction_outcome, merge_corrections
-from pitwall.plans.load import ORPHANED_FACTS, LoadOptions, load_warehouse
+from pitwall.plans.load import ORPHANED_FACTS, LoadOptions, load_warehouse, upsert_outcomes
 from pitwall.plans.queries import warehouse_upsert_load
 from pitwall.quality.constraints import ConstraintError, constraint_violations
 from pitwall.quality.raw_checks import OrphanError
@@ -28,6 +30,7 @@ from tests.archive import (
     RED,
     RESULT_COLUMNS,
     UPDATE_COLUMNS,
+    archive_around,
     table,
     write_files,
 )
@@ -90,7 +93,6 @@ def test_a_stopped_refresh_shows_nothing_and_is_run_again(spark, season, loaded,
     ]
 
 
-@pytest.mark.usefixtures("season_folders")
 def test_an_upsert_load_keys_earlier_facts_anew(spark, season):
     store = Store(spark)
     store_warehouse(season, store, JANUARY)
@@ -195,7 +197,6 @@ def test_checks_find_a_damaged_fact_table(season, loaded):
     ]
 
 
-@pytest.mark.usefixtures("season_folders")
 def test_corrections_replace_whole_rows_and_can_be_merged_twice(spark, season):
     updates = [
         (2, 101, ANA, BLUE, None, 5, None, ENGINE),
@@ -216,3 +217,56 @@ def test_corrections_replace_whole_rows_and_can_be_merged_twice(spark, season):
     assert rows(merge_corrections(store, feed, season["pit_stops"]).facts) == rows(facts)
     set_aside = store.snapshot().table(SET_ASIDE_UPDATES)
     assert rows(set_aside, "update_id", "reason") == [(3, "unknown_team")]
+
+
+def test_a_correction_without_pit_stops_keeps_the_stored_counts(spark, season):
+    store = Store(spark)
+    store_warehouse(season, store)
+    updates = table(spark, "result_updates", UPDATE_COLUMNS, [(1, 101, ANA, RED, 1, 9, 0, ENGINE)])
+    corrected = merge_corrections(store, updates).facts.where("update_id = 1")
+    assert rows(corrected, "finish", "pit_stops") == [(9, 2)]
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_correcting_one_race_reads_one_season_and_rewrites_one_file(spark):
+    results = [(race, race, ANA, RED, 1, 1, 25, FINISHED) for race in range(400)]
+    store = Store(spark)
+    star = store_warehouse(archive_around(spark, results, lambda race: 2020 + race % 2), store)
+    before = set(star.facts.inputFiles())
+    # The other season's files are ruined on purpose: reading one of them would fail the merge.
+    for file in before:
+        if "season=2021" in file:
+            Path(urlparse(file).path).write_bytes(b"unreadable")
+
+    updates = table(spark, "result_updates", UPDATE_COLUMNS, [(1, 200, ANA, RED, 1, 9, 0, ENGINE)])
+    corrected = merge_corrections(store, updates)
+    assert len(before) >= 8 and len(before - set(corrected.facts.inputFiles())) == 1
+    assert rows(corrected.facts_of(2020).groupBy("finish").count()) == [(1, 199), (9, 1)]
+    assert sum("season=2021" in path for path in store.snapshot().live_paths()) == 1
+
+
+def test_a_partial_delivery_keeps_updates_inserts_and_removes_facts(spark, season):
+    store = Store(spark)
+    store_warehouse(season, store, JANUARY)
+    results = [(1, 101, CAI, RED, 2, 2, 18, FINISHED), (2, 103, ANA, RED, 3, 3, 15, FINISHED)]
+    statuses = [(FINISHED, "Finished"), (2, "Engine"), (ENGINE, "Engine")]
+    delivery = season.replacing(
+        constructors=table(spark, "constructors", "constructor_id", [(0,), (RED,)]),
+        statuses=table(spark, "statuses", "status_id status_text", statuses),
+        results=table(spark, "results", RESULT_COLUMNS, results),
+    )
+    once = load_warehouse(delivery, store, LoadOptions(upsert=True, loaded_at=MAY)).star
+    shown = ("race_id", "driver_id", "outcome", "team_sk", "retired", "loaded_at", "reason")
+    assert rows(upsert_outcomes(store.snapshot()), *shown) == [
+        (101, ANA, "kept", 2, False, JANUARY, None),
+        (101, BEN, "kept", 2, False, JANUARY, None),
+        (101, CAI, "updated", 2, False, JANUARY, None),
+        (102, ANA, "kept", 2, False, JANUARY, None),
+        (102, BEN, "kept", 2, False, JANUARY, None),
+        (102, CAI, "removed", None, False, JANUARY, "unknown_team"),
+        (103, ANA, "inserted", 2, False, MAY, None),
+        (103, BEN, "removed", None, True, JANUARY, "unknown_status"),
+        (103, CAI, "removed", None, False, JANUARY, "unknown_team"),
+    ]
+    twice = load_warehouse(delivery, store, LoadOptions(upsert=True)).star
+    assert rows(twice.facts) == rows(once.facts)

@@ -7,16 +7,17 @@ from pyspark.errors import StreamingQueryException
 
 from pitwall.plans.corrections import SET_ASIDE_UPDATES
 from pitwall.sources.store import Change, Store
+from pitwall.streaming import deliveries
 from pitwall.streaming.corrections import (
     CORRECTION_ACTIVITY,
     start_correction_activity,
     start_fact_upsert,
 )
 from pitwall.streaming.deliveries import delivery_totals, start_delivery_ingest
-from pitwall.streaming.lap_board import LAP_BOARD, start_lap_board
-from pitwall.streaming.runner import watch_table
+from pitwall.streaming.lap_board import lap_board, start_lap_board
+from pitwall.streaming.runner import start_job, watch_table
 from pitwall.streaming.standings import TEAM_STANDINGS, start_team_standings
-from pitwall.warehouse.build import store_warehouse
+from pitwall.warehouse.build import source_star, store_warehouse
 from tests.archive import (
     ANA,
     BEN,
@@ -26,6 +27,7 @@ from tests.archive import (
     RED,
     RESULT_COLUMNS,
     UPDATE_COLUMNS,
+    archive_around,
     table,
     write_files,
 )
@@ -128,7 +130,41 @@ def test_the_lap_board_survives_a_crash_repeats_and_disorder(store, land, monkey
     laps = land("lap_times", columns, first)
     crash_after_commit(monkeypatch, lambda: start_lap_board(laps, store))
     start_lap_board(land("lap_times", columns, second), store).awaitTermination()
-    assert rows(store.snapshot().table(LAP_BOARD)) == [
+    assert rows(lap_board(store.snapshot())) == [
         (1, ANA, 3, 65, 3, 80, 1),
         (1, BEN, 1, 1, None, None, None),
     ]
+
+
+def test_a_lost_checkpoint_neither_loses_nor_repeats_a_file(store, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {"1/results.csv": "raceId\n1\n"})
+    start_delivery_ingest(folder, store).awaitTermination()
+    write_files(tmp_path, {"2/results.csv": "raceId\n2\n"})
+    # Under another name, the job finds no checkpoint.
+    monkeypatch.setattr(deliveries, "start_job", lambda name, *job: start_job("afresh", *job))
+    start_delivery_ingest(folder, store).awaitTermination()
+    first, second = rows(store.snapshot().table("results"), "race_id", "line_id")
+    assert (first[0], second[0]) == (1, 2) and first[1] < second[1]
+
+
+def test_a_replayed_batch_counts_once_without_any_state_in_spark(store, land, monkeypatch):
+    noon = datetime(2025, 1, 1, 12)
+    updates = land("result_updates", "update_id issued_at received_at", [(1, noon, noon)])
+    crash_after_commit(monkeypatch, lambda: start_correction_activity(updates, store))
+    job = start_correction_activity(updates, store)
+    job.awaitTermination()
+    assert rows(store.snapshot().table(CORRECTION_ACTIVITY)) == [(noon, 1, 0, 1, noon)]
+    assert job.lastProgress.stateOperators == []
+
+
+def test_a_batch_of_results_leaves_other_seasons_files_alone(spark, store, land):
+    results = [(year, year, ANA, RED, 1, 1, 25, FINISHED) for year in (2021, 2022)]
+    later = [(1, 2022, ANA, BLUE, 1, 1, 25, FINISHED)]
+    star = source_star(archive_around(spark, results + later, year_of=lambda race: race))
+    files = []
+    for batch in (results, later):
+        start_team_standings(land("results", RESULT_COLUMNS, batch), star, store).awaitTermination()
+        stored = store.snapshot()
+        files.append({file for name in stored.names for file in stored.table(name).inputFiles()})
+    assert files[0] & files[1] == {file for file in files[0] if "season=2021" in file} != set()
+    assert rows(stored.table(TEAM_STANDINGS), "season", "team_id") == [(2021, RED), (2022, BLUE)]
