@@ -11,8 +11,6 @@ from pitwall.warehouse.star import Star
 
 # The cars that one team enters in one race.
 LINEUP = ["race_id", "team_id"]
-# Up to this many cars, the pairs of a line-up are few enough to be listed without further care.
-MAX_PAIRED_CARS = 16
 
 
 def driver_careers(star: Star) -> DataFrame:
@@ -46,12 +44,11 @@ def driver_careers(star: Star) -> DataFrame:
 def lineup_seats(star: Star, *columns: str) -> DataFrame:
     """Each fact's line-up, driver and given SQL columns.
 
-    A line-up of more than ``MAX_PAIRED_CARS`` also has its size as ``crowd`` and its smallest
-    driver id as ``anchor``. For all others, both are null.
+    ``crowd`` is the size of the line-up, and ``anchor`` its smallest driver id.
     """
     seats = materialize(star.facts.selectExpr(*LINEUP, "driver_id", *columns))
     lineups = summarise(seats, LINEUP, crowd="count(*)", anchor="min(driver_id)")
-    return seats.join(materialize(lineups.where(f"crowd > {MAX_PAIRED_CARS}")), LINEUP, "left")
+    return seats.join(materialize(lineups), LINEUP)
 
 
 def teammate_duels(star: Star) -> DataFrame:

@@ -92,9 +92,12 @@ def team_efficiency(star: Star, max_rank: int | None = 3, min_entries: int = 20)
         pct_mechanical=_rounded("100 * failures", "entries", 1),
     )
     merit = ["pct_finished desc", "avg_gain desc"]
-    ranked = rank_within(rated, ["era"], merit, ["team"], "era_rank")
+    if max_rank is None:
+        ranked = rank_within(rated, ["era"], merit, ["team"], "era_rank")
+    else:
+        ranked = top_ranks(materialize(rated), ["era"], merit, max_rank, "era_rank")
     return conform_columns(
-        ranked if max_rank is None else ranked.where(F.col("era_rank") <= max_rank),
+        ranked,
         "era string, era_rank int, team string, entries bigint, avg_gain double, "
         "pct_finished double, pct_mechanical double, wins bigint",
     )

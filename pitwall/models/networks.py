@@ -12,33 +12,42 @@ from pitwall.warehouse.star import Star
 
 def teammate_networks(star: Star) -> DataFrame:
     """Each driver's number of teammates, and their network, named by its smallest driver id."""
-    seats = lineup_seats(star)
-    members = seats.selectExpr(*LINEUP, "crowd", "driver_id AS teammate")
-    # A driver's largest crowded line-up is their home. Teammates there are counted, never listed.
-    largest = summarise(
-        seats.where("crowd IS NOT NULL"),
-        ["driver_id"],
-        home="max(struct(crowd, race_id, team_id, anchor))",
-    )
-    homes = materialize(largest.select("driver_id", "home.*"))
-    away = seats.join(homes, [*LINEUP, "driver_id"], "left_anti").drop("anchor")
-    pairs = join_in_tiles(away, members, LINEUP, "crowd").where("driver_id != teammate")
-    met = materialize(pairs.select("driver_id", "teammate").distinct())
-
-    met_only_away = met.join(homes, "driver_id", "left").join(
-        members.where("crowd IS NOT NULL"), [*LINEUP, "teammate"], "left_anti"
-    )
-    tallies = union_all(
-        rows.selectExpr("driver_id", f"{count} AS n")
-        for rows, count in ((seats, "0L"), (homes, "crowd - 1"), (met_only_away, "1L"))
-    )
-    # A link to one member joins a driver to their home just as well as links to all.
-    links = met.union(homes.select("driver_id", "anchor")).toDF("a", "b")
-    drivers = summarise(tallies, ["driver_id"], teammates="sum(n)").join(
-        connected_components(links).toDF("driver_id", "component"), "driver_id", "left"
+    seats = materialize(lineup_seats(star))
+    # A link to one member joins a driver to a line-up just as well as links to all.
+    components = connected_components(seats.selectExpr("driver_id AS a", "anchor AS b"))
+    drivers = _teammate_counts(seats).join(
+        components.toDF("driver_id", "component"), "driver_id", "left"
     )
     drivers = materialize(derive(drivers, component="coalesce(component, driver_id)"))
     networks = summarise(
         drivers, ["component"], network_id="min(driver_id)", network_size="count(*)"
     )
     return attach(drivers, networks, ["component"]).drop("component")
+
+
+def _teammate_counts(seats: DataFrame) -> DataFrame:
+    """The number of distinct ``teammates`` of each driver.
+
+    Drivers with the same set of line-ups are counted once, through a ``proxy``. The members of a
+    proxy's largest line-up, its home, are added as a number; only those met elsewhere are listed.
+    """
+    fingerprint = {f"hash{n}": f"bit_xor(xxhash64({n}, race_id, team_id))" for n in range(2)}
+    careers = summarise(seats, ["driver_id"], **fingerprint)
+    alike = summarise(careers, [*fingerprint], proxy="min(driver_id)", people="count(*)")
+    drivers = materialize(attach(careers, alike, [*fingerprint]).drop(*fingerprint))
+    places = materialize(
+        seats.join(drivers.where("driver_id = proxy"), "driver_id").drop("driver_id", "anchor")
+    )
+
+    largest = summarise(places, ["proxy"], home="max(struct(crowd, race_id, team_id))")
+    homes = materialize(largest.select("proxy", "home.*"))
+    away = places.join(homes, [*LINEUP, "proxy"], "left_anti").drop("people")
+    members = places.withColumnRenamed("proxy", "other")
+    met = join_in_tiles(away, members, LINEUP, "crowd").select("proxy", "other", "people").distinct()
+    only_away = attach(attach(met, homes, ["proxy"]), members, [*LINEUP, "other"], "left_anti")
+    tallies = union_all(
+        rows.selectExpr("proxy", f"{count} AS n")
+        for rows, count in ((homes, "crowd - 1"), (only_away, "people"))
+    )
+    counts = summarise(tallies, ["proxy"], teammates="sum(n)")
+    return attach(drivers, counts, ["proxy"]).select("driver_id", "teammates")

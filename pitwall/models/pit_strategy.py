@@ -1,163 +1,236 @@
-"""How many stops to make, and when, for a circuit, a starting place and a driver's profile.
+"""How many stops to make, and when, for an era, a circuit, a starting place and a driver's profile.
 
 The advice compares how finishers fared with each number of stops. It shows what has gone with good
 results, which need not be what caused them; ``entries`` tells how much evidence there is.
 """
 
-from pyspark.sql import DataFrame
+from bisect import bisect_left
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.analytics.pace import stint_pace
 from pitwall.functions.labels import bucket_ranges, era_of
 from pitwall.operators.distributions import Distribution
-from pitwall.operators.joins import attach
+from pitwall.operators.joins import attach, lookup_join
 from pitwall.operators.ranking import top_rows
+from pitwall.operators.running import GroupTotal, RunningTotal, with_running
 from pitwall.operators.shaping import conform_columns, derive, summarise, value_counts
 from pitwall.scratch import materialize
-from pitwall.vocabulary import FIRST_STOP_SEASON
-from pitwall.warehouse.schema import FACT_KEY
+from pitwall.vocabulary import ERA_LAST_YEARS, ERAS, FIRST_STOP_SEASON
+from pitwall.warehouse.schema import DIM_RACE, FACT_KEY
 from pitwall.warehouse.star import Star
 
 GRID_BANDS = ("1-3", "4-10", "11+")
 GRID_BAND_ENDS = (3, 10)
-# More stops than this are repairs and penalties, not a plan.
-MAX_PLANNED_STOPS = 4
 # Each estimate starts from that of the wider group, as if from this many entries.
 PRIOR_ENTRIES = 10
-# A stint must be this long to tell anything about tyre wear.
-MIN_STINT_LAPS = 5
 
 PROFILES = ("gentle", "hard", "unknown")
-SITUATION = ["circuit_id", "grid_band", "profile"]
+SITUATION = ["era", "circuit_id", "grid_band", "profile"]
 
-# What a group of races says about one number of stops. Timings are fractions of the race.
-_TIMINGS = (f"sum(weight * get(stop_laps, {n}) / laps)" for n in range(MAX_PLANNED_STOPS))
+_ERAS_WITH_STOPS = ERAS[bisect_left(ERA_LAST_YEARS, FIRST_STOP_SEASON) :]
+# One stop of a plan: the plan's number of stops, and which of them this is.
+_STOP = ["stops", "ordinal"]
+# What a group of races says about such a stop. Its timing is a fraction of the race.
 _EVIDENCE = {
     "entries": "count(*)",
-    "gain": "sum(gain)",
-    "weight": "sum(weight)",
-    "timings": f"array_compact(array({', '.join(_TIMINGS)}))",
+    "gains": "sum(gain)",
+    "weights": "sum(weight)",
+    "timings": "sum(weight * lap / laps)",
 }
 
 
+class Backtest(NamedTuple):
+    """What was learned from the training seasons, and how it fared in the later ones."""
+
+    profiles: DataFrame
+    advice: DataFrame
+    scores: DataFrame
+
+
 def driver_profiles(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Each timed driver's ``profile``: ``hard`` on tyres or ``gentle``.
+    """Each timed driver's ``profile``: ``hard`` on tyres, ``gentle``, or ``unknown`` without a trend.
 
-    A stint is fading if it loses pace faster than the median one, and hard drivers have more of
-    those than not. Counting stints, rather than averaging them, keeps stoppages from deciding it.
+    A stint is fading if it loses pace faster than the median one, and hard drivers spend most of
+    their laps in those. So a short stint says little, and one stoppage cannot decide it.
     """
-    stints = stint_pace(lap_times, pit_stops).where(F.col("laps") >= MIN_STINT_LAPS)
-    decay = materialize(stints.selectExpr("driver_id", "floor(ms_per_lap + 1e-6) AS ms_lost"))
-    typical = Distribution(decay, "ms_lost").quantiles(typical=0.5).select("typical")
+    trend = "floor(ms_per_lap + 1e-6) AS ms_lost"
+    stints = materialize(stint_pace(lap_times, pit_stops).selectExpr("driver_id", "laps", trend))
+    typical = Distribution(stints, "ms_lost").quantiles(typical=0.5).select("typical")
     drivers = summarise(
-        attach(decay, typical, ()),
+        attach(stints, typical, ()),
         ["driver_id"],
         stints="count(*)",
         fading_stints="count_if(ms_lost > typical)",
+        balance="sum(if(ms_lost > typical, laps, -laps)) FILTER (WHERE ms_lost IS NOT NULL)",
     )
-    return derive(drivers, profile="if(2 * fading_stints > stints, 'hard', 'gentle')")
+    profile = "CASE WHEN balance > 0 THEN 'hard' WHEN balance <= 0 THEN 'gentle' ELSE 'unknown' END"
+    return derive(drivers, profile=profile).drop("balance")
 
 
-def planned_races(star: Star, pit_stops: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Finishers with their ``SITUATION``, their ordered ``stop_laps`` and their ``gain``.
+def planned_stops(star: Star, pit_stops: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per stop that a finisher made before their last lap, however many they made.
 
-    The gain is in places, beyond what finishers from the same grid slot gained anyway in the era.
+    It has the entry's ``SITUATION`` and number of ``stops``, and its own ``ordinal`` and ``lap``.
     """
+    finishers = star.facts.where(
+        f"NOT retired AND grid > 0 AND places_gained IS NOT NULL AND season >= {FIRST_STOP_SEASON}"
+    ).select(*FACT_KEY, "season", "circuit_id", "grid", "laps", "places_gained")
     laps = pit_stops.where("lap > 0").select(*FACT_KEY, "lap").distinct()
-    # One stop beyond the limit is enough to tell that a race did not go to plan.
-    first_stops = top_rows(laps, FACT_KEY, ["lap"], MAX_PLANNED_STOPS + 1)
-    plans = summarise(
-        first_stops, FACT_KEY, stops="int(count(*))", stop_laps="array_sort(collect_list(lap))"
-    ).where(F.col("stops") <= MAX_PLANNED_STOPS)
-    finishers = (
-        star.facts.where(f"NOT retired AND grid > 0 AND season >= {FIRST_STOP_SEASON}")
-        .select(*FACT_KEY, "season", "circuit_id", "grid", "laps", "places_gained")
-        .join(plans, FACT_KEY)
-        .where("places_gained IS NOT NULL AND array_max(stop_laps) < laps")
-    )
-    situated = materialize(
-        derive(
-            attach(finishers, profiles.select("driver_id", "profile"), ["driver_id"]),
-            grid_band=bucket_ranges(F.col("grid"), GRID_BAND_ENDS, GRID_BANDS, None),
-            profile="coalesce(profile, 'unknown')",
-            era=era_of(),
-        )
+    situated = derive(
+        attach(finishers, profiles.select("driver_id", "profile"), ["driver_id"]),
+        grid_band=bucket_ranges(F.col("grid"), GRID_BAND_ENDS, GRID_BANDS, None),
+        profile="coalesce(profile, 'unknown')",
+        era=era_of(),
+        one="1",
     )
-    usual = materialize(summarise(situated, ["era", "grid"], usual_gain="avg(places_gained)"))
-    return derive(attach(situated, usual, ["era", "grid"]), gain="places_gained - usual_gain")
+    made = attach(laps, situated, FACT_KEY, "inner").where("lap < laps")
+    counts = {"ordinal": RunningTotal("one"), "stops": GroupTotal("one")}
+    return materialize(with_running(made, FACT_KEY, ["lap"], **counts).drop("one"))
 
 
-def recommend_strategies(races: DataFrame) -> DataFrame:
-    """For every ``SITUATION`` at the circuits of ``planned_races``: the best stops and their laps.
+def recommend_strategies(stops: DataFrame) -> DataFrame:
+    """For every ``SITUATION`` at the circuits of ``planned_stops``: the best stops and their laps.
 
-    A situation's ``expected_gain`` is shrunk towards the circuit's figure for that many stops, and
-    that towards the figure of all circuits, so a lucky handful of races cannot carry a strategy.
-    ``margin`` is the lead over the next best strategy tried at the circuit. The laps are the mean
-    points of the race at which the stops fell, shrunk alike, with successful races weighing more.
+    A situation's ``expected_gain`` is shrunk towards what its era and its kind of entrant each add to
+    the circuit's figure for that many stops, and that towards the figure of all circuits. So a lucky
+    handful of races cannot carry a strategy. ``margin`` is the lead over the next best strategy tried
+    at the circuit. The laps are the mean points of the race at which the stops fell, shrunk alike,
+    with successful races weighing more.
     """
-    weighted = derive(races, weight="1 / (1 + exp(-greatest(gain, -10)))")
-    situations = (
-        _circuit_plans(weighted)
-        .withColumn("grid_band", F.explode(F.lit(list(GRID_BANDS))))
-        .withColumn("profile", F.explode(F.lit(list(PROFILES))))
-    )
-    option = [*SITUATION, "stops"]
-    timing = _shrunk("own", "weight", "wider")
-    options = derive(
-        situations.join(summarise(weighted, option, **_EVIDENCE), option, "left"),
-        expected_gain=_shrunk("gain", "entries", "circuit_gain"),
-        laps="zip_with(coalesce(timings, array()), circuit_timings, "
-        f"(own, wider) -> greatest(1, int(round({timing} * race_laps))))",
-    )
-    runner_up = f"lead(expected_gain) OVER (PARTITION BY {', '.join(SITUATION)} ORDER BY place)"
-    advice = derive(
-        top_rows(options, SITUATION, ["expected_gain desc", "stops"], 2),
-        first_stop_lap="laps[0]",
-        stop_laps="array_join(laps, ',')",
-        margin=f"expected_gain - {runner_up}",
-        entries="coalesce(entries, 0)",
+    plans = summarise(
+        _advised_stops(stops),
+        [*SITUATION, "stops", "race_laps", "expected_gain", "margin", "entries"],
+        first_stop_lap="min(lap)",
+        stop_laps="array_join(array_sort(collect_list(lap)), ',')",
     )
     return conform_columns(
-        advice.where("place = 1"),
-        "circuit_id bigint, grid_band string, profile string, stops int, first_stop_lap int, "
-        "stop_laps string, race_laps int, expected_gain double, margin double, entries bigint",
+        plans,
+        "era string, circuit_id bigint, grid_band string, profile string, stops int, "
+        "first_stop_lap int, stop_laps string, race_laps int, expected_gain double, "
+        "margin double, entries bigint",
     )
 
 
-def backtest(races: DataFrame, last_training_season: int) -> DataFrame:
-    """How later entries fared that ``followed`` the advice of the earlier seasons, or did not."""
+def backtest(
+    star: Star,
+    lap_times: DataFrame,
+    pit_stops: DataFrame,
+    last_training_season: int,
+    leeway_laps: int = 3,
+) -> Backtest:
+    """Learn profiles, baselines and advice from the earlier seasons alone, and score the later ones.
+
+    An entry ``followed`` the advice if it made the advised number of stops. Of those, ``laps_off`` is
+    the mean distance from the advised laps, and they were ``on_time`` within ``leeway_laps`` of each.
+    """
     is_training = F.col("season") <= last_training_season
-    advice = recommend_strategies(races.where(is_training)).selectExpr(*SITUATION, "stops advised")
-    return summarise(
-        attach(races.where(~is_training), advice, SITUATION, "inner"),
-        [F.expr("stops = advised AS followed")],
+    earlier_races = star.key_table(DIM_RACE.name).where(is_training).select("race_id")
+    profiles = driver_profiles(lookup_join(lap_times, earlier_races, "race_id"), pit_stops)
+    stops = planned_stops(star, pit_stops, profiles)
+    training = stops.where(is_training)
+    advice = _advised_stops(training)
+
+    later = _with_gain(stops.where(~is_training), training)
+    plans = advice.where("ordinal = 1").selectExpr(*SITUATION, "stops AS advised")
+    timings = advice.select(*SITUATION, *_STOP, "timing")
+    compared = attach(attach(later, plans, SITUATION, "inner"), timings, [*SITUATION, *_STOP])
+    entries = summarise(
+        derive(compared, followed="stops = advised", off="abs(lap - timing * laps)"),
+        [*FACT_KEY, "followed", "gain"],
+        laps_off="avg(off)",
+        on_time=f"max(off) <= {leeway_laps:d}",
+    )
+    scores = summarise(
+        entries,
+        ["followed"],
         entries="count(*)",
         avg_gain="avg(gain)",
         standard_error="stddev(gain) / sqrt(count(*))",
+        laps_off="avg(laps_off)",
+        on_time_entries="count_if(on_time)",
+        on_time_gain="avg(gain) FILTER (WHERE on_time)",
     )
+    return Backtest(profiles, advice, scores)
 
 
-def _circuit_plans(races: DataFrame) -> DataFrame:
-    """Per circuit and number of stops: the shrunken gain, the mean timings and the distance."""
-    plans = materialize(summarise(races, ["circuit_id", "stops"], **_EVIDENCE))
-    four_gains = summarise(plans, ["stops"], wider=_shrunk("sum(gain)", "sum(entries)", "0"))
+def _with_gain(stops: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the places gained beyond what ``known`` finishers gained from that grid slot anyway.
+
+    The comparison is with the same era or, where that is not known yet, with all eras.
+    """
+    entries = known.where("ordinal = 1")
+    for name, group in (("in_era", ["era", "grid"]), ("ever", ["grid"])):
+        usual = materialize(summarise(entries, group, **{name: "avg(places_gained)"}))
+        stops = attach(stops, usual, group)
+    return derive(stops, gain="places_gained - coalesce(in_era, ever, 0)")
+
+
+def _advised_stops(stops: DataFrame) -> DataFrame:
+    """One row per stop of the best plan of each situation."""
+    options = materialize(_options(stops))
+    best = top_rows(options.where("ordinal = 1"), SITUATION, ["expected_gain desc", "stops"], 2)
+    runner_up = f"lead(expected_gain) OVER (PARTITION BY {', '.join(SITUATION)} ORDER BY place)"
+    chosen = derive(best, margin=f"expected_gain - {runner_up}").where("place = 1")
     # The most common number of laps, which absurd lap counts cannot shift.
     distances = summarise(
-        value_counts(races, "laps", ["circuit_id"]),
+        value_counts(stops.where("ordinal = 1"), "laps", ["circuit_id"]),
         ["circuit_id"],
         race_laps="max_by(value, struct(n, value))",
     )
-    return (
-        plans.join(F.broadcast(four_gains), "stops")
+    advised = (
+        chosen.drop("place", "ordinal", "timing")
+        .join(options.select(*SITUATION, *_STOP, "timing"), [*SITUATION, "stops"])
         .join(distances, "circuit_id")
+    )
+    return materialize(derive(advised, lap="greatest(1, int(round(timing * race_laps)))"))
+
+
+def _options(stops: DataFrame) -> DataFrame:
+    """Each stop of each plan tried at a circuit, in every situation there, with gain and timing."""
+    weighted = derive(_with_gain(stops, stops), weight="1 / (1 + exp(-greatest(gain, -10)))")
+    evidence = materialize(summarise(weighted, [*SITUATION, *_STOP], **_EVIDENCE))
+
+    def pooled(*group: str) -> DataFrame:
+        return summarise(evidence, [*group, *_STOP], **{name: f"sum({name})" for name in _EVIDENCE})
+
+    def narrowed(wider: DataFrame, *group: str) -> DataFrame:
+        return wider.drop("entries").join(pooled(*group), [*group, *_STOP], "left").selectExpr(
+            *group,
+            *_STOP,
+            "coalesce(entries, 0) AS entries",
+            f"{_shrunk('gains', 'entries', 'expected_gain')} AS expected_gain",
+            f"{_shrunk('timings', 'weights', 'timing')} AS timing",
+        )
+
+    def each(values: tuple[str, ...]) -> Column:
+        return F.explode(F.lit(list(values)))
+
+    anywhere = pooled().selectExpr(*_STOP, f"{_shrunk('gains', 'entries', '0')} AS wider")
+    circuits = attach(pooled("circuit_id"), anywhere, _STOP).selectExpr(
+        "circuit_id",
+        *_STOP,
+        f"{_shrunk('gains', 'entries', 'wider')} AS expected_gain",
+        "timings / weights AS timing",
+    )
+    eras = narrowed(circuits.withColumn("era", each(_ERAS_WITH_STOPS)), "era", "circuit_id")
+    kinds = circuits.withColumn("grid_band", each(GRID_BANDS)).withColumn("profile", each(PROFILES))
+    entrants = narrowed(kinds, "circuit_id", "grid_band", "profile")
+    plan = ["circuit_id", *_STOP]
+    situations = (
+        circuits.alias("c")
+        .join(eras.alias("e"), plan)
+        .join(entrants.alias("k"), plan)
         .selectExpr(
-            "circuit_id",
-            "stops",
-            "race_laps",
-            f"{_shrunk('gain', 'entries', 'wider')} AS circuit_gain",
-            "transform(timings, total -> total / weight) AS circuit_timings",
+            *SITUATION,
+            *_STOP,
+            "e.expected_gain + k.expected_gain - c.expected_gain AS expected_gain",
+            "(e.timing + k.timing) / 2 AS timing",
         )
     )
+    return narrowed(situations, *SITUATION)
 
 
 def _shrunk(total: str, entries: str, prior: str) -> str:

@@ -55,15 +55,19 @@ def circuit_types(spark: SparkSession, folder: str, location: str | None = None)
 
 
 def pit_strategy_recommendation(spark: SparkSession, folder: str) -> DataFrame:
-    """How many stops to make and on which laps, by circuit, starting place and driver profile."""
-    return pit_strategy.recommend_strategies(_planned_races(spark, folder))
+    """How many stops to make and on which laps, by era, circuit, starting place and profile."""
+    sources, profiles = open_sources(spark, folder), driver_tyre_profiles(spark, folder)
+    stops = pit_strategy.planned_stops(source_star(sources), sources["pit_stops"], profiles)
+    return pit_strategy.recommend_strategies(stops)
 
 
 def pit_strategy_backtest(
     spark: SparkSession, folder: str, last_training_season: int = 2014
 ) -> DataFrame:
-    """Whether later entries that made the recommended number of stops gained more places."""
-    return pit_strategy.backtest(_planned_races(spark, folder), last_training_season)
+    """Whether later entries gained places by the number and the laps of stops advised before them."""
+    sources = open_sources(spark, folder)
+    timings = sources.or_empty("lap_times"), sources["pit_stops"]
+    return pit_strategy.backtest(source_star(sources), *timings, last_training_season).scores
 
 
 def driver_tyre_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,18 +76,7 @@ def driver_tyre_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return pit_strategy.driver_profiles(sources.or_empty("lap_times"), sources["pit_stops"])
 
 
-def _planned_races(spark: SparkSession, folder: str) -> DataFrame:
-    sources, profiles = open_sources(spark, folder), driver_tyre_profiles(spark, folder)
-    return pit_strategy.planned_races(source_star(sources), sources["pit_stops"], profiles)
-
-
 def _reported(subject: str, solution: Solution) -> DataFrame:
-    log.log(
-        logging.INFO if solution.converged else logging.WARNING,
-        "%s %s after %d steps; the error is at most %.2g",
-        subject,
-        "converged" if solution.converged else "did not converge",
-        solution.steps,
-        solution.error,
-    )
-    return solution.values
+    values, steps, error = solution
+    log.info("%s converged after %d steps; the error is at most %.2g", subject, steps, error)
+    return values

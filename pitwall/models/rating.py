@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.analytics.drivers import LINEUP, lineup_seats
+from pitwall.analytics.drivers import LINEUP
 from pitwall.operators.joins import attach
 from pitwall.operators.linear import Solution, solve_fixed_point
 from pitwall.operators.running import surrogate_key
@@ -21,13 +21,9 @@ def driver_strength_rating(star: Star, damping: float = 0.85) -> Solution:
     on their rating in proportion to their votes; one who never lost spreads it over everybody.
     That even spread only rescales the solution, so it is left out and the scale is set at the end.
     """
-    seats = lineup_seats(star, "if(retired, NULL, finish) AS place")
-    placed = seats.dropna(subset="place")
-    votes = _direct_votes(placed.where("crowd IS NULL"))
-    crowded = placed.where("crowd IS NOT NULL")
-    if not crowded.isEmpty():
-        votes = votes.unionByName(_pooled_votes(crowded))
-    votes = materialize(votes)
+    place = "bigint(if(retired, NULL, finish)) AS place"
+    seats = materialize(star.facts.selectExpr(*LINEUP, "driver_id", place))
+    votes = materialize(_pooled_votes(seats.dropna(subset="place")))
 
     ends = votes.selectExpr(
         "stack(2, is_pool, id, 0L, votes, to_is_pool, to_id, votes, 0L) AS (is_pool, id, won, lost)"
@@ -46,16 +42,8 @@ def driver_strength_rating(star: Star, damping: float = 0.85) -> Solution:
     return solution._replace(values=ratings)
 
 
-def _direct_votes(seats: DataFrame) -> DataFrame:
-    winners = seats.selectExpr(*LINEUP, "driver_id AS to_id", "place AS winning_place")
-    duels = seats.join(winners, LINEUP).where("winning_place < place")
-    return summarise(duels, ["driver_id", "to_id"], votes="count(*)").selectExpr(
-        "false AS is_pool", "driver_id AS id", "false AS to_is_pool", "to_id", "votes"
-    )
-
-
 def _pooled_votes(seats: DataFrame) -> DataFrame:
-    """Exactly the votes of large line-ups, in at most 32 rows per car instead of one per pair.
+    """Exactly the votes of all duels, in a row per car and bit of its place instead of one per pair.
 
     Two different places agree in their leading bits, and then the worse has a 1 where the better
     has a 0. So among the cars whose places share a prefix, all that go on with 1 were beaten by
@@ -63,7 +51,12 @@ def _pooled_votes(seats: DataFrame) -> DataFrame:
     pool, and winners draw them from it.
     """
     pool = [*LINEUP, "bit", "prefix"]
-    per_bit = derive(seats, unsigned="place + 2147483648L", bit="explode(sequence(0, 31))")
+    spans = summarise(seats, LINEUP, best="min(place)", span="max(place) - min(place)")
+    per_bit = derive(
+        attach(seats, spans.where("span > 0"), LINEUP, "inner"),
+        unsigned="place - best",
+        bit="explode(sequence(0, length(bin(span)) - 1))",
+    )
     members = per_bit.selectExpr(
         *LINEUP,
         "driver_id",

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 from pitwall.operators.joins import attach
 from pitwall.operators.running import GroupTotal, RunningTotal, with_running
 from pitwall.operators.shaping import derive, summarise, value_counts
-from pitwall.scratch import materialize
-
-# Groups of up to this many rows are sorted inside a task.
-MAX_GATHERED_ROWS = 50_000
 
 
 class Distribution:
@@ -72,37 +68,17 @@ def trim_quantiles(frame: DataFrame, column: str, low: float, high: float) -> Da
 
 
 def summarise_with_medians(
-    frame: DataFrame,
-    by: Sequence[str],
-    medians: Mapping[str, str],
-    max_gathered_rows: int = MAX_GATHERED_ROWS,
-    **measures: str,
+    frame: DataFrame, by: Sequence[str], medians: Mapping[str, str], **measures: str
 ) -> DataFrame:
     """``summarise``, plus the exact median of each column in ``medians``, by result name.
 
-    The groups are counted first, so the frame should be stored. Small ones are sorted inside a
-    task, which is quickest, and the others go through a ``Distribution``.
+    The frame is read once more for each median, so it should be stored or cheap.
     """
-
-    def gathered(rows: DataFrame) -> DataFrame:
-        values = {name: f"sort_array(collect_list({column}))" for name, column in medians.items()}
-        middles = {
-            name: f"(double(get({name}, int((size({name}) - 1) / 2)))"
-            f" + get({name}, int(size({name}) / 2))) / 2"
-            for name in medians
-        }
-        return derive(summarise(rows, by, **measures, **values), **middles)
-
-    large = summarise(frame, by, rows="count(*)").where(F.col("rows") > max_gathered_rows)
-    if large.isEmpty():
-        return gathered(frame)
-    large = materialize(large.select(*by))
-    crowded = attach(frame, large, by, "left_semi")
-    summary = summarise(crowded, by, **measures) if measures else large
+    summary = summarise(frame, by, **measures) if measures else frame.select(*by).distinct()
     for name, column in medians.items():
-        middle = Distribution(crowded, column, by).quantiles(**{name: 0.5})
+        middle = Distribution(frame, column, by).quantiles(**{name: 0.5})
         summary = attach(summary, middle.select(*by, name), by)
-    return gathered(attach(frame, large, by, "left_anti")).unionByName(summary)
+    return summary
 
 
 def histogram(counts: DataFrame, bins: int, by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,9 @@ vectors ever leave the cluster.
 """
 
 import logging
+import math
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +26,14 @@ STEPS_PER_CYCLE = 8
 REMEMBERED_CYCLES = 2
 
 
+class StalledError(ArithmeticError):
+    """The error of a solution stopped falling before it was within the tolerance."""
+
+
 class Solution(NamedTuple):
     """Node columns and ``x``, and a bound on their error."""
 
     values: DataFrame
-    converged: bool
     steps: int
     error: float
 
@@ -38,13 +43,16 @@ def solve_fixed_point(
     weights: DataFrame,
     node: Sequence[str],
     tolerance: float = 1e-6,
-    max_cycles: int = 100,
+    patience: int = 20,
 ) -> Solution:
     """Solve ``x[to] = b[to] + sum(weight * x[from])``, where repetition would converge.
 
     ``constants`` has one row per node: the ``node`` columns, ``b``, and the ``leverage`` by which a
     residual of that node can show in the caller's result. ``weights`` has one row per term: the
     ``node`` columns of its source, those of its target as ``to_<name>``, and ``weight``.
+
+    Cycles go on until the error is within ``tolerance``. If ``patience`` of them in a row bring no
+    new lowest error, ``StalledError`` is raised.
     """
     # Single integers join and aggregate much faster than compound names.
     nodes = materialize(
@@ -53,7 +61,8 @@ def solve_fixed_point(
     terms = materialize(_numbered_terms(weights, nodes, node))
     state = nodes.selectExpr("_id", "leverage", "0D AS x", "double(b) AS r0")
 
-    for cycle in range(1, max_cycles + 1):
+    lowest, lowest_cycle = math.inf, 0
+    for cycle in count(1):
         residuals = state.select("_id", "r0")
         for step in range(STEPS_PER_CYCLE):
             residuals = _propagate(residuals, terms, step)
@@ -61,9 +70,12 @@ def solve_fixed_point(
         error = summarise(state, worst="coalesce(max(abs(r0) * leverage), 0)").first().worst
         log.debug("Error after cycle %d: %.3g", cycle, error)
         if error <= tolerance:
-            break
-    values = nodes.join(state, "_id").select(*node, "x")
-    return Solution(values, error <= tolerance, cycle * STEPS_PER_CYCLE, error)
+            values = nodes.join(state, "_id").select(*node, "x")
+            return Solution(values, cycle * STEPS_PER_CYCLE, error)
+        if error < lowest:
+            lowest, lowest_cycle = error, cycle
+        elif cycle - lowest_cycle >= patience:
+            raise StalledError(f"The error stays at {lowest:.3g} or more; {tolerance:g} is wanted")
 
 
 def _numbered_terms(weights: DataFrame, nodes: DataFrame, node: Sequence[str]) -> DataFrame:

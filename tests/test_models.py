@@ -14,11 +14,12 @@ from pitwall.models.networks import teammate_networks
 from pitwall.models.pit_strategy import (
     backtest,
     driver_profiles,
-    planned_races,
+    planned_stops,
     recommend_strategies,
 )
 from pitwall.models.rating import driver_strength_rating
 from pitwall.models.regression import finish_factor_regression
+from pitwall.operators.linear import StalledError, solve_fixed_point
 from pitwall.operators.shaping import derive, literal_table
 from pitwall.scratch import materialize
 from pitwall.sources.store import Store
@@ -30,7 +31,7 @@ from tests.support import rows
 
 @pytest.fixture(scope="module")
 def star(spark):
-    """Random races with ties, retirements, unknown places, one huge line-up and some outsiders."""
+    """Random races with ties, retirements, unknown places, two huge line-ups and some outsiders."""
     chance, ids, results = random.Random(3), count(), []
 
     def enter(race, driver, team):
@@ -43,6 +44,8 @@ def star(spark):
             enter(race, driver, chance.randrange(4))
     for driver in range(15, 55):
         enter(31, driver, 0)
+    for driver in range(35, 65):
+        enter(35, driver, 1)
     for driver, team in ((70, 7), (71, 7), (80, 8)):
         enter(33, driver, team)
     star = source_star(archive_around(spark, results, lambda race: 2020 if race % 2 else None))
@@ -69,7 +72,7 @@ def test_effects_are_the_ridge_minimum(star):
         effects = np.linalg.solve(normal, design.T @ (finishes - finishes.mean()))
         for entity, entries, effect in zip(entities, design.sum(axis=0), effects, strict=True):
             expected[era, *entity, entries] = finishes.mean() + effect
-    assert solution.converged
+    assert solution.error <= 1e-6
     assert {row[:4]: row[4] for row in rows(solution.values)} == pytest.approx(expected, abs=1e-6)
 
 
@@ -83,11 +86,11 @@ def test_effects_stay_exact_when_one_partnership_has_nearly_all_entries(spark):
     schema = "era string, driver_id long, team_id long, shared long, total long"
     solution = fit_effects(literal_table(spark, [("era", *row) for row in partnerships], schema))
     found = [finish for _, finish in rows(solution.values, "entity_id", "adjusted_finish")]
-    assert solution.converged
+    assert solution.error <= 1e-6
     assert found == pytest.approx(mean + np.linalg.solve(normal, errors), abs=1e-6)
 
 
-def test_ratings_solve_the_vote_equations_with_and_without_pools(star):
+def test_ratings_solve_the_vote_equations(star):
     facts = star.facts.collect()
     drivers = sorted({fact.driver_id for fact in facts})
     votes = np.zeros((len(drivers), len(drivers)))
@@ -100,7 +103,7 @@ def test_ratings_solve_the_vote_equations_with_and_without_pools(star):
 
     solution = driver_strength_rating(star)
     found = rows(solution.values)
-    assert solution.converged
+    assert solution.error <= 1e-6
     assert [row[:3] for row in found] == list(zip(drivers, won, lost, strict=True))
     assert [row[3] for row in found] == pytest.approx(exact, rel=1e-5)
 
@@ -189,31 +192,61 @@ def test_following_the_advice_paid_in_held_out_seasons(spark, archive):
     assert followed.avg_gain - ignored.avg_gain > 2 * noise
 
 
-def test_advice_finds_the_strategy_that_was_planted_for_each_profile(spark):
-    """Even-numbered people are gentle on tyres and gain by one stop; odd ones gain by two."""
+def test_a_solver_that_stalls_raises(spark):
+    constants = literal_table(spark, [(1, 1.0, 1.0)], "id int, b double, leverage double")
+    weights = literal_table(spark, [(1, 1, 1.0)], "id int, to_id int, weight double")
+    with pytest.raises(StalledError, match="stays at 1"):
+        solve_fixed_point(constants, weights, ["id"], patience=1)
+
+
+def planted_strategies(spark, upended_from=2020):
+    """Even-numbered people are gentle on tyres and gain by one stop; odd ones gain by five.
+
+    From the season ``upended_from`` on it is the other way round, over many more laps.
+    """
     results, stops, laps = [], [], []
     for race in range(40):
+        upended = 2000 + race // 2 >= upended_from
         for driver in range(4):
-            plan = [30] if (race + driver // 2) % 2 else [20, 40]
-            suits = len(plan) == 1 + driver % 2
+            hard = driver % 2 != upended
+            plan = [30] if (race + driver // 2) % 2 else [25, 30, 35, 40, 50]
+            suits = len(plan) == (5 if hard else 1)
             results.append((len(results), race, driver, 1, 5, 2 if suits else 8, 0, FINISHED))
             stops += [(race, driver, n, lap) for n, lap in enumerate([*plan, plan[0], None])]
-            laps += [(race, driver, n, 90_000 + n * (10 + 90 * (driver % 2))) for n in range(1, 8)]
+            timed = range(1, 20 if upended else 4)
+            laps += [(race, driver, n, 90_000 + n * (100 if hard else 10)) for n in timed]
     # One lucky three-stop race must not become the advice.
     results.append((len(results), 40, 0, 1, 5, 1, 0, FINISHED))
     stops += [(40, 0, n, 10 * n) for n in (1, 2, 3)]
-    pit_stops = table(spark, "pit_stops", "race_id driver_id stop_no lap", stops)
-    lap_times = table(spark, "lap_times", "race_id driver_id lap elapsed_ms", laps)
-    star = source_star(archive_around(spark, results, year_of=lambda race: 2000 + race // 2))
-    races = planned_races(star, pit_stops, driver_profiles(lap_times, pit_stops))
+    return (
+        source_star(archive_around(spark, results, year_of=lambda race: 2000 + race // 2)),
+        table(spark, "lap_times", "race_id driver_id lap elapsed_ms", laps),
+        table(spark, "pit_stops", "race_id driver_id stop_no lap", stops),
+    )
+
 
-    advice = recommend_strategies(races)
-    assert len(set(rows(advice, "grid_band", "profile"))) == advice.count() == 9
+def test_advice_finds_the_strategy_that_was_planted_for_each_profile(spark):
+    star, lap_times, pit_stops = planted_strategies(spark)
+    profiles = driver_profiles(lap_times, pit_stops)
+    advice = materialize(recommend_strategies(planned_stops(star, pit_stops, profiles)))
+    assert len(set(rows(advice, "era", "grid_band", "profile"))) == advice.count() == 27
     seen = advice.where("entries > 0")
-    assert rows(seen, "grid_band", "profile", "stops", "stop_laps", "race_laps", "entries") == [
-        ("4-10", "gentle", 1, "30", 60, 40),
-        ("4-10", "hard", 2, "20,40", 60, 40),
-    ]
+    assert rows(seen, "era", "entries", "grid_band", "profile", "stops", "stop_laps") == sorted(
+        (era, entries, "4-10", *plan)
+        for era, entries in zip(ERAS[3:], (12, 16, 12), strict=True)
+        for plan in (("gentle", 1, "30"), ("hard", 5, "25,30,35,40,50"))
+    )
+    assert set(rows(advice, "race_laps")) == {(60,)}
     assert all(gain > 0 and margin > 0 for gain, margin in rows(seen, "expected_gain", "margin"))
-    held_out = dict(rows(backtest(races, last_training_season=2009), "followed", "avg_gain"))
-    assert held_out[True] - held_out[False] > 5
+
+
+def test_held_out_seasons_change_the_scores_but_nothing_that_is_learned(spark):
+    steady, upended = (backtest(*planted_strategies(spark, year), 2009) for year in (2020, 2010))
+    assert rows(steady.profiles) == rows(upended.profiles)
+    shown = ("era", "grid_band", "profile", "stops", "lap", "round(expected_gain, 9)")
+    assert rows(steady.advice.selectExpr(*shown)) == rows(upended.advice.selectExpr(*shown))
+
+    ignored, followed = steady.scores.orderBy("followed").collect()
+    assert followed.avg_gain - ignored.avg_gain > 5
+    assert (followed.on_time_entries, followed.laps_off) == (followed.entries, pytest.approx(0))
+    assert upended.scores.where("followed").first().avg_gain < 0

@@ -120,10 +120,9 @@ def test_quantiles_match_numpy(spark):
         assert [row.p01, row.p50, row.p99] == pytest.approx(np.quantile(values, [0.01, 0.5, 0.99]))
 
 
-@pytest.mark.parametrize("max_gathered_rows", [30, 1000])
-def test_medians_are_the_same_for_gathered_and_distributed_groups(spark, max_gathered_rows):
+def test_medians_are_exact_for_large_small_and_void_groups(spark):
     frame = literal_table(spark, [*skewed(200, [None, *range(50)]), (200, "void", None)], SCHEMA)
-    found = summarise_with_medians(frame, ["grp"], {"m": "value"}, max_gathered_rows, n="count(*)")
+    found = summarise_with_medians(frame, ["grp"], {"m": "value"}, n="count(*)")
     assert rows(found) == rows(frame.groupBy("grp").agg(F.count("*"), F.median("value")))
 
 

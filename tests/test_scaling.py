@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.analytics import circuits, overview, strategy, teams
+from pitwall.models import networks
 from pitwall.operators import running
-from pitwall.operators.joins import attach
+from pitwall.operators.joins import attach, join_in_tiles
 from pitwall.operators.ranking import rank_within, top_rows
 from pitwall.operators.shaping import summarise
 from pitwall.profiling import outliers
@@ -15,7 +16,9 @@ from pitwall.scratch import materialize
 from pitwall.sources.raw import read_tables
 from pitwall.sources.store import Store
 from pitwall.warehouse.build import source_star, store_warehouse
-from tests.support import final_plan, settings
+from pitwall.warehouse.queries import parameterised_sql
+from pitwall.warehouse.star import Star
+from tests.support import final_plan, rows, settings
 
 # Spark's thresholds, scaled down until a small table behaves like a huge one.
 HUGE_TABLES = {
@@ -78,7 +81,6 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_needs(sources):
         assert unneeded not in plan
 
 
-@pytest.mark.usefixtures("season_folders")
 def test_a_season_filter_reaches_the_scans(spark, sources, season):
     assert "(race_year" in "".join(
         re.findall(r"DataFilters: \[.*?= 2023", final_plan(source_star(sources).facts_of(2023)))
@@ -101,3 +103,31 @@ def test_reports_stay_in_the_jvm_and_join_on_keys(sources):
     ]
     for report in reports:
         assert not re.search("Python|Cartesian|NestedLoop", final_plan(report))
+
+
+def test_a_season_parameter_of_user_sql_reaches_a_scan(spark, archive):
+    assert "EqualTo(season,2023)" in final_plan(parameterised_sql(spark, archive))
+
+
+def test_the_best_teams_are_found_without_ranking_all(sources, monkeypatch):
+    monkeypatch.delattr(teams, "rank_within")
+    assert teams.team_efficiency(source_star(sources)).agg(F.max("era_rank")).first()[0] == 3
+
+
+def test_teammates_of_two_huge_line_ups_are_counted_without_pairs(spark, monkeypatch):
+    paired = []
+
+    def spy(*arguments):
+        paired.append(join_in_tiles(*arguments))
+        return paired[-1]
+
+    monkeypatch.setattr(networks, "join_in_tiles", spy)
+    facts = spark.range(4000).selectExpr(
+        "id DIV 2000 AS race_id", "1L AS team_id", "id - race_id * 1000 AS driver_id"
+    )
+    found = networks.teammate_networks(Star(lambda name: facts))
+    assert rows(found.groupBy("teammates", "network_size").count()) == [
+        (1999, 3000, 2000),
+        (2999, 3000, 1000),
+    ]
+    assert paired[0].count() == 2
