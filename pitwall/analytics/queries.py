@@ -7,7 +7,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.analytics import ages, championship, circuits, drivers, overview, pace, strategy, teams
+from pitwall.analytics import (
+    ages,
+    championship,
+    circuits,
+    drivers,
+    on_track,
+    overview,
+    pace,
+    strategy,
+    teams,
+)
+from pitwall.analytics.ordering import in_reading_order
 from pitwall.operators.shaping import for_selections
 from pitwall.scratch import materialize
 from pitwall.sources.extract import open_sources
@@ -21,21 +32,23 @@ def standings_progression(
     spark: SparkSession, folder: str, season: int | None = None, max_standing: int = 5
 ) -> DataFrame:
     """Who leads the championship after each round, with running points."""
-    return championship.standings_progression(open_star(spark, folder), season, max_standing)
+    progression = championship.standings_progression(open_star(spark, folder), season, max_standing)
+    return in_reading_order("standings_progression", progression)
 
 
 def leader_trajectories(
     spark: SparkSession, folder: str, season: int | None = None, leaders: int = 5
 ) -> DataFrame:
     """The round-by-round points of those who end each season on top."""
-    progression = standings_progression(spark, folder, season, championship.DASHBOARD_STANDINGS)
-    return championship.leader_trajectories(materialize(progression), leaders)
+    progression = _dashboard_progression(spark, folder, season)
+    trajectories = championship.leader_trajectories(materialize(progression), leaders)
+    return in_reading_order("leader_trajectories", trajectories)
 
 
 def final_standings(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
     """The top ten of the championship after the last round of each season."""
-    progression = standings_progression(spark, folder, season, championship.DASHBOARD_STANDINGS)
-    return championship.final_standings(progression)
+    progression = _dashboard_progression(spark, folder, season)
+    return in_reading_order("final_standings", championship.final_standings(progression))
 
 
 def complete_standings(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
@@ -60,7 +73,8 @@ def rescore_seasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def season_summary(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
     """The team championship table of each season."""
-    return teams.season_summary(open_star(spark, folder), season)
+    summary = teams.season_summary(open_star(spark, folder), season)
+    return in_reading_order("season_summary", summary)
 
 
 def season_summary_procedure(spark: SparkSession, folder: str, season: int = 2023) -> DataFrame:
@@ -70,19 +84,22 @@ def season_summary_procedure(spark: SparkSession, folder: str, season: int = 202
 
 def team_leaderboard(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
     """The top fifteen, ten and eight teams of each season."""
-    return teams.team_leaderboard(teams.team_seasons(open_star(spark, folder), season))
+    leaders = teams.team_leaderboard(teams.team_seasons(open_star(spark, folder), season))
+    return in_reading_order("team_leaderboard", leaders)
 
 
 def team_efficiency(spark: SparkSession, folder: str, max_rank: int | None = 3) -> DataFrame:
     """The most efficient teams of each era, by finish rate and then places gained."""
-    return teams.team_efficiency(open_star(spark, folder), max_rank)
+    efficient = teams.team_efficiency(open_star(spark, folder), max_rank)
+    return in_reading_order("team_efficiency", efficient)
 
 
 def team_efficiency_by_selection(
     spark: SparkSession, folder: str, selections: Selections = ERA_SELECTIONS
 ) -> DataFrame:
     """``team_efficiency`` for each selection of eras. Only an empty one keeps teams without era."""
-    return for_selections(team_efficiency(spark, folder), "era", selections)
+    selected = for_selections(teams.team_efficiency(open_star(spark, folder)), "era", selections)
+    return in_reading_order("team_efficiency", selected)
 
 
 def team_dominance(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,25 +109,27 @@ def team_dominance(spark: SparkSession, folder: str) -> DataFrame:
 
 def winning_grid_by_circuit(spark: SparkSession, folder: str) -> DataFrame:
     """From which starting places races are won at each circuit."""
-    return circuits.winning_grid_by_circuit(open_star(spark, folder))
+    grids = circuits.winning_grid_by_circuit(open_star(spark, folder))
+    return in_reading_order("winning_grid_by_circuit", grids)
 
 
 def circuit_extremes(spark: SparkSession, folder: str, places: int = 15) -> DataFrame:
     """The circuits where pole matters most, and the most open ones, with coordinates."""
     grids = circuits.winning_grid_by_circuit(open_star(spark, folder), with_coordinates=True)
-    return circuits.circuit_extremes(grids, places)
+    return in_reading_order("circuit_extremes", circuits.circuit_extremes(grids, places))
 
 
 def winner_age_trend(spark: SparkSession, folder: str) -> DataFrame:
     """How the age of race winners develops from season to season."""
-    return ages.winner_age_trend(open_star(spark, folder))
+    return in_reading_order("winner_age_trend", ages.winner_age_trend(open_star(spark, folder)))
 
 
 def age_baseline(
     spark: SparkSession, folder: str, selections: Selections = ERA_SELECTIONS
 ) -> DataFrame:
     """Winners' ages in each selection of eras, against the mean of that selection."""
-    return ages.age_baseline(winner_age_trend(spark, folder), selections)
+    trend = ages.winner_age_trend(open_star(spark, folder))
+    return in_reading_order("winner_age_trend", ages.age_baseline(trend, selections))
 
 
 def age_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,14 +144,15 @@ def pit_stop_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def strategy_by_era(spark: SparkSession, folder: str) -> DataFrame:
     """Which number of pit stops gives the best results in each era."""
-    return strategy.strategy_by_era(open_star(spark, folder))
+    return in_reading_order("strategy_by_era", strategy.strategy_by_era(open_star(spark, folder)))
 
 
 def strategy_by_selection(
     spark: SparkSession, folder: str, selections: Selections = ERA_SELECTIONS
 ) -> DataFrame:
     """``strategy_by_era`` for each selection of eras."""
-    return for_selections(strategy_by_era(spark, folder), "era", selections)
+    strategies = strategy.strategy_by_era(open_star(spark, folder))
+    return in_reading_order("strategy_by_era", for_selections(strategies, "era", selections))
 
 
 def gain_by_stop_count(
@@ -140,7 +160,7 @@ def gain_by_stop_count(
 ) -> DataFrame:
     """Places gained on average by number of stops, for each selection of eras."""
     detail = strategy.facts_with_stops(open_star(spark, folder))
-    return strategy.gain_by_stop_count(detail, selections)
+    return in_reading_order("gain_by_stop_count", strategy.gain_by_stop_count(detail, selections))
 
 
 def win_rate_by_grid(
@@ -148,7 +168,7 @@ def win_rate_by_grid(
 ) -> DataFrame:
     """How often each of the first ten starting places wins, for each selection of eras."""
     detail = strategy.facts_with_stops(open_star(spark, folder))
-    return strategy.win_rate_by_grid(detail, selections)
+    return in_reading_order("win_rate_by_grid", strategy.win_rate_by_grid(detail, selections))
 
 
 def pit_timing_by_circuit(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,6 +207,19 @@ def stint_pace(spark: SparkSession, folder: str) -> DataFrame:
     return pace.stint_pace(sources["lap_times"], sources.or_empty("pit_stops"))
 
 
+def circuit_overtaking(spark: SparkSession, folder: str) -> DataFrame:
+    """Where cars can pass: overtakes per circuit and era, without those by stops and retirements."""
+    sources = open_sources(spark, folder)
+    timings = sources["lap_times"], sources.or_empty("pit_stops")
+    return on_track.circuit_overtaking(*timings, sources["races"])
+
+
+def safety_car_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The spells in which the whole field ran slowly, the time lost, and the stops made in them."""
+    sources = open_sources(spark, folder)
+    return on_track.safety_car_periods(sources["lap_times"], sources.or_empty("pit_stops"))
+
+
 def qualifying_to_result(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's way from qualifying time through starting place to finish."""
     sources = open_sources(spark, folder)
@@ -216,3 +249,8 @@ def retirement_causes(spark: SparkSession, folder: str) -> DataFrame:
 def factor_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the finishing order grid, stops, team, driver and circuit each explain."""
     return overview.factor_impact(open_star(spark, folder))
+
+
+def _dashboard_progression(spark: SparkSession, folder: str, season: int | None) -> DataFrame:
+    star = open_star(spark, folder)
+    return championship.standings_progression(star, season, championship.DASHBOARD_STANDINGS)

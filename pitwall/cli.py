@@ -17,12 +17,12 @@ from pitwall.plans.corrections import merge_corrections
 from pitwall.plans.dashboard import Dashboard
 from pitwall.plans.ingest import merge_drivers
 from pitwall.plans.load import LoadOptions, load_deliveries, load_warehouse
-from pitwall.plans.publish import publish_star
+from pitwall.plans.publish import deploy_star, publish_star, upsert_corrections
 from pitwall.quality.validation import validate
 from pitwall.session import build_session
 from pitwall.sources.extract import open_sources
 from pitwall.sources.jdbc import Database
-from pitwall.sources.lines import read_lines
+from pitwall.sources.lines import is_archived, read_lines
 from pitwall.sources.raw import holds_tables, read_tables
 from pitwall.sources.store import Store
 from pitwall.streaming.corrections import start_correction_activity, start_fact_upsert
@@ -33,6 +33,7 @@ from pitwall.streaming.standings import start_team_standings
 from pitwall.vocabulary import ERAS, EXTENDED_STATUS_RULES, STATUS_RULES
 from pitwall.warehouse import catalog
 from pitwall.warehouse.build import open_star, stored_star
+from pitwall.warehouse.relational import describe_schema
 
 log = logging.getLogger(__name__)
 
@@ -101,15 +102,32 @@ def _validate(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return validation.to_frame(spark)
 
 
-def _correct(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge the raw table result_updates into the stored facts."""
+def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Check the tables of a published namespace against the raw data."""
+    star = catalog.catalog_star(spark, arguments.namespace)
+    return validate(open_sources(spark, arguments.input), star).to_frame(spark)
+
+
+def _correct(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
+    """Merge the raw table result_updates into the stored facts and, if asked, into the marts."""
     sources, store = open_sources(spark, arguments.input), Store(spark, arguments.warehouse)
-    merge_corrections(store, sources["result_updates"], sources.optional("pit_stops"))
+    corrections = sources["result_updates"], sources.optional("pit_stops")
+    if arguments.marts:
+        return reports.correct_marts(store, Store(spark, arguments.marts), *corrections)
+    merge_corrections(store, *corrections)
+    return None
 
 
 def _drivers(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Merge new deliveries' driver files into a stored driver table."""
-    return merge_drivers(read_lines(spark, arguments.input), Store(spark, arguments.store))
+    lines, store = read_lines(spark, arguments.input), Store(spark, arguments.store)
+    return merge_drivers(lines, store, is_archived(spark, arguments.input))
+
+
+def _book(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Store the five standard reports of a published namespace in reading order."""
+    output = Store(spark, arguments.reports)
+    return reports.write_report_book(arguments.namespace, arguments.season, output)
 
 
 def _analyse(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -135,6 +153,20 @@ def _publish(spark: SparkSession, arguments: Arguments) -> None:
     publish_star(stored_star(spark, arguments.warehouse), Database.from_environment(spark))
 
 
+def _upsert(spark: SparkSession, arguments: Arguments) -> None:
+    """Send the raw table result_updates to the published facts at PITWALL_JDBC_URL."""
+    sources, database = open_sources(spark, arguments.input), Database.from_environment(spark)
+    updates, pit_stops = sources["result_updates"], sources.optional("pit_stops")
+    upsert_corrections(database, updates, sources["races"], pit_stops)
+
+
+def _deploy(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Create and fill tables with declared types, keys and indexes at PITWALL_JDBC_URL."""
+    star, database = stored_star(spark, arguments.warehouse), Database.from_environment(spark)
+    deploy_star(star, database, arguments.schema, Store(spark, arguments.rejects))
+    return describe_schema(database, arguments.schema)
+
+
 def _catalog(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Copy the warehouse to catalog tables, creating them if need be, and list them."""
     catalog.create_warehouse(spark, arguments.namespace, arguments.location)
@@ -224,16 +256,22 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="stop at a broken constraint")
     check = command("validate", _validate, "input", "warehouse")
     check.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
-    command("correct", _correct, "input", "warehouse")
+    command("audit", _audit, "input", "namespace")
+    correct = command("correct", _correct, "input", "warehouse")
+    correct.add_argument("--marts", help="also update these marts, and show the teams that moved")
     command("drivers", _drivers, "input", "store")
     analyse = command("analyse", _analyse, "warehouse", "reports")
-    analyse.add_argument("--season", type=int, required=True)
+    book = command("book", _book, "namespace", "reports")
+    for seasonal in (analyse, book):
+        seasonal.add_argument("--season", type=int, required=True)
     command("marts", _marts, "warehouse", "marts")
     dashboard = command("dashboard", _dashboard, "marts")
     dashboard.add_argument("view", choices=[name for name in vars(Dashboard) if name[0] != "_"])
     dashboard.add_argument("--season", type=int)
     dashboard.add_argument("--era", choices=ERAS, action="append", default=[])
     command("publish", _publish, "warehouse")
+    command("upsert", _upsert, "input")
+    command("deploy", _deploy, "warehouse", "schema", "rejects")
     command("catalog", _catalog, "warehouse", "namespace", "location")
 
     sql = command("sql", _sql, "warehouse", "statement")

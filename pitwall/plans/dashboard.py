@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.analytics import ages, championship, circuits, strategy, teams
+from pitwall.analytics.ordering import in_reading_order
 from pitwall.operators.shaping import for_selections
 from pitwall.sources.store import Snapshot
 from pitwall.vocabulary import ERA_SELECTIONS
@@ -34,40 +35,49 @@ class Dashboard:
 
     def leader_trajectories(self, leaders: int = 5) -> DataFrame:
         """The points, round by round, of those who end the season on top."""
-        return championship.leader_trajectories(self._seasonal("standings_progression"), leaders)
+        view = championship.leader_trajectories(self._seasonal("standings_progression"), leaders)
+        return in_reading_order("leader_trajectories", view)
 
     def final_standings(self) -> DataFrame:
         """The top ten after the season's last round."""
-        return championship.final_standings(self._seasonal("standings_progression"))
+        view = championship.final_standings(self._seasonal("standings_progression"))
+        return in_reading_order("final_standings", view)
 
     def gain_by_stop_count(self) -> DataFrame:
         """Places gained by number of stops."""
-        return strategy.gain_by_stop_count(self._marts.table("pit_stop_detail"), self._selections)
+        view = strategy.gain_by_stop_count(self._marts.table("pit_stop_detail"), self._selections)
+        return in_reading_order("gain_by_stop_count", view)
 
     def win_rate_by_grid(self) -> DataFrame:
         """Wins by starting place."""
-        return strategy.win_rate_by_grid(self._marts.table("pit_stop_detail"), self._selections)
+        view = strategy.win_rate_by_grid(self._marts.table("pit_stop_detail"), self._selections)
+        return in_reading_order("win_rate_by_grid", view)
 
     def strategies(self) -> DataFrame:
         """Results by stop strategy."""
-        return for_selections(self._marts.table("strategy_by_era"), "era", self._selections)
+        view = for_selections(self._marts.table("strategy_by_era"), "era", self._selections)
+        return in_reading_order("strategy_by_era", view)
 
     def efficient_teams(self, max_rank: int = 3) -> DataFrame:
         """Each era's most efficient teams. Teams without an era show only if no era is chosen."""
         best = self._marts.table("team_efficiency").where(F.col("era_rank") <= max_rank)
-        return for_selections(best, "era", self._selections)
+        view = for_selections(best, "era", self._selections)
+        return in_reading_order("team_efficiency", view)
 
     def circuit_extremes(self, places: int = 15) -> DataFrame:
         """The circuits where pole matters most and least."""
-        return circuits.circuit_extremes(self._marts.table("winning_grid_by_circuit"), places)
+        view = circuits.circuit_extremes(self._marts.table("winning_grid_by_circuit"), places)
+        return in_reading_order("circuit_extremes", view)
 
     def winner_ages(self) -> DataFrame:
         """Winners' ages against the mean of the selection."""
-        return ages.age_baseline(self._marts.table("winner_age_trend"), self._selections)
+        view = ages.age_baseline(self._marts.table("winner_age_trend"), self._selections)
+        return in_reading_order("winner_age_trend", view)
 
     def team_leaderboard(self) -> DataFrame:
         """The season's top fifteen, ten and eight teams."""
-        return teams.team_leaderboard(self._seasonal("season_summary"))
+        view = teams.team_leaderboard(self._seasonal("season_summary"))
+        return in_reading_order("team_leaderboard", view)
 
     def _seasonal(self, mart: str) -> DataFrame:
         rows = self._marts.table(mart)

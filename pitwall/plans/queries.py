@@ -13,18 +13,34 @@ from pitwall.operators.shaping import conform_columns, summarise
 from pitwall.plans import exploration, reports
 from pitwall.plans.corrections import correction_outcome, merge_corrections
 from pitwall.plans.ingest import EXTRACT_REPORT, ingest
-from pitwall.plans.load import LoadOptions, load_deliveries, load_warehouse, logged_run
-from pitwall.plans.publish import publish_star, result_sheet
+from pitwall.plans.load import (
+    LoadOptions,
+    load_deliveries,
+    load_lines,
+    load_warehouse,
+    logged_run,
+    upsert_outcomes,
+)
+from pitwall.plans.publish import (
+    database_star,
+    deploy_star,
+    publish_star,
+    result_sheet,
+    upsert_corrections,
+)
 from pitwall.quality.raw_checks import OrphanError, missing_parents
 from pitwall.scratch import materialize
 from pitwall.sources.deliveries import Deliveries
 from pitwall.sources.extract import open_sources
 from pitwall.sources.jdbc import Database
-from pitwall.sources.lines import read_lines
+from pitwall.sources.lines import read_archive, read_lines
 from pitwall.sources.store import Store
 from pitwall.vocabulary import EXTENDED_STATUS_RULES
 from pitwall.warehouse.build import keyed_star, store_warehouse
+from pitwall.warehouse.catalog import publish_catalog
+from pitwall.warehouse.relational import create_schema, describe_schema
 from pitwall.warehouse.schema import DIM_TEAM, FACT_COLUMNS, FACT_MEASURES, OPTIONAL_SOURCES
+from pitwall.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +88,28 @@ def warehouse_upsert_load(
     return conform_columns(star.join(star.facts, "category"), f"{FACT_COLUMNS}, category string")
 
 
+def upsert_load_over_filled_warehouse(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    loaded_at: datetime = datetime(2025, 1, 1),
+    revised_at: datetime = datetime(2025, 5, 1),
+) -> DataFrame:
+    """Load the deliveries, then their partial revision, and tell what became of every fact.
+
+    Surrogate keys shift with the revised dimensions. Facts that were not sent again follow them, or
+    are set aside if one of their dimension rows was withdrawn.
+    """
+    store = Store(spark, location)
+    revision = read_archive(spark, f"{folder}/csv_revision_lines.parquet")
+    for lines, stamp in ((read_lines(spark, folder), loaded_at), (revision, revised_at)):
+        options = LoadOptions(upsert=True, rules=EXTENDED_STATUS_RULES, loaded_at=stamp)
+        load_lines(lines, store, options)
+    return conform_columns(
+        upsert_outcomes(store.snapshot()), f"{FACT_COLUMNS}, loaded_at timestamp_ntz, outcome string"
+    ).drop("season")
+
+
 def load_without_optional_sources(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
@@ -122,8 +160,7 @@ def relational_publish(spark: SparkSession, folder: str, runs: int = 2) -> DataF
 
     It is published twice by default, which proves that a run replaces the rows of the one before.
     """
-    star = keyed_star(open_sources(spark, folder))
-    star, database = star.with_facts(materialize(star.facts)), Database.from_environment(spark)
+    star, database = _publishable_star(spark, folder), Database.from_environment(spark)
     *_, published = (publish_star(star, database) for _ in range(runs))
     return conform_columns(
         result_sheet(published),
@@ -133,6 +170,47 @@ def relational_publish(spark: SparkSession, folder: str, runs: int = 2) -> DataF
     )
 
 
+def relational_upsert(
+    spark: SparkSession,
+    folder: str,
+    loaded_at: datetime = datetime(2025, 1, 1),
+    merged_at: datetime = datetime(2025, 5, 1),
+) -> DataFrame:
+    """Publish the star, upsert the corrections inside the database, and read all its facts back."""
+    sources, database = open_sources(spark, folder), Database.from_environment(spark)
+    publish_star(_publishable_star(spark, folder, loaded_at), database)
+    updates, pit_stops = sources["result_updates"], sources.optional("pit_stops")
+    upsert_corrections(database, updates, sources["races"], pit_stops, merged_at)
+    star = database_star(database).with_natural_ids()
+    return conform_columns(
+        materialize(star.join(star.facts, "category")),
+        "race_id bigint, driver_id bigint, team_id bigint, circuit_id bigint, category string, "
+        f"{FACT_MEASURES}, loaded_at timestamp_ntz",
+    )
+
+
+def relational_schema_deploy(
+    spark: SparkSession, folder: str, schema: str = "racing", location: str | None = None
+) -> DataFrame:
+    """Create and fill database tables with declared types and keys, and list their columns.
+
+    The rows that those tables would refuse are stored at ``location``.
+    """
+    database = Database.from_environment(spark)
+    deploy_star(_publishable_star(spark, folder), database, schema, Store(spark, location))
+    # Creation is part of every deployment, so the list shows what a repeat of it leaves.
+    create_schema(database, schema)
+    return describe_schema(database, schema)
+
+
+def published_report_book(
+    spark: SparkSession, folder: str, season: int = 2023, location: str | None = None
+) -> DataFrame:
+    """Publish the catalog tables, and from those alone list the five reports in reading order."""
+    namespace = publish_catalog(keyed_star(open_sources(spark, folder)))
+    return reports.write_report_book(namespace, season, Store(spark, location))
+
+
 def profiling_run(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store every profile of the raw tables at ``location``, and return the headline findings."""
     sources = open_sources(spark, folder, all_columns=True)
@@ -160,3 +238,20 @@ def dashboard_marts_refresh(
     warehouse = Store(spark, location)
     store_warehouse(open_sources(spark, folder), warehouse)
     return reports.refresh_marts(warehouse, Store(spark, mart_location))
+
+
+def corrections_to_marts(
+    spark: SparkSession, folder: str, location: str | None = None, mart_location: str | None = None
+) -> DataFrame:
+    """Store warehouse and marts, carry the corrections through, and list the teams that they move."""
+    sources = open_sources(spark, folder)
+    warehouse, marts = Store(spark, location), Store(spark, mart_location)
+    store_warehouse(sources, warehouse)
+    reports.store_reports(warehouse, marts, reports.DASHBOARD_MARTS)
+    updates, pit_stops = sources["result_updates"], sources.optional("pit_stops")
+    return reports.correct_marts(warehouse, marts, updates, pit_stops)
+
+
+def _publishable_star(spark: SparkSession, folder: str, loaded_at: datetime | None = None) -> Star:
+    star = keyed_star(open_sources(spark, folder), loaded_at)
+    return star.with_facts(materialize(star.facts))

@@ -6,18 +6,30 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitwall.analytics import ages, championship, circuits, overview, strategy, teams
+from pitwall.analytics.ordering import READING_ORDERS
+from pitwall.operators.joins import keep_members
+from pitwall.operators.ranking import rank_within, sort_rows
 from pitwall.operators.shaping import stack_reports, summarise
+from pitwall.plans.corrections import merge_corrections
 from pitwall.session import in_parallel
 from pitwall.sources.store import Snapshot, Store
+from pitwall.warehouse.catalog import catalog_star
+from pitwall.warehouse.schema import DIM_RACE
 from pitwall.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 
+TEAM_CHANGES = "team_championship_changes"
+
 
 class Report(NamedTuple):
-    """How to build a report, the column whose sum fingerprints it, and its folder layout."""
+    """How to build a report, the column whose sum fingerprints it, and its folder layout.
+
+    A report in season folders gets each season from that season's facts alone.
+    """
 
     build: Callable[[Star], DataFrame]
     control: str
@@ -32,7 +44,7 @@ DASHBOARD_MARTS = {
         "total_points",
         partition_by=("season",),
     ),
-    "pit_stop_detail": Report(strategy.pit_stop_detail, "pit_stops"),
+    "pit_stop_detail": Report(strategy.pit_stop_detail, "pit_stops", partition_by=("season",)),
     "strategy_by_era": Report(strategy.strategy_by_era, "entries"),
     "team_efficiency": Report(partial(teams.team_efficiency, max_rank=None), "entries"),
     "winning_grid_by_circuit": Report(
@@ -41,6 +53,14 @@ DASHBOARD_MARTS = {
     "winner_age_trend": Report(ages.winner_age_trend, "wins"),
     "season_summary": Report(teams.season_summary, "points", partition_by=("season",)),
 }
+# The label, detail and value by which the index of a report book lists each row.
+_BOOK_INDEX = {
+    "standings_progression": ("driver", "race_name", "total_points"),
+    "team_efficiency": ("team", "era", "pct_finished"),
+    "winning_grid_by_circuit": ("circuit", "country", "median_grid"),
+    "winner_age_trend": ("string(season)", "era", "avg_age"),
+    "season_summary": ("team", "era", "points"),
+}
 
 
 def standard_reports(season: int) -> dict[str, Report]:
@@ -68,6 +88,57 @@ def refresh_marts(warehouse: Store, marts: Store) -> DataFrame:
     return _control_totals(stored, DASHBOARD_MARTS, "mart")
 
 
+def write_report_book(namespace: str, season: int, output: Store) -> DataFrame:
+    """Store the ``standard_reports`` of a published namespace, each row with its ``position``.
+
+    Only the six catalog tables are read. Returns the book's index, one row per row of a report.
+    """
+    star = catalog_star(output.spark, namespace).with_natural_ids()
+    reports, change = standard_reports(season), output.begin()
+
+    def store(name: str) -> None:
+        numbered = rank_within(reports[name].build(star), [], READING_ORDERS[name], [], "position")
+        change.replace(name, numbered, sort_by=["position"])
+
+    in_parallel(output.spark, store, reports)
+    book = change.commit()
+    chapters = {
+        name: book.table(name)
+        .selectExpr(str(chapter), "bigint(position)", *_BOOK_INDEX[name])
+        .toDF("chapter", "position", "label", "detail", "value")
+        for chapter, name in enumerate(reports)
+    }
+    return sort_rows(stack_reports(chapters, "report"), ["chapter", "position"]).drop("chapter")
+
+
+def correct_marts(
+    warehouse: Store, marts: Store, updates: DataFrame, pit_stops: DataFrame | None = None
+) -> DataFrame:
+    """Merge corrections into the warehouse, and bring marts that were current up to date again.
+
+    Marts in season folders are rebuilt only for the seasons of the updates. ``TEAM_CHANGES`` is
+    stored with them, and returned. If the job stops half-way, it is run again with the same updates.
+    """
+    star = merge_corrections(warehouse, updates, pit_stops)
+    races = keep_members(star.table(DIM_RACE.name), updates, ["race_id"])
+    seasons = [row.season for row in races.select("season").dropna().distinct().collect()]
+    touched = star.with_facts(star.facts.where(F.col("season").isin(seasons)))
+    before, change = marts.snapshot(), marts.begin()
+
+    def update(name: str) -> None:
+        mart = DASHBOARD_MARTS[name]
+        if mart.partition_by:
+            change.replace_partitions(name, mart.build(touched), seasons)
+        else:
+            change.replace(name, mart.build(star))
+
+    in_parallel(marts.spark, update, DASHBOARD_MARTS)
+    sides = {"before": before.table("season_summary"), "after": change.table("season_summary")}
+    both = stack_reports(sides, "side").where(F.col("season").isin(seasons))
+    change.replace(TEAM_CHANGES, _team_changes(both))
+    return change.commit().table(TEAM_CHANGES)
+
+
 def store_reports(warehouse: Store, output: Store, reports: Mapping[str, Report]) -> Snapshot:
     """Compute reports side by side and publish them in one commit. The warehouse is only read."""
     snapshot = warehouse.snapshot()
@@ -83,6 +154,19 @@ def store_reports(warehouse: Store, output: Store, reports: Mapping[str, Report]
     return change.commit()
 
 
+def _team_changes(both: DataFrame) -> DataFrame:
+    key, figures = ["season", "team", "era"], ("entries", "points", "wins", "standing")
+    columns = {
+        f"{figure}_{side}": f"max({figure}) FILTER (WHERE side = '{side}')"
+        for figure in figures
+        for side in ("before", "after")
+    }
+    differs = " OR ".join(f"NOT {figure}_before <=> {figure}_after" for figure in figures)
+    change = """CASE WHEN entries_before IS NULL THEN 'added'
+        WHEN entries_after IS NULL THEN 'removed' ELSE 'changed' END AS change"""
+    return summarise(both, key, **columns).where(differs).selectExpr(*key, change, *columns)
+
+
 def _control_totals(stored: Snapshot, reports: Mapping[str, Report], label: str) -> DataFrame:
     totals = {
         name: summarise(

@@ -1,11 +1,13 @@
 """The warehouse for SQL users: catalog tables, session views and bound parameters."""
 
+import uuid
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators.shaping import literal_table, stack_reports, summarise
+from pitwall.scratch import scratch_path
 from pitwall.session import in_parallel
 from pitwall.warehouse.schema import DIMENSIONS, FACT, TABLES, ColumnSpec, TableSpec
 from pitwall.warehouse.star import Star
@@ -36,6 +38,25 @@ def load_catalog(spark: SparkSession, namespace: str, star: Star) -> None:
     load(FACT)
 
 
+def publish_catalog(star: Star, namespace: str | None = None, location: str | None = None) -> str:
+    """Create and load the catalog tables, and return their namespace, by default a throwaway one."""
+    spark = star.facts.sparkSession
+    namespace = namespace or f"pitwall_{uuid.uuid4().hex}"
+    create_warehouse(spark, namespace, location or scratch_path(spark, "catalog"))
+    load_catalog(spark, namespace, star)
+    return namespace
+
+
+def catalog_star(spark: SparkSession, namespace: str) -> Star:
+    """The six published tables of a namespace as they are now, whoever has changed them."""
+
+    def table(name: str) -> DataFrame:
+        spark.catalog.refreshTable(_name(namespace, name))
+        return spark.table(_name(namespace, name))
+
+    return Star(table)
+
+
 def catalog_inventory(spark: SparkSession, namespace: str) -> DataFrame:
     """Every column of every table of a namespace as the catalog has it, with the table's size."""
     listed = spark.sql(f"SHOW TABLES IN {_name(namespace)}").collect()

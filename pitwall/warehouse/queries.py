@@ -1,7 +1,6 @@
 """Warehouse tables computed straight from a folder of raw data."""
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +12,7 @@ from pitwall.vocabulary import MECHANICAL
 from pitwall.warehouse import catalog, cleaning
 from pitwall.warehouse.build import (
     keyed_dimension,
+    keyed_facts,
     keyed_star,
     open_star,
     report_status_categories,
@@ -74,7 +74,7 @@ def dim_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_result(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table: one row per driver and race, with surrogate keys and derived measures."""
-    return conform_columns(keyed_star(open_sources(spark, folder)).facts, FACT_COLUMNS)
+    return conform_columns(keyed_facts(open_sources(spark, folder)), FACT_COLUMNS)
 
 
 def fact_rejects(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -124,10 +124,8 @@ def warehouse_create_catalog(
 
     Without a namespace and a location, throwaway ones are used.
     """
-    namespace = namespace or f"pitwall_{uuid.uuid4().hex}"
     location = location or scratch_path(spark, "catalog")
-    catalog.create_warehouse(spark, namespace, location)
-    catalog.load_catalog(spark, namespace, keyed_star(open_sources(spark, folder)))
+    namespace = catalog.publish_catalog(keyed_star(open_sources(spark, folder)), namespace, location)
     # Creation is part of every deployment, so the inventory shows what a repeat of it leaves.
     catalog.create_warehouse(spark, namespace, location)
     return catalog.catalog_inventory(spark, namespace)

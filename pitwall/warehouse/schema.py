@@ -75,7 +75,7 @@ DIM_TEAM = _dimension(
     ColumnSpec("team_ref", "string", "Short name for use in links", max_length=50),
     ColumnSpec("name", "string", "Display name", required=True, max_length=100),
     ColumnSpec("nationality", "string", "Nationality as delivered", max_length=50),
-    ColumnSpec("era", "string", "Era of the median year of activity"),
+    ColumnSpec("era", "string", "Era of the median year of activity", max_length=50),
 )
 DIM_CIRCUIT = _dimension(
     "circuit",
@@ -97,14 +97,14 @@ DIM_RACE = _dimension(
     ColumnSpec("race_name", "string", "Display name", max_length=100),
     ColumnSpec("round", "int", "Place in the calendar of the season", small=True),
     ColumnSpec("season", "int", "Championship year", required=True, small=True),
-    ColumnSpec("era", "string", "Technical era of the year"),
+    ColumnSpec("era", "string", "Technical era of the year", max_length=50),
 )
 DIM_STATUS = _dimension(
     "status",
     "statuses",
     "The ways in which an entry can end",
     ColumnSpec("description", "string", "Text as delivered", required=True, max_length=100),
-    ColumnSpec("category", "string", "One of five analytical categories", required=True),
+    ColumnSpec("category", "string", "One of five categories", required=True, max_length=50),
 )
 DIMENSIONS = (DIM_DRIVER, DIM_TEAM, DIM_CIRCUIT, DIM_RACE, DIM_STATUS)
 

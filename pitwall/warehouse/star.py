@@ -7,7 +7,15 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from pitwall.operators.joins import lookup_join
-from pitwall.warehouse.schema import DIM_CIRCUIT, DIM_DRIVER, DIM_RACE, DIM_STATUS, DIM_TEAM, FACT
+from pitwall.warehouse.schema import (
+    DIM_CIRCUIT,
+    DIM_DRIVER,
+    DIM_RACE,
+    DIM_STATUS,
+    DIM_TEAM,
+    DIMENSIONS,
+    FACT,
+)
 
 Tables = Callable[[str], DataFrame]
 
@@ -47,6 +55,15 @@ class Star:
         """The same dimensions around other facts."""
         return Star(lambda name: facts if name == FACT.name else self.table(name), self.key_table)
 
+    def with_natural_ids(self) -> "Star":
+        """A published star, whose facts hold only surrogate keys, in the form that reports read."""
+        facts = self.facts
+        for dimension in DIMENSIONS:
+            restored = [dimension.natural_key, *(["round"] if dimension is DIM_RACE else [])]
+            ids = self.table(dimension.name).select(dimension.surrogate_key, *restored)
+            facts = lookup_join(facts, ids, dimension.surrogate_key)
+        return self.with_facts(facts)
+
     def facts_of(self, season: int | None) -> DataFrame:
         """The facts of one season, or with None those of all known seasons."""
         facts = self.facts

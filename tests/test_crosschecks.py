@@ -16,10 +16,12 @@ QUERIES = available_queries()
 STATED = sorted(QUERIES.keys() & {p.stem for p in Path(pitwall.__path__[0]).glob("*/sql/*.sql")})
 # Queries whose groups are cut into slices or tiles.
 SPLITTING = [
+    "circuit_overtaking",
     "complete_standings",
     "driver_momentum",
     "lap_table_keys",
     "pit_crew_speed",
+    "safety_car_periods",
     "season_summary",
     "standings_progression",
     "stint_pace",

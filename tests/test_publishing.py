@@ -1,15 +1,27 @@
 import uuid
+from datetime import datetime
 
 import pytest
 
-from pitwall.plans.publish import PublishError, publish_star
-from pitwall.sources.jdbc import Database
+from pitwall.analytics.ordering import in_reading_order
+from pitwall.plans.publish import (
+    LEFT_OUT,
+    database_star,
+    deploy_star,
+    publish_star,
+    upsert_corrections,
+)
+from pitwall.plans.reports import standard_reports, write_report_book
+from pitwall.quality.validation import validate
+from pitwall.sources.jdbc import Database, PublishError, Transaction
 from pitwall.sources.store import Store
 from pitwall.warehouse import catalog
 from pitwall.warehouse.build import store_warehouse
 from pitwall.warehouse.queries import FAILURES_BY_TEAM
+from pitwall.warehouse.relational import describe_schema
 from pitwall.warehouse.schema import TABLES
-from tests.archive import BLUE, RED, table
+from pitwall.warehouse.star import Star
+from tests.archive import ANA, BLUE, ENGINE, FINISHED, NOBODY, RED, UPDATE_COLUMNS, table
 from tests.support import rows
 
 
@@ -73,3 +85,72 @@ def test_sql_parameters_are_only_ever_values(star):
     # A made-up injection attempt.
     assert failures("x' OR '1' = '1'; DROP VIEW dim_team; --") == []
     assert failures("Abandono mecanico") == [("Blue", "Engine", 1, 1, 0)]
+
+
+def test_reports_and_checks_run_on_the_catalog_under_any_surrogate_keys(spark, season, star):
+    def renumbered(name):
+        keys = [column for column in star.table(name).columns if column.endswith("_sk")]
+        return star.table(name).withColumns({key: 100 - star.table(name)[key] for key in keys})
+
+    def failures():
+        found = validate(season, catalog.catalog_star(spark, namespace)).failures
+        return {(check.check_name, check.column_name, check.actual) for check in found}
+
+    namespace, book = catalog.publish_catalog(Star(renumbered)), Store(spark)
+    write_report_book(namespace, 2023, book)
+    for name in ("standings_progression", "season_summary"):
+        stored = book.snapshot().table(name).orderBy("position").drop("position").collect()
+        assert stored == in_reading_order(name, standard_reports(2023)[name].build(star)).collect()
+
+    sound = failures()
+    spark.sql(f"INSERT INTO {namespace}.fact_result (driver_sk, season) VALUES (7, 2023)")
+    assert failures() - sound >= {("foreign_key", "driver_sk", 1), ("not_null", "race_sk", 1)}
+
+
+def test_a_database_upsert_applies_whole_or_not_at_all(spark, season, star, database, monkeypatch):
+    def facts():
+        published = database_star(database).with_natural_ids().facts.where(f"driver_id = {ANA}")
+        return rows(published, "race_id", "team_id", "grid", "pit_stops", "loaded_at")
+
+    def merge_and_crash(session, sql):
+        changed = execute(session, sql)
+        if "MERGE" in sql:
+            raise ConnectionError("lost")
+        return changed
+
+    values = [
+        (2, 101, ANA, BLUE, None, 9, 0, ENGINE),
+        (1, 101, ANA, RED, 5, 5, 0, FINISHED),
+        (3, 103, ANA, RED, 4, 4, 0, FINISHED),
+        (4, 103, NOBODY, RED, 4, 4, 0, FINISHED),
+    ]
+    updates, may = table(spark, "result_updates", UPDATE_COLUMNS, values), datetime(2025, 5, 1)
+    publish_star(star, database)
+    before, execute = facts(), Transaction.execute
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Transaction, "execute", merge_and_crash)
+        upsert_corrections(database, updates, season["races"])
+    assert facts() == before
+    for merged_at in (may, None):
+        checks = upsert_corrections(database, updates, season["races"], merged_at=merged_at)
+        assert all(check.passed for check in checks)
+        assert facts() == [(101, BLUE, None, 2, before[0][-1]), before[1], (103, RED, 4, 0, may)]
+
+
+def test_a_declared_schema_takes_the_rows_that_fit_it(spark, star, database):
+    rejects = Store(spark)
+    for _ in range(2):
+        deploy_star(star, database, "racing", rejects)
+    described = {row[:2]: row[2:] for row in rows(describe_schema(database, "racing"))}
+    assert described.keys() == {(spec.name, name) for spec in TABLES for name in spec.column_names}
+    assert described["dim_team", "name"] == ("VARCHAR", True, 100, False, False, None, 1)
+    assert described["dim_race", "created_at"] == ("TIMESTAMP", False, None, True, False, None, 3)
+    assert described["fact_result", "laps"] == ("SMALLINT", True, None, True, False, None, 3)
+    assert described["fact_result", "race_sk"] == ("BIGINT", True, None, False, True, "dim_race", 3)
+    assert rows(rejects.snapshot().table(LEFT_OUT), "table_name", "row_id", "reasons") == [
+        ("dim_team", RED, "name too_long"),
+        ("dim_team", 3, "name not_null"),
+        *(("fact_result", result, "dim_team left out") for result in (1, 2, 4, 5, 7)),
+    ]
+    with pytest.raises(Exception, match="foreign key"), database.transaction() as session:
+        session.execute("DELETE FROM racing.dim_team")
