@@ -8,7 +8,8 @@
 4. A comparison is one matrix product over the full n-gram sets. It gives each member's number of
    links and a spanning forest of them, so its output is linear in the size of the blocks.
 
-Every pair of documents belongs to just one pair of blocks, so no link is counted twice.
+Every pair of documents belongs to just one pair of blocks, so no link is counted twice. To count
+links, all blocks of a large family of near copies must meet; to find just the classes, they need not.
 """
 
 import math
@@ -61,63 +62,142 @@ def shingles(text: bytes, n: int) -> np.ndarray:
     return grams[np.concatenate(([True], grams[1:] != grams[:-1]))]
 
 
-def jaccard_join(
-    docs: DataFrame,
-    n: int = 5,
-    threshold: float = 0.8,
-    recall: float = 0.999999,
-    max_hashes: int = 192,
-    block_docs: int = 256,
-    block_bytes: int = 2**20,
-) -> DataFrame:
-    """Link the documents whose sets of word ``n``-grams have a similarity of ``threshold`` or more.
+@dataclass(frozen=True)
+class JoinOptions:
+    """What counts as similar, and how the search is laid out.
+
+    n, threshold: two documents are linked if their sets of word n-grams are that similar or more.
+    recall: the chance of finding a pair right at the threshold. More similar ones are surer still.
+    max_hashes: the longest signature that may be used to reach it.
+    block_docs, block_bytes: a block holds about that many documents or bytes, whichever is less.
+    """
+
+    n: int = 5
+    threshold: float = 0.8
+    recall: float = 0.999999
+    max_hashes: int = 192
+    block_docs: int = 256
+    block_bytes: int = 2**20
+
 
-    A pair right at the threshold is found with probability ``recall``, a more similar one more
-    surely, and a less similar one never. Blocks hold about ``block_docs`` documents or
-    ``block_bytes`` of text, whichever is less.
+def jaccard_join(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
+    """Link all similar documents.
 
     Returns for each document ``doc_id``, ``class_id`` (the smallest id that chains of links reach),
     ``n_links`` (the other documents that it is similar to, copies included) and ``kept`` (whether it
     names its class).
 
-    A text of fewer than ``n`` words matches only texts with the same words, and null and blank texts
+    A text of fewer than n words matches only texts with the same words, and null and blank texts
     match each other. Null and repeated ids are treated as in ``identified``. Other columns are
     ignored, and no rows give no rows.
     """
-    signer = _Signer.create(n, *choose_bands(threshold, recall, max_hashes))
-    texts = encoded(identified(docs))
-    signed = stored(
-        map_rows(texts, signer, "doc_id bigint, content binary, size bigint, buckets array<bigint>")
-    )
-    groups = stored(
-        signed.groupBy("content").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    )
-    copies = groups.selectExpr("node AS doc_id", "copies")
-    entries = _shared_buckets(signed.join(copies, "doc_id", "left_semi"))
-    places = _file_in_blocks(entries, block_docs, block_bytes)
-    blocks = stored(
-        places.join(copies, "doc_id")
-        .join(texts, "doc_id")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("doc_id", "copies", "text")).alias("members"))
-    )
-    compared = (
-        _block_pairs(entries, places)
-        .join(blocks.toDF("one", "ours"), "one")
-        .join(blocks.toDF("other", "theirs"), "other")
-        .select("ours", "theirs")
-        .unionByName(blocks.selectExpr("members AS ours"), allowMissingColumns=True)
+    search = _Search(docs, options)
+    blocks, present = search.file_in_blocks(search.entries, search.texts)
+    links = search.compare(blocks, _meetings(present, present))
+    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+    classes = search.name_classes(_components(links)).join(totals, "node", "left")
+    return search.members(classes).selectExpr(
+        "doc_id", "class_id", "copies - 1 + coalesce(links, 0) AS n_links", "kept"
     )
-    verify = partial(_compare_blocks, n=n, threshold=threshold)
-    links = stored(map_rows(compared, verify, "node bigint, root bigint, links bigint"))
-    return signed.join(_classes(groups, links), "content").select(
-        "doc_id", "class_id", "n_links", (F.col("doc_id") == F.col("class_id")).alias("kept")
+
+
+def similarity_classes(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
+    """The result of ``jaccard_join`` without ``n_links``, in linear time for a family of any size.
+
+    At first, each block meets only one hub per bucket, which already connects most of a family. The
+    buckets with further blocks are then filed anew, each large class as a *clan* in blocks of its
+    own. A bucket's main clan meets all its other blocks, but not itself.
+    """
+    search = _Search(docs, options)
+    blocks, present = search.file_in_blocks(search.entries, search.texts)
+    hubs = stored(
+        present.groupBy("bucket").agg(F.min("block").alias("block"), F.count("*").alias("n"))
     )
+    components = _components(search.compare(blocks, _meetings(hubs, present)))
+
+    large = components.groupBy("component").count().where(F.col("count") > options.block_docs)
+    clans = attach(components, large, ["component"], "left_semi").toDF("doc_id", "clan")
+    unfinished = search.entries.join(hubs.where("n > 2"), "bucket", "left_semi")
+    unfinished = stored(unfinished.drop("clan").join(clans, "doc_id", "left"))
+    blocks, present = search.file_in_blocks(unfinished, blocks.select(F.inline("members")))
+    main = unfinished.groupBy("bucket").agg(F.mode("clan", True).alias("clan")).dropna()
+    strangers = attach(present, main, ["bucket", "clan"], "left_anti")
+    links = search.compare(blocks, _meetings(strangers, present)).select("node", "root")
+    components = _components(links.union(components))
+    return search.members(search.name_classes(components)).select("doc_id", "class_id", "kept")
+
 
+def drop_near_copies(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
+    """The first row of each class of similar documents, with all its columns."""
+    return pick(docs, similarity_classes(docs, options).where("kept"))
 
-def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """The first row of each class of ``jaccard_join``, with all its columns."""
-    return pick(docs, jaccard_join(docs, **options).where("kept"))
+
+class _Search:
+    """A corpus that is signed and bucketed.
+
+    ``entries`` has a row for each representative and bucket that it shares with another, and
+    ``texts`` the representatives with their number of ``copies``.
+    """
+
+    def __init__(self, docs: DataFrame, options: JoinOptions):
+        self._options = options
+        bands, rows = choose_bands(options.threshold, options.recall, options.max_hashes)
+        texts = encoded(identified(docs))
+        columns = "doc_id bigint, content binary, size bigint, buckets array<bigint>"
+        self._signed = stored(map_rows(texts, _Signer.create(options.n, bands, rows), columns))
+        self._groups = stored(
+            self._signed.groupBy("content").agg(
+                F.min("doc_id").alias("node"), F.count("*").alias("copies")
+            )
+        )
+        copies = self._groups.selectExpr("node AS doc_id", "copies")
+        self.texts = copies.join(texts, "doc_id")
+
+        entries = self._signed.join(copies, "doc_id", "left_semi").selectExpr(
+            "doc_id", "size", "bigint(NULL) AS clan", "explode(buckets) AS bucket"
+        )
+        crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+        self.entries = stored(attach(entries, crowds, ["bucket"], "inner"))
+
+    def file_in_blocks(self, entries: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``members`` of each ``block``, and the blocks that are present in each bucket."""
+        largest = F.max(F.struct("crowd", "bucket"))["bucket"]
+        homes = entries.groupBy("doc_id", "size", "clan").agg(
+            F.coalesce("clan", largest).alias("home")
+        )
+        load = F.greatest(
+            F.count("*") / self._options.block_docs, F.sum("size") / self._options.block_bytes
+        )
+        parts = homes.groupBy("home").agg(F.ceil(load).alias("parts"))
+        block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts"))
+        places = stored(attach(homes, parts, ["home"]).select("doc_id", block.alias("block")))
+        members = F.collect_list(F.struct("doc_id", "copies", "text")).alias("members")
+        return (
+            stored(places.join(texts, "doc_id").groupBy("block").agg(members)),
+            entries.join(places, "doc_id").select("bucket", "block", "clan").distinct(),
+        )
+
+    def compare(self, blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+        """The links inside each block and between the blocks that meet."""
+        compared = (
+            meetings.join(blocks.toDF("one", "ours"), "one")
+            .join(blocks.toDF("other", "theirs"), "other")
+            .select("ours", "theirs")
+            .unionByName(blocks.selectExpr("members AS ours"), allowMissingColumns=True)
+        )
+        verify = partial(_compare_blocks, n=self._options.n, threshold=self._options.threshold)
+        return stored(map_rows(compared, verify, "node bigint, root bigint, links bigint"))
+
+    def name_classes(self, components: DataFrame) -> DataFrame:
+        """Each representative ``node`` with its ``copies`` and ``class_id``."""
+        names = components.groupBy("component").agg(F.min("node").alias("smallest"))
+        named = self._groups.join(attach(components, names, ["component"]), "node", "left")
+        return named.withColumn("class_id", F.coalesce("smallest", "node"))
+
+    def members(self, classes: DataFrame) -> DataFrame:
+        """Each document with the columns of its representative, and whether it is ``kept``."""
+        joined = self._signed.join(classes, "content")
+        return joined.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
 @dataclass(frozen=True)
@@ -148,26 +228,16 @@ class _Signer:
         yield doc_id, xxh3_128_digest(grams.tobytes()), len(text), buckets.view(np.int64)
 
 
-def _shared_buckets(representatives: DataFrame) -> DataFrame:
-    entries = representatives.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return stored(attach(entries, crowds, ["bucket"], "inner"))
-
-
-def _file_in_blocks(entries: DataFrame, block_docs: int, block_bytes: int) -> DataFrame:
-    home = F.max(F.struct("crowd", "bucket"))["bucket"]
-    homes = entries.groupBy("doc_id", "size").agg(home.alias("home"))
-    load = F.greatest(F.count("*") / block_docs, F.sum("size") / block_bytes)
-    parts = homes.groupBy("home").agg(F.ceil(load).alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts"))
-    return stored(attach(homes, parts, ["home"]).select("doc_id", block.alias("block")))
+def _meetings(some: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct pairs of different blocks, one from each table, that share a bucket."""
+    pairs = some.selectExpr("bucket", "block AS a").join(
+        others.selectExpr("bucket", "block AS b"), "bucket"
+    )
+    return pairs.where("a != b").selectExpr("least(a, b) one", "greatest(a, b) other").distinct()
 
 
-def _block_pairs(entries: DataFrame, places: DataFrame) -> DataFrame:
-    """The distinct pairs of different blocks, ``one`` and ``other``, that meet in some bucket."""
-    present = entries.join(places, "doc_id").select("bucket", "block").distinct()
-    pairs = present.toDF("bucket", "one").join(present.toDF("bucket", "other"), "bucket")
-    return pairs.where("one < other").select("one", "other").distinct()
+def _components(links: DataFrame) -> DataFrame:
+    return stored(connected_components(links.selectExpr("node AS a", "root AS b")))
 
 
 def _compare_blocks(
@@ -214,19 +284,3 @@ def _intersections(sets: list[np.ndarray], left: slice, right: slice) -> np.ndar
         holds[owners[part], columns[part] - first] = 1
         common += holds[left] @ holds[right].T
     return common
-
-
-def _classes(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``class_id`` and ``n_links`` for each ``content``."""
-    components = stored(connected_components(links.selectExpr("node AS a", "root AS b")))
-    names = components.groupBy("component").agg(F.min("node").alias("smallest"))
-    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-    return (
-        groups.join(attach(components, names, ["component"]), "node", "left")
-        .join(totals, "node", "left")
-        .selectExpr(
-            "content",
-            "coalesce(smallest, node) AS class_id",
-            "copies - 1 + coalesce(links, 0) AS n_links",
-        )
-    )

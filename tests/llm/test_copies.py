@@ -8,13 +8,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pitwall.llm import exact_dedup
+from pitwall.llm import jaccard_join as join_module
 from pitwall.llm.exact_dedup import build_index, find_copies, find_copies_in_history
-from pitwall.llm.jaccard_join import choose_bands, jaccard_join
+from pitwall.llm.jaccard_join import JoinOptions, choose_bands, jaccard_join, similarity_classes
 from pitwall.llm.perfect_hash import PerfectHash
 from tests.llm.corpus import ODD_TEXTS, corpus, edited, numbered, prose
 from tests.support import rows
 
 COPIES = numbered([*ODD_TEXTS * 2, "One", "one ", *["hot"] * 60, *(str(n % 70) for n in range(100))])
+TINY_BLOCKS = JoinOptions(block_docs=4, block_bytes=2000)
 CHAIN = prose("chain", 400).split()
 NEAR_COPIES = numbered(
     [
@@ -81,7 +83,7 @@ def test_a_saved_index_judges_later_documents(spark, tmp_path):
     ]
 
 
-def similarity_classes(texts):
+def linked_groups(texts):
     grams = {}
     for doc_id, text in texts.items():
         words = tuple((text or "").encode().split())
@@ -98,10 +100,29 @@ def similarity_classes(texts):
     return [(one, classes[one], len(near[one]) - 1, one == classes[one]) for one in sorted(texts)]
 
 
-@pytest.mark.parametrize("blocks", [{}, {"block_docs": 4, "block_bytes": 2000}])
-def test_the_join_finds_and_counts_every_link(spark, blocks):
-    found = jaccard_join(corpus(spark, NEAR_COPIES), **blocks)
-    assert rows(found) == similarity_classes(NEAR_COPIES)
+@pytest.mark.parametrize("options", [JoinOptions(), TINY_BLOCKS])
+def test_the_join_finds_and_counts_every_link(spark, options):
+    assert rows(jaccard_join(corpus(spark, NEAR_COPIES), options)) == linked_groups(NEAR_COPIES)
+
+
+def test_classes_alone_lose_no_link(spark):
+    expected = [(doc_id, class_id, kept) for doc_id, class_id, _, kept in linked_groups(NEAR_COPIES)]
+    assert rows(similarity_classes(corpus(spark, NEAR_COPIES), TINY_BLOCKS)) == expected
+
+
+def test_the_class_of_a_large_family_takes_few_comparisons(spark, monkeypatch):
+    meetings, pairs = join_module._meetings, []
+
+    def spy(*tables):
+        pairs.append(meetings(*tables))
+        return pairs[-1]
+
+    monkeypatch.setattr(join_module, "_meetings", spy)
+    family = {n: f"{prose('family', 60)} number{n}" for n in range(800)}
+    found = similarity_classes(corpus(spark, family), TINY_BLOCKS)
+    assert rows(found.groupBy("class_id").count()) == [(0, 800)]
+    # Its 200 blocks would make nearly 20,000 pairs.
+    assert sum(table.count() for table in pairs) < 1000
 
 
 def test_bands_reach_the_target_recall_within_the_hashes():
