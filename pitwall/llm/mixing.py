@@ -50,8 +50,8 @@ def mix_sources(
         raise ValueError("share must not be negative, and max_epochs must be positive")
     merit = F.nanvl((prose_share() if quality is None else quality).cast("double"), F.lit(0.0))
     key = F.try_divide(-F.log(uniform(seed, "doc_id")), F.greatest(merit, F.lit(0.0)))
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
-    keyed = stored(identified(docs).select("doc_id", "source", size.alias("size"), key.alias("key")))
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size")
+    keyed = stored(identified(docs).select("doc_id", "source", size, key.alias("key")))
 
     sources = stored(keyed.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = stored(_targets(_weighted(sources, weights), share, max_epochs))
@@ -86,7 +86,9 @@ def _weighted(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataF
         raise ValueError("At least one weight is needed")
     turn = (F.col("place") - 1) % len(weights)
     weight = F.lit([float(weight) for weight in weights])[turn]
-    return surrogate_key(sources, ["source"], "place").withColumn("weight", weight).drop("place")
+    marked = sources.withColumn("unnamed", F.isnull("source"))
+    placed = surrogate_key(marked, ["unnamed", "source"], "place")
+    return placed.select(*sources.columns, weight.alias("weight"))
 
 
 def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
@@ -95,9 +97,8 @@ def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
     Sources reach their limits in the order of limit per weight. Supposing that just those before a
     given one are full gives a level that is never too high, and one such guess is right.
     """
-    sources = sources.withColumns(
-        {"limit": F.col("source_size") * float(max_epochs), "weight": F.expr("greatest(weight, 0d)")}
-    )
+    limit = F.col("source_size") * float(max_epochs)
+    sources = sources.withColumns({"limit": limit, "weight": F.greatest("weight", F.lit(0.0))})
     all_words, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     filled = with_running(
         sources.where("weight > 0").withColumn("full_at", F.try_divide("limit", "weight")),

@@ -50,11 +50,18 @@ def test_sources_come_near_their_reshared_targets(spark):
     )
 
 
+def test_weights_are_dealt_by_code_point_with_null_last(spark):
+    sources = ["B", "a", "\uffff", "\U0001f600", None]
+    docs = documents(spark, [(n, "one two three", source) for n, source in enumerate(sources)])
+    targets = [target for _, target in rows(mix_sources(docs, (5, 2, 1)), "doc_id", "target")]
+    assert targets == pytest.approx([5, 2, 1, 5, 2])
+
+
 def test_better_documents_are_drawn_in_proportion(spark):
     docs = documents(spark, [(n, "word", "web" if n < 6000 else "unwanted") for n in range(6100)])
     weights = spark.createDataFrame([("web", 1.0)], "source string, weight double")
     quality = F.expr("array(4, 1, NULL)[doc_id % 3]")
-    mix = mix_sources(docs, weights, share=500 / 6100, quality=quality).where("copies > 0").collect()
+    mix = mix_sources(docs, weights, 500 / 6100, quality=quality).where("copies > 0").collect()
     drawn = Counter(row.doc_id % 3 for row in mix)
     assert {row.source for row in mix} == {"web"}
     assert (drawn.total(), drawn[2]) == (500, 0)
