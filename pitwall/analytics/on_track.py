@@ -59,9 +59,8 @@ def safety_car_periods(
     )
     normal = Distribution(field, "field_x2", ["race_id"]).quantiles(middle=0.5)
     top, bottom = Fraction(str(slowdown)).as_integer_ratio()
-    slow = attach(field, normal.selectExpr("race_id", f"{doubled} AS normal_x4"), ["race_id"]).where(
-        f"{2 * bottom} * field_x2 > {top} * normal_x4"
-    )
+    judged = attach(field, normal.selectExpr("race_id", f"{doubled} AS normal_x4"), ["race_id"])
+    slow = judged.where(f"{2 * bottom} * field_x2 > {top} * normal_x4")
     stops = summarise(pit_stops.select(*LAP_KEY).distinct(), _RACE_LAP, stops="count(*)")
     numbered = rank_within(slow.join(stops, _RACE_LAP, "left"), ["race_id"], ["lap"], [], "nth")
     # Consecutive laps are the same distance from their numbers.
@@ -77,7 +76,7 @@ def safety_car_periods(
 
 
 def _laps_run(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Each car's position ``before`` and ``after`` the laps that neither follow nor end in a stop."""
+    """Positions ``before`` and ``after`` each lap that neither follows nor ends in a stop."""
     positions = lap_times.where("track_position > 0").selectExpr(
         *FACT_KEY,
         "stack(2, bigint(lap), NULL, track_position, lap + 1L, track_position, NULL) "
@@ -99,8 +98,8 @@ def _overtakes(runs: DataFrame) -> DataFrame:
     """Per race, the pairs of cars that swapped order within a lap, counted without listing them.
 
     Two different positions agree in their leading bits, and then the car behind has a 1. Among the
-    cars that share a prefix, in their order after the lap, each car that was ahead has therefore been
-    passed by just those before it that were behind.
+    cars that share a prefix, in their order after the lap, each car that was ahead has therefore
+    been passed by just those before it that were behind.
     """
     per_bit = runs.selectExpr(
         *LAP_KEY,
@@ -108,7 +107,11 @@ def _overtakes(runs: DataFrame) -> DataFrame:
         "before - leader AS gap",
         "explode(sequence(0, length(bin(span)) - 1)) AS bit",
     ).selectExpr(
-        *LAP_KEY, "after", "bit", "shiftright(gap, bit + 1) AS prefix", "bit_get(gap, bit) AS behind"
+        *LAP_KEY,
+        "after",
+        "bit",
+        "shiftright(gap, bit + 1) AS prefix",
+        "bit_get(gap, bit) AS behind",
     )
     counted = with_running(
         per_bit,

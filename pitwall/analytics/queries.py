@@ -208,7 +208,7 @@ def stint_pace(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def circuit_overtaking(spark: SparkSession, folder: str) -> DataFrame:
-    """Where cars can pass: overtakes per circuit and era, without those by stops and retirements."""
+    """Where cars can pass: overtakes per circuit and era, stops and retirements aside."""
     sources = open_sources(spark, folder)
     timings = sources["lap_times"], sources.or_empty("pit_stops")
     return on_track.circuit_overtaking(*timings, sources["races"])

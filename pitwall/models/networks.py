@@ -43,7 +43,8 @@ def _teammate_counts(seats: DataFrame) -> DataFrame:
     homes = materialize(largest.select("proxy", "home.*"))
     away = places.join(homes, [*LINEUP, "proxy"], "left_anti").drop("people")
     members = places.withColumnRenamed("proxy", "other")
-    met = join_in_tiles(away, members, LINEUP, "crowd").select("proxy", "other", "people").distinct()
+    pairs = join_in_tiles(away, members, LINEUP, "crowd")
+    met = pairs.select("proxy", "other", "people").distinct()
     only_away = attach(attach(met, homes, ["proxy"]), members, [*LINEUP, "other"], "left_anti")
     tallies = union_all(
         rows.selectExpr("proxy", f"{count} AS n")

@@ -51,7 +51,7 @@ class Backtest(NamedTuple):
 
 
 def driver_profiles(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Each timed driver's ``profile``: ``hard`` on tyres, ``gentle``, or ``unknown`` without a trend.
+    """Each timed driver's ``profile``: ``hard`` on tyres, ``gentle`` or ``unknown``.
 
     A stint is fading if it loses pace faster than the median one, and hard drivers spend most of
     their laps in those. So a short stint says little, and one stoppage cannot decide it.
@@ -94,11 +94,11 @@ def planned_stops(star: Star, pit_stops: DataFrame, profiles: DataFrame) -> Data
 def recommend_strategies(stops: DataFrame) -> DataFrame:
     """For every ``SITUATION`` at the circuits of ``planned_stops``: the best stops and their laps.
 
-    A situation's ``expected_gain`` is shrunk towards what its era and its kind of entrant each add to
-    the circuit's figure for that many stops, and that towards the figure of all circuits. So a lucky
-    handful of races cannot carry a strategy. ``margin`` is the lead over the next best strategy tried
-    at the circuit. The laps are the mean points of the race at which the stops fell, shrunk alike,
-    with successful races weighing more.
+    A situation's ``expected_gain`` is shrunk towards what its era and its kind of entrant each add
+    to the circuit's figure for that many stops, and that towards the figure of all circuits. So a
+    lucky handful of races cannot carry a strategy. ``margin`` is the lead over the next best
+    strategy tried at the circuit. The laps are the mean points of the race at which the stops fell,
+    shrunk alike, with successful races weighing more.
     """
     plans = summarise(
         _advised_stops(stops),
@@ -123,8 +123,9 @@ def backtest(
 ) -> Backtest:
     """Learn profiles, baselines and advice from the earlier seasons alone, and score the later ones.
 
-    An entry ``followed`` the advice if it made the advised number of stops. Of those, ``laps_off`` is
-    the mean distance from the advised laps, and they were ``on_time`` within ``leeway_laps`` of each.
+    An entry ``followed`` the advice if it made the advised number of stops. Of those, ``laps_off``
+    is the mean distance from the advised laps, and they were ``on_time`` within ``leeway_laps`` of
+    each.
     """
     is_training = F.col("season") <= last_training_season
     earlier_races = star.key_table(DIM_RACE.name).where(is_training).select("race_id")

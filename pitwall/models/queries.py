@@ -64,7 +64,7 @@ def pit_strategy_recommendation(spark: SparkSession, folder: str) -> DataFrame:
 def pit_strategy_backtest(
     spark: SparkSession, folder: str, last_training_season: int = 2014
 ) -> DataFrame:
-    """Whether later entries gained places by the number and the laps of stops advised before them."""
+    """Whether later entries gained places by the stops and laps that earlier seasons advise."""
     sources = open_sources(spark, folder)
     timings = sources.or_empty("lap_times"), sources["pit_stops"]
     return pit_strategy.backtest(source_star(sources), *timings, last_training_season).scores

@@ -43,7 +43,7 @@ def driver_strength_rating(star: Star, damping: float = 0.85) -> Solution:
 
 
 def _pooled_votes(seats: DataFrame) -> DataFrame:
-    """Exactly the votes of all duels, in a row per car and bit of its place instead of one per pair.
+    """Exactly the votes of all duels, in a row per car and bit of its place, not one per pair.
 
     Two different places agree in their leading bits, and then the worse has a 1 where the better
     has a 0. So among the cars whose places share a prefix, all that go on with 1 were beaten by

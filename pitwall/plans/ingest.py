@@ -48,9 +48,9 @@ def ingest(lines: DataFrame, store: Store, sources: Iterable[str] = tuple(LAYOUT
 def merge_drivers(lines: DataFrame, store: Store, archived: bool = False) -> DataFrame:
     """Merge new deliveries' driver files into one stored, current row per driver.
 
-    The last record supplies all attributes, nulls included. Records go by the name of their delivery
-    and then by line, whenever and from wherever they arrive; ``archived`` ones go by their lasting
-    line ids alone. Deliveries that were merged before are skipped.
+    The last record supplies all attributes, nulls included. Records go by the name of their
+    delivery and then by line, whenever and from wherever they arrive; ``archived`` ones go by their
+    lasting line ids alone. Deliveries that were merged before are skipped.
     """
     change = store.begin()
     if MERGED_DELIVERIES in change:

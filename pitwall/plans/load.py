@@ -127,7 +127,7 @@ def load_warehouse(
 
 
 def upsert_outcomes(stored: Snapshot) -> DataFrame:
-    """The stored and the orphaned facts after an upsert over a filled warehouse, with ``outcome``."""
+    """Stored and orphaned facts after an upsert over a filled warehouse, with ``outcome``."""
     facts = stored.table(FACT.name)
     present = facts.join(stored.table(UPSERTED_KEYS), FACT_KEY, "left").fillna({"outcome": "kept"})
     removed = stored.table(ORPHANED_FACTS).join(facts, FACT_KEY, "left_anti")
@@ -173,4 +173,5 @@ def _stage_upsert(change: Change, dimensions: Star, facts: DataFrame) -> None:
     if count := orphaned.count():
         log.warning("Moved %d unresolvable facts to %s", count, ORPHANED_FACTS)
     unkeyed = orphaned.drop(*(dimension.surrogate_key for dimension in DIMENSIONS))
-    change.append(ORPHANED_FACTS, unkeyed.withColumn("removed_in_version", F.lit(change.version + 1)))
+    version = F.lit(change.version + 1)
+    change.append(ORPHANED_FACTS, unkeyed.withColumn("removed_in_version", version))

@@ -105,9 +105,8 @@ def upsert_load_over_filled_warehouse(
     for lines, stamp in ((read_lines(spark, folder), loaded_at), (revision, revised_at)):
         options = LoadOptions(upsert=True, rules=EXTENDED_STATUS_RULES, loaded_at=stamp)
         load_lines(lines, store, options)
-    return conform_columns(
-        upsert_outcomes(store.snapshot()), f"{FACT_COLUMNS}, loaded_at timestamp_ntz, outcome string"
-    ).drop("season")
+    columns = f"{FACT_COLUMNS}, loaded_at timestamp_ntz, outcome string"
+    return conform_columns(upsert_outcomes(store.snapshot()), columns).drop("season")
 
 
 def load_without_optional_sources(
@@ -243,7 +242,7 @@ def dashboard_marts_refresh(
 def corrections_to_marts(
     spark: SparkSession, folder: str, location: str | None = None, mart_location: str | None = None
 ) -> DataFrame:
-    """Store warehouse and marts, carry the corrections through, and list the teams that they move."""
+    """Store warehouse and marts, carry the corrections through, and list the teams that move."""
     sources = open_sources(spark, folder)
     warehouse, marts = Store(spark, location), Store(spark, mart_location)
     store_warehouse(sources, warehouse)

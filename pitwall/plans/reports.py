@@ -117,7 +117,8 @@ def correct_marts(
     """Merge corrections into the warehouse, and bring marts that were current up to date again.
 
     Marts in season folders are rebuilt only for the seasons of the updates. ``TEAM_CHANGES`` is
-    stored with them, and returned. If the job stops half-way, it is run again with the same updates.
+    stored with them, and returned. If the job stops half-way, it is run again with the same
+    updates.
     """
     star = merge_corrections(warehouse, updates, pit_stops)
     races = keep_members(star.table(DIM_RACE.name), updates, ["race_id"])

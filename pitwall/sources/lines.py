@@ -89,8 +89,8 @@ def _list_files(
     spark: SparkSession, folder: Folder, below_root: tuple[str, ...] = ()
 ) -> Iterator[tuple[str, Folder, Entry]]:
     """Each file with its delivery's name and folder. An empty delivery has one nameless file."""
-    entries = folder.entries()
-    files = [entry for entry in entries if not entry.is_folder] if entries else [Entry("", False, 0)]
+    entries = folder.entries() or [Entry("", False, 0)]
+    files = [entry for entry in entries if not entry.is_folder]
     if below_root or any(file.name.endswith(".csv") for file in files):
         yield from (("/".join(below_root) or folder.name, folder, file) for file in files)
     for name in (entry.name for entry in entries if entry.is_folder):

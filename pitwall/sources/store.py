@@ -7,8 +7,8 @@ which paths make up each table. Readers follow the newest manifest. Nothing is e
     <location>/_versions/00000003.json
     <location>/fact_result/write=<id>/season=2023/part-....parquet
 
-A table is split into folders by a partition column, and into files by ranges of its sort key. A merge
-therefore opens only the folders of its batch, and rewrites only the files that hold its keys.
+A table is split into folders by a partition column, and into files by ranges of its sort key. A
+merge therefore opens only the folders of its batch, and rewrites only the files that hold its keys.
 
 A store takes one writer at a time; a second one fails at commit if it has been overtaken.
 """
@@ -67,7 +67,7 @@ class Snapshot:
         return self._own_columns(name, self._scan(name))
 
     def rows_near(self, name: str, batch: DataFrame) -> DataFrame:
-        """The rows in the partitions of a stored batch, and within its range of the first sort key."""
+        """The rows in a stored batch's partitions, and in its range of the first sort key."""
         return self._own_columns(name, self._narrow_down(name, batch)[0])
 
     def live_paths(self) -> list[str]:
@@ -161,8 +161,9 @@ class Change(Snapshot):
     ) -> None:
         """Replace the files that hold an incoming key by ``combine(their rows, incoming)``.
 
-        A key must not move between partitions. ``incoming`` is read repeatedly and should be stored.
-        If there is no table yet it becomes one, partitioned as given and sorted by the keys.
+        A key must not move between partitions. ``incoming`` is read repeatedly and should be
+        stored. If there is no table yet it becomes one, partitioned as given and sorted by the
+        keys.
         """
         if name not in self:
             self.replace(name, incoming, partition_by, keys)

@@ -60,5 +60,10 @@ def _combined(rows: DataFrame) -> DataFrame:
         best="min(best)",
         blocks="collect_list(struct(block, seen))",
     ).selectExpr(
-        *FACT_KEY, "laps", "~latest.reversed AS last_lap", "latest.track_position", "best.*", "blocks"
+        *FACT_KEY,
+        "laps",
+        "~latest.reversed AS last_lap",
+        "latest.track_position",
+        "best.*",
+        "blocks",
     )

@@ -41,8 +41,8 @@ def start_job(
     """Start ``apply(change, batch)`` on every micro-batch, and commit each change.
 
     The job runs every ``interval``, such as ``"1 minute"``, or else until nothing new is left. Its
-    checkpoint lives in the store. ``apply`` must ignore rows that it has had before: Spark replays a
-    batch after a crash, and every file if the checkpoint is lost.
+    checkpoint lives in the store. ``apply`` must ignore rows that it has had before: Spark replays
+    a batch after a crash, and every file if the checkpoint is lost.
     """
 
     def handle(batch: DataFrame, number: int) -> None:

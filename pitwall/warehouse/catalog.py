@@ -39,7 +39,7 @@ def load_catalog(spark: SparkSession, namespace: str, star: Star) -> None:
 
 
 def publish_catalog(star: Star, namespace: str | None = None, location: str | None = None) -> str:
-    """Create and load the catalog tables, and return their namespace, by default a throwaway one."""
+    """Create and load the tables, and return their namespace, by default a throwaway one."""
     spark = star.facts.sparkSession
     namespace = namespace or f"pitwall_{uuid.uuid4().hex}"
     create_warehouse(spark, namespace, location or scratch_path(spark, "catalog"))

@@ -125,7 +125,8 @@ def warehouse_create_catalog(
     Without a namespace and a location, throwaway ones are used.
     """
     location = location or scratch_path(spark, "catalog")
-    namespace = catalog.publish_catalog(keyed_star(open_sources(spark, folder)), namespace, location)
+    star = keyed_star(open_sources(spark, folder))
+    namespace = catalog.publish_catalog(star, namespace, location)
     # Creation is part of every deployment, so the inventory shows what a repeat of it leaves.
     catalog.create_warehouse(spark, namespace, location)
     return catalog.catalog_inventory(spark, namespace)
