@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-A stage takes the session, the documents that the stage before it kept, and the input folder. All but
-the last return the columns of ``documents``.
+A stage takes the session, the documents that the stage before it kept, and the input folder. All
+but the last return the columns of ``documents``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts keep the largest id. Rows without an id go, and a repeated id counts once."""
+    """Of identical texts keep the largest id. Null ids go, and a repeated id counts once."""
     return drop_copies(docs)
 
 
@@ -30,7 +30,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents, under their own ids, until each source has its share of the words."""
+    """Drop or repeat documents, under their own ids, until each source has its share."""
     return apply_mix(docs, mix_sources(docs, SOURCE_WEIGHTS))
 
 
