@@ -81,7 +81,7 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.
 
 
 def map_rows(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The rows that ``function(*values)`` yields for each row, exchanged with Spark through Arrow."""
+    """The rows that ``function(*values)`` yields for each row, exchanged through Arrow."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,12 @@
 """Exact deduplication against a minimal perfect hash of the texts seen so far.
 
 The index has one slot for each distinct SHA-256 digest of the history, holding the full digest and
-the id of the document that stays. A lookup is a hit if the digest in the slot is its own. Texts that
-the history lacks are grouped among themselves. No document is dropped before its bytes were compared
-with those of the one that stays.
+the id of the document that stays. A lookup is a hit if the digest in the slot is its own. Texts
+that the history lacks are grouped among themselves. No document is dropped before its bytes were
+compared with those of the one that stays.
 
-The index is a table of shards of bounded size, and is never broadcast. Copies collapse into a single
-lookup before the shuffle.
+The index is a table of shards of bounded size, and is never broadcast. Copies collapse into a
+single lookup before the shuffle.
 """
 
 import math
@@ -37,10 +37,10 @@ def build_index(history: DataFrame, shard_keys: int = SHARD_KEYS) -> DataFrame:
 def find_copies_in_history(docs: DataFrame, index: DataFrame, history: DataFrame) -> DataFrame:
     """Judge new documents against the ``index`` of a ``history``, and against each other.
 
-    A text of the history stays with its winner there, and a new one with its largest ``doc_id``.
-    An id must not name different documents in the two tables. The result is that of
-    ``find_copies``; ``group_size`` counts rows of ``docs``. If a winner was changed or removed after
-    it was indexed, its text counts as new.
+    A text of the history stays with its winner there, and a new one with its largest ``doc_id``. An
+    id must not name different documents in the two tables. The result is that of ``find_copies``;
+    ``group_size`` counts rows of ``docs``. If a winner was changed or removed after it was indexed,
+    its text counts as new.
     """
     texts = encoded(identified(docs))
     known = encoded(identified(history)).withColumn("in_history", F.lit(True))
@@ -125,7 +125,7 @@ def _probe_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
 
 
 def _verdicts(claims: DataFrame, texts: DataFrame, originals: DataFrame) -> DataFrame:
-    """Compare each supposed copy with its original. Those that differ are grouped by their bytes."""
+    """Compare each supposed copy with its original. Those that differ are grouped anew."""
     locator = [column for column in originals.columns if column != "text"]
     refuted = stored(
         claims.where("doc_id != keep_id OR in_history")

@@ -9,7 +9,8 @@
    links and a spanning forest of them, so its output is linear in the size of the blocks.
 
 Every pair of documents belongs to just one pair of blocks, so no link is counted twice. To count
-links, all blocks of a large family of near copies must meet; to find just the classes, they need not.
+links, all blocks of a large family of near copies must meet; to find just the classes, they need
+not.
 """
 
 import math
@@ -84,8 +85,8 @@ def jaccard_join(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataF
     """Link all similar documents.
 
     Returns for each document ``doc_id``, ``class_id`` (the smallest id that chains of links reach),
-    ``n_links`` (the other documents that it is similar to, copies included) and ``kept`` (whether it
-    names its class).
+    ``n_links`` (the other documents that it is similar to, copies included) and ``kept`` (whether
+    it names its class).
 
     A text of fewer than n words matches only texts with the same words, and null and blank texts
     match each other. Null and repeated ids are treated as in ``identified``. Other columns are

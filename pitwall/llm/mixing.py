@@ -4,7 +4,8 @@ A source that is due more than it has is taken in complete epochs first. What th
 budget is a weighted sample without replacement: each document draws an exponential key divided by
 its quality, and documents are taken in key order until their sizes add up to the budget.
 
-Prefix sums run in slices, so neither a large source nor a large number of sources meets in one task.
+Prefix sums run in slices, so neither a large source nor a large number of sources meets in one
+task.
 """
 
 from collections.abc import Sequence

@@ -33,13 +33,13 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenise each row, append ``end_id``, and cut the ids after every ``capacity`` of them.
 
-    ``tokenizer`` is the path of a ``tokenizers`` file, by default ``byte_bpe_50k.json`` in the folder
-    ``TOKENIZER_DIR``. Only the submitting machine needs it.
+    ``tokenizer`` is the path of a ``tokenizers`` file, by default ``byte_bpe_50k.json`` in the
+    folder ``TOKENIZER_DIR``. Only the submitting machine needs it.
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, as little-endian unsigned
-    32-bit integers. A null or empty text gives the end id alone. Every row is packed, also one with a
-    null or repeated id, since a mix repeats documents on purpose. Other columns are ignored, and no
-    rows give no rows.
+    32-bit integers. A null or empty text gives the end id alone. Every row is packed, also one with
+    a null or repeated id, since a mix repeats documents on purpose. Other columns are ignored, and
+    no rows give no rows.
     """
     path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     definition = path.read_text(encoding="utf-8")
@@ -66,7 +66,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, gap: float = 1e-4) -> D
 
     Pieces need ``doc_id``, ``start`` and a ``length`` of 1 to ``capacity``. Their other columns are
     kept, but for those that the two new ones replace. Pieces of equal length are placed in order of
-    id and start. ``gap`` is the share of sequences by which the linear program may miss its optimum.
+    id and start. ``gap`` is the share of sequences by which the linear program may miss its
+    optimum.
     """
     rows = pieces.drop("sequence_id", "offset")
     rows = stored(rows.select("length", "doc_id", "start", F.struct("*").alias("piece")))

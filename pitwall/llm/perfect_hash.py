@@ -1,7 +1,7 @@
 """A minimal perfect hash in levels of bit arrays (Limasset et al., 2017).
 
-Each level hashes the keys that are still unplaced into a bit array. A key that has its bit to itself
-is placed, and the others go on. A key's slot is the number of set bits before its own.
+Each level hashes the keys that are still unplaced into a bit array. A key that has its bit to
+itself is placed, and the others go on. A key's slot is the number of set bits before its own.
 """
 
 from collections.abc import Sequence

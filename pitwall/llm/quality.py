@@ -1,8 +1,8 @@
 """Quality rules as a short-circuit cascade, with built-in functions only.
 
 A sample shows what each rule costs and whom it rejects. The rules then run in one CASE expression,
-the best rejection per cost first, so a document never pays for the rules after the one it fails. The
-order decides only how much work is done, never whether a document is kept.
+the best rejection per cost first, so a document never pays for the rules after the one it fails.
+The order decides only how much work is done, never whether a document is kept.
 
 Each row is judged on its own text, without a shuffle, in time n log n for n words.
 """
@@ -54,8 +54,9 @@ def order_rules(
 ) -> list[Rule]:
     """The rules in their cheapest order, judged on a sample of about ``sample_size`` documents.
 
-    The next rule is always the one with the most rejections per work among the documents that passed
-    the earlier ones, so a rule gains nothing from repeating another. Ties go to the cheaper rule.
+    The next rule is always the one with the most rejections per work among the documents that
+    passed the earlier ones, so a rule gains nothing from repeating another. Ties go to the cheaper
+    rule.
     """
     sample = docs.select("text").sample(min(1.0, sample_size / max(docs.count(), 1)), seed)
 

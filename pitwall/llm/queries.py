@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words taken from each document when sources weigh 5, 2, 1 in turn, for 3 epochs at most."""
+    """The words taken from each document when sources weigh 5, 2, 1 in turn, up to 3 epochs."""
     return mix_sources(read_table(spark, folder), SOURCE_WEIGHTS)
 
 
@@ -42,7 +42,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page is allowed. Names are split into the words that the pages themselves use."""
+    """Whether each page is allowed. Names are split into the words of the pages themselves."""
     pages = read_table(spark, folder, "pages")
     prose = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
     judged = filter_urls(pages.select("page_id", "url"), count_words(prose), URL_RULES)
@@ -68,9 +68,9 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of 40 shards of near-equal bytes: each document's place and checksum."""
     checksum = F.crc32(text_or_empty())
-    return assign_shards(read_table(spark, folder), SHARDS, text_crc32=checksum).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    places = assign_shards(read_table(spark, folder), SHARDS, text_crc32=checksum)
+    law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return places.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

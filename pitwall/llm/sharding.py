@@ -36,14 +36,15 @@ def assign_shards(
 
     ``key`` is an integer column. By default it is a hash of the text, which shuffles the corpus and
     brings equal texts together. Documents of one key stay in one shard unless they fill more than
-    ``tolerance`` of it. A shard differs from the mean by about that share plus the largest document.
+    ``tolerance`` of it. A shard differs from the mean by about that share plus the largest
+    document.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes plus ``RECORD_OVERHEAD``), ``shard``, ``slot`` and the
     expressions in ``carried``.
 
-    A null text is empty, and a null key is 0. With fewer documents than shards, the last shards stay
-    empty. Null and repeated ids are treated as in ``identified``. Other columns are ignored, and no
-    rows give no rows.
+    A null text is empty, and a null key is 0. With fewer documents than shards, the last shards
+    stay empty. Null and repeated ids are treated as in ``identified``. Other columns are ignored,
+    and no rows give no rows.
     """
     if shards < 1 or not 0 < tolerance <= 1:
         raise ValueError("shards must be positive, and tolerance must lie in (0, 1]")
@@ -101,7 +102,7 @@ def _with_positions(records: DataFrame, limit: float) -> DataFrame:
 
 
 def _cut_into_ranges(records: DataFrame, limit: float, seed: int) -> tuple[list, list[Row]]:
-    """Splitters, and their ranges, of which none holds over ``limit`` besides its largest position."""
+    """Splitters and their ranges. None holds over ``limit`` besides its largest position."""
     splitters: list[tuple[int, int]] = []
     for attempt in count():
         placed = records.withColumn("_range", _range_of(splitters))

@@ -38,9 +38,9 @@ def difference_cover(period: int) -> tuple[int, ...]:
 def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also start earlier.
 
-    Earlier is in a document with a smaller id, or further ahead in the same one. Windows may overlap,
-    never cross documents, and are judged on the input. Words are compared unchanged, and the white
-    space between them does not count.
+    Earlier is in a document with a smaller id, or further ahead in the same one. Windows may
+    overlap, never cross documents, and are judged on the input. Words are compared unchanged, and
+    the white space between them does not count.
 
     Returns ``doc_id``, ``n_words``, ``spans`` (the maximal removed runs, as word offsets ``start``
     and ``stop``) and ``kept``, the other words joined by single spaces.
@@ -74,7 +74,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
     return map_rows(
         texts.join(seeds, "doc_id", "left").join(originals, "doc_id", "left"),
         search.cut_out,
-        "doc_id bigint, n_words bigint, spans array<struct<start bigint, stop bigint>>, kept string",
+        "doc_id bigint, n_words bigint, spans array<struct<start long, stop long>>, kept string",
     )
 
 

@@ -1,9 +1,9 @@
 """A toxicity classifier from confirmed toxic examples and unlabelled text (Kiryo et al., 2017).
 
-Moderation yields toxic examples, but rarely confirmed clean ones. Given the share of toxic text, the
-loss on clean text can be estimated instead: it is that on unlabelled text, less the toxic share of
-that on the examples. A model that memorises its examples drives the estimate below zero, so training
-steps back whenever it is negative.
+Moderation yields toxic examples, but rarely confirmed clean ones. Given the share of toxic text,
+the loss on clean text can be estimated instead: it is that on unlabelled text, less the toxic share
+of that on the examples. A model that memorises its examples drives the estimate below zero, so
+training steps back whenever it is negative.
 
 The model is logistic over the words and word stems of a whole text. Spark counts them over all
 documents to pick those that matter, and the weights are fitted on a sample of bounded size.
@@ -59,11 +59,11 @@ def fit_toxicity(
     min_evidence: float = 12.0,
     penalty: float = 0.1,
 ) -> ToxicityModel:
-    """Learn from the documents whose ``doc_id`` is in ``toxic_ids``, with all ``docs`` as unlabelled.
+    """Learn from the documents with a ``doc_id`` in ``toxic_ids``, against all as unlabelled.
 
-    ``prior`` is the share of toxic text in ``docs``. The fit uses at most ``max_examples`` toxic and
-    ``max_unlabelled`` unlabelled documents, chosen by a hash of their ids. Its features are those
-    more common in the examples with a G statistic of ``min_evidence`` or more, up to
+    ``prior`` is the share of toxic text in ``docs``. The fit uses at most ``max_examples`` toxic
+    and ``max_unlabelled`` unlabelled documents, chosen by a hash of their ids. Its features are
+    those more common in the examples with a G statistic of ``min_evidence`` or more, up to
     ``max_features`` of them; equal ones go by name. A feature can only raise a score, and each unit
     of its weight must save ``penalty`` of one example's loss.
 
@@ -131,7 +131,8 @@ def _telling_features(marked: DataFrame, most: int, min_evidence: float) -> list
     seen, expected = F.col("seen"), F.col("docs") * (n_examples / n_docs)
     evidence = 2 * (seen * F.log(seen / expected) - seen + expected)
     telling = counts.where((seen > expected) & (evidence >= min_evidence))
-    return [row.feature for row in telling.orderBy(evidence.desc(), "feature").limit(most).collect()]
+    strongest = telling.orderBy(evidence.desc(), "feature").limit(most)
+    return [row.feature for row in strongest.collect()]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,13 +74,13 @@ def filter_urls(
     seeds: Sequence[str] = SEED_WORDS,
     examples: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``block_score`` to each url.
+    """Add ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``block_score``.
 
     The longest rule that fits decides, and of equally long ones the first. Without one, a url is
     blocked if its score, the classifier's probability, exceeds a half. ``vocabulary`` is as from
     ``count_words``. The classifier learns from ``examples``, a table of ``url`` and ``blocked``.
-    Lacking those, it takes the pages whose host holds one of the ``seeds`` as blocked and the rest as
-    allowed, and so picks up the words that go with the seeds.
+    Lacking those, it takes the pages whose host holds one of the ``seeds`` as blocked and the rest
+    as allowed, and so picks up the words that go with the seeds.
 
     A null url, or one without ``://``, has an empty host and path. A url without known words gets
     the prior. Urls of any length are read whole, and repeated rows each get their verdict. Other
@@ -174,7 +174,7 @@ def _segmented(names: DataFrame, vocabulary: DataFrame, seeds: Sequence[str]) ->
 
 
 def _fit_naive_bayes(tokens: DataFrame, labels: DataFrame) -> tuple[float, DataFrame]:
-    """The prior log odds of blocking, and the ``weight`` that each ``word`` adds, Laplace-smoothed."""
+    """The prior log odds of blocking, and the smoothed ``weight`` that each ``word`` adds."""
     by_class = [F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")]
     bad_urls, good_urls = labels.agg(*by_class).first()
     counts = stored(tokens.join(labels, "address").groupBy("word").agg(*by_class))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own results and intermediate columns.
 CLASHING = (
     *("size", "key", "count", "kept", "keep_id", "digest", "shard", "slot", "start", "length"),
-    *("anchor", "bucket", "block", "copies", "class_id", "score", "n_words", "row", "offset", "_key"),
+    *("anchor", "bucket", "block", "copies", "class_id", "score", "n_words"),
+    *("row", "offset", "_key"),
 )
 
 

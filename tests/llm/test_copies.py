@@ -15,7 +15,9 @@ from pitwall.llm.perfect_hash import PerfectHash
 from tests.llm.corpus import ODD_TEXTS, corpus, edited, numbered, prose
 from tests.support import rows
 
-COPIES = numbered([*ODD_TEXTS * 2, "One", "one ", *["hot"] * 60, *(str(n % 70) for n in range(100))])
+COPIES = numbered(
+    [*ODD_TEXTS * 2, "One", "one ", *["hot"] * 60, *(str(n % 70) for n in range(100))]
+)
 TINY_BLOCKS = JoinOptions(block_docs=4, block_bytes=2000)
 CHAIN = prose("chain", 400).split()
 NEAR_COPIES = numbered(
@@ -106,7 +108,7 @@ def test_the_join_finds_and_counts_every_link(spark, options):
 
 
 def test_classes_alone_lose_no_link(spark):
-    expected = [(doc_id, class_id, kept) for doc_id, class_id, _, kept in linked_groups(NEAR_COPIES)]
+    expected = [(doc_id, group, kept) for doc_id, group, _, kept in linked_groups(NEAR_COPIES)]
     assert rows(similarity_classes(corpus(spark, NEAR_COPIES), TINY_BLOCKS)) == expected
 
 

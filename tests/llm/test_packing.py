@@ -15,7 +15,8 @@ from pitwall.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from pitwall.llm.tokens import Encoder
 from tests.llm.corpus import ODD_TEXTS, corpus, numbered, prose
 
-TRICKY = [*" \n\t\r.,'sAé7!\u00a0\u2003\u3000\x85\x1c\x00漢\U0001f600", " the", "'ll", "<|endoftext|>"]
+TRICKY = [*" \n\t\r.,'sAé7!\u00a0\u2003\u3000\x85\x1c\x00漢\U0001f600"]
+TRICKY += [" the", "'ll", "<|endoftext|>"]
 
 
 def reference_tokenizer(name="byte_bpe_50k.json"):

@@ -53,7 +53,8 @@ def test_rules_run_by_new_rejections_per_cost(spark):
         shorter("cheap", 50, 1),
     ]
     docs = corpus(spark, {n: prose(n, n) for n in range(100)})
-    assert [rule.name for rule in order_rules(docs, rules)] == ["cheap", "long", "dear", "redundant"]
+    ordered = order_rules(docs, rules)
+    assert [rule.name for rule in ordered] == ["cheap", "long", "dear", "redundant"]
 
 
 def test_a_rejected_document_never_reaches_later_rules(spark):

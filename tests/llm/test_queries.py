@@ -18,7 +18,12 @@ def test_query_matches_its_statement(spark, archive, query):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.source_mix, queries.repeated_bytes, queries.near_copy_classes, queries.balanced_shards],
+    [
+        queries.source_mix,
+        queries.repeated_bytes,
+        queries.near_copy_classes,
+        queries.balanced_shards,
+    ],
 )
 def test_query_answers_for_every_document(spark, archive, query):
     ids = [row.doc_id for row in queries.read_table(spark, archive).select("doc_id").collect()]
@@ -49,7 +54,7 @@ def test_the_pipeline_packs_good_and_distinct_documents(spark, archive):
     pieces = corpus_pipeline.run(spark, archive).collect()
     copies = Counter(piece.doc_id for piece in pieces if piece.start == 0)
     good = {row.doc_id for row in queries.quality_verdicts(spark, archive).where("kept").collect()}
-    class_of = dict(queries.near_copy_classes(spark, archive).select("doc_id", "class_id").collect())
+    class_of = dict(row[:2] for row in queries.near_copy_classes(spark, archive).collect())
     assert copies.keys() <= good
     assert len({class_of[doc_id] for doc_id in copies}) == len(copies) > len(good) / 2
     assert 1 < max(copies.values()) <= 3

@@ -23,7 +23,7 @@ TEXTS = numbered(
         *(PASSAGE.encode()[4 : 4 + size].decode(errors="ignore") for size in (99, 100, 101)),
         PASSAGE.replace(" ", "\n\t"),
         *(letter * size for letter, size in (("x", 100), ("y", 101), ("z", 102))),
-        *((prose(f"loop{period}", 40)[:period] * 9)[: period + 103] for period in range(20, 110, 3)),
+        *((prose(f"loop{size}", 40)[:size] * 9)[: size + 103] for size in range(20, 110, 3)),
         *("".join(np.random.default_rng(seed).choice(["a", "b", " "], 400)) for seed in range(6)),
     ]
 )
@@ -38,7 +38,8 @@ def brute_force(sequences, width):
             if items[start : start + width] in seen:
                 removed[start : start + width] = [True] * width
             seen.add(items[start : start + width])
-        groups = [list(run) for gone, run in groupby(range(len(items)), removed.__getitem__) if gone]
+        stretches = groupby(range(len(items)), removed.__getitem__)
+        groups = [list(run) for gone, run in stretches if gone]
         kept = [item for item, gone in zip(items, removed) if not gone]
         outcome[doc_id] = (len(items), [(run[0], run[-1] + 1) for run in groups], kept)
     return outcome
@@ -65,7 +66,9 @@ def test_repeated_words_go_at_any_alignment(spark, window):
     }
 
 
-@given(st.lists(st.sampled_from([b"a", b"\xff", b"abababab" * 3]), max_size=80), st.integers(8, 120))
+@given(
+    st.lists(st.sampled_from([b"a", b"\xff", b"abababab" * 3]), max_size=80), st.integers(8, 120)
+)
 @settings(deadline=None)
 def test_bucket_pointers_order_suffixes_as_sorting_does(parts, depth):
     data = b"".join(parts)

@@ -30,7 +30,8 @@ def test_unseen_toxic_texts_are_found_though_most_were_unlabelled(spark, bounds)
     assert len(scored) == len(unseen)
     for row in scored:
         assert 0 <= row.score <= 1
-        assert row.predicted == (row.score >= 0.5) == (row.doc_id is not None and row.doc_id % 5 == 0)
+        toxic = row.doc_id is not None and row.doc_id % 5 == 0
+        assert row.predicted == (row.score >= 0.5) == toxic
 
 
 @pytest.mark.parametrize("size", [0, 10])

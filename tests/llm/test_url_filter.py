@@ -43,7 +43,7 @@ def test_segmentation_is_the_likeliest_of_all(name, counts):
 
 def test_the_longest_fitting_rule_decides(spark, vocabulary):
     expected = [
-        ("https://WWW.Example.ORG/es/1?x=/#y", "www.example.org", "/es/1", "example.org/es/", "block"),
+        ("https://M.Example.ORG/es/1?x=/#y", "m.example.org", "/es/1", "example.org/es/", "block"),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
