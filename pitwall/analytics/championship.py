@@ -81,6 +81,24 @@ def complete_standings(star: Star, season: int | None = None) -> DataFrame:
     )
 
 
+def division_standings(
+    star: Star, race_divisions: DataFrame, season: int | None = None
+) -> DataFrame:
+    """The final table of each division's own championship, by points and then wins.
+
+    Races without a known division make up a table of their own.
+    """
+    facts = attach(star.facts_of(season), race_divisions, ["race_id"])
+    championship = ["season", "division_id"]
+    totals = summarise(facts, [*championship, "driver_id"], **SCORECARD)
+    merit = ["points desc", "wins desc"]
+    return conform_columns(
+        star.join(rank_within(totals, championship, merit, ["driver_id"], "standing"), "driver"),
+        "season int, division_id bigint, standing int, driver_id bigint, driver string, "
+        "entries bigint, points double, wins bigint, podiums bigint",
+    )
+
+
 def title_races(star: Star) -> DataFrame:
     """Per season: the champion, their margin, how often the lead changed and when it last did.
 

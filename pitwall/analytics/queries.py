@@ -56,6 +56,13 @@ def complete_standings(spark: SparkSession, folder: str, season: int | None = No
     return championship.complete_standings(open_star(spark, folder), season)
 
 
+def division_standings(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
+    """The final table of each division, where several run their championships side by side."""
+    sources = open_sources(spark, folder)
+    divisions = sources.or_empty("race_divisions")
+    return championship.division_standings(source_star(sources), divisions, season)
+
+
 def title_races(spark: SparkSession, folder: str) -> DataFrame:
     """How close each championship was: its winner, their margin, and the changes of lead."""
     return championship.title_races(open_star(spark, folder))

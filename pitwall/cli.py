@@ -190,6 +190,13 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     _start_stream(spark, arguments).awaitTermination()
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite a table of a store that many small batches have scattered over many files."""
+    change = Store(spark, arguments.store).begin()
+    change.compact(arguments.table)
+    change.commit()
+
+
 def _start_stream(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
     store, landing, interval = Store(spark, arguments.store), arguments.landing, arguments.interval
     if arguments.job == "deliveries":
@@ -270,6 +277,7 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--season", type=int)
     dashboard.add_argument("--era", choices=ERAS, action="append", default=[])
     command("publish", _publish, "warehouse")
+    command("compact", _compact, "store", "table")
     command("upsert", _upsert, "input")
     command("deploy", _deploy, "warehouse", "schema", "rejects")
     command("catalog", _catalog, "warehouse", "namespace", "location")

@@ -121,7 +121,7 @@ def backtest(
     last_training_season: int,
     leeway_laps: int = 3,
 ) -> Backtest:
-    """Learn profiles, baselines and advice from the earlier seasons alone, and score the later ones.
+    """Learn profiles, baselines and advice from the earlier seasons alone, and score the rest.
 
     An entry ``followed`` the advice if it made the advised number of stops. Of those, ``laps_off``
     is the mean distance from the advised laps, and they were ``on_time`` within ``leeway_laps`` of

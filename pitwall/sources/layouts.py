@@ -159,4 +159,5 @@ RESULT_UPDATES_SCHEMA = (
 SCHEMAS = {
     **{name: layout.schema for name, layout in LAYOUTS.items()},
     "result_updates": RESULT_UPDATES_SCHEMA,
+    "race_divisions": "race_id bigint, division_id bigint",
 }

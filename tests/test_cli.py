@@ -16,6 +16,7 @@ def test_load_then_query_the_stored_warehouse(spark, season, tmp_path, capsys):
     assert main(["load", raw, warehouse, "--log-level", "warning"]) == 0
     assert "reconciled_count" in capsys.readouterr().out
 
+    assert main(["compact", warehouse, "fact_result"]) == 0
     arguments = ["team_leaderboard", warehouse, "--set", "season=2023", "--output", output]
     assert main(["query", *arguments]) == 0
     assert rows(spark.read.parquet(output), "team", "rounded_points") == [("Blue", 28), ("Red", 86)]
