@@ -10,7 +10,10 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 
-_EPSILON = 1e-9
+_EPSILON = 1e-7
+# Pivots between two knapsacks, and the knapsacks over which progress is judged.
+_PIVOTS_PER_PRICING = 64
+_PATIENCE = 16
 
 
 def plan_patterns(
@@ -19,7 +22,7 @@ def plan_patterns(
     """How many sequences to fill with each pattern, given as its lengths, longest first.
 
     The patterns hold exactly the pieces of the histogram. Uses of the linear program are rounded
-    down, then up where the pieces suffice, and the few pieces left over are packed longest first.
+    down, then up where the pieces suffice, and the few pieces left over are packed greedily.
     """
     if not histogram:
         return {}
@@ -51,35 +54,60 @@ def solve_relaxation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and their fractional uses, by the revised simplex method.
 
-    It ends when the number of sequences is proven to be within the share ``gap`` of the least
-    possible, or, unless ``gap`` is 0, within one sequence of it.
+    It ends when no more than the share ``gap`` of the sequences, or a single one, can still be
+    saved, or when the last rounds of pricing together have saved less. A ``gap`` of 0 asks for the
+    optimum.
     """
     # Slightly uneven demands keep the simplex method from cycling among equally good solutions.
     demand = counts + np.random.default_rng(0).uniform(1e-5, 1e-4, len(counts))
     patterns, uses, exhausted = map(np.array, zip(*_first_basis(lengths, demand, capacity)))
     inverse = _invert_triangular(patterns, exhausted)
-    least = demand @ lengths / capacity
+    least, totals = (demand * lengths).sum() / capacity, [np.inf] * _PATIENCE
     while True:
         prices = inverse.sum(axis=0)
         offers = _best_patterns(lengths, prices, capacity)
         gains = _times(offers, prices) - 1
-        best = gains.max()
-        least = max(least, uses.sum() / (1 + max(best, 0)))
-        if best < 1e-7 or (gap and uses.sum() - least <= max(1, gap * least)):
+        totals.append(uses.sum())
+        least = max(least, totals[-1] / (1 + max(gains.max(), 0)))
+        at_stake = min(totals[-1] - least, totals[-1 - _PATIENCE] - totals[-1])
+        if gains.max() < _EPSILON or (gap and at_stake <= max(1, gap * least)):
             return patterns, uses
-        while gains[entering := gains.argmax()] > best / 4:
-            pattern = offers[entering]
-            held = np.flatnonzero(pattern)
-            direction = _times(inverse[:, held], pattern[held])
-            shrinking = np.flatnonzero(direction > 1e-7)
-            leaving = shrinking[np.argmin(uses[shrinking] / direction[shrinking])]
-            step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            moved = np.flatnonzero(abs(direction) > _EPSILON)
-            touched = np.flatnonzero(abs(row) > _EPSILON)
-            uses = np.maximum(uses - step * direction, 0)
-            inverse[moved] -= np.outer(direction[moved], row)
-            patterns[leaving], uses[leaving], inverse[leaving] = pattern, step, row
-            gains -= gains[entering] * _times(offers[:, touched], row[touched])
+        _enter_offers(patterns, uses, inverse, offers, gains)
+
+
+def _enter_offers(
+    patterns: np.ndarray,
+    uses: np.ndarray,
+    inverse: np.ndarray,
+    offers: np.ndarray,
+    gains: np.ndarray,
+) -> None:
+    """Pivot the most gainful offers into the basis, in place.
+
+    Each pivot changes the inverse by an outer product. Those are kept apart, and applied at the
+    end.
+    """
+    offer_of, length_of = np.nonzero(offers)
+    amounts = offers[offer_of, length_of]
+    directions, rows = np.zeros((2, _PIVOTS_PER_PRICING, len(uses)))
+    for pivot in range(_PIVOTS_PER_PRICING):
+        entering = gains.argmax()
+        if gains[entering] < _EPSILON:
+            break
+        held = np.flatnonzero(offers[entering])
+        pieces = offers[entering, held]
+        correction = _times(directions.T, _times(rows[:, held], pieces))
+        direction = _times(inverse[:, held], pieces) - correction
+        shrinking = np.flatnonzero(direction > _EPSILON)
+        leaving = shrinking[np.argmin(uses[shrinking] / direction[shrinking])]
+        step = uses[leaving] / direction[leaving]
+        row = (inverse[leaving] - _times(rows.T, directions[:, leaving])) / direction[leaving]
+        np.maximum(uses - step * direction, 0, out=uses)
+        patterns[leaving], uses[leaving] = offers[entering], step
+        direction[leaving] -= 1
+        directions[pivot], rows[pivot] = direction, row
+        gains -= gains[entering] * np.bincount(offer_of, amounts * row[length_of])
+    inverse -= np.einsum("ki,kj->ij", directions, rows)
 
 
 def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -93,7 +121,7 @@ def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np
             if options[choice] > 0:
                 worth[room], fills[room] = options[choice], fills[room - lengths[choice]]
                 fills[room, choice] += 1
-    return np.asfortranarray(fills[capacity - lengths] + np.eye(len(lengths)))
+    return fills[capacity - lengths] + np.eye(len(lengths), dtype=np.int32)
 
 
 def _first_basis(
@@ -128,10 +156,15 @@ def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
 
 
 def _fill_greedily(lengths: np.ndarray, stock: np.ndarray, room: int) -> np.ndarray:
-    pattern = np.zeros(len(lengths), np.int64)
-    candidates = np.flatnonzero(stock)
-    while len(candidates := candidates[lengths[candidates] <= room]):
-        longest, candidates = candidates[-1], candidates[:-1]
-        pattern[longest] = min(stock[longest], room // lengths[longest])
-        room -= pattern[longest] * lengths[longest]
-    return pattern
+    """Take the longest pieces first, until one or two that are plentiful fill the room exactly."""
+    left, pattern = np.zeros(room + 1), np.zeros(room + 1, np.int64)
+    left[lengths], left[0] = stock, np.inf
+    while longest := np.flatnonzero(left[: room + 1] >= 1)[-1]:
+        pairs = np.minimum(left[: room + 1], left[room::-1])
+        pairs[room // 2] /= 2 - room % 2
+        first = pairs.argmax()
+        for length in (first, room - first) if pattern.any() and pairs[first] >= 1 else (longest,):
+            pattern[length] += 1
+            left[length] -= 1
+            room -= length
+    return pattern[lengths]
