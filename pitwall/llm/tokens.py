@@ -1,8 +1,8 @@
 """Token ids from a ``tokenizers`` file, for whole batches of text.
 
-A byte-level tokenizer never merges across the start of a word or a following punctuation mark. Texts
-are therefore cut at such places, and each distinct fragment of a batch is encoded only once. That
-gives the same ids several times faster.
+A byte-level tokenizer never merges across the start of a word or a following punctuation mark.
+Texts are therefore cut at such places, and each distinct fragment is encoded only once. That gives
+the same ids several times faster.
 """
 
 import json
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _FRAGMENTS_PER_CALL = 128
+_REMEMBERED_FRAGMENTS = 1_000_000
 
 
 def _byte_set(*members: int) -> np.ndarray:
@@ -40,6 +41,8 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
@@ -53,13 +56,23 @@ class Encoder:
         fragments = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         ).dictionary_encode()
-        encoded = self._encode_fragments(fragments.dictionary).take(fragments.indices)
+        encoded = self._look_up(fragments.dictionary).take(fragments.indices)
         ids = encoded.values.to_numpy().astype("<u4", copy=False)
         return np.split(ids, encoded.offsets.to_numpy()[np.searchsorted(cuts, borders[1:-1])])
 
+    def _look_up(self, fragments: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct fragments. The first seen, and so the commonest, are remembered."""
+        places = pc.index_in(fragments, self._known).fill_null(-1).to_numpy().copy()
+        new = fragments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_fragments(new)])
+        if len(self._known) < _REMEMBERED_FRAGMENTS:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
     def _encode_whole(self, texts: list[bytes]) -> Iterator[list[int]]:
-        for text in texts:
-            yield self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+        encode = self._tokenizer.encode_batch_fast
+        return (encode([text.decode()], add_special_tokens=False)[0].ids for text in texts)
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.LargeListArray:
         """Fragments are strung together where they are sure to stay apart, which saves calls."""
