@@ -1,10 +1,53 @@
 """Narrowing the search for repeated passages to the places whose anchors recur."""
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.corpus import stored
+from pitwall.llm.corpus import chunks, stored
+
+# Anchors are counted in batches of about this much text before they are shuffled.
+_COUNTED_AT_ONCE = 2**23
+
+
+def recurring_anchors(
+    texts: DataFrame, anchors_of: Callable[[bytes], Iterable[tuple]], *details: str
+) -> DataFrame:
+    """``doc_id``, ``anchor``, ``start`` and ``details`` of each place whose anchor is not unique.
+
+    ``anchors_of`` yields parallel arrays of a text's 64-bit anchors and 32-bit starts and details.
+
+    Within a batch, one place stands for all with its anchor, and only it is shuffled by anchor. It
+    gets the total ``occurrences``. The others, where that is null, are known to recur already and
+    are spread evenly, so a hot anchor brings one row per batch together.
+    """
+    names = ["anchor", "start", *details]
+
+    def count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _COUNTED_AT_ONCE):
+            found = [
+                (np.full(len(arrays[0]), doc_id), *arrays)
+                for doc_id, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist())
+                for arrays in anchors_of(text)
+            ]
+            if found:
+                columns = dict(zip(["doc_id", *names], map(np.concatenate, zip(*found))))
+                yield pa.record_batch({**columns, "seen": _counts_at_one_place(columns["anchor"])})
+
+    schema = ", ".join(["doc_id bigint, anchor bigint", *(f"{name} int" for name in names[1:])])
+    stands_for_batch = F.col("seen") > 0
+    route = F.when(stands_for_batch, F.col("anchor")).otherwise(F.xxhash64("doc_id", "start"))
+    total = F.sum("seen").over(Window.partitionBy(route))
+    # Sorted, so that a retried task forms the same batches and routes each place as before.
+    return (
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(count_in_batches, f"{schema}, seen int")
+        .select("doc_id", *names, F.when(stands_for_batch, total).alias("occurrences"))
+        .where("NOT occurrences <=> 1")
+    )
 
 
 def recurring(anchors: DataFrame) -> DataFrame:
@@ -27,3 +70,13 @@ def covered(length: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
 def runs(marked: np.ndarray) -> np.ndarray:
     """The start and stop of each maximal run of marked places, one run per row."""
     return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)
+
+
+def _counts_at_one_place(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs, at the first of its places, and 0 at the others."""
+    order = np.argsort(values)
+    ordered = values[order]
+    heads = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    counts = np.zeros(len(values), np.int32)
+    counts[np.minimum.reduceat(order, heads)] = np.diff(heads, append=len(values))
+    return counts

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from pitwall.llm.anchors import covered, recurring, runs
+from pitwall.llm.anchors import covered, recurring_anchors, runs
 from pitwall.llm.corpus import encoded, identified, map_rows, stored
 
 # Suffixes start out in buckets by their first q bytes, which make one machine word.
@@ -40,9 +40,9 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts earlier.
 
-    Earlier is in a document with a smaller id, or further ahead in the same one. Strings may overlap,
-    never cross documents, and are judged on the input. ``block_segments`` is the mean size of a
-    block, and ``crowd`` the most that one anchor should add to it; neither changes the result.
+    Earlier is in a document with a smaller id, or further ahead in the same one. Strings may
+    overlap, never cross documents, and are judged on the input. ``block_segments`` is the mean size
+    of a block, and ``crowd`` the most that one anchor should add to it; neither changes the result.
 
     Returns ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs, as byte offsets ``start``
     and ``stop``) and ``kept``. That is binary, as a span may end inside a character.
@@ -54,19 +54,18 @@ def remove_repeated_bytes(
     if min_bytes < _Q:
         raise ValueError(f"min_bytes must be at least {_Q}")
     texts = encoded(identified(docs))
-    segments = _shared_segments(texts, min_bytes)
-    total = segments.agg(F.sum(F.size("starts"))).first()[0] or 1
-    salt = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("occurrences") / crowd))
-    block = F.pmod(F.xxhash64("anchor", salt), F.lit(math.ceil(total / block_segments)))
+    segments = stored(recurring_anchors(texts, partial(_segments, min_bytes=min_bytes), "windows"))
+    blocks = max(1, math.ceil(segments.count() / block_segments))
+    crowds = segments.where(F.col("occurrences") > crowd).select(
+        "anchor", F.ceil(F.col("occurrences") / crowd).alias("spread")
+    )
+    segments = segments.join(stored(crowds.distinct()), "anchor", "left").fillna({"spread": 1})
+    salt = F.pmod(F.xxhash64("doc_id", "start"), "spread")
+    block = F.pmod(F.xxhash64("anchor", salt), F.lit(blocks))
     found = stored(
         _with_bytes(texts, segments, min_bytes)
-        .select(
-            block.alias("block"),
-            "doc_id",
-            "start",
-            "bytes",
-            (F.col("occurrences") > crowd).alias("crowded"),
-        )
+        .withColumn("block", block)
+        .selectExpr("block", "doc_id", "start", "bytes", "spread > 1 AS crowded")
         .groupBy("block")
         .applyInArrow(
             lambda rows: _search_block(rows, min_bytes),
@@ -78,12 +77,12 @@ def remove_repeated_bytes(
     return map_rows(
         texts.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts.start", "cuts.stop"),
         _cut_out,
-        "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, stop bigint>>, kept binary",
+        "doc_id bigint, n_bytes bigint, spans array<struct<start long, stop long>>, kept binary",
     )
 
 
 def bucket_pointers(data: bytes, room: np.ndarray, depth: int) -> np.ndarray:
-    """Sort suffixes by their first ``depth`` bytes, and give each the place where its bucket starts.
+    """Sort suffixes by their first ``depth`` bytes, and point each to the start of its bucket.
 
     ``room`` is the length of each suffix, which ends where its own text does. Two suffixes of at
     least ``depth`` bytes get the same pointer just if they agree in all of those.
@@ -118,23 +117,8 @@ def _q_grams(data: bytes) -> np.ndarray:
     return np.ndarray(max(0, len(data) - _Q + 1), ">u8", data, strides=(1,)).astype(np.uint64)
 
 
-def _shared_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Per document, the segments that may hold either end of a repeat, as parallel arrays."""
-    segments = map_rows(
-        texts,
-        partial(_segments, min_bytes=min_bytes),
-        "doc_id bigint, anchor array<bigint>, start array<int>, windows array<int>",
-    ).select("doc_id", F.inline(F.arrays_zip("anchor", "start", "windows")))
-    segment = F.struct("start", "windows", "anchor", "occurrences")
-    shared = recurring(segments).groupBy("doc_id").agg(F.collect_list(segment).alias("all"))
-    return stored(
-        shared.selectExpr(
-            "doc_id", "all.start AS starts", "all.windows", "all.anchor", "all.occurrences"
-        )
-    )
-
-
-def _segments(doc_id: int, text: bytes, min_bytes: int) -> Iterator[tuple]:
+def _segments(text: bytes, min_bytes: int) -> Iterator[tuple]:
+    """The anchor, start and number of windows of each segment."""
     for first in range(0, len(text) - min_bytes + 1, _STRETCH):
         hashes = _short_string_hashes(text[first : first + _STRETCH + min_bytes - 1], min_bytes)
         windows = min(_STRETCH, len(text) - min_bytes + 1 - first)
@@ -144,7 +128,7 @@ def _segments(doc_id: int, text: bytes, min_bytes: int) -> Iterator[tuple]:
         opens |= _cuts_in_loops(hashes, anchors, opens)
         starts = np.flatnonzero(opens).astype(np.int32)
         sizes = np.diff(starts, append=np.int32(windows))
-        yield doc_id, anchors[starts].view(np.int64), starts + first, sizes
+        yield anchors[starts].view(np.int64), starts + first, sizes
 
 
 def _short_string_hashes(data: bytes, min_bytes: int) -> np.ndarray:
@@ -169,7 +153,8 @@ def _cuts_in_loops(hashes: np.ndarray, anchors: np.ndarray, opens: np.ndarray) -
     """Where to cut the segments in which the anchor enters the sliding window once more.
 
     Equal windows hold their anchor at the same offsets, so between two of them it must enter again.
-    Such a segment is cut after its first window, and from there on often enough to bound its length.
+    Such a segment is cut after its first window, and from there on often enough to bound its
+    length.
     """
     entering = hashes[len(hashes) - len(anchors) + 1 :]
     again = ~opens[1:] & (entering == anchors[1:])
@@ -182,22 +167,42 @@ def _cuts_in_loops(hashes: np.ndarray, anchors: np.ndarray, opens: np.ndarray) -
 
 
 def _with_bytes(texts: DataFrame, segments: DataFrame, min_bytes: int) -> DataFrame:
-    def cut(doc_id, text, starts, windows, anchors, occurrences):
+    def cut(doc_id, text, starts, windows, anchors, spreads):
         pieces = [text[at : at + count + min_bytes - 1] for at, count in zip(starts, windows)]
-        yield doc_id, starts, pieces, anchors, occurrences
+        yield doc_id, starts, pieces, anchors, spreads
 
+    fields = ["start", "windows", "anchor", "spread"]
+    by_document = segments.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("all"))
     return map_rows(
-        texts.join(segments, "doc_id"),
+        texts.join(by_document.select("doc_id", *(f"all.{name}" for name in fields)), "doc_id"),
         cut,
         "doc_id bigint, start array<int>, bytes array<binary>, anchor array<bigint>, "
-        "occurrences array<bigint>",
-    ).select("doc_id", F.inline(F.arrays_zip("start", "bytes", "anchor", "occurrences")))
+        "spread array<bigint>",
+    ).select("doc_id", F.inline(F.arrays_zip("start", "bytes", "anchor", "spread")))
 
 
 def _search_block(segments: pa.Table, min_bytes: int) -> pa.Table:
-    """The byte spans that repeat within a block and, with fingerprints, its undecided windows."""
+    """The byte spans that repeat within a block and, with fingerprints, its undecided windows.
+
+    Identical segments have identical suffixes, so only the earliest of them needs sorting.
+    """
     segments = segments.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    data = b"".join(segments["bytes"].to_pylist())
+    kinds = segments["bytes"].combine_chunks().dictionary_encode().indices.to_numpy()
+    is_new = np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
+    copies = segments.filter(~is_new)
+    starts = copies["start"].to_numpy().astype(np.int64)
+    whole = {
+        "doc_id": copies["doc_id"],
+        "start": starts,
+        "stop": starts + pc.binary_length(copies["bytes"]).to_numpy(),
+        "fingerprint": pa.nulls(len(copies), pa.binary()),
+    }
+    found = _search_distinct(segments.filter(is_new), min_bytes)
+    return pa.concat_tables([found, pa.table(whole)]).combine_chunks()
+
+
+def _search_distinct(segments: pa.Table, min_bytes: int) -> pa.Table:
+    data = b"".join(segments["bytes"].to_numpy())
     sizes = pc.binary_length(segments["bytes"]).to_numpy()
     ends = np.cumsum(sizes)
     room = np.repeat(ends, sizes) - np.arange(len(data))
