@@ -1,6 +1,7 @@
 """The queries and the whole pipeline on the sample corpus."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pitwall.crosscheck import statement
 from pitwall.llm import queries
-from tests.support import assert_matches_sql
+from tests.llm.test_copies import linked_groups
+from tests.llm.test_repeats import brute_force
+from tests.support import assert_matches_sql, rows
 
 
 @pytest.mark.parametrize("query", [queries.exact_copies, queries.repeated_words])
@@ -16,18 +19,26 @@ def test_query_matches_its_statement(spark, archive, query):
     assert_matches_sql(query(spark, archive), statement(query.__name__), archive)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.source_mix,
-        queries.repeated_bytes,
-        queries.near_copy_classes,
-        queries.balanced_shards,
-    ],
-)
-def test_query_answers_for_every_document(spark, archive, query):
-    ids = [row.doc_id for row in queries.read_table(spark, archive).select("doc_id").collect()]
-    assert sorted(row.doc_id for row in query(spark, archive).collect()) == sorted(ids)
+@pytest.fixture(scope="module")
+def texts(spark, archive):
+    return dict(queries.read_table(spark, archive).select("doc_id", "text").collect())
+
+
+def test_repeated_bytes_match_brute_force(spark, archive, texts):
+    outcome = brute_force({doc_id: text.encode() for doc_id, text in texts.items()}, 100)
+    assert rows(queries.repeated_bytes(spark, archive)) == [
+        (doc_id, size, size - len(kept), len(spans), sha256(bytes(kept)).hexdigest())
+        for doc_id, (size, spans, kept) in outcome.items()
+    ]
+
+
+def test_near_copy_classes_match_brute_force(spark, archive, texts):
+    assert rows(queries.near_copy_classes(spark, archive)) == linked_groups(texts)
+
+
+@pytest.mark.parametrize("query", [queries.source_mix, queries.balanced_shards])
+def test_query_answers_for_every_document(spark, archive, texts, query):
+    assert sorted(row.doc_id for row in query(spark, archive).collect()) == sorted(texts)
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, archive):
