@@ -55,7 +55,7 @@ def solve_relaxation(
     """Patterns, one per row, and their fractional uses, by the revised simplex method.
 
     It ends when no more than the share ``gap`` of the sequences, or a single one, can still be
-    saved, or when the last rounds of pricing together have saved less. A ``gap`` of 0 asks for the
+    saved, or when the last pricings together have saved less. A ``gap`` of 0 asks for the
     optimum.
     """
     # Slightly uneven demands keep the simplex method from cycling among equally good solutions.

@@ -19,7 +19,7 @@ TRICKY = [*" \n\t\r.,'sAé7!\u00a0\u2003\u3000\x85\x1c\x00漢\U0001f600"]
 TRICKY += [" the", "'ll", "<|endoftext|>"]
 
 
-def reference_tokenizer(name="byte_bpe_50k.json"):
+def plain_tokenizer(name="byte_bpe_50k.json"):
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
     tokenizer.encode_special_tokens = True
     return tokenizer
@@ -27,7 +27,7 @@ def reference_tokenizer(name="byte_bpe_50k.json"):
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
-    tokenizer = reference_tokenizer(request.param)
+    tokenizer = plain_tokenizer(request.param)
     return Encoder(tokenizer.to_str()), tokenizer
 
 
@@ -71,7 +71,7 @@ def test_documents_can_be_read_back_from_tight_sequences(spark):
     packed = pack_pieces(cut_pieces(corpus(spark, texts), capacity=128), 128)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 128, -1).collect()}
 
-    read_back, tokenizer = {doc_id: [] for doc_id in texts}, reference_tokenizer()
+    read_back, tokenizer = {doc_id: [] for doc_id in texts}, plain_tokenizer()
     pieces = sorted(packed.collect(), key=lambda piece: piece.start)
     for piece in pieces:
         assert piece.start == len(read_back[piece.doc_id])
