@@ -43,10 +43,12 @@ def find_copies_in_history(docs: DataFrame, index: DataFrame, history: DataFrame
     its text counts as new.
     """
     texts = encoded(identified(docs))
-    known = encoded(identified(history)).withColumn("in_history", F.lit(True))
-    originals = known.unionByName(texts.withColumn("in_history", F.lit(False)))
     claims = _look_up(_digests(texts), index)
-    return _verdicts(claims, texts, originals.withColumnRenamed("doc_id", "keep_id"))
+    suspects = claims.where("in_history OR doc_id != keep_id")
+    own = _involved(texts, suspects)
+    known = _involved(encoded(identified(history)), suspects.where("in_history"))
+    originals = known.selectExpr("*", "true AS in_history").union(own.selectExpr("*", "false"))
+    return _verdicts(claims, _refuted(suspects, own, originals))
 
 
 def find_copies(docs: DataFrame, shard_keys: int = SHARD_KEYS) -> DataFrame:
@@ -64,7 +66,9 @@ def find_copies(docs: DataFrame, shard_keys: int = SHARD_KEYS) -> DataFrame:
     lowest, highest = digests.agg(F.min("doc_id"), F.max("doc_id")).first()
     history = digests.where(F.col("doc_id") >= ((lowest or 0) + (highest or 0)) // 2)
     claims = _look_up(digests, _index(history, shard_keys))
-    return _verdicts(claims, texts, texts.withColumnRenamed("doc_id", "keep_id"))
+    suspects = claims.where("doc_id != keep_id")
+    involved = _involved(texts, suspects)
+    return _verdicts(claims, _refuted(suspects, involved, involved))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -124,16 +128,22 @@ def _probe_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
     return pa.table({"digest": probes["digest"], "keep_id": keep_id, "in_history": hit})
 
 
-def _verdicts(claims: DataFrame, texts: DataFrame, originals: DataFrame) -> DataFrame:
-    """Compare each supposed copy with its original. Those that differ are grouped anew."""
-    locator = [column for column in originals.columns if column != "text"]
-    refuted = stored(
-        claims.where("doc_id != keep_id OR in_history")
-        .join(texts, "doc_id")
-        .join(originals.withColumnRenamed("text", "original"), locator, "left")
-        .where("NOT text <=> original")
-        .select("doc_id", "text")
-    )
+def _involved(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The texts of supposed copies and their originals, fetched in one pass over the corpus."""
+    ids = suspects.select(F.explode(F.array("doc_id", "keep_id")).alias("doc_id")).distinct()
+    return stored(texts.join(stored(ids), "doc_id", "left_semi"))
+
+
+def _refuted(suspects: DataFrame, texts: DataFrame, originals: DataFrame) -> DataFrame:
+    """The supposed copies whose bytes are not those of their original."""
+    originals = originals.withColumnsRenamed({"doc_id": "keep_id", "text": "original"})
+    locator = [column for column in originals.columns if column != "original"]
+    compared = suspects.join(texts, "doc_id").join(originals, locator, "left")
+    return stored(compared.where("NOT text <=> original").select("doc_id", "text"))
+
+
+def _verdicts(claims: DataFrame, refuted: DataFrame) -> DataFrame:
+    """The result, once the ``refuted`` documents have been grouped by their own bytes."""
     winners = refuted.groupBy("text").agg(F.max("doc_id").alias("own_winner"))
     corrections = attach(refuted, winners, ["text"]).drop("text")
     settled = claims.join(corrections, "doc_id", "left").withColumn(
