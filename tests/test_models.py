@@ -19,7 +19,6 @@ from pitwall.models.pit_strategy import (
 )
 from pitwall.models.rating import driver_strength_rating
 from pitwall.models.regression import finish_factor_regression
-from pitwall.operators.linear import StalledError, solve_fixed_point
 from pitwall.operators.shaping import derive, literal_table
 from pitwall.scratch import materialize
 from pitwall.sources.store import Store
@@ -192,13 +191,6 @@ def test_following_the_advice_paid_in_held_out_seasons(spark, archive):
     assert followed.avg_gain - ignored.avg_gain > 2 * noise
 
 
-def test_a_solver_that_stalls_raises(spark):
-    constants = literal_table(spark, [(1, 1.0, 1.0)], "id int, b double, leverage double")
-    weights = literal_table(spark, [(1, 1, 1.0)], "id int, to_id int, weight double")
-    with pytest.raises(StalledError, match="stays at 1"):
-        solve_fixed_point(constants, weights, ["id"], patience=1)
-
-
 def planted_strategies(spark, upended_from=2020):
     """Even-numbered people are gentle on tyres and gain by one stop; odd ones gain by five.
 

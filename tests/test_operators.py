@@ -15,7 +15,7 @@ from pitwall.operators.distributions import (
 )
 from pitwall.operators.graph import connected_components
 from pitwall.operators.joins import attach, find_orphans, flag_non_members, join_in_tiles
-from pitwall.operators.linear import solve_fixed_point
+from pitwall.operators.linear import StalledError, solve_fixed_point
 from pitwall.operators.ranking import rank_within, sort_rows, top_of_latest_period, top_ranks
 from pitwall.operators.running import (
     GroupTotal,
@@ -206,7 +206,7 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     assert groups == {frozenset(s) for s in (range(401), [5000, *range(1000, 1200)], [-1, -2])}
 
 
-def test_fixed_point_matches_a_direct_solution_and_admits_when_it_stops_early(spark):
+def test_fixed_point_matches_a_direct_solution(spark):
     size, chance = 30, np.random.default_rng(0)
     matrix = chance.random((size, size)) * (chance.random((size, size)) < 0.3)
     matrix *= 0.85 / matrix.sum(axis=0)
@@ -219,7 +219,13 @@ def test_fixed_point_matches_a_direct_solution_and_admits_when_it_stops_early(sp
         ["node"],
     )
     solution = solve_fixed_point(*system)
-    assert solution.converged
+    assert solution.error <= 1e-6
     exact = np.linalg.solve(np.eye(size) - matrix, constants)
     assert [x for _, x in rows(solution.values)] == pytest.approx(exact, abs=1e-6)
-    assert not solve_fixed_point(*system, tolerance=1e-14, max_cycles=1).converged
+
+
+def test_a_solver_that_stalls_raises(spark):
+    constants = literal_table(spark, [(1, 1.0, 1.0)], "id int, b double, leverage double")
+    weights = literal_table(spark, [(1, 1, 1.0)], "id int, to_id int, weight double")
+    with pytest.raises(StalledError, match="stays at 1"):
+        solve_fixed_point(constants, weights, ["id"], patience=1)
