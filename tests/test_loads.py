@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from pitwall.plans import load
+from pitwall.plans import load, reports
 from pitwall.plans.corrections import SET_ASIDE_UPDATES, correction_outcome, merge_corrections
 from pitwall.plans.load import ORPHANED_FACTS, LoadOptions, load_warehouse, upsert_outcomes
 from pitwall.plans.queries import warehouse_upsert_load
@@ -270,3 +270,19 @@ def test_a_partial_delivery_keeps_updates_inserts_and_removes_facts(spark, seaso
     ]
     twice = load_warehouse(delivery, store, LoadOptions(upsert=True)).star
     assert rows(twice.facts) == rows(once.facts)
+
+
+def test_corrected_marts_equal_a_full_refresh(spark):
+    results = [(year, year, ANA, RED, 1, 1, 25, FINISHED) for year in (2022, 2023)]
+    results.append((1, 2023, BEN, BLUE, 2, 2, 18, FINISHED))
+    warehouse, marts = Store(spark), Store(spark)
+    store_warehouse(archive_around(spark, results, year_of=lambda race: race), warehouse)
+    reports.store_reports(warehouse, marts, reports.DASHBOARD_MARTS)
+    updates = table(spark, "result_updates", UPDATE_COLUMNS, [(1, 2023, ANA, RED, 1, 9, 0, ENGINE)])
+    stops = table(spark, "pit_stops", "race_id driver_id stop_no", [(2023, ANA, 1)])
+
+    moved = reports.correct_marts(warehouse, marts, updates, stops)
+    assert rows(moved, "team", "points_after", "standing_after") == [("T1", 0, 2), ("T2", 18, 1)]
+    fresh = reports.store_reports(warehouse, Store(spark), reports.DASHBOARD_MARTS)
+    for name in fresh.names:
+        assert rows(marts.snapshot().table(name)) == rows(fresh.table(name))

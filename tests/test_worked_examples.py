@@ -80,6 +80,18 @@ def test_strategies_round_halves_up_and_pool_four_or_more_stops(spark):
     ]
 
 
+def test_a_first_stop_on_the_border_falls_in_the_earlier_tenth(spark):
+    first_laps, finishes = [1, 6, 7, 12, 60, 99, 30, None], [1, 3, 2, 2, 4, 5, 1, 1]
+    sources = one_entry_per_race(spark, [(1, 4, finish, FINISHED) for finish in finishes])
+    stops = [(race, ANA, 1, lap, None) for race, lap in enumerate(first_laps)]
+    pit_stops = table(spark, "pit_stops", STOP_COLUMNS, stops)
+    assert rows(strategy.pit_timing_by_circuit(source_star(sources), pit_stops, 2)) == [
+        (1, 1, 2, 3.5, 2, 2, 1),
+        (1, 2, 2, 9.5, 2, 2, 1),
+        (1, 10, 2, 79.5, -0.5, 0, 3),
+    ]
+
+
 def test_the_dashboard_rates_round_halves_to_even(spark):
     entries = [(1, 1, 1, 4), *[(1, 1, 2, 0)] * 14, (1, 1, None, 0)]
     entries += [(2, 2, 1, 1)] * 15 + [(6, 11, 1, 10)] * 16
