@@ -63,9 +63,9 @@ def fit_toxicity(
 
     ``prior`` is the share of toxic text in ``docs``. The fit uses at most ``max_examples`` toxic
     and ``max_unlabelled`` unlabelled documents, chosen by a hash of their ids. Its features are
-    those more common in the examples with a G statistic of ``min_evidence`` or more, up to
-    ``max_features`` of them; equal ones go by name. A feature can only raise a score, and each unit
-    of its weight must save ``penalty`` of one example's loss.
+    those at least twice as common in the examples, with a G statistic of ``min_evidence`` or more,
+    up to ``max_features`` of them; equal ones go by name. A feature can only raise a score, and
+    each unit of its weight must save ``penalty`` of one example's loss.
 
     Null texts are empty, a null id names no example, and repeated rows count repeatedly. Without
     examples or features, the model gives every text the prior.
@@ -130,7 +130,8 @@ def _telling_features(marked: DataFrame, most: int, min_evidence: float) -> list
     )
     seen, expected = F.col("seen"), F.col("docs") * (n_examples / n_docs)
     evidence = 2 * (seen * F.log(seen / expected) - seen + expected)
-    telling = counts.where((seen > expected) & (evidence >= min_evidence))
+    # In a large corpus even a slight leaning is significant, as that of common words to long texts.
+    telling = counts.where((seen > 1) & (seen >= 2 * expected) & (evidence >= min_evidence))
     strongest = telling.orderBy(evidence.desc(), "feature").limit(most)
     return [row.feature for row in strongest.collect()]
 
