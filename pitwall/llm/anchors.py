@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.corpus import chunks, stored
+from pitwall.llm.corpus import chunks
 
 # Anchors are counted in batches of about this much text before they are shuffled.
 _COUNTED_AT_ONCE = 2**23
@@ -50,16 +50,6 @@ def recurring_anchors(
     )
 
 
-def recurring(anchors: DataFrame) -> DataFrame:
-    """The rows whose ``anchor`` occurs more than once, with its number of ``occurrences``.
-
-    Anchors are counted before the shuffle. The counts are stored, so that both sides of the join
-    are plain shuffles, in which Spark splits a hot anchor.
-    """
-    counts = anchors.groupBy("anchor").agg(F.count("*").alias("occurrences"))
-    return anchors.join(stored(counts.where("occurrences > 1")), "anchor")
-
-
 def covered(length: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Which of ``length`` places lie in any of the half-open intervals, which may overlap."""
     reach = np.zeros(length, np.int32)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
-from pitwall.llm.anchors import covered, recurring, runs
+from pitwall.llm.anchors import covered, recurring_anchors, runs
 from pitwall.llm.corpus import encoded, identified, map_rows, stored
 
 # Periods whose smallest cover has no difference twice, so that it is as sparse as a cover can be.
@@ -56,10 +56,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
     search = _Search(window, period, difference_cover(period))
     texts = encoded(identified(docs))
 
-    anchors = map_rows(
-        texts, search.anchors, "doc_id bigint, anchor array<bigint>, start array<int>"
-    ).select("doc_id", F.inline(F.arrays_zip("anchor", "start")))
-    seeds = stored(recurring(anchors).groupBy("doc_id").agg(F.collect_list("start").alias("seeds")))
+    anchors = recurring_anchors(texts, search.anchors)
+    seeds = stored(anchors.groupBy("doc_id").agg(F.collect_list("start").alias("seeds")))
     windows = map_rows(
         texts.join(seeds, "doc_id"),
         search.extend,
@@ -86,7 +84,7 @@ class _Search:
     period: int
     cover: tuple[int, ...]
 
-    def anchors(self, doc_id: int, text: bytes) -> Iterator[tuple]:
+    def anchors(self, text: bytes) -> Iterator[tuple]:
         """The hashes and starts of the anchors: the longest runs that fit a window at any shift."""
         words = text.split()
         if len(words) >= self.window:
@@ -94,7 +92,7 @@ class _Search:
             starts = (np.arange(0, len(words), self.period)[:, None] + self.cover).ravel()
             starts = starts[starts + length <= len(words)].astype(np.int32)
             hashes = b"".join(map(xxh3_64_digest, _phrases(words, starts, length)))
-            yield doc_id, np.frombuffer(hashes, np.int64), starts
+            yield np.frombuffer(hashes, np.int64), starts
 
     def extend(self, doc_id: int, text: bytes, seeds: list[int]) -> Iterator[tuple]:
         """The distinct fingerprints of the windows around the seeds, each with its first start."""
