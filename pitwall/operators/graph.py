@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.joins import attach
 from pitwall.operators.shaping import summarise
-from pitwall.scratch import materialize
+from pitwall.scratch import RollingTable, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chosen by a fresh hash, and the graph shrinks by a steady factor. The number of passes thus
     grows with the logarithm of the size, not with the length of the longest chain.
     """
-    passes = []
-    links = materialize(_simple(edges))
+    passes, graph = [], RollingTable(edges.sparkSession)
+    links = graph.replace(_simple(edges))
     for seed in count():
         if links.isEmpty():
             break
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(merges)
         for end in ("a", "b"):
             links = _follow(links, end, merges)
-        links = materialize(_simple(links))
+        links = graph.replace(_simple(links))
 
     labels = links.selectExpr("a AS node", "b AS target")
     for merges in reversed(passes):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.joins import attach, lookup_join
 from pitwall.operators.shaping import summarise
-from pitwall.scratch import materialize
+from pitwall.scratch import RollingTable, materialize
 
 log = logging.getLogger(__name__)
 
@@ -61,12 +61,13 @@ def solve_fixed_point(
     terms = materialize(_numbered_terms(weights, nodes, node))
     state = nodes.selectExpr("_id", "leverage", "0D AS x", "double(b) AS r0")
 
+    states = RollingTable(constants.sparkSession)
     lowest, lowest_cycle = math.inf, 0
     for cycle in count(1):
         residuals = state.select("_id", "r0")
         for step in range(STEPS_PER_CYCLE):
             residuals = _propagate(residuals, terms, step)
-        state = _advance(materialize(residuals.join(state.drop("r0"), "_id")))
+        state = _advance(states.replace(residuals.join(state.drop("r0"), "_id")))
         error = summarise(state, worst="coalesce(max(abs(r0) * leverage), 0)").first().worst
         log.debug("Error after cycle %d: %.3g", cycle, error)
         if error <= tolerance:

@@ -78,6 +78,27 @@ def materialize(
     return spark.read.schema(frame.schema).parquet(path)
 
 
+class RollingTable:
+    """The state of a loop, which takes the space of two versions at most.
+
+    It belongs to the scope in which it was created, wherever its versions are computed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._parent = scratch_path(spark, "rolling")
+        self._current: _ScratchFolder | None = None
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Store a frame and read it back. The version before, which it may build on, is freed."""
+        folder = _ScratchFolder(self._spark, self._parent)
+        frame.write.parquet(folder / "table")
+        if self._current is not None:
+            self._current.remove()
+        self._current = folder
+        return self._spark.read.schema(frame.schema).parquet(folder / "table")
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> _ScratchFolder:
     folder = _ScratchFolder(spark, parent)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from pitwall.operators.shaping import literal_table
-from pitwall.scratch import materialize, scratch_scope, shared_folder
+from pitwall.scratch import RollingTable, materialize, scratch_scope, shared_folder
 from pitwall.sources.store import MissingTableError, Store
 from tests.support import rows
 
@@ -75,6 +75,18 @@ def test_a_scratch_scope_frees_only_its_own_tables(spark):
     assert outer.count() == 3
 
 
+def test_a_rolling_table_keeps_only_its_last_complete_version(spark):
+    table = RollingTable(spark)
+    first = table.replace(spark.range(3))
+    first_file = Path(urlparse(first.inputFiles()[0]).path)
+    with scratch_scope(spark):
+        second = table.replace(materialize(first.selectExpr("id + 1 AS id")))
+    with pytest.raises(PySparkException):
+        table.replace(second.where("assert_true(id < 3) IS NULL"))
+    assert not first_file.exists()
+    assert rows(second) == [(1,), (2,), (3,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
