@@ -20,12 +20,16 @@ def keyed_laps(lap_times: DataFrame) -> DataFrame:
 
     Of several timings of a lap the quickest is kept whole; ``copies`` counts them all.
     """
+    # Time and then position, nulls last, as one number. Comparing structs would sort the table.
+    time = f"coalesce(CAST(elapsed_ms AS decimal(19)), {2**63}BD)"
+    precedence = f"{time} * {2**33}BD + coalesce(bigint(track_position), {2**31})"
     laps = summarise(
         lap_times,
         LAP_KEY,
-        kept="min(struct(elapsed_ms IS NULL, elapsed_ms, track_position IS NULL, track_position))",
+        track_position=f"min_by(track_position, {precedence})",
+        seconds="min(elapsed_ms) / 1000",
         copies="count(*)",
-    ).selectExpr(*LAP_KEY, "kept.track_position", "kept.elapsed_ms / 1000 AS seconds", "copies")
+    )
     return surrogate_key(laps, LAP_KEY, "lap_sk")
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.analytics import circuits, overview, strategy, teams
+from pitwall.analytics import circuits, overview, pace, strategy, teams
 from pitwall.models import networks
 from pitwall.operators import running
 from pitwall.operators.joins import attach, join_in_tiles
@@ -105,6 +105,28 @@ def test_reports_stay_in_the_jvm_and_join_on_keys(sources):
         assert not re.search("Python|Cartesian|NestedLoop", final_plan(report))
 
 
+def test_the_quickest_timing_of_a_lap_is_chosen_without_sorting(spark, monkeypatch):
+    timings = {
+        1: [(1, 90_001), (9, 90_000), (None, 90_000), (0, None)],
+        2: [(None, 80_000), (-(2**31), 80_001)],
+        3: [(2**31 - 1, None), (None, None)],
+        4: [(7, 2**63 - 1), (1, None)],
+    }
+    laps = spark.createDataFrame(
+        [(1, 1, lap, *timing) for lap, given in timings.items() for timing in given],
+        "race_id bigint, driver_id bigint, lap int, track_position int, elapsed_ms bigint",
+    )
+    monkeypatch.setattr(pace, "surrogate_key", lambda frame, *_: frame)
+    chosen = pace.keyed_laps(laps)
+    assert "Sort" not in final_plan(chosen)
+    assert rows(chosen, "lap", "track_position", "seconds", "copies") == [
+        (1, 9, 90.0, 4),
+        (2, None, 80.0, 2),
+        (3, 2**31 - 1, None, 2),
+        (4, 7, 2**63 / 1000, 2),
+    ]
+
+
 def test_a_season_parameter_of_user_sql_reaches_a_scan(spark, archive):
     assert "EqualTo(season,2023)" in final_plan(parameterised_sql(spark, archive))
 
