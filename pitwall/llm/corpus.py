@@ -2,14 +2,15 @@
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pitwall.scratch import materialize
+from pitwall.scratch import RollingTable, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -63,13 +64,23 @@ def stored(frame: DataFrame) -> DataFrame:
 
     Shuffles of text are as large as the corpus, and would otherwise pile up from step to step.
     """
-    conf = frame.sparkSession.conf
-    earlier = conf.get(_FREE_SHUFFLE_FILES)
-    conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffles(frame.sparkSession):
         return materialize(frame)
-    finally:
-        conf.set(_FREE_SHUFFLE_FILES, earlier)
+
+
+def apply_steps(frame: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply each step to the stored result of the one before, and keep only the last result.
+
+    Whatever a step stored for its own use is freed as soon as its result is written.
+    """
+    spark = frame.sparkSession
+    result = RollingTable(spark)
+    for step in steps:
+        with scratch_scope(spark):
+            planned = step(frame)
+            with _freeing_shuffles(spark):
+                frame = result.replace(planned)
+    return frame
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.RecordBatch]:
@@ -92,3 +103,13 @@ def map_rows(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema:
                 yield pa.RecordBatch.from_arrays(list(columns), schema=fields)
 
     return frame.mapInArrow(run, schema)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
