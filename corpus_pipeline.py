@@ -4,9 +4,11 @@ A stage takes the session, the documents that the stage before it kept, and the
 but the last return the columns of ``documents``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.llm.corpus import stored
+from pitwall.llm.corpus import apply_steps
 from pitwall.llm.exact_dedup import drop_copies
 from pitwall.llm.jaccard_join import drop_near_copies
 from pitwall.llm.mixing import apply_mix, mix_sources
@@ -51,9 +53,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as Parquet in the shared folder.
 
-    Extra columns pass through up to the packing, and no documents give no pieces.
+    A result is freed once the next is complete, so the corpus is not kept once per stage. Extra
+    columns pass through up to the packing, and no documents give no pieces.
     """
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return apply_steps(read_table(spark, sf_dir), *steps)
