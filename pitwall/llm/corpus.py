@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The 64-bit words in the bitmap of ``sieve``, and so the most rows that it broadcasts.
+_SIEVE_WORDS = 2**20
 
 
 def text_or_empty() -> Column:
@@ -47,6 +49,28 @@ def pick(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return identified(docs).alias("docs").join(wanted, same).select("docs.*")
 
 
+def sieve(frame: DataFrame, wanted: DataFrame, key: str, words: int = _SIEVE_WORDS) -> DataFrame:
+    """All rows whose bigint ``key`` is in ``wanted``, and a few others, found without a shuffle.
+
+    The wanted keys are hashed into a bitmap of fixed size. An exact join must follow, so a bitmap
+    that fills up only saves less.
+    """
+    digest = F.xxhash64(key)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).alias("bitmap")
+    is_set = (word == F.col("bitmap.word")) & (bit.bitwiseAND(F.col("bitmap.bits")) != 0)
+    return frame.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join texts to a stored table of some of their ids, and shuffle hardly any of the others.
+
+    The ids grow with the corpus, so they are not broadcast at any size.
+    """
+    return sieve(texts, wanted, "doc_id").join(wanted.hint("merge"), "doc_id")
+
+
 def encoded(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` as UTF-8 bytes, with null as the empty text."""
     return docs.select(

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
-from pitwall.llm.corpus import encoded, identified, map_rows, pick, stored
+from pitwall.llm.corpus import encoded, fetch, identified, map_rows, pick, sieve, stored
 from pitwall.operators.graph import connected_components
 from pitwall.operators.joins import attach
 
@@ -120,7 +120,8 @@ def similarity_classes(docs: DataFrame, options: JoinOptions = JoinOptions()) ->
     clans = attach(components, large, ["component"], "left_semi").toDF("doc_id", "clan")
     unfinished = search.entries.join(hubs.where("n > 2"), "bucket", "left_semi")
     unfinished = stored(unfinished.drop("clan").join(clans, "doc_id", "left"))
-    blocks, present = search.file_in_blocks(unfinished, blocks.select(F.inline("members")))
+    filed = blocks.select(F.inline("members")).drop("copies")
+    blocks, present = search.file_in_blocks(unfinished, filed)
     main = unfinished.groupBy("bucket").agg(F.mode("clan", True).alias("clan")).dropna()
     strangers = attach(present, main, ["bucket", "clan"], "left_anti")
     links = search.compare(blocks, _meetings(strangers, present)).select("node", "root")
@@ -136,53 +137,55 @@ def drop_near_copies(docs: DataFrame, options: JoinOptions = JoinOptions()) -> D
 class _Search:
     """A corpus that is signed and bucketed.
 
-    ``entries`` has a row for each representative and bucket that it shares with another, and
-    ``texts`` the representatives with their number of ``copies``.
+    ``entries`` has a row for each representative and bucket that it shares with another. Most
+    documents share none, and their ``texts`` never enter a shuffle.
     """
 
     def __init__(self, docs: DataFrame, options: JoinOptions):
         self._options = options
         bands, rows = choose_bands(options.threshold, options.recall, options.max_hashes)
-        texts = encoded(identified(docs))
+        self.texts = encoded(identified(docs))
         columns = "doc_id bigint, content binary, size bigint, buckets array<bigint>"
-        self._signed = stored(map_rows(texts, _Signer.create(options.n, bands, rows), columns))
-        self._groups = stored(
-            self._signed.groupBy("content").agg(
-                F.min("doc_id").alias("node"), F.count("*").alias("copies")
-            )
-        )
-        copies = self._groups.selectExpr("node AS doc_id", "copies")
-        self.texts = copies.join(texts, "doc_id")
+        self._signed = stored(map_rows(self.texts, _Signer.create(options.n, bands, rows), columns))
+        first = (F.min_by(name, "doc_id").alias(name) for name in ("doc_id", "size", "buckets"))
+        groups = stored(self._signed.groupBy("content").agg(F.count("*").alias("copies"), *first))
+        self._groups = groups.selectExpr("content", "doc_id AS node", "copies")
 
-        entries = self._signed.join(copies, "doc_id", "left_semi").selectExpr(
-            "doc_id", "size", "bigint(NULL) AS clan", "explode(buckets) AS bucket"
+        entries = groups.selectExpr(
+            "doc_id", "size", "copies", "bigint(NULL) AS clan", "explode(buckets) AS bucket"
         )
-        crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-        self.entries = stored(attach(entries, crowds, ["bucket"], "inner"))
+        crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd"))
+        crowds = stored(crowds.where("crowd > 1"))
+        shared = sieve(entries, crowds, "bucket")
+        self.entries = stored(attach(shared, crowds.hint("merge"), ["bucket"], "inner"))
 
     def file_in_blocks(self, entries: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The ``members`` of each ``block``, and the blocks that are present in each bucket."""
         largest = F.max(F.struct("crowd", "bucket"))["bucket"]
-        homes = entries.groupBy("doc_id", "size", "clan").agg(
+        homes = entries.groupBy("doc_id", "size", "copies", "clan").agg(
             F.coalesce("clan", largest).alias("home")
         )
         load = F.greatest(
             F.count("*") / self._options.block_docs, F.sum("size") / self._options.block_bytes
         )
         parts = homes.groupBy("home").agg(F.ceil(load).alias("parts"))
-        block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts"))
-        places = stored(attach(homes, parts, ["home"]).select("doc_id", block.alias("block")))
+        block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")
+        places = stored(attach(homes, parts, ["home"]).select("doc_id", "copies", block))
         members = F.collect_list(F.struct("doc_id", "copies", "text")).alias("members")
         return (
-            stored(places.join(texts, "doc_id").groupBy("block").agg(members)),
+            stored(fetch(texts, places).groupBy("block").agg(members)),
             entries.join(places, "doc_id").select("bucket", "block", "clan").distinct(),
         )
 
     def compare(self, blocks: DataFrame, meetings: DataFrame) -> DataFrame:
         """The links inside each block and between the blocks that meet."""
+        meetings = stored(meetings)
+        met = sieve(blocks, meetings.selectExpr("explode(array(one, other)) AS block"), "block")
+        # Near copies compress so well that their stored size says nothing about a broadcast's.
+        # A hub comes second, when its meetings are heavy enough for Spark to split them.
         compared = (
-            meetings.join(blocks.toDF("one", "ours"), "one")
-            .join(blocks.toDF("other", "theirs"), "other")
+            meetings.join(met.toDF("other", "theirs").hint("merge"), "other")
+            .join(met.toDF("one", "ours").hint("merge"), "one")
             .select("ours", "theirs")
             .unionByName(blocks.selectExpr("members AS ours"), allowMissingColumns=True)
         )
@@ -230,11 +233,16 @@ class _Signer:
 
 
 def _meetings(some: DataFrame, others: DataFrame) -> DataFrame:
-    """The distinct pairs of different blocks, one from each table, that share a bucket."""
+    """The distinct pairs of different blocks that share a bucket; ``one`` is from ``some``."""
     pairs = some.selectExpr("bucket", "block AS a").join(
         others.selectExpr("bucket", "block AS b"), "bucket"
     )
-    return pairs.where("a != b").selectExpr("least(a, b) one", "greatest(a, b) other").distinct()
+    return (
+        pairs.where("a != b")
+        .groupBy(F.least("a", "b"), F.greatest("a", "b"))
+        .agg(F.min("a").alias("one"), F.min_by("b", "a").alias("other"))
+        .select("one", "other")
+    )
 
 
 def _components(links: DataFrame) -> DataFrame:

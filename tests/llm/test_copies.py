@@ -127,6 +127,13 @@ def test_the_class_of_a_large_family_takes_few_comparisons(spark, monkeypatch):
     assert sum(table.count() for table in pairs) < 1000
 
 
+def test_two_blocks_meet_once_with_the_hub_first(spark):
+    present = [(10, 1), (10, 5), (10, 9), (20, 5), (20, 9), (30, 7)]
+    present = spark.createDataFrame(present, "bucket bigint, block bigint")
+    assert rows(join_module._meetings(present.where("block = 5"), present)) == [(5, 1), (5, 9)]
+    assert rows(join_module._meetings(present, present)) == [(1, 5), (1, 9), (5, 9)]
+
+
 def test_bands_reach_the_target_recall_within_the_hashes():
     assert choose_bands(0.8, 0.999999, 192) == (35, 5)
     assert choose_bands(0.8, 0.9, 128) == (13, 8)
