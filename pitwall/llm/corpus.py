@@ -50,17 +50,12 @@ def pick(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def sieve(frame: DataFrame, wanted: DataFrame, key: str, words: int = _SIEVE_WORDS) -> DataFrame:
-    """All rows whose bigint ``key`` is in ``wanted``, and a few others, found without a shuffle.
+    """All rows whose integer ``key`` is in ``wanted``, and a few others, found without a shuffle.
 
     The wanted keys are hashed into a bitmap of fixed size. An exact join must follow, so a bitmap
     that fills up only saves less.
     """
-    digest = F.xxhash64(key)
-    word = F.pmod(F.shiftright(digest, 6), F.lit(words))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).alias("bitmap")
-    is_set = (word == F.col("bitmap.word")) & (bit.bitwiseAND(F.col("bitmap.bits")) != 0)
-    return frame.join(F.broadcast(bitmap), is_set, "left_semi")
+    return frame.join(*_bitmap(wanted, key, words), "left_semi")
 
 
 def fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -71,6 +66,19 @@ def fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return sieve(texts, wanted, "doc_id").join(wanted.hint("merge"), "doc_id")
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``doc_id`` is not in ``ids``.
+
+    The corpus is read twice, but only the rows that a ``sieve`` would catch are shuffled.
+    """
+    docs, unwanted = identified(docs).alias("docs"), stored(ids.select("doc_id"))
+    bitmap, is_set = _bitmap(unwanted, "doc_id", _SIEVE_WORDS)
+    same = F.col("docs.doc_id") == F.col("unwanted.doc_id")
+    suspects = docs.join(bitmap, is_set, "left_semi")
+    cleared = suspects.join(unwanted.hint("merge").alias("unwanted"), same, "left_anti")
+    return docs.join(bitmap, is_set, "left_anti").union(cleared)
+
+
 def encoded(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` as UTF-8 bytes, with null as the empty text."""
     return docs.select(
@@ -129,6 +137,16 @@ def map_rows(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     return frame.mapInArrow(run, schema)
 
 
+def _bitmap(wanted: DataFrame, key: str, words: int) -> tuple[DataFrame, Column]:
+    """A table of at most ``words`` rows, and the condition that it has the bit of a row's key."""
+    digest = F.xxhash64(F.col(key).cast("bigint"))
+    word = F.pmod(F.shiftright(digest, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).alias("bitmap")
+    is_set = (word == F.col("bitmap.word")) & (bit.bitwiseAND(F.col("bitmap.bits")) != 0)
+    return F.broadcast(bitmap), is_set
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     earlier = spark.conf.get(_FREE_SHUFFLE_FILES)

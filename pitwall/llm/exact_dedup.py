@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.corpus import encoded, identified, pick, stored
+from pitwall.llm.corpus import encoded, identified, sieve, stored, without
 from pitwall.llm.perfect_hash import PerfectHash
 from pitwall.operators.joins import attach
 
@@ -73,7 +73,7 @@ def find_copies(docs: DataFrame, shard_keys: int = SHARD_KEYS) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
-    return pick(docs, find_copies(docs).where("kept"))
+    return without(docs, find_copies(docs).where("NOT kept"))
 
 
 def _digests(texts: DataFrame) -> DataFrame:
@@ -129,9 +129,9 @@ def _probe_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
 
 
 def _involved(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The texts of supposed copies and their originals, fetched in one pass over the corpus."""
-    ids = suspects.select(F.explode(F.array("doc_id", "keep_id")).alias("doc_id")).distinct()
-    return stored(texts.join(stored(ids), "doc_id", "left_semi"))
+    """The texts of supposed copies and their originals, and a few more, from a single scan."""
+    ids = suspects.select(F.explode(F.array("doc_id", "keep_id")).alias("doc_id"))
+    return stored(sieve(texts, ids, "doc_id"))
 
 
 def _refuted(suspects: DataFrame, texts: DataFrame, originals: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
-from pitwall.llm.corpus import encoded, fetch, identified, map_rows, pick, sieve, stored
+from pitwall.llm.corpus import encoded, fetch, identified, map_rows, sieve, stored, without
 from pitwall.operators.graph import connected_components
 from pitwall.operators.joins import attach
 
@@ -131,7 +131,7 @@ def similarity_classes(docs: DataFrame, options: JoinOptions = JoinOptions()) ->
 
 def drop_near_copies(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """The first row of each class of similar documents, with all its columns."""
-    return pick(docs, similarity_classes(docs, options).where("kept"))
+    return without(docs, similarity_classes(docs, options).where("NOT kept"))
 
 
 class _Search:

@@ -2,7 +2,8 @@
 
 import pytest
 
-from pitwall.llm.corpus import fetch, sieve
+from pitwall.llm import corpus
+from pitwall.llm.corpus import fetch, sieve, without
 from tests.support import rows
 
 
@@ -28,3 +29,13 @@ def test_a_roomy_sieve_lets_few_others_through(texts, wanted):
 def test_fetching_is_an_exact_join(texts, wanted):
     assert rows(fetch(texts, wanted)) == rows(texts.join(wanted, "doc_id"))
     assert fetch(texts, wanted.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_dropping_is_exact_however_full_the_bitmap_is(spark, monkeypatch, words):
+    monkeypatch.setattr(corpus, "_SIEVE_WORDS", words)
+    clashing = (f"'extra' AS {name}" for name in ("word", "bits", "bitmap", "docs", "unwanted"))
+    docs = spark.range(-200, 200).selectExpr(*clashing, "int(id) AS doc_id", "string(id) AS text")
+    left = without(docs, spark.range(-210, 210, 7).toDF("doc_id"))
+    assert left.dtypes == docs.dtypes
+    assert rows(left) == rows(docs.where("doc_id % 7 != 0"))
