@@ -20,8 +20,8 @@ from pitwall.llm.cutting_stock import plan_patterns
 from pitwall.llm.tokens import Encoder
 from pitwall.operators.running import surrogate_key
 
-# Larger batches of text repeat more of their words, and so are tokenised faster.
-_TOKENISED_AT_ONCE = 2**23
+# Larger batches of text are tokenised a little faster, but take twenty times their size in memory.
+_TOKENISED_AT_ONCE = 2**21
 _PIECE = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
     + [("ids", pa.binary())]
