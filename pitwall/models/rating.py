@@ -11,6 +11,9 @@ from pitwall.operators.shaping import derive, summarise
 from pitwall.scratch import materialize
 from pitwall.warehouse.star import Star
 
+# The duels of up to this many teammates are listed; those of more are pooled.
+LISTED_CARS = 16
+
 _NODE = ["is_pool", "id"]
 
 
@@ -23,7 +26,7 @@ def driver_strength_rating(star: Star, damping: float = 0.85) -> Solution:
     """
     place = "bigint(if(retired, NULL, finish)) AS place"
     seats = materialize(star.facts.selectExpr(*LINEUP, "driver_id", place))
-    votes = materialize(_pooled_votes(seats.dropna(subset="place")))
+    votes = materialize(_votes(seats.dropna(subset="place")))
 
     ends = votes.selectExpr(
         "stack(2, is_pool, id, 0L, votes, to_is_pool, to_id, votes, 0L) AS (is_pool, id, won, lost)"
@@ -42,6 +45,25 @@ def driver_strength_rating(star: Star, damping: float = 0.85) -> Solution:
     return solution._replace(values=ratings)
 
 
+def _votes(seats: DataFrame) -> DataFrame:
+    """The votes of all duels. Two teammates share a row however many races they ran together.
+
+    Only a crowded line-up, whose pairs would far outnumber its cars, gets pools of its own.
+    """
+    sizes = summarise(seats, LINEUP, cars="count(*)")
+    crowded = materialize(sizes.where(F.col("cars") > LISTED_CARS).select(*LINEUP))
+    few = attach(seats, crowded, LINEUP, "left_anti")
+    losers = few.selectExpr(*LINEUP, "driver_id AS id", "place")
+    winners = few.selectExpr(*LINEUP, "driver_id AS to_id", "place AS better")
+    duels = losers.join(winners, LINEUP).where("better < place")
+    direct = summarise(duels, ["id", "to_id"], votes="count(*)").selectExpr(
+        "false AS is_pool", "id", "false AS to_is_pool", "to_id", "votes"
+    )
+    if crowded.isEmpty():
+        return direct
+    return direct.unionByName(_pooled_votes(attach(seats, crowded, LINEUP, "left_semi")))
+
+
 def _pooled_votes(seats: DataFrame) -> DataFrame:
     """Exactly the votes of all duels, in a row per car and bit of its place, not one per pair.
 
