@@ -8,12 +8,17 @@ from pitwall.analytics.pace import LAP_KEY, timed_laps
 from pitwall.functions.labels import era_of
 from pitwall.operators.distributions import Distribution
 from pitwall.operators.joins import attach, lookup_join
+from pitwall.operators.partitions import in_buckets
 from pitwall.operators.ranking import rank_within
 from pitwall.operators.running import RunningTotal, with_running
 from pitwall.operators.shaping import derive, summarise
 from pitwall.scratch import materialize
 from pitwall.warehouse.schema import FACT_KEY
 
+# A race with more rows than this, on one lap or in all, is shared out over several tasks.
+CROWDED_LAP_ROWS = 128
+CROWDED_RACE_ROWS = 100_000
+
 _RACE_LAP = ["race_id", "lap"]
 
 
@@ -22,14 +27,22 @@ def circuit_overtaking(lap_times: DataFrame, pit_stops: DataFrame, races: DataFr
 
     A car that stops or retires takes no part in a lap, so the places that it loses are not counted.
     """
-    runs = materialize(_laps_run(lap_times, pit_stops))
-    contested = materialize(
+    marks = _marks(lap_times, pit_stops)
+    sizes = materialize(
         summarise(
-            runs, _RACE_LAP, cars="count(*)", leader="min(before)", span="max(before) - min(before)"
-        ).where("cars > 1")
+            summarise(marks, _RACE_LAP, n="count(*)"),
+            ["race_id"],
+            size="sum(n)",
+            crowded=f"max(n) > {CROWDED_LAP_ROWS} OR sum(n) > {CROWDED_RACE_ROWS}",
+        )
     )
-    overtakes = _overtakes(attach(runs, contested, _RACE_LAP, "inner"))
-    by_race = summarise(contested, ["race_id"], car_laps="sum(cars)").join(overtakes, "race_id")
+    size, crowds = summarise(sizes, n="coalesce(sum(size), 0)", crowds="count_if(crowded)").first()
+    if crowds:
+        crowded = materialize(sizes.where("crowded").select("race_id"))
+        ordinary = _ordinary_races(marks.join(crowded, "race_id", "left_anti"), size)
+        by_race = ordinary.unionByName(_crowded_races(lookup_join(marks, crowded, "race_id")))
+    else:
+        by_race = _ordinary_races(marks, size)
     venues = races.select("race_id", "circuit_id", era_of("race_year").alias("era"))
     return summarise(
         lookup_join(by_race, venues.dropna(subset="circuit_id"), "race_id"),
@@ -75,23 +88,45 @@ def safety_car_periods(
     ).drop("spell")
 
 
-def _laps_run(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+def _marks(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Each recorded ``position`` after a lap. A stop is position 0, which overrules the others."""
+    positions = lap_times.selectExpr(*LAP_KEY, "track_position AS position").where("position > 0")
+    return positions.union(pit_stops.dropna(subset="lap").selectExpr(*LAP_KEY, "0"))
+
+
+def _laps_run(marks: DataFrame) -> DataFrame:
     """Positions ``before`` and ``after`` each lap that neither follows nor ends in a stop."""
-    positions = lap_times.where("track_position > 0").selectExpr(
+    ends = marks.selectExpr(
         *FACT_KEY,
-        "stack(2, bigint(lap), NULL, track_position, lap + 1L, track_position, NULL) "
-        "AS (lap, before, after)",
-    )
-    stops = pit_stops.dropna(subset="lap").selectExpr(
-        *FACT_KEY, "explode(array(lap, lap + 1L)) AS lap", "true AS stopped"
+        "stack(2, bigint(lap), NULL, position, lap + 1L, position, NULL) AS (lap, before, after)",
     )
+    runs = summarise(ends, LAP_KEY, before="min(before)", after="min(after)")
+    return runs.where("before > 0 AND after > 0")
+
+
+def _ordinary_races(marks: DataFrame, size: int) -> DataFrame:
+    """``car_laps`` and ``overtakes`` per race, with one shuffle that brings each race together."""
+    runs = _laps_run(in_buckets(marks, ["race_id"], size))
+    fields = summarise(runs, _RACE_LAP, cars="collect_list(struct(before, after))")
+    passed = "filter(cars, other -> other.before < car.before AND other.after > car.after)"
     return summarise(
-        positions.unionByName(stops, allowMissingColumns=True),
-        LAP_KEY,
-        before="min(before)",
-        after="min(after)",
-        stops="count(stopped)",
-    ).where("before IS NOT NULL AND after IS NOT NULL AND stops = 0")
+        fields.where("size(cars) > 1"),
+        ["race_id"],
+        car_laps="sum(size(cars))",
+        overtakes=f"sum(aggregate(cars, 0, (so_far, car) -> so_far + size({passed})))",
+    )
+
+
+def _crowded_races(marks: DataFrame) -> DataFrame:
+    """The same figures for races of any size, of which no task holds a whole lap."""
+    runs = materialize(_laps_run(marks))
+    contested = materialize(
+        summarise(
+            runs, _RACE_LAP, cars="count(*)", leader="min(before)", span="max(before) - min(before)"
+        ).where("cars > 1")
+    )
+    overtakes = _overtakes(attach(runs, contested, _RACE_LAP, "inner"))
+    return summarise(contested, ["race_id"], car_laps="sum(cars)").join(overtakes, "race_id")
 
 
 def _overtakes(runs: DataFrame) -> DataFrame:

@@ -1,10 +1,24 @@
 """How much the heavy jobs shuffle, and how much of it meets in one task."""
 
+import re
+
 import pytest
 
+from pitwall.analytics import on_track
 from pitwall.models import rating
 from pitwall.warehouse.star import Star
-from tests.support import rows
+from tests.archive import table
+from tests.support import final_plan, rows, settings
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+LAP_COLUMNS = "race_id driver_id lap track_position elapsed_ms"
+
+
+def shuffles(frame):
+    """The kind and the column names of each shuffle that computing a frame takes."""
+    plan = final_plan(frame).split("== Initial Plan ==")[0]
+    found = re.findall(r"- Exchange (hash|range)partitioning\((.*)\)", plan)
+    return [(kind, *re.findall(r"(\w+)#", keys)) for kind, keys in found]
 
 
 def calls_of(monkeypatch, owner, name):
@@ -32,3 +46,31 @@ def test_repeated_duels_add_no_equations_and_a_crowd_is_still_rated(spark, monke
     assert (nodes.count(), terms.count()) == (42 + 1, 1 + 40)
     assert [row[1:3] for row in found] == [(100, 0), (0, 100), *[(20, 0), (0, 20)] * 20]
     assert [row[3] for row in found] == pytest.approx([1.85 / 1.425, 1 / 1.425] * 21)
+
+
+@pytest.fixture(scope="module")
+def reversed_fields(spark, season):
+    """Races of 4 and of 200 cars that reverse their order in one lap, on which one car stops."""
+    laps = [
+        (race, car, lap, place, None)
+        for race, cars in ((101, 4), (102, 200))
+        for car in range(1, cars + 1)
+        for lap, place in ((1, car), (2, cars + 1 - car), (2, 999))
+    ]
+    stops = table(spark, "pit_stops", "race_id driver_id lap", [(101, 1, 1), (102, 1, 2)])
+    return table(spark, "lap_times", LAP_COLUMNS, laps), stops, season["races"]
+
+
+def test_the_laps_of_an_ordinary_race_are_shuffled_once(reversed_fields, monkeypatch):
+    laps, stops, races = reversed_fields
+    monkeypatch.delattr(on_track, "with_running")
+    report = on_track.circuit_overtaking(laps.where("race_id = 101"), stops, races)
+    assert shuffles(report) == [("hash", "circuit_id", "era"), ("hash", "race_id")]
+    assert rows(report, "races", "car_laps", "overtakes") == [(1, 3, 3)]
+
+
+def test_a_crowded_race_adds_all_its_overtakes(reversed_fields, monkeypatch):
+    sliced = calls_of(monkeypatch, on_track, "with_running")
+    report = on_track.circuit_overtaking(*reversed_fields)
+    assert rows(sliced[0][0].select("race_id").distinct()) == [(102,)]
+    assert rows(report, "races", "car_laps", "overtakes") == [(2, 3 + 199, 3 + 199 * 99)]
