@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import attach, lookup_join
-from pitwall.operators.shaping import summarise
+from pitwall.operators.shaping import summarise, union_all
 from pitwall.scratch import RollingTable, materialize
 
 log = logging.getLogger(__name__)
@@ -64,10 +64,7 @@ def solve_fixed_point(
     states = RollingTable(constants.sparkSession)
     lowest, lowest_cycle = math.inf, 0
     for cycle in count(1):
-        residuals = state.select("_id", "r0")
-        for step in range(STEPS_PER_CYCLE):
-            residuals = _propagate(residuals, terms, step)
-        state = _advance(states.replace(residuals.join(state.drop("r0"), "_id")))
+        state = _advance(states.replace(_with_residuals(state, terms)))
         error = summarise(state, worst="coalesce(max(abs(r0) * leverage), 0)").first().worst
         log.debug("Error after cycle %d: %.3g", cycle, error)
         if error <= tolerance:
@@ -82,19 +79,27 @@ def solve_fixed_point(
 def _numbered_terms(weights: DataFrame, nodes: DataFrame, node: Sequence[str]) -> DataFrame:
     targets = nodes.selectExpr(*(f"{name} AS to_{name}" for name in node), "_id AS target")
     links = attach(weights, nodes, node, "inner").join(targets, targets.columns[:-1])
-    # A weightless loop on every node carries its earlier values through a step, so that each step
-    # reads the one before only once.
-    loops = nodes.selectExpr("_id", "_id AS target", "0D AS weight", "true AS is_loop")
-    return loops.union(links.selectExpr("_id", "target", "weight", "false"))
-
-
-def _propagate(residuals: DataFrame, terms: DataFrame, step: int) -> DataFrame:
-    """Add the next residual, ``r<step + 1> = M r<step>``."""
-    return summarise(
-        lookup_join(terms, residuals, "_id"),
-        [F.expr("target AS _id")],
-        **{f"r{j}": f"sum(r{j}) FILTER (WHERE is_loop)" for j in range(step + 1)},
-        **{f"r{step + 1}": f"sum(weight * r{step})"},
+    return links.select("_id", "target", "weight")
+
+
+def _with_residuals(state: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add a cycle's further residuals, ``r<step> = M r<step - 1>``.
+
+    A step shuffles just its own residual. All are put side by side at the end, for which Spark
+    reads the shuffles of the steps again instead of repeating them.
+    """
+    # Filters that only a following join implied would make a step's two uses differ.
+    terms = terms.where("_id IS NOT NULL AND target IS NOT NULL")
+    steps = range(1, STEPS_PER_CYCLE + 1)
+    residual, found = state.selectExpr("_id", "r0 AS r"), []
+    for step in steps:
+        reached = lookup_join(terms, residual, "_id")
+        residual = summarise(reached, [F.expr("target AS _id")], r="sum(weight * r)")
+        found.append(residual.withColumn("step", F.lit(step)))
+    columns = {f"r{step}": f"sum(r) FILTER (WHERE step = {step})" for step in steps}
+    residuals = summarise(union_all(found).repartition("_id"), ["_id"], **columns)
+    return state.join(residuals, "_id", "left").selectExpr(
+        *state.columns, *(f"coalesce({name}, 0D) AS {name}" for name in columns)
     )
 
 

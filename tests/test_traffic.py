@@ -6,6 +6,8 @@ import pytest
 
 from pitwall.analytics import on_track
 from pitwall.models import rating
+from pitwall.operators import linear
+from pitwall.scratch import RollingTable
 from pitwall.warehouse.star import Star
 from tests.archive import table
 from tests.support import final_plan, rows, settings
@@ -74,3 +76,16 @@ def test_a_crowded_race_adds_all_its_overtakes(reversed_fields, monkeypatch):
     report = on_track.circuit_overtaking(*reversed_fields)
     assert rows(sliced[0][0].select("race_id").distinct()) == [(102,)]
     assert rows(report, "races", "car_laps", "overtakes") == [(2, 3 + 199, 3 + 199 * 99)]
+
+
+def test_a_solver_step_runs_once_and_carries_no_earlier_residuals(spark, monkeypatch):
+    constants = spark.range(9).selectExpr("id", "1D AS b", "1D AS leverage")
+    ring = spark.range(9).selectExpr("id", "(id + 1) % 9 AS to_id", "0.5D AS weight")
+    cycles = calls_of(monkeypatch, RollingTable, "replace")
+    with settings(spark, NO_BROADCASTS):
+        solution = linear.solve_fixed_point(constants, ring, ["id"])
+        ((_, cycle),) = cycles
+        assert shuffles(cycle).count(("hash", "target")) == linear.STEPS_PER_CYCLE
+    steps = re.findall(r"keys=\[target#.*partial_sum.*", final_plan(cycle))
+    assert {step.count("partial_sum") for step in steps} == {1}
+    assert [x for _, x in rows(solution.values)] == pytest.approx([2] * 9)
