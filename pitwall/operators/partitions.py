@@ -7,11 +7,15 @@ every grouping that includes its keys runs in place. All rows of one key do meet
 
 import math
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
 ROWS_PER_TASK = 500_000
 
+# Whether rows are already partitioned by ranges of the order that they are wanted in.
+Layout = Literal["scattered", "ranged"]
+
 
 def in_buckets(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     """A frame of about ``rows`` rows, shared out by the hash of its keys."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.shaping import summarise
@@ -35,11 +35,13 @@ def upsert_rows(
     keys: Sequence[str],
     version: str | None = None,
     preserve: Sequence[str] = (),
+    ranged: bool = False,
 ) -> DataFrame:
     """Insert each incoming row, or let it replace the stored row of its key, nulls included.
 
     Keys are unique and not null on both sides. With ``version``, a stored row stays if its version
-    is as high or higher. A replaced row keeps its values in the columns to ``preserve``.
+    is as high or higher. A replaced row keeps its values in the columns to ``preserve``. If ``ranged``,
+    the one shuffle that matches the rows also leaves them partitioned by ranges of the keys.
     """
     values = [name for name in stored.columns if name not in keys]
     old = stored.select(*keys, F.struct(*values).alias("_old"))
@@ -52,4 +54,15 @@ def upsert_rows(
         use_old = "_old IS NOT NULL" if name in preserve else stays
         return f"if({use_old}, _old.`{name}`, _new.`{name}`) AS `{name}`"
 
-    return old.join(new, list(keys), "full").selectExpr(*map(chosen, stored.columns))
+    matched = _match_in_ranges(old, new, keys) if ranged else old.join(new, list(keys), "full")
+    return matched.selectExpr(*map(chosen, stored.columns))
+
+
+def _match_in_ranges(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full join by sorting: a key's first row takes ``_new`` from its second, if there is one."""
+    both = old.unionByName(new, allowMissingColumns=True).repartitionByRange(*keys)
+    versions = Window.partitionBy(*keys).orderBy(F.isnull("_old"))
+    matched = both.withColumns(
+        {"_next": F.lead("_new").over(versions), "_place": F.row_number().over(versions)}
+    )
+    return matched.where("_place = 1").withColumn("_new", F.coalesce("_new", "_next"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall.files import Folder
+from pitwall.operators.partitions import Layout
 from pitwall.operators.versions import upsert_rows
 from pitwall.scratch import scratch_path
 
@@ -158,25 +159,27 @@ class Change(Snapshot):
         keys: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
+        combined: Layout = "scattered",
     ) -> None:
         """Replace the files that hold an incoming key by ``combine(their rows, incoming)``.
 
         A key must not move between partitions. ``incoming`` is read repeatedly and should be
         stored. If there is no table yet it becomes one, partitioned as given and sorted by the
-        keys.
+        keys. ``combined`` tells how ``combine`` leaves its rows.
         """
         if name not in self:
             self.replace(name, incoming, partition_by, keys)
             return
         scan, near, kept = self._narrow_down(name, incoming)
+        layout = "scattered"
         if near:
             located = scan.selectExpr(*keys, "_metadata.file_path AS _file")
             hits = located.join(incoming, list(keys), "left_semi").select("_file").distinct()
             if touched := {_relative(row[0]) for row in hits.collect()}:
                 affected = self._own_columns(name, self._read(name, sorted(touched)))
-                incoming = combine(affected, incoming)
+                incoming, layout = combine(affected, incoming), combined
                 near = _without(near, touched, map(_relative, scan.inputFiles()))
-        self._write(name, incoming, self._tables[name]._replace(paths=[*kept, *near]))
+        self._write(name, incoming, self._tables[name]._replace(paths=[*kept, *near]), layout)
 
     def upsert(
         self,
@@ -187,7 +190,13 @@ class Change(Snapshot):
         **rules,
     ) -> None:
         """A ``merge`` by ``upsert_rows``, to which ``version`` and ``preserve`` are passed on."""
-        self.merge(name, incoming, keys, partial(upsert_rows, keys=keys, **rules), partition_by)
+        table = self._tables.get(name)
+        if table and table.sort_by == list(keys):
+            order = list(dict.fromkeys([*table.partition_by, *keys]))
+            combine = partial(upsert_rows, keys=order, ranged=True, **rules)
+            self.merge(name, incoming, keys, combine, combined="ranged")
+        else:
+            self.merge(name, incoming, keys, partial(upsert_rows, keys=keys, **rules), partition_by)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many small changes have scattered over many files."""
@@ -206,10 +215,13 @@ class Change(Snapshot):
         published._scans.update(self._scans)
         return published
 
-    def _write(self, name: str, rows: DataFrame, table: _Table) -> None:
+    def _write(
+        self, name: str, rows: DataFrame, table: _Table, layout: Layout = "scattered"
+    ) -> None:
         if table.sort_by:
             order = [*table.partition_by, *table.sort_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            ranges = rows if layout == "ranged" else rows.repartitionByRange(*order)
+            rows = ranges.sortWithinPartitions(*order)
         elif table.partition_by:
             # Gives each partition few files, yet splits one that is too large for a task.
             rows = rows.hint("rebalance", *table.partition_by)

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pitwall.analytics import on_track
 from pitwall.models import rating
 from pitwall.operators import linear
+from pitwall.operators.shaping import literal_table
 from pitwall.scratch import RollingTable
+from pitwall.sources.store import Store
 from pitwall.warehouse.star import Star
 from tests.archive import table
 from tests.support import final_plan, rows, settings
@@ -89,3 +92,22 @@ def test_a_solver_step_runs_once_and_carries_no_earlier_residuals(spark, monkeyp
     steps = re.findall(r"keys=\[target#.*partial_sum.*", final_plan(cycle))
     assert {step.count("partial_sum") for step in steps} == {1}
     assert [x for _, x in rows(solution.values)] == pytest.approx([2] * 9)
+
+
+def test_an_upsert_shuffles_the_stored_rows_once(spark, monkeypatch):
+    schema = "key int, season int, version int, value string, stamp int"
+    stored = [(1, 1, None, "a", 0), (2, 1, 5, "b", 0), (3, None, 1, "c", 0), (4, None, 1, "d", 0)]
+    incoming = [(1, 1, 2, None, 1), (2, 1, 5, "x", 1), (3, None, 2, "y", 1), (5, 1, 1, "z", 1)]
+    change = Store(spark).begin()
+    change.replace("t", literal_table(spark, stored, schema), ["season"], ["key"])
+    writes = calls_of(monkeypatch, DataFrameWriter, "parquet")
+    batch = literal_table(spark, incoming, schema)
+    change.upsert("t", batch, ["key"], version="version", preserve=["stamp"])
+    assert shuffles(writes[-1][0]._df) == [("range", "season", "key")]
+    assert rows(change.table("t")) == [
+        (1, 1, 2, None, 0),
+        (2, 1, 5, "b", 0),
+        (3, None, 2, "y", 0),
+        (4, None, 1, "d", 0),
+        (5, 1, 1, "z", 1),
+    ]
