@@ -20,9 +20,10 @@ def deduplicate(
 ) -> DataFrame:
     """One whole row per key: the first or last by column ``order``.
 
-    ``order`` must not be null, and rows of a key that are equal in it must be copies. This is an
-    aggregation, so the copies of a hot key collapse before the shuffle. ``measures`` are further
-    aggregates over all of a key's rows; they replace columns of the same name.
+    Rows with a null ``order`` are never picked, and rows of a key that are equal in it must be
+    copies. This is an aggregation, so the copies of a hot key collapse before its shuffle.
+    ``measures`` are further aggregates over all of a key's rows; they replace columns of the same
+    name.
     """
     pick = {"first": "min_by", "last": "max_by"}[keep]
     picked = {name: f"{pick}(`{name}`, `{order}`)" for name in frame.columns if name not in keys}

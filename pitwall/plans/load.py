@@ -107,12 +107,13 @@ def load_warehouse(
     report_status_categories(dimensions.table(DIM_STATUS.name))
 
     keep = "last" if options.upsert else "first"
-    built = build_facts(sources["results"], dimensions, sources.optional("pit_stops"), keep=keep)
+    pit_stops = sources.optional("pit_stops")
+    built = build_facts(sources["results"], dimensions, pit_stops, keep=keep, layout="ranged")
     facts = stamp_facts(built, stamp)
     if options.upsert and FACT.name in change:
         _stage_upsert(change, dimensions, facts)
     else:
-        stage_facts(change, facts)
+        stage_facts(change, facts, "ranged")
 
     if quarantine is not None:
         change.replace(QUARANTINE, quarantine)

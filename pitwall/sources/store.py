@@ -134,9 +134,11 @@ class Change(Snapshot):
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        layout: Layout = "scattered",
     ) -> None:
         """Make ``rows`` the whole content of a table, which has one partition column at most."""
-        self._write(name, rows, _Table(rows.schema.jsonValue(), [*partition_by], [*sort_by], []))
+        table = _Table(rows.schema.jsonValue(), [*partition_by], [*sort_by], [])
+        self._write(name, rows, table, layout)
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Iterable) -> None:
         """Make ``rows`` the whole content of the partitions with the given values."""

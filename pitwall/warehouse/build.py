@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.times import audit_timestamp
+from pitwall.operators.partitions import Layout
 from pitwall.operators.running import surrogate_key
 from pitwall.operators.shaping import value_counts
 from pitwall.session import in_parallel
@@ -65,9 +66,9 @@ def source_star(sources: Sources, rules: Sequence[TextRule] = STATUS_RULES) -> S
     return star
 
 
-def facts_from(sources: Sources, star: Star) -> DataFrame:
+def facts_from(sources: Sources, star: Star, layout: Layout = "scattered") -> DataFrame:
     """The facts of the sources' results against the dimensions of ``star``."""
-    return build_facts(sources["results"], star, sources.optional("pit_stops"))
+    return build_facts(sources["results"], star, sources.optional("pit_stops"), layout=layout)
 
 
 def keyed_dimension(star: Star, dimension: DimensionSpec) -> DataFrame:
@@ -113,9 +114,9 @@ def stage_dimensions(
     return Star(change.table)
 
 
-def stage_facts(change: Change, facts: DataFrame) -> None:
+def stage_facts(change: Change, facts: DataFrame, layout: Layout = "scattered") -> None:
     """Write the whole fact table into a change: a folder per season, a file per range of races."""
-    change.replace(FACT.name, facts, partition_by=["season"], sort_by=FACT_KEY)
+    change.replace(FACT.name, facts, partition_by=["season"], sort_by=FACT_KEY, layout=layout)
 
 
 def stamp_facts(facts: DataFrame, stamp: Column) -> DataFrame:
@@ -130,7 +131,7 @@ def store_warehouse(sources: Sources, store: Store, loaded_at: datetime | None =
     """Replace the stored dimensions and facts in one commit, without any checks."""
     change, stamp = store.begin(), audit_timestamp(loaded_at)
     star = stage_dimensions(change, sources, stamp)
-    stage_facts(change, stamp_facts(facts_from(sources, star), stamp))
+    stage_facts(change, stamp_facts(facts_from(sources, star, "ranged"), stamp), "ranged")
     return Star(change.commit().table)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import attach, attach_child_count, flag_non_members, lookup_join
+from pitwall.operators.partitions import Layout
 from pitwall.operators.shaping import derive, summarise
 from pitwall.operators.versions import Keep, deduplicate
 from pitwall.scratch import materialize
@@ -41,11 +42,13 @@ def build_facts(
     pit_stops: DataFrame | None,
     order: str = "result_id",
     keep: Keep = "first",
+    layout: Layout = "scattered",
 ) -> DataFrame:
     """One fact per race and driver, from the first or last resolvable result by column ``order``.
 
     Results are resolved before they are deduplicated, so a broken row never hides a sound one.
-    Without ``pit_stops``, every stop count is 0.
+    Without ``pit_stops``, every stop count is 0. Facts that are ``ranged`` come partitioned by
+    ranges of season, race and driver, as they are stored.
     """
     entries = results.selectExpr(
         order,
@@ -60,12 +63,15 @@ def build_facts(
         "elapsed_ms AS time_ms",
     )
     resolved = resolve_keys(entries, star)
-    # The race decides the season. In the key, it lets a filter on it reach the scans.
-    facts = deduplicate(resolved, [*FACT_KEY, "season"], order, keep)
-    if pit_stops is None:
-        facts = facts.withColumn("pit_stops", F.lit(0))
+    if layout == "ranged":
+        facts = _ranged_facts(resolved, star, pit_stops, order, keep)
     else:
-        facts = attach_child_count(facts, pit_stops, FACT_KEY, "pit_stops")
+        # The race decides the season. In the key, it lets a filter on it reach the scans.
+        facts = deduplicate(resolved, [*FACT_KEY, "season"], order, keep)
+        if pit_stops is None:
+            facts = facts.withColumn("pit_stops", F.lit(0))
+        else:
+            facts = attach_child_count(facts, pit_stops, FACT_KEY, "pit_stops")
     return derive(
         facts, pit_stops="try_cast(pit_stops AS int)", places_gained="try_subtract(grid, finish)"
     )
@@ -143,3 +149,20 @@ def rejected_results(results: DataFrame, star: Star) -> DataFrame:
         .withColumn("reason", F.lit("duplicate"))
     )
     return duplicates.unionByName(judged.where("reason IS NOT NULL"), allowMissingColumns=True)
+
+
+def _ranged_facts(
+    resolved: DataFrame, star: Star, pit_stops: DataFrame | None, order: str, keep: Keep
+) -> DataFrame:
+    """Deduplicate, add the stop counts and lay the facts out for storing, all in one shuffle.
+
+    The counts travel as rows without an ``order``, which are never picked as a key's fact.
+    """
+    rows = resolved.withColumn("pit_stops", F.lit(0))
+    if pit_stops is not None:
+        seasons = star.key_table(DIM_RACE.name).select("race_id", "season")
+        counts = summarise(pit_stops, FACT_KEY, pit_stops="count(*)")
+        rows = rows.unionByName(lookup_join(counts, seasons, "race_id"), allowMissingColumns=True)
+    ranges = rows.repartitionByRange("season", *FACT_KEY)
+    facts = deduplicate(ranges, [*FACT_KEY, "season"], order, keep, pit_stops="sum(pit_stops)")
+    return facts.dropna(subset=order)

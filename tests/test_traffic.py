@@ -11,6 +11,7 @@ from pitwall.operators import linear
 from pitwall.operators.shaping import literal_table
 from pitwall.scratch import RollingTable
 from pitwall.sources.store import Store
+from pitwall.warehouse.build import store_warehouse
 from pitwall.warehouse.star import Star
 from tests.archive import table
 from tests.support import final_plan, rows, settings
@@ -111,3 +112,12 @@ def test_an_upsert_shuffles_the_stored_rows_once(spark, monkeypatch):
         (4, None, 1, "d", 0),
         (5, 1, 1, "z", 1),
     ]
+
+
+def test_a_load_shuffles_its_facts_once(spark, season, season_star, monkeypatch):
+    writes = calls_of(monkeypatch, DataFrameWriter, "parquet")
+    stored = store_warehouse(season, Store(spark))
+    facts = ("range", "season", "race_id", "driver_id")
+    stop_counts = ("hash", "race_id", "driver_id")
+    assert shuffles(writes[-1][0]._df) == [facts, stop_counts]
+    assert rows(stored.facts, *season_star.facts.columns) == rows(season_star.facts)
