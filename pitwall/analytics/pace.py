@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.times import parse_lap_time
 from pitwall.operators.distributions import summarise_with_medians, trim_quantiles
 from pitwall.operators.joins import attach
+from pitwall.operators.partitions import in_ranges
 from pitwall.operators.running import Rank, RunningMinimum, surrogate_key, with_running
 from pitwall.operators.shaping import conform_columns, derive, summarise
 from pitwall.operators.versions import deduplicate
@@ -23,14 +24,15 @@ def keyed_laps(lap_times: DataFrame) -> DataFrame:
     # Time and then position, nulls last, as one number. Comparing structs would sort the table.
     time = f"coalesce(CAST(elapsed_ms AS decimal(19)), {2**63}BD)"
     precedence = f"{time} * {2**33}BD + coalesce(bigint(track_position), {2**31})"
+    size = lap_times.count()
     laps = summarise(
-        lap_times,
+        in_ranges(lap_times, LAP_KEY, size),
         LAP_KEY,
         track_position=f"min_by(track_position, {precedence})",
         seconds="min(elapsed_ms) / 1000",
         copies="count(*)",
     )
-    return surrogate_key(laps, LAP_KEY, "lap_sk")
+    return surrogate_key(laps, LAP_KEY, "lap_sk", size)
 
 
 def trimmed_lap_pace(lap_times: DataFrame, low: float = 0.01, high: float = 0.99) -> DataFrame:

@@ -22,6 +22,11 @@ def in_buckets(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     return frame.repartition(*_tasks(frame, rows), *keys)
 
 
+def in_ranges(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """A frame of about ``rows`` rows, shared out by ascending ranges of its keys."""
+    return frame.repartitionByRange(*_tasks(frame, rows), *keys)
+
+
 def _tasks(frame: DataFrame, rows: int) -> list[int]:
     """The number of tasks, or nothing if one per core is enough and Spark may choose."""
     needed = math.ceil(rows / ROWS_PER_TASK)

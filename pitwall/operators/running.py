@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import attach
+from pitwall.operators.partitions import in_ranges
 from pitwall.operators.shaping import summarise
 from pitwall.scratch import materialize
 
@@ -209,13 +210,14 @@ def with_running(
     return joined.select(*frame.columns, *results)
 
 
-def surrogate_key(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def surrogate_key(frame: DataFrame, order: Sequence[str], name: str, rows: int = 0) -> DataFrame:
     """Number the rows 1 to N, without gaps, by ``order``, which must be unique.
 
     Each slice is numbered where it is sorted, and then moved up by the rows of the earlier ones.
+    For a large frame, an estimate of its ``rows`` bounds the size of the slices.
     """
     numbered = materialize(
-        frame.repartitionByRange(*order)
+        in_ranges(frame, order, rows)
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )

@@ -4,10 +4,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from pitwall.analytics import on_track
+from pitwall.analytics import on_track, pace
 from pitwall.models import rating
-from pitwall.operators import linear
+from pitwall.operators import linear, partitions
 from pitwall.operators.shaping import literal_table
 from pitwall.scratch import RollingTable
 from pitwall.sources.store import Store
@@ -121,3 +122,25 @@ def test_a_load_shuffles_its_facts_once(spark, season, season_star, monkeypatch)
     stop_counts = ("hash", "race_id", "driver_id")
     assert shuffles(writes[-1][0]._df) == [facts, stop_counts]
     assert rows(stored.facts, *season_star.facts.columns) == rows(season_star.facts)
+
+
+def test_laps_are_keyed_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    size = 100 * spark.sparkContext.defaultParallelism
+    laps = spark.range(2 * size).selectExpr(
+        f"id % {size} DIV 10 AS race_id",
+        "id % 10 DIV 5 AS driver_id",
+        "int(id % 10) AS lap",
+        f"int(id DIV {size}) AS track_position",
+        "-id AS elapsed_ms",
+    )
+    writes = calls_of(monkeypatch, DataFrameWriter, "parquet")
+    keyed = pace.keyed_laps(laps)
+    numbered = writes[-1][0]._df
+    assert shuffles(numbered) == [("range", "race_id", "driver_id", "lap")] * 2
+    assert max(n for _, n in rows(numbered.groupBy("_slice").count())) <= 75
+    assert rows(keyed, "lap_sk", F.expr("10 * race_id + lap"), "track_position", "copies") == [
+        (place + 1, place, 1, 2) for place in range(size)
+    ]
+    one_car = pace.keyed_laps(laps.withColumn("driver_id", F.lit(1)))
+    assert rows(one_car, "lap_sk", "race_id", "lap") == rows(keyed, "lap_sk", "race_id", "lap")
