@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.times import parse_lap_time
 from pitwall.operators.distributions import summarise_with_medians, trim_quantiles
 from pitwall.operators.joins import attach
-from pitwall.operators.partitions import in_ranges
+from pitwall.operators.partitions import in_buckets, in_ranges
 from pitwall.operators.running import Rank, RunningMinimum, surrogate_key, with_running
 from pitwall.operators.shaping import conform_columns, derive, summarise
 from pitwall.operators.versions import deduplicate
@@ -70,10 +70,13 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
     Laps that end in a stop belong to no stint.
     """
+    # One shuffle by car serves the choice of each lap's time, the join and the stints.
+    size, car = lap_times.count(), ["stop_race", "stop_driver"]
+    laps = timed_laps(in_buckets(lap_times, FACT_KEY, size))
     # Only the distinct stop laps are sorted; the far more numerous laps are joined to their spans.
-    stops = Window.partitionBy("stop_race", "stop_driver").orderBy("stop_lap")
+    stops = Window.partitionBy(*car).orderBy("stop_lap")
     spans = (
-        pit_stops.selectExpr("race_id AS stop_race", "driver_id AS stop_driver", "lap AS stop_lap")
+        in_buckets(pit_stops.select(*LAP_KEY).toDF(*car, "stop_lap"), car, size)
         .dropna()
         .distinct()
         .withColumns(
@@ -85,7 +88,7 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
         "AND lap >= stop_lap AND (next_stop IS NULL OR lap < next_stop)"
     )
     return summarise(
-        timed_laps(lap_times).join(spans, within_span, "left").where("NOT lap <=> stop_lap"),
+        laps.join(spans, within_span, "left").where("NOT lap <=> stop_lap"),
         [*FACT_KEY, F.expr("1 + coalesce(stops_made, 0) AS stint")],
         first_lap="min(lap)",
         last_lap="max(lap)",

@@ -10,10 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.analytics.measures import totals
 from pitwall.analytics.pace import stint_pace
 from pitwall.functions.labels import bucket_ranges, era_of
 from pitwall.operators.distributions import Distribution
 from pitwall.operators.joins import attach, lookup_join
+from pitwall.operators.partitions import in_buckets
 from pitwall.operators.ranking import top_rows
 from pitwall.operators.running import GroupTotal, RunningTotal, with_running
 from pitwall.operators.shaping import conform_columns, derive, summarise, value_counts
@@ -171,8 +173,14 @@ def _with_gain(stops: DataFrame, known: DataFrame) -> DataFrame:
 
 def _advised_stops(stops: DataFrame) -> DataFrame:
     """One row per stop of the best plan of each situation."""
-    options = materialize(_options(stops))
-    best = top_rows(options.where("ordinal = 1"), SITUATION, ["expected_gain desc", "stops"], 2)
+    plans = summarise(
+        _options(stops),
+        [*SITUATION, "stops"],
+        entries="max(entries) FILTER (WHERE ordinal = 1)",
+        expected_gain="max(expected_gain) FILTER (WHERE ordinal = 1)",
+        schedule="collect_list(struct(ordinal, timing))",
+    )
+    best = top_rows(plans, SITUATION, ["expected_gain desc", "stops"], 2)
     runner_up = f"lead(expected_gain) OVER (PARTITION BY {', '.join(SITUATION)} ORDER BY place)"
     chosen = derive(best, margin=f"expected_gain - {runner_up}").where("place = 1")
     # The most common number of laps, which absurd lap counts cannot shift.
@@ -181,57 +189,60 @@ def _advised_stops(stops: DataFrame) -> DataFrame:
         ["circuit_id"],
         race_laps="max_by(value, struct(n, value))",
     )
-    advised = (
-        chosen.drop("place", "ordinal", "timing")
-        .join(options.select(*SITUATION, *_STOP, "timing"), [*SITUATION, "stops"])
-        .join(distances, "circuit_id")
-    )
+    scheduled = chosen.join(distances, "circuit_id").selectExpr("*", "inline(schedule)")
+    advised = scheduled.drop("place", "schedule")
     return materialize(derive(advised, lap="greatest(1, int(round(timing * race_laps)))"))
 
 
 def _options(stops: DataFrame) -> DataFrame:
-    """Each stop of each plan tried at a circuit, in every situation there, with gain and timing."""
+    """Each stop of each plan tried at a circuit, in every situation there, with gain and timing.
+
+    The evidence is shuffled by circuit, and only then spread over the far more numerous situations.
+    """
     weighted = derive(_with_gain(stops, stops), weight="1 / (1 + exp(-greatest(gain, -10)))")
     evidence = materialize(summarise(weighted, [*SITUATION, *_STOP], **_EVIDENCE))
 
-    def pooled(*group: str) -> DataFrame:
-        return summarise(evidence, [*group, *_STOP], **{name: f"sum({name})" for name in _EVIDENCE})
-
-    def narrowed(wider: DataFrame, *group: str) -> DataFrame:
-        return wider.drop("entries").join(pooled(*group), [*group, *_STOP], "left").selectExpr(
-            *group,
-            *_STOP,
-            "coalesce(entries, 0) AS entries",
-            f"{_shrunk('gains', 'entries', 'expected_gain')} AS expected_gain",
-            f"{_shrunk('timings', 'weights', 'timing')} AS timing",
-        )
-
     def each(values: tuple[str, ...]) -> Column:
         return F.explode(F.lit(list(values)))
 
-    anywhere = pooled().selectExpr(*_STOP, f"{_shrunk('gains', 'entries', '0')} AS wider")
-    circuits = attach(pooled("circuit_id"), anywhere, _STOP).selectExpr(
-        "circuit_id",
-        *_STOP,
-        f"{_shrunk('gains', 'entries', 'wider')} AS expected_gain",
-        "timings / weights AS timing",
+    anywhere = summarise(evidence, _STOP, **totals(_EVIDENCE)).selectExpr(
+        *_STOP, f"{_shrunk('gains', 'entries', '0')} AS wider"
+    )
+    compared = attach(evidence, materialize(anywhere), _STOP)
+    # A stop has at most one cell per era, grid band and profile.
+    pooled = summarise(
+        in_buckets(compared, ["circuit_id"], evidence.count()),
+        ["circuit_id", *_STOP],
+        **totals(_EVIDENCE),
+        wider="max(wider)",
+        cells=F.collect_list(F.struct("era", "grid_band", "profile", *_EVIDENCE)),
     )
-    eras = narrowed(circuits.withColumn("era", each(_ERAS_WITH_STOPS)), "era", "circuit_id")
+    circuits = derive(pooled, gain=_shrunk("gains", "entries", "wider"), timing="timings / weights")
     kinds = circuits.withColumn("grid_band", each(GRID_BANDS)).withColumn("profile", each(PROFILES))
-    entrants = narrowed(kinds, "circuit_id", "grid_band", "profile")
-    plan = ["circuit_id", *_STOP]
-    situations = (
-        circuits.alias("c")
-        .join(eras.alias("e"), plan)
-        .join(entrants.alias("k"), plan)
-        .selectExpr(
-            *SITUATION,
-            *_STOP,
-            "e.expected_gain + k.expected_gain - c.expected_gain AS expected_gain",
-            "(e.timing + k.timing) / 2 AS timing",
-        )
+    entrants = _narrowed(kinds, "entrant", "grid_band", "profile")
+    situations = derive(
+        _narrowed(entrants.withColumn("era", each(_ERAS_WITH_STOPS)), "era", "era"),
+        gain="era_gain + entrant_gain - gain",
+        timing="(era_timing + entrant_timing) / 2",
+    )
+    return _narrowed(situations, "own", "era", "grid_band", "profile").selectExpr(
+        *SITUATION,
+        *_STOP,
+        "bigint(entries) AS entries",
+        "own_gain AS expected_gain",
+        "own_timing AS timing",
     )
-    return narrowed(situations, *SITUATION)
+
+
+def _narrowed(wider: DataFrame, level: str, *group: str) -> DataFrame:
+    """Add ``<level>_gain`` and ``<level>_timing``, from the ``cells`` of each row's own group."""
+    fits = " AND ".join(f"cell.{name} = {name}" for name in group)
+    sums = {name: f"aggregate(own, 0D, (total, cell) -> total + cell.{name})" for name in _EVIDENCE}
+    estimates = {
+        f"{level}_gain": _shrunk("gains", "entries", "gain"),
+        f"{level}_timing": _shrunk("timings", "weights", "timing"),
+    }
+    return derive(derive(derive(wider, own=f"filter(cells, cell -> {fits})"), **sums), **estimates)
 
 
 def _shrunk(total: str, entries: str, prior: str) -> str:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pitwall.analytics import on_track, pace
-from pitwall.models import rating
+from pitwall.models import pit_strategy, rating
 from pitwall.operators import linear, partitions
 from pitwall.operators.shaping import literal_table
 from pitwall.scratch import RollingTable
 from pitwall.sources.store import Store
+from pitwall.vocabulary import ERAS
 from pitwall.warehouse.build import store_warehouse
 from pitwall.warehouse.star import Star
 from tests.archive import table
@@ -144,3 +145,31 @@ def test_laps_are_keyed_by_tasks_of_bounded_size(spark, monkeypatch):
     ]
     one_car = pace.keyed_laps(laps.withColumn("driver_id", F.lit(1)))
     assert rows(one_car, "lap_sk", "race_id", "lap") == rows(keyed, "lap_sk", "race_id", "lap")
+
+
+def test_stints_shuffle_the_laps_once(spark):
+    times = [(1, 100), (2, 110), (2, 500), (3, 900), (4, 100), (5, 130), (5, 0)]
+    laps = table(spark, "lap_times", LAP_COLUMNS, [(1, 1, lap, 1, ms) for lap, ms in times])
+    stops = table(spark, "pit_stops", "race_id driver_id lap", [(1, 1, 3)])
+    with settings(spark, NO_BROADCASTS):
+        stints = pace.stint_pace(laps, stops)
+        of_laps = [keys for keys in shuffles(stints) if "race_id" in keys]
+    assert of_laps == [("hash", "race_id", "driver_id")]
+    assert rows(stints, "stint", "mean_ms", "ms_per_lap") == [(1, 105, 10), (2, 115, 30)]
+
+
+def test_strategies_are_compared_without_shuffling_the_situations(spark, monkeypatch):
+    plans = [(1, 1, 30, 2), (2, 1, 20, 0), (2, 2, 40, 0)]
+    stops = literal_table(
+        spark,
+        [(ERAS[-1], 7, "1-3", "hard", 3, 60, *stop) for stop in plans],
+        "era string, circuit_id long, grid_band string, profile string, grid int, laps int, "
+        "stops long, ordinal long, lap int, places_gained int",
+    )
+    writes = calls_of(monkeypatch, DataFrameWriter, "parquet")
+    advice = pit_strategy.recommend_strategies(stops)
+    assert not [keys for keys in shuffles(writes[-1][0]._df) if "grid_band" in keys]
+    assert set(rows(advice, "stops", "stop_laps")) == {(1, "30")}
+    assert rows(advice.where("entries = 1"), "era", "grid_band", "profile") == [
+        (ERAS[-1], "1-3", "hard")
+    ]
