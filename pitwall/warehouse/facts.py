@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import attach, attach_child_count, flag_non_members, lookup_join
-from pitwall.operators.partitions import Layout
+from pitwall.operators.partitions import Layout, in_ranges
 from pitwall.operators.shaping import derive, summarise
 from pitwall.operators.versions import Keep, deduplicate
 from pitwall.scratch import materialize
@@ -64,7 +64,7 @@ def build_facts(
     )
     resolved = resolve_keys(entries, star)
     if layout == "ranged":
-        facts = _ranged_facts(resolved, star, pit_stops, order, keep)
+        facts = _ranged_facts(resolved, star, pit_stops, order, keep, results.count())
     else:
         # The race decides the season. In the key, it lets a filter on it reach the scans.
         facts = deduplicate(resolved, [*FACT_KEY, "season"], order, keep)
@@ -152,7 +152,7 @@ def rejected_results(results: DataFrame, star: Star) -> DataFrame:
 
 
 def _ranged_facts(
-    resolved: DataFrame, star: Star, pit_stops: DataFrame | None, order: str, keep: Keep
+    resolved: DataFrame, star: Star, pit_stops: DataFrame | None, order: str, keep: Keep, size: int
 ) -> DataFrame:
     """Deduplicate, add the stop counts and lay the facts out for storing, all in one shuffle.
 
@@ -163,6 +163,6 @@ def _ranged_facts(
         seasons = star.key_table(DIM_RACE.name).select("race_id", "season")
         counts = summarise(pit_stops, FACT_KEY, pit_stops="count(*)")
         rows = rows.unionByName(lookup_join(counts, seasons, "race_id"), allowMissingColumns=True)
-    ranges = rows.repartitionByRange("season", *FACT_KEY)
+    ranges = in_ranges(rows, ["season", *FACT_KEY], size)
     facts = deduplicate(ranges, [*FACT_KEY, "season"], order, keep, pit_stops="sum(pit_stops)")
     return facts.dropna(subset=order)

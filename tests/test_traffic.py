@@ -15,7 +15,7 @@ from pitwall.sources.store import Store
 from pitwall.vocabulary import ERAS
 from pitwall.warehouse.build import store_warehouse
 from pitwall.warehouse.star import Star
-from tests.archive import table
+from tests.archive import FINISHED, archive_around, table
 from tests.support import final_plan, rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -173,3 +173,13 @@ def test_strategies_are_compared_without_shuffling_the_situations(spark, monkeyp
     assert rows(advice.where("entries = 1"), "era", "grid_band", "profile") == [
         (ERAS[-1], "1-3", "hard")
     ]
+
+
+def test_a_larger_load_takes_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 50)
+    size = 100 * spark.sparkContext.defaultParallelism
+    results = [(n, n // 10, n % 10, 1, 1, 1, 0, FINISHED) for n in range(size)]
+    facts = store_warehouse(archive_around(spark, results), Store(spark)).facts
+    files = facts.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(n for _, n in rows(files)) <= 75
+    assert rows(facts, "result_id", "pit_stops") == [(n, 0) for n in range(size)]
