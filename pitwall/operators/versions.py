@@ -41,8 +41,8 @@ def upsert_rows(
     """Insert each incoming row, or let it replace the stored row of its key, nulls included.
 
     Keys are unique and not null on both sides. With ``version``, a stored row stays if its version
-    is as high or higher. A replaced row keeps its values in the columns to ``preserve``. If ``ranged``,
-    the one shuffle that matches the rows also leaves them partitioned by ranges of the keys.
+    is as high or higher. A replaced row keeps its values in the columns to ``preserve``. If
+    ``ranged``, the shuffle that matches the rows also leaves them partitioned by key ranges.
     """
     values = [name for name in stored.columns if name not in keys]
     old = stored.select(*keys, F.struct(*values).alias("_old"))

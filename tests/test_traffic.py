@@ -10,12 +10,13 @@ from pitwall.analytics import on_track, pace
 from pitwall.models import pit_strategy, rating
 from pitwall.operators import linear, partitions
 from pitwall.operators.shaping import literal_table
+from pitwall.plans.corrections import merge_corrections
 from pitwall.scratch import RollingTable
 from pitwall.sources.store import Store
 from pitwall.vocabulary import ERAS
 from pitwall.warehouse.build import store_warehouse
 from pitwall.warehouse.star import Star
-from tests.archive import FINISHED, archive_around, table
+from tests.archive import ANA, FINISHED, RED, UPDATE_COLUMNS, archive_around, table
 from tests.support import final_plan, rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -183,3 +184,13 @@ def test_a_larger_load_takes_more_tasks_instead_of_larger_ones(spark, monkeypatc
     files = facts.select(F.input_file_name().alias("file")).groupBy("file").count()
     assert max(n for _, n in rows(files)) <= 75
     assert rows(facts, "result_id", "pit_stops") == [(n, 0) for n in range(size)]
+
+
+def test_loading_and_correcting_the_facts_take_one_shuffle_each(spark, season, monkeypatch):
+    store, update = Store(spark), (1, 101, ANA, RED, 1, 9, 0, FINISHED)
+    writes = calls_of(monkeypatch, DataFrameWriter, "parquet")
+    store_warehouse(season.replacing(pit_stops=None), store)
+    star = merge_corrections(store, table(spark, "result_updates", UPDATE_COLUMNS, [update]))
+    taken = [shuffles(writer._df) for writer, path in writes if "/fact_result/" in path]
+    assert taken == [[("range", "season", "race_id", "driver_id")]] * 2
+    assert rows(star.facts.dropna(subset="update_id"), "result_id", "finish") == [(1, 9)]
