@@ -37,6 +37,7 @@ def standings_progression(
         star.join(facts, "driver"),
         ["season", "driver"],
         [F.asc_nulls_last("round"), "driver_id", "race_id"],
+        reread=True,
         total=RunningTotal("scored"),
         scored_before=Previous("scored"),
     )

@@ -14,6 +14,7 @@ from pitwall.operators.joins import keep_members
 from pitwall.operators.ranking import rank_within, sort_rows
 from pitwall.operators.shaping import stack_reports, summarise
 from pitwall.plans.corrections import merge_corrections
+from pitwall.scratch import materialize
 from pitwall.session import in_parallel
 from pitwall.sources.store import Snapshot, Store
 from pitwall.warehouse.catalog import catalog_star
@@ -24,16 +25,20 @@ log = logging.getLogger(__name__)
 
 TEAM_CHANGES = "team_championship_changes"
 
+_WIN_COLUMNS = ("season", "race_id", "driver_id", "circuit_id", "grid", "finish")
+
 
 class Report(NamedTuple):
     """How to build a report, the column whose sum fingerprints it, and its folder layout.
 
-    A report in season folders gets each season from that season's facts alone.
+    A report in season folders gets each season from that season's facts alone. Reports that are
+    ``about_wins`` share one pass over the facts, and see only the ``_WIN_COLUMNS`` of the winners.
     """
 
     build: Callable[[Star], DataFrame]
     control: str
     partition_by: tuple[str, ...] = ()
+    about_wins: bool = False
 
 
 # The eight result sets behind the dashboard. Its filters and top-n views need nothing else.
@@ -48,9 +53,9 @@ DASHBOARD_MARTS = {
     "strategy_by_era": Report(strategy.strategy_by_era, "entries"),
     "team_efficiency": Report(partial(teams.team_efficiency, max_rank=None), "entries"),
     "winning_grid_by_circuit": Report(
-        partial(circuits.winning_grid_by_circuit, with_coordinates=True), "wins"
+        partial(circuits.winning_grid_by_circuit, with_coordinates=True), "wins", about_wins=True
     ),
-    "winner_age_trend": Report(ages.winner_age_trend, "wins"),
+    "winner_age_trend": Report(ages.winner_age_trend, "wins", about_wins=True),
     "season_summary": Report(teams.season_summary, "points", partition_by=("season",)),
 }
 # The label, detail and value by which the index of a report book lists each row.
@@ -78,12 +83,14 @@ def standard_reports(season: int) -> dict[str, Report]:
 
 def run_analysis(warehouse: Store, output: Store, season: int) -> DataFrame:
     """Store the ``standard_reports`` in ``output``, and return their sizes and control totals."""
+    _check_facts(warehouse)
     reports = standard_reports(season)
     return _control_totals(store_reports(warehouse, output, reports), reports, "report")
 
 
 def refresh_marts(warehouse: Store, marts: Store) -> DataFrame:
     """Replace all ``DASHBOARD_MARTS`` at once, and return their sizes and control totals."""
+    _check_facts(warehouse)
     stored = store_reports(warehouse, marts, DASHBOARD_MARTS)
     return _control_totals(stored, DASHBOARD_MARTS, "mart")
 
@@ -123,15 +130,16 @@ def correct_marts(
     star = merge_corrections(warehouse, updates, pit_stops)
     races = keep_members(star.table(DIM_RACE.name), updates, ["race_id"])
     seasons = [row.season for row in races.select("season").dropna().distinct().collect()]
-    touched = star.with_facts(star.facts.where(F.col("season").isin(seasons)))
+    inputs = _report_inputs(star, DASHBOARD_MARTS)
     before, change = marts.snapshot(), marts.begin()
 
     def update(name: str) -> None:
-        mart = DASHBOARD_MARTS[name]
+        mart, whole = DASHBOARD_MARTS[name], inputs[name]
         if mart.partition_by:
+            touched = whole.with_facts(whole.facts.where(F.col("season").isin(seasons)))
             change.replace_partitions(name, mart.build(touched), seasons)
         else:
-            change.replace(name, mart.build(star))
+            change.replace(name, mart.build(whole))
 
     in_parallel(marts.spark, update, DASHBOARD_MARTS)
     sides = {"before": before.table("season_summary"), "after": change.table("season_summary")}
@@ -142,19 +150,32 @@ def correct_marts(
 
 def store_reports(warehouse: Store, output: Store, reports: Mapping[str, Report]) -> Snapshot:
     """Compute reports side by side and publish them in one commit. The warehouse is only read."""
-    snapshot = warehouse.snapshot()
-    star = Star(snapshot.table)
-    # Fails early, and plainly, if the fact table is absent or unreadable.
-    log.info("Reporting on %d facts of warehouse version %d", star.facts.count(), snapshot.version)
+    inputs = _report_inputs(Star(warehouse.snapshot().table), reports)
     change = output.begin()
 
     def store(name: str) -> None:
-        change.replace(name, reports[name].build(star), reports[name].partition_by)
+        change.replace(name, reports[name].build(inputs[name]), reports[name].partition_by)
 
     in_parallel(output.spark, store, reports)
     return change.commit()
 
 
+def _check_facts(warehouse: Store) -> None:
+    """Fail early, and plainly, if the fact table is absent or unreadable."""
+    snapshot = warehouse.snapshot()
+    facts = Star(snapshot.table).facts
+    log.info("Reporting on %d facts of warehouse version %d", facts.count(), snapshot.version)
+
+
+def _report_inputs(star: Star, reports: Mapping[str, Report]) -> dict[str, Star]:
+    """The star that each report is built from."""
+    inputs = dict.fromkeys(reports, star)
+    if about_wins := [name for name, report in reports.items() if report.about_wins]:
+        wins = materialize(star.facts.where("finish = 1").select(*_WIN_COLUMNS))
+        inputs |= dict.fromkeys(about_wins, star.with_facts(wins))
+    return inputs
+
+
 def _team_changes(both: DataFrame) -> DataFrame:
     key, figures = ["season", "team", "era"], ("entries", "points", "wins", "standing")
     columns = {
