@@ -50,9 +50,14 @@ def attach_child_count(
     return parents.join(counts, list(keys), "left").withColumn(name, F.coalesce(name, F.lit(0)))
 
 
-def flag_non_members(frame: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
-    """Add a flag that is true where ``key`` is null or not among ``members``, unique in ``key``."""
-    marked = members.select(key, F.lit(False).alias(name))
+def flag_non_members(
+    frame: DataFrame, members: DataFrame, key: str, name: str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Add a flag that is true where ``key`` is null or not among ``members``, unique in ``key``.
+
+    The members' columns in ``carry`` are added too, and are null in a flagged row.
+    """
+    marked = members.select(key, *carry, F.lit(False).alias(name))
     return frame.join(marked, key, "left").withColumn(name, F.coalesce(name, F.lit(True)))
 
 

@@ -47,18 +47,21 @@ def stage_corrections(
     ``pit_stops``, a replaced fact keeps its stop count and a new one has none.
     """
     star, preserve = Star(change.table), ["loaded_at", "result_id"]
+    # One pass over the dimensions serves both the new facts and the updates that are set aside.
+    judged = materialize(with_unresolved_reason(updates, star, with_keys=True))
+    sound = judged.where("reason IS NULL")
     if pit_stops is None:
         preserve.append("pit_stops")
     else:
-        pit_stops = keep_members(pit_stops, updates, FACT_KEY)
+        pit_stops = keep_members(pit_stops, sound, FACT_KEY)
 
     def merge_facts() -> None:
-        facts = build_facts(updates, star, pit_stops, order="update_id", keep="last")
+        facts = build_facts(sound, star, pit_stops, order="update_id", keep="last", with_keys=True)
         incoming = materialize(stamp_facts(facts, audit_timestamp(merged_at)))
         change.upsert(FACT.name, incoming, FACT_KEY, version="update_id", preserve=preserve)
 
     def set_aside() -> None:
-        unresolved = with_unresolved_reason(updates, star).dropna(subset="reason")
+        unresolved = judged.dropna(subset="reason").select(*updates.columns, "reason")
         dropped = materialize(unresolved.dropDuplicates(["update_id"]))
         log.info("Set aside %d updates that cannot be resolved", dropped.count())
         change.upsert(SET_ASIDE_UPDATES, dropped, ["update_id"])

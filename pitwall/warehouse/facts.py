@@ -34,6 +34,14 @@ UNRESOLVED_REASONS = (
 )
 # What ``resolve_keys`` reads from the dimensions besides their keys.
 LOOKED_UP = {DIM_RACE.name: ("circuit_id", "season", "round"), DIM_STATUS.name: ("category",)}
+# What it adds to an entry. The surrogate keys come only from dimensions that have them.
+RESOLVED_COLUMNS = (
+    *(dimension.surrogate_key for dimension in DIMENSIONS),
+    *LOOKED_UP[DIM_RACE.name],
+    "retired",
+)
+
+_RETIRED = f"category != '{FINISHED}' AS retired"
 
 
 def build_facts(
@@ -43,12 +51,14 @@ def build_facts(
     order: str = "result_id",
     keep: Keep = "first",
     layout: Layout = "scattered",
+    with_keys: bool = False,
 ) -> DataFrame:
     """One fact per race and driver, from the first or last resolvable result by column ``order``.
 
     Results are resolved before they are deduplicated, so a broken row never hides a sound one.
     Without ``pit_stops``, every stop count is 0. Facts that are ``ranged`` come partitioned by
-    ranges of season, race and driver, as they are stored.
+    ranges of season, race and driver, as they are stored. Results that come ``with_keys`` are the
+    sound rows of ``with_unresolved_reason``, and are not looked up again.
     """
     entries = results.selectExpr(
         order,
@@ -61,8 +71,9 @@ def build_facts(
         "coalesce(points, 0BD) AS points",
         "coalesce(laps, 0) AS laps",
         "elapsed_ms AS time_ms",
+        *(_resolved_columns(results) if with_keys else ()),
     )
-    resolved = resolve_keys(entries, star)
+    resolved = entries if with_keys else resolve_keys(entries, star)
     if layout == "ranged":
         facts = _ranged_facts(resolved, star, pit_stops, order, keep, results.count())
     else:
@@ -91,7 +102,7 @@ def resolve_keys(entries: DataFrame, star: Star) -> DataFrame:
         # Spark takes an inner join for huge until it is stored, and would shuffle the entries.
         races = materialize(races)
     lookups = {
-        "status_id": lookup(DIM_STATUS, f"category != '{FINISHED}' AS retired"),
+        "status_id": lookup(DIM_STATUS, _RETIRED),
         "team_id": lookup(DIM_TEAM),
         "driver_id": lookup(DIM_DRIVER),
         "race_id": races,
@@ -118,24 +129,34 @@ def rekey_facts(facts: DataFrame, star: Star) -> DataFrame:
     return rekeyed.select(*facts.columns, F.coalesce(*reasons).alias("reason"))
 
 
-def with_unresolved_reason(results: DataFrame, star: Star) -> DataFrame:
-    """Add ``reason``: the first of ``UNRESOLVED_REASONS`` that applies, or null."""
+def with_unresolved_reason(results: DataFrame, star: Star, with_keys: bool = False) -> DataFrame:
+    """Add ``reason``: the first of ``UNRESOLVED_REASONS`` that applies, or null.
+
+    ``with_keys`` lets the same joins add the ``RESOLVED_COLUMNS``, for ``build_facts``.
+    """
+
+    def carried(table: DataFrame) -> list[str]:
+        return _resolved_columns(table) if with_keys else []
+
     known = star.key_table
-    races = known(DIM_RACE.name).selectExpr("race_id", "circuit_id", "false AS unknown_race")
-    races = flag_non_members(races, known(DIM_CIRCUIT.name), "circuit_id", "unknown_circuit")
+    calendar, circuits = known(DIM_RACE.name), known(DIM_CIRCUIT.name)
+    races = calendar.selectExpr("race_id", *_resolved_columns(calendar), "false AS unknown_race")
+    races = flag_non_members(
+        races, circuits, "circuit_id", "unknown_circuit", carried(circuits.drop("circuit_id"))
+    )
     flagged = derive(
         results.join(races, "race_id", "left"),
         unknown_race="unknown_race IS NULL",
         team_id="constructor_id",
     )
-    for dimension, flag in (
-        (DIM_STATUS, "unknown_status"),
-        (DIM_DRIVER, "unknown_driver"),
-        (DIM_TEAM, "unknown_team"),
+    for members, key, flag in (
+        (known(DIM_STATUS.name).selectExpr("*", _RETIRED), "status_id", "unknown_status"),
+        (known(DIM_DRIVER.name), "driver_id", "unknown_driver"),
+        (known(DIM_TEAM.name), "team_id", "unknown_team"),
     ):
-        flagged = flag_non_members(flagged, known(dimension.name), dimension.natural_key, flag)
+        flagged = flag_non_members(flagged, members, key, flag, carried(members))
     reason = F.coalesce(*(F.when(F.col(flag), flag) for flag in UNRESOLVED_REASONS))
-    return flagged.select(*results.columns, reason.alias("reason"))
+    return flagged.select(*results.columns, *carried(flagged), reason.alias("reason"))
 
 
 def rejected_results(results: DataFrame, star: Star) -> DataFrame:
@@ -151,6 +172,10 @@ def rejected_results(results: DataFrame, star: Star) -> DataFrame:
     return duplicates.unionByName(judged.where("reason IS NOT NULL"), allowMissingColumns=True)
 
 
+def _resolved_columns(table: DataFrame) -> list[str]:
+    return [name for name in table.columns if name in RESOLVED_COLUMNS]
+
+
 def _ranged_facts(
     resolved: DataFrame, star: Star, pit_stops: DataFrame | None, order: str, keep: Keep, size: int
 ) -> DataFrame:

@@ -7,9 +7,25 @@ from pyspark.sql import DataFrameWriter
 
 from pitwall.analytics import championship
 from pitwall.plans import reports
+from pitwall.plans.corrections import SET_ASIDE_UPDATES, merge_corrections
 from pitwall.sources.store import Store
 from pitwall.warehouse.build import source_star, store_warehouse
-from tests.archive import ANA, BEN, CAI, FINISHED, RED, RESULT_COLUMNS, archive_around, table
+from pitwall.warehouse.facts import build_facts
+from pitwall.warehouse.schema import DIMENSIONS
+from tests.archive import (
+    ANA,
+    BEN,
+    BLUE,
+    CAI,
+    ENGINE,
+    FINISHED,
+    NOBODY,
+    RED,
+    RESULT_COLUMNS,
+    UPDATE_COLUMNS,
+    archive_around,
+    table,
+)
 from tests.support import rows, settings
 
 
@@ -28,6 +44,49 @@ def scans(spark, monkeypatch):
         yield found
 
 
+def test_corrections_read_each_dimension_once(spark, season, scans):
+    store, update = Store(spark), (1, 101, ANA, RED, 1, 9, 0, FINISHED)
+    store_warehouse(season, store)
+    scans.clear()
+    merge_corrections(store, table(spark, "result_updates", UPDATE_COLUMNS, [update]))
+    assert [sum(f"/{spec.name}/" in scan for scan in scans) for spec in DIMENSIONS] == [1] * 5
+
+
+def test_odd_corrections_become_facts_or_are_set_aside(spark, season):
+    # A race without a season, one at an unknown circuit, and a status without a text.
+    races = [(101, 2023, 1, 7), (102, None, None, 7), (103, 2023, 3, 8)]
+    statuses = [(FINISHED, "Finished"), (ENGINE, None)]
+    sources = season.replacing(
+        races=table(spark, "races", "race_id race_year race_round circuit_id", races),
+        statuses=table(spark, "statuses", "status_id status_text", statuses),
+    )
+    updates = [
+        (1, 101, ANA, RED, 1, 2, 18, FINISHED),
+        (2, 101, ANA, BLUE, None, None, None, ENGINE),
+        (3, 102, BEN, BLUE, 1, 1, 25, FINISHED),
+        (4, None, None, None, 1, 1, 25, None),
+        (5, 101, NOBODY, RED, 1, 1, 25, FINISHED),
+        (6, 101, ANA, None, 1, 1, 25, FINISHED),
+        (7, None, ANA, RED, 1, 1, 25, FINISHED),
+        (8, 103, ANA, RED, 1, 1, 25, FINISHED),
+        (9, 101, ANA, RED, 1, 1, 25, None),
+    ]
+    feed, store = table(spark, "result_updates", UPDATE_COLUMNS, updates * 2), Store(spark)
+    loaded, stops = store_warehouse(sources, store), sources["pit_stops"]
+    assert rows(merge_corrections(store, feed.limit(0), stops).facts) == rows(loaded.facts)
+
+    corrected = merge_corrections(store, feed, stops).facts.dropna(subset="update_id")
+    expected = build_facts(feed, loaded, stops, order="update_id", keep="last")
+    assert rows(corrected, "update_id", "season", "pit_stops") == [(2, 2023, 2), (3, None, 1)]
+    assert rows(corrected, *expected.columns) == rows(expected)
+    set_aside = store.snapshot().table(SET_ASIDE_UPDATES)
+    assert set_aside.columns == [*feed.columns, "reason"]
+    unknown = ["driver", "driver", "team", "race", "circuit", "status"]
+    assert rows(set_aside, "update_id", "reason") == [
+        (update, f"unknown_{name}") for update, name in enumerate(unknown, start=4)
+    ]
+
+
 def test_the_marts_about_wins_share_one_pass_over_the_facts(spark, season, scans):
     # Shared wins, wins without a grid or a season, a repeated result and one without a place.
     results = [(race, race, ANA, RED, race, 1, 25, FINISHED) for race in range(8)]
