@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pitwall.analytics.pace import LAP_KEY, timed_laps
 from pitwall.functions.labels import era_of
 from pitwall.operators.distributions import Distribution
-from pitwall.operators.joins import attach, lookup_join
+from pitwall.operators.joins import attach, keep_members, lookup_join
 from pitwall.operators.partitions import in_buckets
 from pitwall.operators.ranking import rank_within
 from pitwall.operators.running import RunningTotal, with_running
-from pitwall.operators.shaping import derive, summarise
+from pitwall.operators.shaping import derive, summarise, union_all
 from pitwall.scratch import materialize
 from pitwall.warehouse.schema import FACT_KEY
 
@@ -64,17 +64,17 @@ def safety_car_periods(
     """
     # Medians are kept doubled, and their medians doubled again, which leaves them whole and exact.
     doubled = "cast(middle_below AS decimal(24,0)) + middle_above"
-    times = Distribution(timed_laps(lap_times.where("lap > 1")), "ms", _RACE_LAP)
     field = materialize(
-        times.quantiles(middle=0.5)
+        _field_medians(lap_times.where("lap > 1"))
         .where(f"size >= {min_cars:d}")
         .selectExpr(*_RACE_LAP, f"{doubled} AS field_x2")
     )
     normal = Distribution(field, "field_x2", ["race_id"]).quantiles(middle=0.5)
     top, bottom = Fraction(str(slowdown)).as_integer_ratio()
     judged = attach(field, normal.selectExpr("race_id", f"{doubled} AS normal_x4"), ["race_id"])
-    slow = judged.where(f"{2 * bottom} * field_x2 > {top} * normal_x4")
-    stops = summarise(pit_stops.select(*LAP_KEY).distinct(), _RACE_LAP, stops="count(*)")
+    slow = materialize(judged.where(f"{2 * bottom} * field_x2 > {top} * normal_x4"))
+    slow_stops = keep_members(pit_stops.select(*LAP_KEY), slow, _RACE_LAP)
+    stops = summarise(slow_stops.distinct(), _RACE_LAP, stops="count(*)")
     numbered = rank_within(slow.join(stops, _RACE_LAP, "left"), ["race_id"], ["lap"], [], "nth")
     # Consecutive laps are the same distance from their numbers.
     return summarise(
@@ -88,6 +88,27 @@ def safety_car_periods(
     ).drop("spell")
 
 
+def _field_medians(laps: DataFrame) -> DataFrame:
+    """The ``size`` of the field and its ``middle`` time on every lap of every race.
+
+    An ordinary race takes one shuffle, which brings it together. A crowded one is cut into slices.
+    """
+    sizes = materialize(
+        summarise(laps, ["race_id"], size="count(*)", crowded=f"count(*) > {CROWDED_RACE_ROWS}")
+    )
+    size, crowds = summarise(sizes, n="coalesce(sum(size), 0)", crowds="count_if(crowded)").first()
+    parts = []
+    if crowds:
+        crowded = materialize(sizes.where("crowded").select("race_id"))
+        in_crowds = attach(laps, crowded, ["race_id"], "left_semi")
+        parts.append(Distribution(timed_laps(in_crowds), "ms", _RACE_LAP))
+        laps = attach(laps, crowded, ["race_id"], "left_anti")
+    # A task holds its laps twice: to pick each one's time, and to sort those times.
+    by_race = in_buckets(laps, ["race_id"], 2 * size)
+    parts.append(Distribution(timed_laps(by_race), "ms", _RACE_LAP, small_groups=True))
+    return union_all(part.quantiles(middle=0.5) for part in parts)
+
+
 def _marks(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Each recorded ``position`` after a lap. A stop is position 0, which overrules the others."""
     positions = lap_times.selectExpr(*LAP_KEY, "track_position AS position").where("position > 0")

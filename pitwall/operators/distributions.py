Shuffle a race's laps once (safety_car_periods)

Symptom: Finding the field's median times shuffled every lap four times, and all pit stops were shuffled twice although only those on slow laps count.
Evidence: With 8.7 million laps the query shuffled 535 MB written and 666 MB read, 444 and 557 MB of that to put the lap times in order; it read 28,843,170 rows, and its largest task took 168 MB.
Fix: One shuffle by race, into tasks sized by their rows, serves the choice of each lap's time and the medians. Races of over 100,000 rows are still cut into slices. Stops are narrowed to the slow laps before they are counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1127 -> 461 s, shuffle 6.02 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.50 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 973 -> 470 MB; at 6 GB of input CPU 4646 -> 1799 s, shuffle 36.78 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 2.97 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 1040 -> 470 MB; with hot keys, at 1 GB of input CPU 929 -> 557 s, shuffle 4.88 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.00 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 772 -> 436 MB.

@@ -6,7 +6,7 @@ Most of these start from ``value_counts``, so rows are combined before anything
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import attach
@@ -17,15 +17,24 @@ from pitwall.operators.shaping import derive, summarise, value_counts
 class Distribution:
     """The value counts of a column, with the position of each value in its sorted group.
 
-    Unlike Spark's ``percentile``, this never holds a group's values in one task's memory.
+    Unlike Spark's ``percentile``, this never holds a group's values in one task's memory. That
+    takes three shuffles and a stored copy. A caller that has made sure of ``small_groups`` is
+    spared them: each group is sorted where it lies, and every value keeps a row of its own.
     """
 
-    def __init__(self, frame: DataFrame, column: str, by: Sequence[str] = ()):
+    def __init__(
+        self, frame: DataFrame, column: str, by: Sequence[str] = (), small_groups: bool = False
+    ):
         self._by = list(by)
-        counts = value_counts(frame, column, by)
-        self._positions = with_running(
-            counts, by, ["value"], up_to=RunningTotal("n"), size=GroupTotal("n")
-        )
+        totals = {"up_to": RunningTotal("n"), "size": GroupTotal("n")}
+        if small_groups:
+            values = frame.selectExpr(*by, f"`{column}` AS value", "1 AS n")
+            in_order = Window.partitionBy(*by).orderBy("value")
+            self._positions = values.where("value IS NOT NULL").withColumns(
+                {name: total.local(in_order) for name, total in totals.items()}
+            )
+        else:
+            self._positions = with_running(value_counts(frame, column, by), by, ["value"], **totals)
 
     @property
     def counts(self) -> DataFrame:

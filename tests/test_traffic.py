@@ -85,6 +85,50 @@ def test_a_crowded_race_adds_all_its_overtakes(reversed_fields, monkeypatch):
     assert rows(report, "races", "car_laps", "overtakes") == [(2, 3 + 199, 3 + 199 * 99)]
 
 
+@pytest.fixture(scope="module")
+def slowed_fields(spark):
+    """Races of 4, 40 and, without an id, 20 cars that slow down on laps 4 and 5.
+
+    Every lap also comes repeated, with a slower time, with a zero and without a time.
+    """
+    laps = [
+        (race, car, lap, None, time)
+        for race, cars in ((1, 4), (2, 40), (None, 20))
+        for car in (None, *range(1, cars))
+        for lap, ms in ((None, 900), (2, 100), (3, 100), (4, 200), (5, 300), (6, 100))
+        for time in (ms + (car or 0) // 2, ms + (car or 0) // 2, 999, 0, None)
+    ]
+    stops = [(1, 1, 4), (1, 1, 4), (1, None, 5), (1, 2, 6), (1, 3, None), (None, 1, 4), (3, 1, 4)]
+    return (
+        table(spark, "lap_times", LAP_COLUMNS, laps),
+        table(spark, "pit_stops", "race_id driver_id lap", stops),
+    )
+
+
+def test_slow_spells_shuffle_the_laps_of_ordinary_races_once(slowed_fields, monkeypatch):
+    writes = calls_of(monkeypatch, DataFrameWriter, "parquet")
+    on_track.safety_car_periods(*slowed_fields)
+    timed = (writer._df for writer, _ in writes if "elapsed_ms" in final_plan(writer._df))
+    assert shuffles(next(timed)) == [("hash", "race_id")]
+
+
+@pytest.mark.parametrize("crowd, whole", [(10_000, [1, 2, None]), (200, [1])])
+def test_slow_spells_are_the_same_in_crowded_races(slowed_fields, monkeypatch, crowd, whole):
+    monkeypatch.setattr(on_track, "CROWDED_RACE_ROWS", crowd)
+    gathered = calls_of(monkeypatch, on_track, "in_buckets")
+    assert rows(on_track.safety_car_periods(*slowed_fields)) == [
+        (1, 4, 5, 100.5, 300, 2),
+        (2, 4, 5, 109.5, 300, 0),
+        (None, 4, 5, 104.5, 300, 0),
+    ]
+    assert rows(gathered[0][0].select("race_id").distinct()) == [(race,) for race in whole]
+
+
+def test_there_are_no_slow_spells_without_laps(slowed_fields):
+    laps, stops = slowed_fields
+    assert rows(on_track.safety_car_periods(laps.limit(0), stops)) == []
+
+
 def test_a_solver_step_runs_once_and_carries_no_earlier_residuals(spark, monkeypatch):
     constants = spark.range(9).selectExpr("id", "1D AS b", "1D AS leverage")
     ring = spark.range(9).selectExpr("id", "(id + 1) % 9 AS to_id", "0.5D AS weight")
