@@ -12,6 +12,7 @@ from pitwall.operators.ranking import rank_within, top_ranks, top_rows
 from pitwall.operators.shaping import conform_columns, derive, summarise
 from pitwall.scratch import materialize
 from pitwall.vocabulary import MECHANICAL
+from pitwall.warehouse.schema import DIM_STATUS
 from pitwall.warehouse.star import Star
 
 log = logging.getLogger(__name__)
@@ -20,6 +21,21 @@ _TEAM_SEASON = (
     "team string, era string, entries bigint, points double, wins bigint, podiums bigint, "
     "avg_finish double, retirements bigint"
 )
+# What the season tables add up over all facts, and the efficiency table over starts from the grid.
+_SEASON_SUMS = {
+    **SCORECARD,
+    "retirements": "count_if(retired)",
+    "finish_sum": "sum(finish)",
+    "finish_count": "count(finish)",
+}
+_START_SUMS = {
+    "entries": "count(*)",
+    "wins": "count_if(finish = 1)",
+    "finished": "count_if(NOT retired)",
+    "failures": f"count_if(category = '{MECHANICAL}')",
+    "gain_sum": "sum(places_gained)",
+    "gain_count": "count(places_gained)",
+}
 
 
 class EmptySeasonError(ValueError):
@@ -75,16 +91,12 @@ def team_efficiency(star: Star, max_rank: int | None = 3, min_entries: int = 20)
 
     Pit-lane starts are left out. With ``max_rank=None`` every team is kept.
     """
-    teams = _by_team_name(
-        star,
-        star.join(star.facts.where("grid > 0"), "category"),
-        entries="count(*)",
-        wins="count_if(finish = 1)",
-        finished="count_if(NOT retired)",
-        failures=f"count_if(category = '{MECHANICAL}')",
-        gain_sum="sum(places_gained)",
-        gain_count="count(places_gained)",
-    )
+    if _is_summed(star):
+        starts = star.facts.where("start_entries > 0")
+        sums = {name: f"sum(start_{name})" for name in _START_SUMS}
+    else:
+        starts, sums = star.join(star.facts.where("grid > 0"), "category"), _START_SUMS
+    teams = _by_team_name(star, starts, **sums)
     rated = derive(
         teams.where(F.col("entries") >= min_entries),
         avg_gain=_rounded("gain_sum", "gain_count", 2),
@@ -131,15 +143,8 @@ def team_dominance(star: Star, max_standing: int = 3) -> DataFrame:
 
 def team_seasons(star: Star, season: int | None = None) -> DataFrame:
     """The figures of ``season_summary`` before they are ranked, still as exact decimals."""
-    teams = _by_team_name(
-        star,
-        star.facts_of(season),
-        "season",
-        **SCORECARD,
-        retirements="count_if(retired)",
-        finish_sum="sum(finish)",
-        finish_count="count(finish)",
-    )
+    sums = totals(_SEASON_SUMS) if _is_summed(star) else _SEASON_SUMS
+    teams = _by_team_name(star, star.facts_of(season), "season", **sums)
     return derive(
         teams,
         avg_finish=_rounded("finish_sum", "finish_count", 1),
@@ -147,6 +152,28 @@ def team_seasons(star: Star, season: int | None = None) -> DataFrame:
     ).drop("finish_sum", "finish_count")
 
 
+def team_sums(star: Star, *by: Column | str) -> DataFrame:
+    """What ``team_seasons`` and ``team_efficiency`` add up, per season, team id and ``by``.
+
+    Both accept a star with these rows in place of its facts, and so can share one pass over them.
+    """
+    copy = "row_number() OVER (PARTITION BY status_id ORDER BY category) AS copy"
+    statuses = star.table(DIM_STATUS.name).selectExpr("status_id", "category", copy)
+    # A season counts each fact once, even if its status is missing or listed twice.
+    entered, started = "copy IS NULL OR copy = 1", "copy IS NOT NULL AND grid > 0"
+    return summarise(
+        star.facts.join(statuses, "status_id", "left"),
+        ["season", "team_id", *by],
+        **{name: f"{sql} FILTER (WHERE {entered})" for name, sql in _SEASON_SUMS.items()},
+        **{f"start_{name}": f"{sql} FILTER (WHERE {started})" for name, sql in _START_SUMS.items()},
+    )
+
+
+def _is_summed(star: Star) -> bool:
+    """Whether a star holds ``team_sums`` in place of its facts."""
+    return "start_entries" in star.facts.columns
+
+
 def _by_team_name(star: Star, facts: DataFrame, *by: str, **sums: str) -> DataFrame:
     """Additive measures per team name and era. Facts are summed by id before names are joined."""
     by_id = star.join(summarise(facts, [*by, "team_id"], **sums), "team", "team_era")

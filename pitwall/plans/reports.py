@@ -25,20 +25,21 @@ log = logging.getLogger(__name__)
 
 TEAM_CHANGES = "team_championship_changes"
 
-_WIN_COLUMNS = ("season", "race_id", "driver_id", "circuit_id", "grid", "finish")
+_WIN_COLUMNS = ("race_id", "driver_id", "circuit_id", "grid", "finish")
 
 
 class Report(NamedTuple):
     """How to build a report, the column whose sum fingerprints it, and its folder layout.
 
     A report in season folders gets each season from that season's facts alone. Reports that are
-    ``about_wins`` share one pass over the facts, and see only the ``_WIN_COLUMNS`` of the winners.
+    ``from_sums`` share one pass over the facts, and see only their ``team_sums``. In those, each
+    win keeps a row of its own with its ``_WIN_COLUMNS``, which are null in all other rows.
     """
 
     build: Callable[[Star], DataFrame]
     control: str
     partition_by: tuple[str, ...] = ()
-    about_wins: bool = False
+    from_sums: bool = False
 
 
 # The eight result sets behind the dashboard. Its filters and top-n views need nothing else.
@@ -51,12 +52,16 @@ DASHBOARD_MARTS = {
     ),
     "pit_stop_detail": Report(strategy.pit_stop_detail, "pit_stops", partition_by=("season",)),
     "strategy_by_era": Report(strategy.strategy_by_era, "entries"),
-    "team_efficiency": Report(partial(teams.team_efficiency, max_rank=None), "entries"),
+    "team_efficiency": Report(
+        partial(teams.team_efficiency, max_rank=None), "entries", from_sums=True
+    ),
     "winning_grid_by_circuit": Report(
-        partial(circuits.winning_grid_by_circuit, with_coordinates=True), "wins", about_wins=True
+        partial(circuits.winning_grid_by_circuit, with_coordinates=True), "wins", from_sums=True
+    ),
+    "winner_age_trend": Report(ages.winner_age_trend, "wins", from_sums=True),
+    "season_summary": Report(
+        teams.season_summary, "points", partition_by=("season",), from_sums=True
     ),
-    "winner_age_trend": Report(ages.winner_age_trend, "wins", about_wins=True),
-    "season_summary": Report(teams.season_summary, "points", partition_by=("season",)),
 }
 # The label, detail and value by which the index of a report book lists each row.
 _BOOK_INDEX = {
@@ -170,9 +175,10 @@ def _check_facts(warehouse: Store) -> None:
 def _report_inputs(star: Star, reports: Mapping[str, Report]) -> dict[str, Star]:
     """The star that each report is built from."""
     inputs = dict.fromkeys(reports, star)
-    if about_wins := [name for name, report in reports.items() if report.about_wins]:
-        wins = materialize(star.facts.where("finish = 1").select(*_WIN_COLUMNS))
-        inputs |= dict.fromkeys(about_wins, star.with_facts(wins))
+    if sharing := [name for name, report in reports.items() if report.from_sums]:
+        win = (F.expr(f"if(finish = 1, {name}, NULL) AS {name}") for name in _WIN_COLUMNS)
+        sums = materialize(teams.team_sums(star, *win))
+        inputs |= dict.fromkeys(sharing, star.with_facts(sums))
     return inputs
 
 

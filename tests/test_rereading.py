@@ -1,11 +1,12 @@
 """How often the jobs that apply corrections go over the same rows."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from pitwall.analytics import championship
+from pitwall.analytics import championship, teams
 from pitwall.plans import reports
 from pitwall.plans.corrections import SET_ASIDE_UPDATES, merge_corrections
 from pitwall.sources.store import Store
@@ -115,6 +116,30 @@ def test_the_marts_about_wins_share_one_pass_over_the_facts(spark, season, scans
         assert rows(stored.table(name)) == rows(mart.build(star))
 
 
+def test_the_team_marts_share_that_pass(spark, season, scans):
+    # A race without a season, a repeated result without figures, and a status listed twice.
+    races = [(101, 2023, 7, "2023-02-28"), (102, None, 7, None), (103, 2022, 7, "2022-09-03")]
+    blank = table(spark, "results", RESULT_COLUMNS, [(11, 103, ANA, RED, None, None, None, ENGINE)])
+    statuses = season["statuses"]
+    sources = season.replacing(
+        races=table(spark, "races", "race_id race_year circuit_id race_date", races),
+        results=season["results"].union(blank).union(blank),
+        statuses=statuses.union(statuses.where(f"status_id = {ENGINE}")),
+    )
+    warehouse = Store(spark)
+    star = store_warehouse(sources, warehouse)
+    names = ("season_summary", "team_efficiency", "winner_age_trend")
+    marts = {name: reports.DASHBOARD_MARTS[name] for name in names}
+    every_team = partial(teams.team_efficiency, max_rank=None, min_entries=0)
+    marts["team_efficiency"] = marts["team_efficiency"]._replace(build=every_team)
+    scans.clear()
+    stored = reports.store_reports(warehouse, Store(spark), marts)
+
+    assert sum("/fact_result/" in scan for scan in scans) == 1
+    for name, mart in marts.items():
+        assert rows(stored.table(name)) == rows(mart.build(star)) != []
+
+
 def test_the_marts_of_an_empty_warehouse_are_empty(spark, season):
     warehouse = Store(spark)
     store_warehouse(season.replacing(results=season["results"].limit(0)), warehouse)
